@@ -4,9 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.jobs.reports import export_dashboard, run_target_study
 from panelcast.operators import explorer
-from panelcast.plans.ingest import clean_sheet_panel, new_fact_table, read_selected, restore_workbooks
+from panelcast.plans.ingest import clean_sheet_panel
 from panelcast.plans.scoring import best_model
-from panelcast.plans.tables import DEFAULT_TARGET, read_facts, read_table
+from panelcast.plans.tables import (
+    DEFAULT_TARGET,
+    new_fact_table,
+    read_facts,
+    read_selected,
+    read_table,
+    restore_workbooks,
+)
 from panelcast.session import new_work_folder
 
 

@@ -1,7 +1,6 @@
 """Queries that read, check, clean and load raw deliveries. What they write goes to a new shared work folder."""
 
 import logging
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,46 +10,23 @@ from panelcast.functions.numeric import stable_sum
 from panelcast.jobs import loads
 from panelcast.operators import analytics, cleaning, sketches
 from panelcast.operators.series import fill_gaps
-from panelcast.plans.tables import read_facts, read_table
+from panelcast.plans.tables import (
+    new_fact_table,
+    read_facts,
+    read_selected,
+    read_sheet_rows,
+    restore_csv_files,
+    restore_workbooks,
+)
 from panelcast.session import materialize, new_work_folder
 from panelcast.sources import workbooks
-from panelcast.sources.archive import unpack_files
 from panelcast.sources.csv_extracts import CsvExtracts
 from panelcast.sources.csv_reports import read_csv, write_csv
 from panelcast.sources.database import DatabaseTable, configured_url, embedded_url
-from panelcast.sources.fact_table import FactTable
 
 log = logging.getLogger(__name__)
 
 
-def read_selected(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "selected_countries")
-
-
-def parse_sheet_rows(raw: DataFrame) -> DataFrame:
-    return cleaning.with_parsed_cells(raw, date_text="date_text", value_text="mtco2_text")
-
-
-def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_sheet_rows(read_table(spark, data_dir, "sheet_rows"))
-
-
-def restore_workbooks(spark: SparkSession, data_dir: str) -> str:
-    """Put the archived workbooks into a folder, and return its path."""
-    archive = read_table(spark, data_dir, "workbooks")
-    return unpack_files(archive, "file_bytes", new_work_folder(spark, "workbooks"), "xlsx")
-
-
-def restore_csv_files(spark: SparkSession, data_dir: str) -> str:
-    """Put the archived CSV extracts into a folder, and return its path."""
-    return unpack_files(read_table(spark, data_dir, "csv_files"), "csv_text", new_work_folder(spark, "extracts"), "csv")
-
-
-def new_fact_table(spark: SparkSession) -> FactTable:
-    """A fact table in a database of its own, so that a query never replaces anybody's data."""
-    return FactTable(f"emissions_{uuid.uuid4().hex}", folder=new_work_folder(spark, "warehouse"))
-
-
 def workbook_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data sheets of all workbooks as typed rows, footers included, with their file and row number."""
     decoded = materialize(workbooks.read_workbooks(spark, restore_workbooks(spark, data_dir)))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.config import DEFAULT_CONFIG, ForecastConfig
 from panelcast.operators import series
 from panelcast.operators.features import feature_table
-from panelcast.plans.tables import read_facts, read_table
+from panelcast.plans.tables import read_facts, read_selected
 
 
 def filled_daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,4 +36,4 @@ def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which of the selected countries have enough history to be modelled."""
-    return series.history_gate(read_facts(spark, data_dir), read_table(spark, data_dir, "selected_countries"))
+    return series.history_gate(read_facts(spark, data_dir), read_selected(spark, data_dir))

@@ -3,14 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators.analytics import rounded
-from panelcast.plans.ingest import parse_sheet_rows, read_selected, restore_workbooks
-from panelcast.plans.tables import read_facts, read_table
+from panelcast.operators.backtest import TREE_MODELS
+from panelcast.operators.evaluation import BOOSTING
+from panelcast.plans.tables import parse_sheet_rows, read_facts, read_selected, read_table, restore_workbooks
 from panelcast.session import new_work_folder
 from panelcast.sources.workbooks import watch_workbook_files
 from panelcast.streaming.feed import LatestValues, NextDayForecasts, RollingAverages
 from panelcast.streaming.ingest import FirstRowFacts, WorkbookIngest
 from panelcast.streaming.monitors import accuracy_monitor, publication_monitor
-from panelcast.streaming.runner import catch_up, files_per_batch, replay
+from panelcast.streaming.refit import DriftRefits, DriftRule
+from panelcast.streaming.runner import catch_up, files_per_batch, replay, replay_in_order
 
 
 def _replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -55,6 +57,19 @@ def stream_next_day_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read()
 
 
+def stream_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every boosted model that a country has had while the feed arrived, with its error on the days it had not seen.
+
+    A model is refitted and swapped when it falls behind repeating the previous day. When that happens depends on
+    what was known, so this feed is replayed in order of publication.
+    """
+    updates, folder = read_table(spark, data_dir, "emission_updates"), new_work_folder(spark, "refits")
+    job = DriftRefits(read_facts(spark, data_dir), TREE_MODELS[BOOSTING], DriftRule(), folder)
+    for stream in replay_in_order(updates, "published_at", f"{folder}/feed"):
+        catch_up(job.writer(stream))
+    return job.model_history()
+
+
 def stream_publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume, share of unusable updates and delay, per day of publication."""
     monitor = publication_monitor(_replay(spark, data_dir, "emission_updates"), new_work_folder(spark, "publication"))

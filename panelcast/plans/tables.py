@@ -1,7 +1,15 @@
 """The tables of an emissions data folder, one Parquet data set each, and the study's fixed choices."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.operators.cleaning import with_parsed_cells
+from panelcast.operators.forests import NODES_TYPE
+from panelcast.session import new_work_folder
+from panelcast.sources.archive import unpack_files
+from panelcast.sources.fact_table import FactTable
+
 DEFAULT_TARGET = "Korvelia"
 
 # The years and sectors that the comparison reports show side by side, and the sectors' column names.
@@ -27,10 +35,7 @@ SCHEMAS = {
         " mtco2_per_day double"
     ),
     "forecast_log": "country string, model_name string, obs_date date, horizon int, actual double, prediction double",
-    "forest_trees": (
-        "tree_id bigint, country string, nodes array<struct<feature: string, threshold: double, left_node: int,"
-        " right_node: int, node_value: double, cover: bigint>>"
-    ),
+    "forest_trees": f"tree_id bigint, country string, nodes {NODES_TYPE}",
     "saved_views": "view_id bigint, country string, sectors array<string>",
 }
 
@@ -43,3 +48,31 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "daily_emissions")
+
+
+def read_selected(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "selected_countries")
+
+
+def parse_sheet_rows(raw: DataFrame) -> DataFrame:
+    return with_parsed_cells(raw, date_text="date_text", value_text="mtco2_text")
+
+
+def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return parse_sheet_rows(read_table(spark, data_dir, "sheet_rows"))
+
+
+def restore_workbooks(spark: SparkSession, data_dir: str) -> str:
+    """Put the archived workbooks into a folder, and return its path."""
+    archive = read_table(spark, data_dir, "workbooks")
+    return unpack_files(archive, "file_bytes", new_work_folder(spark, "workbooks"), "xlsx")
+
+
+def restore_csv_files(spark: SparkSession, data_dir: str) -> str:
+    """Put the archived CSV extracts into a folder, and return its path."""
+    return unpack_files(read_table(spark, data_dir, "csv_files"), "csv_text", new_work_folder(spark, "extracts"), "csv")
+
+
+def new_fact_table(spark: SparkSession) -> FactTable:
+    """A fact table in a database of its own, so that a query never replaces anybody's data."""
+    return FactTable(f"emissions_{uuid.uuid4().hex}", folder=new_work_folder(spark, "warehouse"))

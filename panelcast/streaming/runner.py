@@ -1,11 +1,15 @@
 """Feed a stored table through a stream, and run a stream until it has caught up."""
 
 import math
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
+from panelcast.functions.periods import days_spanned
+
 REPLAY_BATCHES = 3
 
 
@@ -25,6 +29,16 @@ def replay(rows: DataFrame, folder: str, n_batches: int = REPLAY_BATCHES) -> Dat
     return watch_parquet(rows.sparkSession, folder, rows.schema, files_per_batch(n_files, n_batches))
 
 
+def replay_in_order(rows: DataFrame, time: str, folder: str, n_batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
+    """Deliver ``rows`` to ``folder`` in equal spans of the column ``time``, and yield the stream after each."""
+    day = F.col(time).cast("date")
+    first, n_days = rows.select(F.min(day), days_spanned(F.min(day), F.max(day))).first()
+    for batch_no in range(n_batches if n_days else 0):
+        in_span = F.floor(F.datediff(day, F.lit(first)) * n_batches / n_days) == batch_no
+        rows.where(in_span).write.parquet(folder, mode="append")
+        yield rows.sparkSession.readStream.schema(rows.schema).parquet(folder)
+
+
 def catch_up(writer: DataStreamWriter) -> None:
     """Process everything that has arrived since the stream's checkpoint, batch by batch, and stop."""
     query = writer.trigger(availableNow=True).start()
