@@ -92,5 +92,8 @@ def reuse_or_build(spark: SparkSession, folder: str, build: Callable[[], DataFra
     """
     if is_finished(spark, folder) and not (stored := spark.read.parquet(folder)).isEmpty():
         return stored, True
-    build().write.parquet(folder, mode="overwrite")
-    return spark.read.parquet(folder), False
+    built = build()
+    built.write.parquet(folder, mode="overwrite")
+    stored = spark.read.schema(built.schema).parquet(folder)
+    # The next request overwrites empty data, so the result must not point at its files.
+    return (stored.limit(0) if stored.isEmpty() else stored), False

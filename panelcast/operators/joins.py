@@ -31,17 +31,21 @@ def balanced_join(
 
     # Fewer keys than there are partitions can each exceed a partition's share, which bounds the broadcast.
     hot_keys = F.broadcast(_hot_keys(rows, keys))
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-    salted = rows.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), n_salts))
-    repeated = lookup.join(hot_keys, keys, "left").withColumn(
-        "_salt", F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1))
-    )
-    return salted.drop("_n_salts").join(repeated.drop("_n_salts"), [*keys, "_salt"], how).drop("_salt")
+
+    def with_n_salts(frame: DataFrame) -> DataFrame:
+        return frame.join(hot_keys, F.xxhash64(*keys) == F.col("_key_hash"), "left").fillna({"_n_salts": 1})
+
+    one_salt, every_salt = F.pmod(F.xxhash64(*spread_by), "_n_salts") + 1, F.explode(F.sequence(F.lit(1), "_n_salts"))
+    salted = with_n_salts(rows).select(*rows.columns, one_salt.alias("_salt"))
+    repeated = with_n_salts(lookup).select(*lookup.columns, every_salt.alias("_salt"))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys with more rows than an even shuffle partition holds, and how many partitions each needs."""
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_n_rows"))
-    even_share = counts.select(F.sum("_n_rows") / shuffle_partitions(rows.sparkSession)).scalar()
-    needed = F.ceil(F.col("_n_rows") / even_share)
-    return counts.select(*keys, needed.alias("_n_salts")).where(F.col("_n_salts") > 1)
+    """Keys with more rows than an even shuffle partition holds, and how many partitions each needs.
+
+    They are known by their hash, so that a pile of null keys is found too.
+    """
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_key_hash")).count()
+    even_share = counts.select(F.sum("count") / shuffle_partitions(rows.sparkSession)).scalar()
+    return counts.select("_key_hash", F.ceil(F.col("count") / even_share).alias("_n_salts")).where("_n_salts > 1")

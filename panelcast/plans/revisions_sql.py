@@ -36,8 +36,9 @@ FROM ({REVISION_UPSERT}) revised LEFT JOIN ({LATEST_UPDATES}) USING (obs_date, c
 _HAS_MOVED = " OR ".join(f"abs(fresh.{name} - old.{name}) > 1e-7" for name in ["y", *DEFAULT_CONFIG.history_features])
 
 INCREMENTAL_FEATURE_REFRESH = f"""
+WITH fresh AS MATERIALIZED ({over_revised_facts(FEATURE_TABLE_BUILD)}), old AS MATERIALIZED ({FEATURE_TABLE_BUILD})
 SELECT fresh.*, if(old.y IS NULL, 'inserted', 'updated') AS change_kind
-FROM ({over_revised_facts(FEATURE_TABLE_BUILD)}) fresh LEFT JOIN ({FEATURE_TABLE_BUILD}) old USING (country, obs_date)
+FROM fresh LEFT JOIN old USING (country, obs_date)
 WHERE old.y IS NULL OR {_HAS_MOVED}
 """
 
