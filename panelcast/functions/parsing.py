@@ -1,9 +1,11 @@
 """Strict conversion of cell text. Anything that is not plainly a date or a number becomes null."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from panelcast.functions.numeric import as_column, is_finite
+from panelcast.functions.numeric import as_column
 
 # Spark's casts also accept text such as '2025-03', '1d' and 'NaN', so these patterns guard them.
 _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -37,7 +39,8 @@ def parse_number(column: Column | str) -> Column:
     """A finite decimal number in ASCII digits, with optional sign and exponent."""
     text = F.trim(column)
     number = F.when(text.rlike(_DECIMAL_NUMBER), text).try_cast("double")
-    return F.when(is_finite(number), number)
+    # A conditional on the number would parse the text twice.
+    return F.get(F.array_remove(F.array_remove(F.array(number), math.inf), -math.inf), 0)
 
 
 def serial_to_date(serial: Column, is_1904: Column) -> Column:

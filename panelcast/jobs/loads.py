@@ -58,15 +58,14 @@ def load_csv_extracts(spark: SparkSession, folder: str, table: FactTable, skippe
     spec = table.spec
     extracts = CsvExtracts(spark, folder, spec)
     keyed = extracts.records().where(F.col("has_valid_header") & cleaning.has_key(spec) & ~cleaning.has_long_name(spec))
-    first_value = F.min_by(spec.value, F.struct(*LINE_POSITION)).alias(spec.value)
-    firsts = materialize(keyed.groupBy(*spec.key).agg(first_value, F.count("*").alias("n_lines")))
+    firsts = materialize(cleaning.first_values(keyed, spec.key, LINE_POSITION, spec))
     has_value = F.col(spec.value).isNotNull()
     table.replace(firsts.where(has_value))
 
     skipped = extracts.files_with_wrong_header()
     write_csv(skipped, skipped_folder)
     counts = firsts.select(
-        F.coalesce(F.sum(F.col("n_lines") - 1), F.lit(0)).alias("duplicate_rows"),
+        F.coalesce(F.sum(F.col("n_rows") - 1), F.lit(0)).alias("duplicate_rows"),
         F.count_if(~has_value).alias("bad_values"),
         F.count_if(has_value).alias("rows_out"),
         F.count_distinct(F.when(has_value, F.col(spec.entity))).alias("n_entities"),

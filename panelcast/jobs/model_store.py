@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpec
 from panelcast.operators import forests
-from panelcast.operators.features import next_day_features
 from panelcast.operators.histories import pack_histories
 from panelcast.session import compute_partitions, materialize
 from panelcast.sources.parquet import read_or_empty
@@ -53,8 +52,6 @@ def forecast_next_day(
 ) -> DataFrame:
     """Predict the day after each series' last from the model saved for it, with that model's training range."""
     day = [*spec.series_key, spec.date]
-    features = next_day_features(series, spec, config)
     saved = read_models(series.sparkSession, folder, spec).withColumn(spec.date, F.date_add("trained_through", 1))
-    predictions = forests.predict(features, saved.join(features, day, "left_semi"), spec, config)
     training = saved.where(F.col("tree_id") == 0).select(*day, "n_train", "train_min", "train_max")
-    return training.join(predictions.drop("actual"), day)
+    return training.join(forests.predict_next_day(series, saved, spec, config), day)

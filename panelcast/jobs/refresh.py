@@ -14,8 +14,8 @@ from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpe
 from panelcast.functions.periods import month_start
 from panelcast.operators import analytics, forests
 from panelcast.operators.cleaning import keep_listed
-from panelcast.operators.features import feature_table, next_day_features
-from panelcast.operators.revisions import latest_versions, overlay, usable_updates
+from panelcast.operators.features import feature_table
+from panelcast.operators.revisions import latest_versions, usable_updates
 from panelcast.operators.series import daily_series
 from panelcast.session import materialize
 from panelcast.sources.keyed_table import KeyedTable
@@ -24,17 +24,23 @@ from panelcast.sources.keyed_table import KeyedTable
 FEATURE_TOLERANCE = 1e-7
 
 
-def _open_table(first_rows: DataFrame, folder: str, key: list[str], spec: PanelSpec, month_of: str | None) -> KeyedTable:
-    table = KeyedTable(first_rows.sparkSession, folder, first_rows.schema, key, spec.entity, month_of)
+def _open_table(first_rows: DataFrame, folder: str, key: list[str], spec: PanelSpec, period_of: str | None) -> KeyedTable:
+    table = KeyedTable(first_rows.sparkSession, folder, first_rows.schema, key, spec.entity, period_of)
     table.create_if_absent(first_rows)
     return table
 
 
+def _in_months_of(current: DataFrame, touched: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Literal months, unlike a join, reach the scan and let it skip files. The calendar bounds their number."""
+    months = touched.select(F.collect_set(month_start(spec.date))).first()[0]
+    return current.where(month_start(spec.date).isin(months) & (F.col(spec.date) >= min(months, default=None)))
+
+
 def open_revisable_facts(facts: DataFrame, folder: str, spec: PanelSpec = EMISSIONS) -> KeyedTable:
     """A writable copy of ``facts``, whose rows remember their ``loaded_value`` and the update they hold."""
     no_version = {"published_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("long")}
     rows = facts.select(spec.columns).withColumns({"loaded_value": F.col(spec.value), **no_version})
-    return _open_table(rows, folder, spec.key, spec, month_of=spec.date)
+    return _open_table(rows, folder, spec.key, spec, period_of=spec.date)
 
 
 def apply_updates(table: KeyedTable, updates: DataFrame, spec: PanelSpec = EMISSIONS) -> None:
@@ -52,15 +58,16 @@ def with_change_kind(revised: DataFrame, spec: PanelSpec = EMISSIONS) -> DataFra
 
 def open_monthly_totals(facts: DataFrame, folder: str, spec: PanelSpec = EMISSIONS) -> KeyedTable:
     months = analytics.monthly_totals(facts, spec).withColumn("was_refreshed", F.lit(False))
-    return _open_table(months, folder, [spec.entity, "month"], spec, month_of="month")
+    return _open_table(months, folder, [spec.entity, "month"], spec, period_of="month")
 
 
 def refresh_monthly_totals(
     table: KeyedTable, current: DataFrame, touched: DataFrame, spec: PanelSpec = EMISSIONS
 ) -> None:
     """Recompute and upsert only the months of the entities that ``touched`` falls in."""
-    in_months, months = (rows.withColumn("month", month_start(spec.date)) for rows in (current, touched))
-    affected = in_months.join(months.select(table.key).distinct(), table.key, "left_semi")
+    month = month_start(spec.date).alias("month")
+    months = touched.select(spec.entity, month).distinct()
+    affected = _in_months_of(current, touched, spec).select("*", month).join(months, table.key, "left_semi")
     table.upsert(analytics.monthly_totals(affected, spec).withColumn("was_refreshed", F.lit(True)))
 
 
@@ -68,7 +75,7 @@ def open_features(
     facts: DataFrame, folder: str, spec: PanelSpec = EMISSIONS, config: ForecastConfig = DEFAULT_CONFIG
 ) -> KeyedTable:
     features = feature_table(daily_series(facts, spec), spec, config)
-    return _open_table(features, folder, [*spec.series_key, spec.date], spec, month_of=spec.date)
+    return _open_table(features, folder, [*spec.series_key, spec.date], spec, period_of=spec.date)
 
 
 def refresh_features(
@@ -96,32 +103,35 @@ def refresh_features(
 
 def open_rolling_averages(facts: DataFrame, folder: str, spec: PanelSpec = EMISSIONS) -> KeyedTable:
     """Daily totals and their moving average, stored unrounded so that later averages can build on them."""
-    averages = analytics.with_rolling_average(analytics.daily_totals(facts, spec), spec)
-    return _open_table(averages, folder, [spec.entity, spec.date], spec, month_of=spec.date)
+    averages = analytics.with_rolling_average(analytics.daily_totals(facts, spec).drop("n_rows"), spec)
+    return _open_table(averages, folder, [spec.entity, spec.date], spec, period_of=spec.date)
 
 
 def refresh_rolling_averages(
     table: KeyedTable, current: DataFrame, touched: DataFrame, spec: PanelSpec = EMISSIONS
 ) -> None:
     """Sum the touched days again, and upsert them with the later averages that they change."""
-    totals = analytics.daily_totals(current.join(touched.select(table.key).distinct(), table.key, "left_semi"), spec)
-    stored = table.read().join(touched.select(spec.entity).distinct(), spec.entity, "left_semi")
-    fresh = analytics.with_rolling_average(overlay(stored.drop("rolling_avg"), totals, table.key), spec)
-    table.upsert(fresh.join(stored, fresh.columns, "left_anti"))
+    days = materialize(touched.select(table.key).distinct())
+    totals = analytics.daily_totals(_in_months_of(current, days, spec).join(days, table.key, "left_semi"), spec)
+    figures = ["total", "rolling_avg"]
+    stored = table.read().join(days.select(spec.entity).distinct(), spec.entity, "left_semi")
+    both = stored.select(*table.key, F.struct(*figures).alias("stored")).join(totals, table.key, "full")
+    fresh = analytics.with_rolling_average(both.withColumn("total", F.coalesce("total", "stored.total")), spec)
+    table.upsert(fresh.where(~F.col("stored").eqNullSafe(F.struct(*figures))))
 
 
 def open_next_day_forecasts(
     facts: DataFrame, trees: DataFrame, folder: str, spec: PanelSpec = EMISSIONS
 ) -> KeyedTable:
-    return _open_table(_next_day_forecasts(facts, trees, spec), folder, spec.series_key, spec, month_of=None)
+    return _open_table(_next_day_forecasts(facts, trees, spec), folder, spec.series_key, spec, period_of=None)
 
 
 def refresh_next_day_forecasts(
     table: KeyedTable, trees: DataFrame, current: DataFrame, touched: DataFrame, spec: PanelSpec = EMISSIONS
 ) -> None:
     """Score the day after the last one again, for the touched entities only."""
-    table.upsert(_next_day_forecasts(keep_listed(current, touched, spec), keep_listed(trees, touched, spec), spec))
+    table.upsert(_next_day_forecasts(keep_listed(current, touched, spec), trees, spec))
 
 
 def _next_day_forecasts(facts: DataFrame, trees: DataFrame, spec: PanelSpec) -> DataFrame:
-    return forests.predict(next_day_features(daily_series(facts, spec), spec), trees, spec).drop("actual")
+    return forests.predict_next_day(daily_series(facts, spec), trees, spec)

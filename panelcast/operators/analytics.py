@@ -121,12 +121,13 @@ def weekday_pattern(panel: DataFrame, spec: PanelSpec = EMISSIONS, week_start: s
 def with_rolling_average(daily: DataFrame, spec: PanelSpec = EMISSIONS, days: int = 30) -> DataFrame:
     """Add the mean ``total`` of the latest ``days`` observed days; missing days are skipped, not filled."""
     recent = Window.partitionBy(spec.entity).orderBy(spec.date).rowsBetween(1 - days, 0)
-    return daily.select(spec.entity, spec.date, "total", F.avg("total").over(recent).alias("rolling_avg"))
+    return daily.withColumn("rolling_avg", F.avg("total").over(recent))
 
 
 def rolling_average(panel: DataFrame, spec: PanelSpec = EMISSIONS, days: int = 30) -> DataFrame:
     """Daily totals and their moving average. An entity's first rows average what there is."""
-    return rounded(with_rolling_average(daily_totals(panel, spec), spec, days), total=2, rolling_avg=2)
+    daily = daily_totals(panel, spec).drop("n_rows")
+    return rounded(with_rolling_average(daily, spec, days), total=2, rolling_avg=2)
 
 
 def peak_days(panel: DataFrame, spec: PanelSpec = EMISSIONS, top: int = 5) -> DataFrame:

@@ -10,6 +10,7 @@ from panelcast.errors import ConstraintError
 from panelcast.functions.numeric import is_finite
 from panelcast.functions.parsing import empty_to_null, parse_date, parse_number
 from panelcast.operators.joins import balanced_join
+from panelcast.operators.tuning import aggregate_by_sorting, with_columns_once
 
 # A DataFrame has no row order, so "first" is defined by where a row stood in the delivery.
 SHEET_POSITION = ("file_id", "row_no")
@@ -23,7 +24,7 @@ def normalize_columns(frame: DataFrame, renames: Mapping[str, str] | None = None
 
 def with_parsed_cells(raw: DataFrame, date_text: str, value_text: str, spec: PanelSpec = EMISSIONS) -> DataFrame:
     """Add the panel's date and value, parsed from two text columns; bad text gives null."""
-    return raw.withColumns({spec.date: parse_date(date_text), spec.value: parse_number(value_text)})
+    return with_columns_once(raw, {spec.date: parse_date(date_text), spec.value: parse_number(value_text)})
 
 
 def with_null_for_empty_names(rows: DataFrame, spec: PanelSpec = EMISSIONS) -> DataFrame:
@@ -86,10 +87,16 @@ def with_reason(rows: DataFrame, listed: DataFrame | None, spec: PanelSpec = EMI
 def keep_first(rows: DataFrame, position: Sequence[str] = SHEET_POSITION, spec: PanelSpec = EMISSIONS) -> DataFrame:
     """Each key's row with the lowest ``position``. Copies are thinned map-side, so a hot key costs nothing."""
     others = [name for name in rows.columns if name not in (*spec.key, *position)]
-    first = rows.groupBy(*spec.key).agg(F.min(F.struct(*position, *others)).alias("first"))
+    first = aggregate_by_sorting(rows, spec.key, F.min(F.struct(*position, *others)).alias("first"))
     return first.select(*spec.key, "first.*").select(rows.columns)
 
 
+def first_values(rows: DataFrame, keys: Sequence[str], position: Sequence[str], spec: PanelSpec = EMISSIONS) -> DataFrame:
+    """Per group, the value of the row with the lowest ``position``, even if it is null, and ``n_rows``."""
+    first = F.min_by(spec.value, F.struct(*position)).alias(spec.value)
+    return aggregate_by_sorting(rows, keys, first, F.count("*").alias("n_rows"))
+
+
 def clean_panel(
     rows: DataFrame, listed: DataFrame | None, position: Sequence[str] = SHEET_POSITION, spec: PanelSpec = EMISSIONS
 ) -> DataFrame:
@@ -107,12 +114,8 @@ def screen_rows(
     row per reason, with a null key, counts the rows dropped for it.
     """
     key = [F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in spec.key]
-    return (
-        with_reason(rows.select(*spec.columns, *position), listed, spec)
-        .select("reason", *key, spec.value, *position)
-        .groupBy(*spec.key, "reason")
-        .agg(F.min_by(spec.value, F.struct(*position)).alias(spec.value), F.count("*").alias("n_rows"))
-    )
+    judged = with_reason(rows, listed, spec).select("reason", *key, spec.value, *position)
+    return first_values(judged, [*spec.key, "reason"], position, spec)
 
 
 def accepted_rows(screened: DataFrame, spec: PanelSpec = EMISSIONS) -> DataFrame:
@@ -152,14 +155,15 @@ def rejected_rows(
 
 def key_conflicts(rows: DataFrame, position: Sequence[str] = SHEET_POSITION, spec: PanelSpec = EMISSIONS) -> DataFrame:
     """Keys whose complete rows disagree on the value. The first column of ``position`` names the file."""
-    entry = F.struct(*position, F.col(spec.value).alias("value"))
+    file, *in_file = position
+    place = F.struct(*in_file) if len(in_file) > 1 else F.col(*in_file)
     per_file = (
         rows.where(is_complete(spec))
-        .groupBy(*spec.key, position[0])
+        .groupBy(*spec.key, file)
         .agg(
             F.count("*").alias("n_rows"),
-            F.min(entry).alias("first"),
-            F.max(entry).alias("last"),
+            F.min_by(spec.value, place).alias("kept_value"),
+            F.max_by(spec.value, place).alias("latest_value"),
             F.min(spec.value).alias("min_value"),
             F.max(spec.value).alias("max_value"),
         )
@@ -167,8 +171,8 @@ def key_conflicts(rows: DataFrame, position: Sequence[str] = SHEET_POSITION, spe
     per_key = per_file.groupBy(*spec.key).agg(
         F.sum("n_rows").alias("n_rows"),
         F.count("*").alias("n_files"),
-        F.min("first")["value"].alias("kept_value"),
-        F.max("last")["value"].alias("latest_value"),
+        F.min_by("kept_value", file).alias("kept_value"),
+        F.max_by("latest_value", file).alias("latest_value"),
         F.min("min_value").alias("min_value"),
         F.max("max_value").alias("max_value"),
     )

@@ -11,7 +11,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
@@ -68,6 +68,30 @@ def predict(
     )
 
 
+def predict_next_day(
+    series: DataFrame, forests: DataFrame, spec: PanelSpec = EMISSIONS, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """Each forest's ``prediction`` for the day after the end of its series.
+
+    With one row per series it is cheaper to bring that row to the trees, and walk each tree where it lies.
+    Trees with a date column count only for that day.
+    """
+    features = next_day_features(series, spec, config)
+    day, names = [*spec.series_key, spec.date], F.lit(config.features)
+    days = features.select(*day, F.map_from_arrays(names, F.array(*config.features)).alias("values"))
+    pairs = balanced_join(forests, days, [name for name in day if name in forests.columns], spread_by=["tree_id"])
+
+    def descend(position: Column, _step: Column) -> Column:
+        node = F.col("nodes")[position]
+        child = F.when(F.col("values")[node.feature] <= node.threshold, node.left_node).otherwise(node.right_node)
+        return F.when(node.feature.isNull(), position).otherwise(child)
+
+    one_step_per_split = F.array_repeat(F.lit(0), F.shiftright(F.size("nodes"), 1))
+    leaves = pairs.select(*day, F.col("nodes")[F.aggregate(one_step_per_split, F.lit(0), descend)].node_value.alias("leaf"))
+    # Rounding could otherwise push the mean of equal leaves just past them.
+    return leaves.groupBy(*day).agg(F.least(F.greatest(F.avg("leaf"), F.min("leaf")), F.max("leaf")).alias("prediction"))
+
+
 def explain(
     features: DataFrame,
     forests: DataFrame,
@@ -162,8 +186,7 @@ def _outlook_in_steps(
     day_no = F.col("day_no") - F.col("n_days") + config.warm_up
     days = recent.select(*spec.series_key, spec.date, "y", day_no.alias("day_no"))
     for n_days in range(config.warm_up, config.warm_up + n_ahead):
-        features = next_day_features(days.withColumn("n_days", F.lit(n_days)), spec, config)
-        step = predict(features, forests, spec, config)
+        step = predict_next_day(days.withColumn("n_days", F.lit(n_days)), forests, spec, config)
         days = materialize(days.union(step.select(*spec.series_key, spec.date, "prediction", F.lit(n_days))))
         days = days.coalesce(compute_partitions(days.sparkSession))
     horizon = F.col("day_no") - config.warm_up + 1

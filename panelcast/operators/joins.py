@@ -5,29 +5,26 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.tuning import fits_broadcast
 from panelcast.session import shuffle_partitions
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether Spark's size estimate is within the session's ``autoBroadcastJoinThreshold``."""
-    limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
 def balanced_join(
     rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:
     """Equi-join ``rows``, which may have hot keys, to ``lookup``, which has few rows per key.
 
-    A lookup that is known to be small is broadcast. Otherwise every key that would overfill a shuffle
-    partition is salted by a hash of ``spread_by``, and only those keys' lookup rows are repeated.
-    ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    A lookup that is known to be small is broadcast, and few ``rows`` need no help. Otherwise every key that
+    would overfill a shuffle partition is salted by a hash of ``spread_by``, and only those keys' lookup rows
+    are repeated. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
     keys = list(on)
     if fits_broadcast(lookup):
         return rows.join(F.broadcast(lookup), keys, how)
+    if fits_broadcast(rows):
+        return rows.join(lookup, keys, how)
 
     # Fewer keys than there are partitions can each exceed a partition's share, which bounds the broadcast.
     hot_keys = F.broadcast(_hot_keys(rows, keys))
@@ -41,6 +38,11 @@ def balanced_join(
     return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``rows`` with ``changes`` in place of those that share their unique key, and added where none does."""
+    return rows.join(changes, list(key), "left_anti").select(rows.columns).union(changes.select(rows.columns))
+
+
 def _hot_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
     """Keys with more rows than an even shuffle partition holds, and how many partitions each needs.
 

@@ -12,6 +12,7 @@ from panelcast.config import EMISSIONS, PanelSpec
 from panelcast.functions.periods import month_start
 from panelcast.operators.analytics import totals_by
 from panelcast.operators.cleaning import is_storable
+from panelcast.operators.tuning import aggregate_by_sorting
 
 VERSION = ("published_at", "update_id")
 
@@ -31,13 +32,8 @@ def latest_versions(
 
     Keys can be subdivided by the columns ``within``; ``also`` are further aggregates over their rows.
     """
-    latest = usable.groupBy(*spec.key, *within).agg(F.max(F.struct(*VERSION, spec.value)).alias("latest"), *also)
-    return latest.select("*", "latest.*").drop("latest")
-
-
-def overlay(rows: DataFrame, changes: DataFrame, key: Sequence[str]) -> DataFrame:
-    """``rows`` with ``changes`` in place of those that share their key, and added where none does."""
-    return rows.join(changes, list(key), "left_anti").select(rows.columns).union(changes.select(rows.columns))
+    latest = F.max(F.struct(*VERSION, spec.value)).alias("latest")
+    return aggregate_by_sorting(usable, [*spec.key, *within], latest, *also).select("*", "latest.*").drop("latest")
 
 
 def totals_as_of(updates: DataFrame, spec: PanelSpec = EMISSIONS) -> DataFrame:

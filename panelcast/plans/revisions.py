@@ -7,6 +7,7 @@ from panelcast.config import EMISSIONS
 from panelcast.functions.periods import month_label
 from panelcast.jobs import refresh
 from panelcast.operators import revisions
+from panelcast.operators.joins import overlay
 from panelcast.plans.tables import read_facts, read_table
 from panelcast.session import new_work_folder
 
@@ -14,7 +15,7 @@ from panelcast.session import new_work_folder
 def _revise(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The facts with the feed laid over them, and the feed's usable updates."""
     usable = revisions.usable_updates(read_table(spark, data_dir, "emission_updates"))
-    return revisions.overlay(read_facts(spark, data_dir), revisions.latest_versions(usable), EMISSIONS.key), usable
+    return overlay(read_facts(spark, data_dir), revisions.latest_versions(usable), EMISSIONS.key), usable
 
 
 def revision_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:

@@ -4,8 +4,9 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators.cleaning import with_parsed_cells
+from panelcast.operators.cleaning import SHEET_POSITION, with_parsed_cells
 from panelcast.operators.forests import NODES_TYPE
+from panelcast.operators.tuning import on_all_cores
 from panelcast.session import new_work_folder
 from panelcast.sources.archive import unpack_files
 from panelcast.sources.fact_table import FactTable
@@ -59,7 +60,7 @@ def parse_sheet_rows(raw: DataFrame) -> DataFrame:
 
 
 def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parse_sheet_rows(read_table(spark, data_dir, "sheet_rows"))
+    return parse_sheet_rows(on_all_cores(read_table(spark, data_dir, "sheet_rows"), SHEET_POSITION))
 
 
 def restore_workbooks(spark: SparkSession, data_dir: str) -> str:

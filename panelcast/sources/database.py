@@ -19,6 +19,7 @@ log = logging.getLogger(__name__)
 URL_SETTING = "spark.panelcast.jdbc.url"
 ROWS_PER_BATCH = 1000
 _LOAD_ATTEMPTS = 3
+_EMBEDDED_PREFIX = "jdbc:derby:"
 
 
 def configured_url(spark: SparkSession) -> str | None:
@@ -31,7 +32,7 @@ def embedded_url(spark: SparkSession) -> str:
         raise RuntimeError(f"executors cannot reach an embedded database; set {URL_SETTING} or pass a URL")
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     folder = spark._jvm.org.apache.hadoop.fs.Path(new_work_folder(spark, "database")).toUri().getPath()
-    return f"jdbc:derby:{folder};create=true"
+    return f"{_EMBEDDED_PREFIX}{folder};create=true"
 
 
 @dataclass(frozen=True)
@@ -56,7 +57,9 @@ class DatabaseTable:
         # Most databases ignore trailing spaces in comparisons; with their lengths, names are unique exactly.
         lengths = {f"{name}_length": F.length(name) for name in (spec.entity, spec.category)}
         rows = panel.select(spec.columns).withColumns({spec.date: F.col(spec.date).cast("string"), **lengths})
-        writer = rows.write.options(batchsize=ROWS_PER_BATCH, numPartitions=self.max_connections)
+        # Rows in key order are indexed faster, and concurrent inserts only slow an embedded database down.
+        n_writers = 1 if self.url.startswith(_EMBEDDED_PREFIX) else self.max_connections
+        writer = rows.coalesce(n_writers).sortWithinPartitions(spec.key).write.option("batchsize", ROWS_PER_BATCH)
         expected = panel.count()
 
         # A task is one transaction, but one that is lost just after its commit runs again and doubles its rows.

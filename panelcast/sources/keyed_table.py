@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from panelcast.operators.joins import overlay
 from panelcast.sources.filesystem import read_marker, write_marker
 from panelcast.sources.parquet import empty_table
 
@@ -16,9 +17,11 @@ _CORES_PER_BUCKET = 16
 class KeyedTable:
     """Rows with a unique ``key``, kept as plain Parquet in ``<folder>/data`` by one writer at a time.
 
-    A partition, ``part``, is a hash bucket of the ``bucket_by`` column within a month of the ``month_of``
-    column. Overwriting a partition is not atomic, so its new content is first saved in ``<folder>/pending``.
-    Opening the table finishes an overwrite that was cut short, which is why a stop loses no row.
+    A partition, ``part``, is a hash bucket of the ``bucket_by`` column within a month of the ``period_of``
+    column. A table that is small enough for one bucket is cut by year instead, to avoid tiny files.
+
+    Overwriting a partition is not atomic, so its new content is first saved in ``<folder>/pending``. Opening
+    the table finishes an overwrite that was cut short, which is why a stop loses no row.
     """
 
     def __init__(
@@ -28,9 +31,9 @@ class KeyedTable:
         schema: StructType | str,
         key: Sequence[str],
         bucket_by: str | None = None,
-        month_of: str | None = None,
+        period_of: str | None = None,
     ) -> None:
-        self.spark, self.key, self._bucket_by, self._month_of = spark, list(key), bucket_by, month_of
+        self.spark, self.key, self._bucket_by, self._period_of = spark, list(key), bucket_by, period_of
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._stored_schema = StructType(list(self.schema)).add("part", "string")
         self._data, self._pending = f"{folder}/data", f"{folder}/pending"
@@ -59,7 +62,7 @@ class KeyedTable:
         """Replace the rows that share a key with ``changes``, and insert the others.
 
         If keys may repeat in ``changes``, or a stored row may be the better one, pass ``resolve``. It gets
-        all rivals, stored and new, and returns one row per key.
+        stored and new rows together, and returns one row per key.
         """
         changes = changes.select(self.schema.names)
         if not self.exists:
@@ -73,8 +76,7 @@ class KeyedTable:
             if not parts:
                 return
             stored = self._scan(self._data).where(F.col("part").isin(parts)).drop("part")
-            winners = resolve(changes.unionByName(stored.join(changes, self.key, "left_semi"))) if resolve else changes
-            merged = stored.join(changes, self.key, "left_anti").unionByName(winners)
+            merged = resolve(stored.unionByName(changes)) if resolve else overlay(stored, changes, self.key)
             self._with_part(merged, self._buckets).write.parquet(self._pending, mode="overwrite")
         finally:
             changes.unpersist()
@@ -87,9 +89,10 @@ class KeyedTable:
             write_marker(self.spark, self._pending_marker, "")
 
     def _with_part(self, rows: DataFrame, buckets: int) -> DataFrame:
-        month = F.substring(F.col(self._month_of).cast("string"), 1, 7) if self._month_of else F.lit("all")
+        period_length = len("yyyy-mm" if buckets > 1 else "yyyy")
+        period = F.col(self._period_of).cast("string").substr(1, period_length) if self._period_of else F.lit("all")
         bucket = F.pmod(F.xxhash64(self._bucket_by), F.lit(buckets)) if self._bucket_by else F.lit(0)
-        return rows.select(*self.schema.names, F.concat_ws("_", month, bucket).alias("part"))
+        return rows.select(*self.schema.names, F.concat_ws("_", period, bucket).alias("part"))
 
     def _scan(self, folder: str) -> DataFrame:
         return self.spark.read.schema(self._stored_schema).parquet(folder)

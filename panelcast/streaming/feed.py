@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.config import EMISSIONS, PanelSpec
 from panelcast.jobs import refresh
-from panelcast.operators.revisions import latest_versions, overlay, unusable_updates, usable_updates
+from panelcast.operators.joins import overlay
+from panelcast.operators.revisions import latest_versions, unusable_updates, usable_updates
 from panelcast.session import run_concurrently
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.streaming.runner import write_batch

@@ -21,10 +21,10 @@ class Monitor:
     """Keeps the rows of the streaming aggregate ``figures`` current in ``table``."""
 
     def __init__(
-        self, figures: DataFrame, folder: str, key: Sequence[str], bucket_by: str | None, month_of: str | None
+        self, figures: DataFrame, folder: str, key: Sequence[str], bucket_by: str | None, period_of: str | None
     ) -> None:
         self._figures, self._folder = figures, folder
-        self.table = KeyedTable(figures.sparkSession, f"{folder}/figures", figures.schema, key, bucket_by, month_of)
+        self.table = KeyedTable(figures.sparkSession, f"{folder}/figures", figures.schema, key, bucket_by, period_of)
 
     def writer(self) -> DataStreamWriter:
         changed = self._figures.writeStream.outputMode("update")
@@ -34,7 +34,7 @@ class Monitor:
 
 def publication_monitor(updates: DataFrame, folder: str, spec: PanelSpec = EMISSIONS) -> Monitor:
     """The feed's volume and freshness per day of publication."""
-    return Monitor(publication_lag(updates, spec), folder, ["published_on"], bucket_by=None, month_of=None)
+    return Monitor(publication_lag(updates, spec), folder, ["published_on"], bucket_by=None, period_of=None)
 
 
 def accuracy_monitor(log: DataFrame, folder: str, spec: PanelSpec = EMISSIONS) -> Monitor:

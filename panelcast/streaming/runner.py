@@ -24,9 +24,11 @@ def files_per_batch(n_files: int, n_batches: int = REPLAY_BATCHES) -> int:
 
 def replay(rows: DataFrame, folder: str, n_batches: int = REPLAY_BATCHES) -> DataFrame:
     """All ``rows`` of an archived feed as a stream of several batches, in no particular order."""
-    n_files = n_batches * max(1, rows.rdd.getNumPartitions() // n_batches)
-    rows.repartition(n_files).write.parquet(folder)
-    return watch_parquet(rows.sparkSession, folder, rows.schema, files_per_batch(n_files, n_batches))
+    spark = rows.sparkSession
+    rows_per_file = math.ceil(rows.count() / (n_batches * spark.sparkContext.defaultParallelism))
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
+    n_files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
+    return watch_parquet(spark, folder, rows.schema, files_per_batch(n_files, n_batches))
 
 
 def replay_in_order(rows: DataFrame, time: str, folder: str, n_batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:

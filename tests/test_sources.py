@@ -172,7 +172,7 @@ def test_series_come_from_the_named_database(spark, awkward_dir):
 
 
 def open_table(spark, folder) -> KeyedTable:
-    return KeyedTable(spark, str(folder), EMISSIONS.schema, EMISSIONS.key, bucket_by="country", month_of="obs_date")
+    return KeyedTable(spark, str(folder), EMISSIONS.schema, EMISSIONS.key, bucket_by="country", period_of="obs_date")
 
 
 def test_an_upsert_rewrites_only_the_partition_it_touches(spark, setting, tmp_path):
