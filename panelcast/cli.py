@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.config import EMISSIONS
 from panelcast.errors import DataError
 from panelcast.jobs import loads, reports
-from panelcast.operators.cleaning import clean_panel
+from panelcast.operators.cleaning import clean_panel, normalize_columns
 from panelcast.plans.catalog import named_queries
+from panelcast.plans.tables import parse_sheet_rows
 from panelcast.session import get_session
 from panelcast.sources.csv_reports import write_csv
 from panelcast.sources.database import DatabaseTable
@@ -30,6 +31,12 @@ def load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
     loads.load_csv_extracts(spark, options.extracts, _fact_table(options), f"{options.output}/skipped_files")
 
 
+def load_sheet_rows(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Replace the fact table with the first valid row of each key in a table of raw sheet rows."""
+    rows = parse_sheet_rows(normalize_columns(spark.read.parquet(options.sheet_rows)))
+    loads.load_sheet_rows(rows, _listed(spark, options), _fact_table(options))
+
+
 def publish(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the fact table in a relational database with a Parquet copy of it."""
     DatabaseTable(options.url).replace(spark.read.parquet(options.facts))
@@ -62,7 +69,7 @@ def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables; write its result as CSV, or preview it."""
     result = named_queries()[options.name](spark, options.data_dir)
     if options.csv:
-        write_csv(result, options.csv)
+        write_csv(result, f"{options.csv}/{options.name}")
     else:
         result.show(truncate=False)
 
@@ -79,20 +86,22 @@ def _fact_table(options: argparse.Namespace) -> FactTable:
 _ARGUMENTS = {
     "workbooks": {"help": "folder of XLSX files; the number that ends a name gives their order"},
     "extracts": {"help": "folder of CSV files; the number that ends a name gives their order"},
+    "sheet_rows": {"help": "Parquet data with file_id, row_no, country, date_text, sector and mtco2_text"},
     "output": {"help": "folder for the reports; those of an earlier run are overwritten"},
     "target": {"help": "the country in focus, spelled exactly as in the data"},
     "facts": {"help": "Parquet data with the fact table's four columns"},
     "url": {"help": "JDBC URL of the database"},
     "name": {"help": "a name shown by list-queries", "choices": named_queries(), "metavar": "name"},
     "data_dir": {"help": "folder with one <table>.parquet per table"},
-    "--csv": {"help": "folder to overwrite with the whole result"},
+    "--csv": {"help": "write the whole result to a folder of the query's name in this one"},
     "--selected": {"help": "Parquet table whose country column lists the countries to keep (default: all)"},
-    "--table": {"help": "the fact table, as database.name (default: %(default)s)", "default": "emissions.daily_emissions"},
+    "--table": {"help": "the fact table (default: %(default)s)", "default": "emissions.daily_emissions"},
 }
 
 _COMMANDS: dict[Callable, Sequence[str]] = {
     clean_workbooks: ["workbooks", "output", "--selected"],
     load_csv: ["extracts", "output", "--table"],
+    load_sheet_rows: ["sheet_rows", "--selected", "--table"],
     publish: ["facts", "url"],
     study_target: ["workbooks", "output", "target", "--selected", "--table"],
     export_dashboard: ["workbooks", "output", "target", "--selected"],

@@ -15,6 +15,7 @@ from panelcast.sources.csv_extracts import LINE_POSITION, CsvExtracts
 from panelcast.sources.csv_reports import tidy_layout, write_csv
 from panelcast.sources.fact_table import FactTable
 from panelcast.sources.filesystem import is_finished
+from panelcast.sources.parquet import write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -91,8 +92,6 @@ def reuse_or_build(spark: SparkSession, folder: str, build: Callable[[], DataFra
     """
     if is_finished(spark, folder) and not (stored := spark.read.parquet(folder)).isEmpty():
         return stored, True
-    built = build()
-    built.write.parquet(folder, mode="overwrite")
-    stored = spark.read.schema(built.schema).parquet(folder)
+    stored = write_parquet(build(), folder)
     # The next request overwrites empty data, so the result must not point at its files.
     return (stored.limit(0) if stored.isEmpty() else stored), False

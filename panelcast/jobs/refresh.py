@@ -24,9 +24,10 @@ from panelcast.sources.keyed_table import KeyedTable
 FEATURE_TOLERANCE = 1e-7
 
 
-def _open_table(first_rows: DataFrame, folder: str, key: list[str], spec: PanelSpec, period_of: str | None) -> KeyedTable:
-    table = KeyedTable(first_rows.sparkSession, folder, first_rows.schema, key, spec.entity, period_of)
-    table.create_if_absent(first_rows)
+def _open_table(rows: DataFrame, folder: str, key: list[str], spec: PanelSpec, period_of: str | None) -> KeyedTable:
+    """The table in ``folder``. ``rows`` are computed and stored only if it does not exist yet."""
+    table = KeyedTable(rows.sparkSession, folder, rows.schema, key, spec.entity, period_of)
+    table.create_if_absent(rows)
     return table
 
 
@@ -46,7 +47,8 @@ def open_revisable_facts(facts: DataFrame, folder: str, spec: PanelSpec = EMISSI
 def apply_updates(table: KeyedTable, updates: DataFrame, spec: PanelSpec = EMISSIONS) -> None:
     """Upsert the usable updates into revisable facts. An older version never replaces a newer one."""
     changes = usable_updates(updates, spec).withColumn("loaded_value", F.lit(None).cast("double"))
-    table.upsert(changes, lambda rivals: latest_versions(rivals, spec, also=[F.max("loaded_value").alias("loaded_value")]))
+    loaded_value = F.max("loaded_value").alias("loaded_value")
+    table.upsert(changes, lambda rows: latest_versions(rows, spec, also=[loaded_value]))
 
 
 def with_change_kind(revised: DataFrame, spec: PanelSpec = EMISSIONS) -> DataFrame:

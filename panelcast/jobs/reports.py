@@ -53,7 +53,7 @@ def run_target_study(
     split = chronological_split(own, spec, config)
     bounds = split.first()
     if not bounds.feature_train or not bounds.feature_test:
-        raise NoDataError(f"{bounds.n_days} days of {target!r} are too few to train on after {config.warm_up} of warm-up")
+        raise NoDataError(f"{bounds.n_days} days of {target!r} are too few to train and test on")
     log.info("split of %r: %s", target, bounds.asDict())
 
     series = materialize(daily_series(own, spec))
@@ -61,7 +61,7 @@ def run_target_study(
     log.info("stationarity of %r: %s", target, test.first().asDict())
     runs = _run_all_models(series, estimators, spec, config)
     scores = evaluation.with_is_best(evaluation.rounded_metrics(backtest.scores(runs, spec), 3), spec, digits=3)
-    comparison = scores.orderBy(*evaluation.model_order()).select(
+    comparison = scores.orderBy(evaluation.model_order()).select(
         *_SCORE_HEADERS, "model_name", F.lit(bounds.split_date).alias("split_date"), "n_test", "is_best"
     )
     forecasts = backtest.predictions(runs, spec).select("model_name", spec.date, "horizon", "actual", "prediction")
@@ -72,7 +72,7 @@ def run_target_study(
         "stationarity": test,
         "model_comparison": comparison.withColumnsRenamed(_SCORE_HEADERS),
         "charts/daily_series": series.select(spec.date, "y", "is_interpolated").orderBy(spec.date),
-        "charts/forecasts": forecasts.orderBy(*evaluation.model_order(), spec.date),
+        "charts/forecasts": forecasts.orderBy(evaluation.model_order(), spec.date),
         "charts/feature_importance": importance.orderBy(F.desc("importance"), "feature"),
     }
     write_csvs(reports, output_folder)
@@ -116,10 +116,10 @@ def export_dashboard(
 
     reports = {
         "daily_emissions": tidy_layout(panel, spec),
-        "model_comparison_all": of_all(comparison, *evaluation.model_order()),
+        "model_comparison_all": of_all(comparison, evaluation.model_order()),
         "forecasts_all": of_all(forecasts, "date"),
         "shap_all": of_all(drivers, "shap_rank").select("feature", "mean_abs_shap", spec.entity),
-        "model_comparison": of_target(comparison, *evaluation.model_order()).drop(spec.entity),
+        "model_comparison": of_target(comparison, evaluation.model_order()).drop(spec.entity),
         "forecasts": of_target(forecasts, "date"),
         "feature_importance": of_target(drivers, F.desc("importance"), "feature").select("feature", "importance"),
         "shap_importance": of_target(drivers, "shap_rank").select("feature", "mean_abs_shap"),

@@ -31,14 +31,14 @@ class RandomForest:
         rng, n, centre = np.random.default_rng(self.seed), len(y), np.median(y)
         ranks = x.T.argsort(axis=1, kind="stable").argsort(axis=1).astype(np.min_scalar_type(n))
         draws, step = rng.integers(n, size=(self.n_trees, n)), max(1, ROWS_PER_PASS // n)
-        parts = []
-        for first in range(0, self.n_trees, step):
-            rows = draws[first : first + step]
+
+        def grow(rows: np.ndarray) -> Trees:
+            columns, target = x.T.take(rows.ravel(), axis=1), y[rows.ravel()] - centre
             order = ranks.take(rows, axis=1).argsort(axis=2, kind="stable") + n * np.arange(len(rows))[:, None]
-            columns, target, sizes = x.T.take(rows.ravel(), axis=1), y[rows.ravel()], np.full(len(rows), n)
-            trees, _ = grow_trees(columns, order.reshape(columns.shape), target - centre, sizes, self.max_depth, rng=rng)
-            parts.append(trees)
-        forest = join_trees(parts)
+            sizes = np.full(len(rows), n)
+            return grow_trees(columns, order.reshape(columns.shape), target, sizes, self.max_depth, rng=rng)[0]
+
+        forest = join_trees([grow(draws[first : first + step]) for first in range(0, self.n_trees, step)])
         return forest._replace(value=(forest.value + centre).clip(y.min(), y.max()))
 
 

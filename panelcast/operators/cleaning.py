@@ -91,7 +91,9 @@ def keep_first(rows: DataFrame, position: Sequence[str] = SHEET_POSITION, spec:
     return first.select(*spec.key, "first.*").select(rows.columns)
 
 
-def first_values(rows: DataFrame, keys: Sequence[str], position: Sequence[str], spec: PanelSpec = EMISSIONS) -> DataFrame:
+def first_values(
+    rows: DataFrame, keys: Sequence[str], position: Sequence[str], spec: PanelSpec = EMISSIONS
+) -> DataFrame:
     """Per group, the value of the row with the lowest ``position``, even if it is null, and ``n_rows``."""
     first = F.min_by(spec.value, F.struct(*position)).alias(spec.value)
     return aggregate_by_sorting(rows, keys, first, F.count("*").alias("n_rows"))
@@ -149,7 +151,8 @@ def rejected_rows(
     Rows are matched to the survivors by position, which is unique, so copies of one key never pile up.
     """
     survivors = clean_panel(rows, listed, position, spec).select(*position)
-    dropped = rows.join(survivors, list(position), "left_anti")
+    # The join sorts faster with the most varied column first.
+    dropped = rows.join(survivors, list(reversed(position)), "left_anti").select(rows.columns)
     return with_reason(dropped, listed, spec).fillna({"reason": "duplicate"})
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelcast.config import EMISSIONS, PanelSpec
 from panelcast.functions.numeric import is_finite, percent, round_half_even
+from panelcast.operators.joins import balanced_join
 from panelcast.operators.ranking import median_by_position, with_positions
 
 ARIMA, FOREST, BOOSTING, REGULARIZED_BOOSTING = "ARIMA", "RandomForest", "GradientBoosting", "RegularizedBoosting"
@@ -60,32 +61,40 @@ def rounded_metrics(scores: DataFrame, digits: int) -> DataFrame:
     return scores.withColumns({name: round_half_even(name, digits) for name in METRICS})
 
 
-def model_order() -> list[Column]:
+def model_order() -> Column:
+    """A sort key that puts the models of ``TIE_ORDER`` first, and any others after them by name."""
     position = F.array_position(F.lit(list(TIE_ORDER)), F.col("model_name"))
-    return [F.when(position > 0, position).asc_nulls_last(), F.col("model_name").asc()]
+    return F.struct(position == 0, position, F.col("model_name"))
+
+
+def best_models(scores: DataFrame, spec: PanelSpec = EMISSIONS, digits: int = 4) -> DataFrame:
+    """Each series' model with the highest ``r2`` to ``digits`` decimals, and how many models have one."""
+    by_series = scores.where(F.col("r2").isNotNull()).groupBy(*spec.series_key)
+    best_r2 = F.max(round_half_even("r2", digits))
+    return by_series.agg(_winner(digits).alias("model_name"), best_r2.alias("r2"), F.count("*").alias("n_models"))
 
 
 def with_is_best(scores: DataFrame, spec: PanelSpec = EMISSIONS, digits: int = 4) -> DataFrame:
-    """Mark each series' model with the highest ``r2`` to ``digits`` decimals; none if no model has one."""
-    best_first = Window.partitionBy(*spec.series_key).orderBy(round_half_even("r2", digits).desc(), *model_order())
-    return scores.withColumn("is_best", (F.row_number().over(best_first) == 1) & F.col("r2").isNotNull())
+    """Mark the same winners among the scores of one backtest, whose few models per series fit in a window."""
+    winner = _winner(digits).over(Window.partitionBy(*spec.series_key))
+    return scores.withColumn("is_best", F.col("model_name").eqNullSafe(winner))
 
 
-def best_models(scores: DataFrame, spec: PanelSpec = EMISSIONS, digits: int = 4) -> DataFrame:
-    """Each series' best model, its rounded ``r2`` and the number of models that have one."""
-    marked = with_is_best(scores, spec, digits)
-    counted = marked.withColumn("n_models", F.count("r2").over(Window.partitionBy(*spec.series_key)))
-    return counted.where("is_best").select(
-        *spec.series_key, "model_name", round_half_even("r2", digits).alias("r2"), "n_models"
-    )
+def _winner(digits: int) -> Column:
+    best_first = F.struct(-round_half_even("r2", digits), model_order())
+    return F.min_by("model_name", F.when(F.col("r2").isNotNull(), best_first))
 
 
 def leaderboard(scores: DataFrame, spec: PanelSpec = EMISSIONS, baseline: str = ARIMA, digits: int = 4) -> DataFrame:
     """Per model: how many series it scored, won and did better on than ``baseline``, and its median ``r2``."""
     defined = scores.where(F.col("r2").isNotNull()).select(*spec.series_key, "model_name", "r2")
-    r2 = round_half_even("r2", digits)
-    baseline_r2 = F.max(F.when(F.col("model_name") == baseline, r2)).over(Window.partitionBy(*spec.series_key))
-    outcomes = with_is_best(defined, spec, digits).withColumn("beats_baseline", r2 > baseline_r2)
+    model, r2 = F.col("model_name"), round_half_even("r2", digits)
+    marks = defined.groupBy(*spec.series_key).agg(
+        _winner(digits).alias("winner"), F.max(F.when(model == baseline, r2)).alias("baseline_r2")
+    )
+    outcomes = balanced_join(defined, marks, spec.series_key, spread_by=["model_name"]).withColumns(
+        {"is_best": model == F.col("winner"), "beats_baseline": r2 > F.col("baseline_r2")}
+    )
     ordered = with_positions(outcomes, "r2", ["model_name"])
     return ordered.groupBy("model_name").agg(
         F.count("*").alias("n_series"),

@@ -3,7 +3,7 @@
 The input is the result of ``daily_series``. These windows reuse its partitioning and add no shuffle.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpec
@@ -29,12 +29,18 @@ def feature_table(series: DataFrame, spec: PanelSpec = EMISSIONS, config: Foreca
     return _model_columns(with_features(series, spec, config), spec, config)
 
 
-def holdout_features(
+def split_features(
     series: DataFrame, spec: PanelSpec = EMISSIONS, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """The rows of ``feature_table`` after the split day, for series that are long enough to model."""
+    """The ``feature_table`` of the series that are long enough to model; ``is_test`` after the split day."""
     featured = with_features(long_enough(series, config), spec, config)
-    return _model_columns(featured.where(F.col("day_no") > split_day_no(config)), spec, config)
+    return _model_columns(featured, spec, config, (F.col("day_no") > split_day_no(config)).alias("is_test"))
+
+
+def holdout_features(
+    series: DataFrame, spec: PanelSpec = EMISSIONS, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    return split_features(series, spec, config).where("is_test").drop("is_test")
 
 
 def recent_days(series: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -62,6 +68,6 @@ def next_day_features(
     return _model_columns(with_features(extended, spec, config).where(ahead == 1), spec, config)
 
 
-def _model_columns(featured: DataFrame, spec: PanelSpec, config: ForecastConfig) -> DataFrame:
+def _model_columns(featured: DataFrame, spec: PanelSpec, config: ForecastConfig, *more: Column) -> DataFrame:
     warmed_up = featured.where(F.col("day_no") >= config.warm_up)
-    return warmed_up.select(*spec.series_key, spec.date, "y", *config.features)
+    return warmed_up.select(*spec.series_key, spec.date, "y", *config.features, *more)

@@ -17,6 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpec
+from panelcast.functions.numeric import stable_sum
 from panelcast.models.attribution import shapley_values
 from panelcast.models.trees import LEAF, Trees
 from panelcast.operators.backtest import with_shap_rank
@@ -33,6 +34,7 @@ FITTED_SCHEMA = f"n_train bigint, train_min double, train_max double, tree_id bi
 TREES_PER_CHUNK = 500
 # Mean absolute Shapley values below this are rounding noise.
 _NEGLIGIBLE_SHAP = 1e-12
+_UNKNOWN_FEATURE = "a stored tree splits on a feature other than {}"
 
 
 def fit_forests(histories: DataFrame, estimator, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -64,7 +66,7 @@ def predict(
 
     parts = _per_chunk(features, forests, part, ["actual", "prediction"], spec, config)
     return parts.groupBy(*spec.series_key, spec.date).agg(
-        F.max("actual").alias("actual"), F.sum("prediction").alias("prediction")
+        F.max("actual").alias("actual"), stable_sum("prediction").alias("prediction")
     )
 
 
@@ -83,13 +85,16 @@ def predict_next_day(
 
     def descend(position: Column, _step: Column) -> Column:
         node = F.col("nodes")[position]
-        child = F.when(F.col("values")[node.feature] <= node.threshold, node.left_node).otherwise(node.right_node)
+        value = F.coalesce(F.col("values")[node.feature], F.raise_error(_UNKNOWN_FEATURE.format(config.features)))
+        child = F.when(value <= node.threshold, node.left_node).otherwise(node.right_node)
         return F.when(node.feature.isNull(), position).otherwise(child)
 
     one_step_per_split = F.array_repeat(F.lit(0), F.shiftright(F.size("nodes"), 1))
-    leaves = pairs.select(*day, F.col("nodes")[F.aggregate(one_step_per_split, F.lit(0), descend)].node_value.alias("leaf"))
+    leaf = F.col("nodes")[F.aggregate(one_step_per_split, F.lit(0), descend)]
+    leaves = pairs.select(*day, leaf.node_value.alias("leaf"))
+    mean = stable_sum("leaf") / F.count("*")
     # Rounding could otherwise push the mean of equal leaves just past them.
-    return leaves.groupBy(*day).agg(F.least(F.greatest(F.avg("leaf"), F.min("leaf")), F.max("leaf")).alias("prediction"))
+    return leaves.groupBy(*day).agg(F.least(F.greatest(mean, F.min("leaf")), F.max("leaf")).alias("prediction"))
 
 
 def explain(
@@ -129,13 +134,14 @@ def importance(forests: DataFrame, spec: PanelSpec = EMISSIONS, config: Forecast
     """Each feature's share of a tree's drop in squared error, averaged over the trees that have one."""
     nodes = F.col("nodes")
 
-    def with_gain(split):
+    def with_gain(split: Column) -> Column:
         left, right = nodes[split.left_node], nodes[split.right_node]
-        weight = left.cover / (left.cover + right.cover) * right.cover
-        return F.struct(split.feature.alias("feature"), (weight * (left.node_value - right.node_value) ** 2).alias("gain"))
+        gain = left.cover / split.cover * right.cover * (left.node_value - right.node_value) ** 2
+        return F.struct(split.feature.alias("feature"), gain.alias("gain"))
 
-    def gain_of(feature: str):
-        return F.aggregate("splits", F.lit(0.0), lambda total, s: total + F.when(s.feature == feature, s.gain).otherwise(0))
+    def gain_of(feature: str) -> Column:
+        own = F.filter("splits", lambda split: split.feature == feature)
+        return F.aggregate(own, F.lit(0.0), lambda total, split: total + split.gain)
 
     splits = F.transform(F.filter(nodes, lambda node: node.feature.isNotNull()), with_gain)
     gains = forests.withColumn("splits", splits).withColumns({name: gain_of(name) for name in config.features})
@@ -165,7 +171,8 @@ def outlook(
         dates = [last_date + datetime.timedelta(ahead + 1) for ahead in range(n_ahead)]
         for date in dates:
             lags, week = [values[-lag] for lag in config.lags], np.array(values[-config.window :])
-            values.extend(trees.predict(np.array([[*lags, week.mean(), week.std(ddof=1), date.weekday(), date.month]])))
+            predictors = [*lags, week.mean(), week.std(ddof=1), date.weekday(), date.month]
+            values.extend(trees.predict(np.array([predictors])))
         return {spec.date: dates, "horizon": np.arange(n_ahead) + 1.0, "prediction": values[-n_ahead:]}
 
     recent = recent_days(series, config).drop("is_interpolated")
@@ -244,7 +251,7 @@ def _from_nodes(nodes: pa.ListArray, features: list[str]) -> Trees:
     flat, sizes = nodes.flatten(), nodes.value_lengths().to_numpy().astype(np.intp)
     feature = pc.index_in(flat.field("feature"), pa.array(features))
     if feature.null_count > flat.field("feature").null_count:
-        raise ValueError(f"a stored tree splits on a feature other than {features}")
+        raise ValueError(_UNKNOWN_FEATURE.format(features))
     own_position = pa.array(np.arange(len(flat)) - (sizes.cumsum() - sizes).repeat(sizes))
     fields = (
         feature.fill_null(LEAF),

@@ -15,6 +15,8 @@ def with_positions(frame: DataFrame, column: str, within: Sequence[str] = (), de
     the rows are cut into sorted ranges and numbered in parallel, and only a summary of each range passes
     through a group-wide window. The other columns break ties, so even a run of equal values is split.
     """
+    if not within:
+        return with_positions(frame.withColumn("_all", F.lit(0)), column, ["_all"], descending).drop("_all")
     order = [F.desc(column) if descending else F.asc(column)]
     tie_breakers = [name for name in frame.columns if name not in (*within, column)]
     # Range bounds come from a sample, so they are fixed once for both uses below.

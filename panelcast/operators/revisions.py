@@ -65,7 +65,8 @@ def publication_lag(updates: DataFrame, spec: PanelSpec = EMISSIONS) -> DataFram
     """Volume and freshness of a feed, batch or stream, per day of publication. Repeats count once."""
     published_on = F.col("published_at").cast("date")
     lag = F.when(is_storable(spec), F.datediff(published_on, spec.date))
-    once = updates.select("update_id", published_on.alias("published_on"), lag.alias("lag")).dropDuplicates(["update_id"])
+    lags = updates.select("update_id", published_on.alias("published_on"), lag.alias("lag"))
+    once = lags.dropDuplicates(["update_id"])
     return once.groupBy("published_on").agg(
         F.count("*").alias("n_updates"),
         F.count_if(F.col("lag").isNull()).alias("n_unusable"),

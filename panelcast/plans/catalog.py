@@ -5,7 +5,17 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.plans import analytics, dashboard, forecasting, ingest, revisions, scoring, series, stored_forests, streams
+from panelcast.plans import (
+    analytics,
+    dashboard,
+    forecasting,
+    ingest,
+    revisions,
+    scoring,
+    series,
+    stored_forests,
+    streams,
+)
 
 _MODULES = (ingest, analytics, series, forecasting, scoring, stored_forests, dashboard, revisions, streams)
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.jobs.reports import export_dashboard, run_target_study
-from panelcast.operators import explorer
+from panelcast.operators import evaluation, explorer
 from panelcast.plans.ingest import clean_sheet_panel
-from panelcast.plans.scoring import best_model
+from panelcast.plans.scoring import best_model, regression_metrics
 from panelcast.plans.tables import (
     DEFAULT_TARGET,
     new_fact_table,
@@ -38,6 +38,12 @@ def explorer_kpis(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARG
     return kpis.withColumnsRenamed({"total": "total_mtco2", "avg_daily": "avg_daily_mtco2"})
 
 
+def view_model_scores(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+    """The model accuracy table of every saved view: its country's logged scores to three decimals."""
+    scores = evaluation.rounded_metrics(regression_metrics(spark, data_dir), 3)
+    return explorer.view_reports(_views(spark, data_dir, target), scores)
+
+
 def target_forecast_run(
     spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, output_folder: str | None = None
 ) -> DataFrame:

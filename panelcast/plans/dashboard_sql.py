@@ -1,6 +1,6 @@
 """DuckDB statements of the queries behind the explorer."""
 
-from panelcast.plans.scoring_sql import BEST_MODEL
+from panelcast.plans.scoring_sql import BEST_MODEL, REGRESSION_METRICS
 from panelcast.plans.tables import DEFAULT_TARGET
 
 DIMENSION_VALUES = f"""
@@ -22,6 +22,11 @@ FROM ({_VIEWS}) JOIN daily_emissions USING (country)
 WHERE sectors IS NULL OR list_contains(sectors, sector) GROUP BY ALL
 """
 
+VIEW_MODEL_SCORES = f"""
+SELECT view_id, country, model_name, n_days, round_even(COLUMNS(['r2', 'rmse', 'mae', 'mape']) * 1000, 0) / 1000
+FROM ({_VIEWS}) JOIN ({REGRESSION_METRICS}) USING (country)
+"""
+
 EXPLORER_KPIS = f"""
 SELECT view_id, country, coalesce(fsum(daily_total), 0) AS total_mtco2,
        total_mtco2 / nullif(count(obs_date), 0) AS avg_daily_mtco2,

@@ -3,7 +3,6 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from panelcast.config import EMISSIONS, PanelSpec
 from panelcast.jobs import model_store
@@ -87,6 +86,12 @@ def holdout_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.with_is_best(scores).select("country", "model_name", "n_train", "n_test", *METRICS, "is_best")
 
 
+def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ARIMA, the forest and boosting scored for every country straight from the fact table, to 4 decimals."""
+    runs = backtest.run_models(_histories(spark, data_dir), tree_models(FOREST, BOOSTING), arima=True)
+    return evaluation.with_is_best(evaluation.rounded_metrics(backtest.scores(runs), 4))
+
+
 def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out scores of three rules that need no fitting: yesterday, last week and the weekly mean."""
     rules = ["lag_1", "lag_7", "roll_mean_7"]
@@ -113,7 +118,8 @@ def accuracy_cost_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which predictors drive each country's forest, by impurity importance and by Shapley values."""
     runs = backtest.run_models(_histories(spark, data_dir), tree_models(FOREST), explain=[FOREST])
-    return backtest.attributions(runs).select("country", "feature", "n_test", "importance", "mean_abs_shap", "shap_rank")
+    drivers = backtest.attributions(runs)
+    return drivers.select("country", "feature", "n_test", "importance", "mean_abs_shap", "shap_rank")
 
 
 def next_day_forecast(spark: SparkSession, data_dir: str, model_folder: str | None = None) -> DataFrame:

@@ -21,8 +21,9 @@ from panelcast.plans.tables import (
 from panelcast.session import materialize, new_work_folder
 from panelcast.sources import workbooks
 from panelcast.sources.csv_extracts import CsvExtracts
-from panelcast.sources.csv_reports import read_csv, write_csv
+from panelcast.sources.csv_reports import read_csv, tidy_layout, write_csv
 from panelcast.sources.database import DatabaseTable, configured_url, embedded_url
+from panelcast.sources.parquet import write_parquet
 
 log = logging.getLogger(__name__)
 
@@ -74,13 +75,11 @@ def sheet_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read(spark)
 
 
-def rejected_sheet_rows(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+def rejected_sheet_rows(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
     """The quarantine table: every raw row that cleaning drops, unchanged, with the first reason that applies."""
     rejected = cleaning.rejected_rows(read_sheet_rows(spark, data_dir), read_selected(spark, data_dir))
-    rejected = rejected.drop(EMISSIONS.date, EMISSIONS.value)
-    quarantine = quarantine or new_work_folder(spark, "quarantine")
-    rejected.write.parquet(quarantine, mode="overwrite")
-    return spark.read.schema(rejected.schema).parquet(quarantine)
+    quarantine = f"{output_folder or new_work_folder(spark, 'rejected')}/quarantine"
+    return write_parquet(rejected.drop(EMISSIONS.date, EMISSIONS.value), quarantine)
 
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,15 +122,23 @@ def clean_table_reuse(spark: SparkSession, data_dir: str) -> DataFrame:
     return request(1).union(request(2))
 
 
+def tidy_csv_export(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
+    """The fact table written as CSV, ordered by country, date and sector, and read back."""
+    folder = f"{output_folder or new_work_folder(spark, 'export')}/daily_emissions"
+    write_csv(tidy_layout(read_facts(spark, data_dir)), folder)
+    return read_csv(spark, folder, EMISSIONS.schema)
+
+
 def database_load(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
     """Publish the fact table to a relational database, and summarise per country what landed there."""
     table = DatabaseTable(url or configured_url(spark) or embedded_url(spark))
     table.replace(read_facts(spark, data_dir))
-    return table.read(spark).groupBy("country").agg(
+    by_country = table.read_stored(spark).groupBy("country")
+    return by_country.agg(
         F.count("*").alias("n_rows"),
         F.count_distinct("sector").alias("n_sectors"),
-        F.min("obs_date").cast("string").alias("first_day"),
-        F.max("obs_date").cast("string").alias("last_day"),
+        F.min("obs_date").alias("first_day"),
+        F.max("obs_date").alias("last_day"),
         stable_sum("mtco2_per_day").alias("total_mtco2"),
     )
 

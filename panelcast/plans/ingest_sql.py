@@ -5,7 +5,8 @@ from panelcast.plans.series_sql import FILLED_DAILY_SERIES
 # Templates over the name of a text column.
 _ISO_DATE = r"if(regexp_full_match(trim({0}, ' '), '\d{{4}}-\d\d-\d\d'), TRY_CAST(trim({0}, ' ') AS DATE), NULL)"
 _DAY_FIRST_DATE = (
-    r"if(regexp_full_match(trim({0}, ' '), '\d\d?/\d\d?/\d{{4}}'), try_strptime(trim({0}, ' '), '%d/%m/%Y')::DATE, NULL)"
+    r"if(regexp_full_match(trim({0}, ' '), '\d\d?/\d\d?/\d{{4}}'),"
+    " try_strptime(trim({0}, ' '), '%d/%m/%Y')::DATE, NULL)"
 )
 _NUMBER = (
     r"if(regexp_full_match({0}, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AND isfinite(TRY_CAST({0} AS DOUBLE)),"

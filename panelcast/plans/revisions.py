@@ -10,6 +10,7 @@ from panelcast.operators import revisions
 from panelcast.operators.joins import overlay
 from panelcast.plans.tables import read_facts, read_table
 from panelcast.session import new_work_folder
+from panelcast.sources.parquet import write_parquet
 
 
 def _revise(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -22,7 +23,7 @@ def revision_upsert(spark: SparkSession, data_dir: str, folder: str | None = Non
     """A writable copy of the fact table after the feed was merged in, with what happened to each row."""
     folder, updates = folder or new_work_folder(spark, "revised"), read_table(spark, data_dir, "emission_updates")
     table = refresh.open_revisable_facts(read_facts(spark, data_dir), f"{folder}/facts")
-    revisions.unusable_updates(updates).write.parquet(f"{folder}/unusable", mode="overwrite")
+    write_parquet(revisions.unusable_updates(updates), f"{folder}/unusable")
     refresh.apply_updates(table, updates)
     return refresh.with_change_kind(table.read())
 

@@ -24,7 +24,8 @@ SELECT country, model_name, r2, round_even(r2 * 10000, 0) / 10000 AS rounded_r2,
        max(rounded_r2) FILTER (model_name = 'ARIMA') OVER (PARTITION BY country) AS arima_r2,
        row_number() OVER (
            PARTITION BY country
-           ORDER BY rounded_r2 DESC, list_position(['ARIMA', 'RandomForest', 'GradientBoosting'], model_name), model_name
+           ORDER BY rounded_r2 DESC,
+                    list_position(['ARIMA', 'RandomForest', 'GradientBoosting'], model_name), model_name
        ) AS place
 FROM ({REGRESSION_METRICS}) WHERE r2 IS NOT NULL
 """

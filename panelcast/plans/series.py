@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.config import DEFAULT_CONFIG, ForecastConfig
 from panelcast.operators import series
-from panelcast.operators.features import feature_table
+from panelcast.operators.features import feature_table, split_features
 from panelcast.plans.tables import read_facts, read_selected
 
 
@@ -24,6 +24,11 @@ def feature_table_build(
     return feature_table(series.daily_series(chosen), config=ForecastConfig(lags=tuple(lags)))
 
 
+def feature_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature rows of the modelled countries marked as training or test days, for models fitted elsewhere."""
+    return split_features(series.daily_series(read_facts(spark, data_dir)))
+
+
 def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The holes in each country's sector data, and how many of their days leave the daily total too low."""
     return series.coverage_gaps(read_facts(spark, data_dir))

@@ -35,7 +35,9 @@ QUALIFY lag_30 IS NOT NULL
 
 FEATURE_TABLE_BUILD = f"SELECT * EXCLUDE (day_no, n_days) FROM ({_NUMBERED_FEATURES})"
 
-HOLDOUT_FEATURES = f"{FEATURE_TABLE_BUILD} WHERE n_days >= 90 AND day_no > 4 * n_days // 5"
+FEATURE_SPLIT = f"""
+SELECT * EXCLUDE (day_no, n_days), day_no > 4 * n_days // 5 AS is_test FROM ({_NUMBERED_FEATURES}) WHERE n_days >= 90
+"""
 
 NEXT_DAY_FEATURES = f"""
 SELECT country, tomorrow AS obs_date, NULL::DOUBLE AS y, past[-1] AS lag_1, past[-7] AS lag_7, past[-30] AS lag_30,

@@ -7,6 +7,7 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.operators.tuning import on_all_cores
 from panelcast.sources.filesystem import full_uri, write_marker
 
 
@@ -32,6 +33,6 @@ def unpack_files(archive: DataFrame, content: str, folder: str, extension: str)
                     stream.write(data.as_py() or b"\n")
             yield batch.select(["file_id"])
 
-    rows = archive.select("file_id", F.col(content).cast("binary"))
+    rows = on_all_cores(archive.select("file_id", F.col(content).cast("binary")), ["file_id"])
     rows.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
     return folder

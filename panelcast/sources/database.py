@@ -20,6 +20,8 @@ URL_SETTING = "spark.panelcast.jdbc.url"
 ROWS_PER_BATCH = 1000
 _LOAD_ATTEMPTS = 3
 _EMBEDDED_PREFIX = "jdbc:derby:"
+# The Unicode text type of databases that measure it in UTF-16 units, of which a character may take two.
+_TEXT_TYPES = {"derby": ("VARCHAR", 2), "sqlserver": ("NVARCHAR", 2)}
 
 
 def configured_url(spark: SparkSession) -> str | None:
@@ -96,11 +98,11 @@ class DatabaseTable:
         return self.read_stored(spark).withColumn(self.spec.date, F.col(self.spec.date).cast("date"))
 
     def _recreate(self, spark: SparkSession, length_columns: list[str]) -> None:
-        # Some databases measure text in UTF-16 units, of which a character may take two.
-        text = "NVARCHAR" if self.url.startswith("jdbc:sqlserver:") else "VARCHAR"
-        name_type = f"{text}({2 * self.spec.max_name_length})"
+        text, units_per_character = _TEXT_TYPES.get(self.url.split(":")[1], ("VARCHAR", 1))
+        name_type = f"{text}({units_per_character * self.spec.max_name_length})"
         types = ["VARCHAR(10)", name_type, name_type, "DOUBLE PRECISION", "INTEGER", "INTEGER"]
-        columns = ", ".join(f"{name} {kind} NOT NULL" for name, kind in zip([*self.spec.columns, *length_columns], types))
+        names = [*self.spec.columns, *length_columns]
+        columns = ", ".join(f"{name} {kind} NOT NULL" for name, kind in zip(names, types, strict=True))
         with self._connect(spark) as connection:
             if self._exists(connection):
                 connection.createStatement().execute(f"DROP TABLE {self.name}")
@@ -126,7 +128,8 @@ class DatabaseTable:
         for name, value in self.properties.items():
             properties.setProperty(name, value)
         if "driver" in self.properties:
-            spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(self.properties["driver"])
+            registry = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
+            registry.register(self.properties["driver"])
         connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
             yield connection

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from panelcast.config import EMISSIONS, PanelSpec
 from panelcast.operators.cleaning import require_valid
+from panelcast.sources.filesystem import require_replaceable
 
 
 @dataclass(frozen=True)
@@ -34,6 +35,7 @@ class FactTable:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database){location}", arguments)
         # With an explicit path, files left by a stopped run are overwritten instead of blocking the load.
         path = f"{self.folder or spark.catalog.getDatabase(self.database).locationUri}/{self.name}"
+        require_replaceable(spark, path)
         layout = ["year_no", spec.entity, spec.date, spec.category]
         rows = panel.select(*spec.columns, F.year(spec.date).alias("year_no"))
         ordered = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)

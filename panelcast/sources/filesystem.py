@@ -1,5 +1,7 @@
 """Small questions and marker files on any file system that Spark can reach."""
 
+import re
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +26,18 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def require_replaceable(spark: SparkSession, folder: str) -> None:
+    """Refuse to overwrite anything but earlier Spark output, so that a mistyped path destroys nothing."""
+
+    def count(pattern: str) -> int:
+        files, location = _locate(spark, re.sub(r"[][*?{}\\]", r"\\\g<0>", folder) + pattern)
+        return len(files.globStatus(location) or ())
+
+    files, location = _locate(spark, folder)
+    if files.exists(location) and (files.isFile(location) or count("/*") > count("/{part-*,_*,.*.crc,.spark-*,*=*}")):
+        raise FileExistsError(f"{folder} holds files that Spark did not write; choose another output folder")
+
+
 def write_marker(spark: SparkSession, path: str, text: str) -> None:
     files, location = _locate(spark, path)
     stream = files.create(location, True)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.operators.joins import overlay
-from panelcast.sources.filesystem import read_marker, write_marker
+from panelcast.sources.filesystem import read_marker, require_replaceable, write_marker
 from panelcast.sources.parquet import empty_table
 
 BUCKETS_SETTING = "spark.panelcast.table.buckets"
@@ -49,6 +49,8 @@ class KeyedTable:
         """Store the first rows. The number of buckets follows the setting or the cluster size, and then stays."""
         if self.exists:
             return
+        for folder in (self._data, self._pending):
+            require_replaceable(self.spark, folder)
         by_cluster_size = max(1, self.spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
         buckets = int(self.spark.conf.get(BUCKETS_SETTING, None) or by_cluster_size)
         self._write(self._with_part(rows, buckets), "static")

@@ -1,9 +1,16 @@
-"""Tables that may not have been written yet."""
+"""Plain Parquet tables, including those that have not been written yet."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from panelcast.sources.filesystem import exists
+from panelcast.sources.filesystem import exists, require_replaceable
+
+
+def write_parquet(rows: DataFrame, folder: str) -> DataFrame:
+    """Replace the table in ``folder``, and return it as stored."""
+    require_replaceable(rows.sparkSession, folder)
+    rows.write.parquet(folder, mode="overwrite")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:

@@ -15,12 +15,15 @@ from panelcast.config import EMISSIONS, PanelSpec
 from panelcast.functions.numeric import stable_sum
 from panelcast.functions.parsing import parse_date, parse_number, serial_to_date
 from panelcast.operators.cleaning import is_complete, with_is_listed
+from panelcast.operators.tuning import estimated_bytes
+from panelcast.session import compute_partitions
 from panelcast.sources.archive import file_number
 from panelcast.sources.xlsx import UnusableWorkbook, read_columns
 
 WORKBOOK_POSITION = ("file_id", "file_path", "row_no")
 
 _FILE_PATTERN = "*.[xX][lL][sS][xX]"
+_ZIPPED_BYTES_PER_TASK = 64 * 2**20
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _CELLS = pa.schema(
     {
@@ -74,7 +77,9 @@ def decode_workbooks(files: DataFrame, layout: SheetLayout = EMISSIONS_SHEET, sp
             for path, content in zip(*batch.columns):
                 yield _cells_of(path.as_py(), content.as_py(), sheet, headers)
 
-    cells = files.select("path", "content").mapInArrow(decode, from_arrow_schema(_CELLS))
+    # The scan packs the largest files into the same tasks, and decoding costs far more than moving zipped bytes.
+    n_tasks = max(compute_partitions(files.sparkSession), estimated_bytes(files) // _ZIPPED_BYTES_PER_TASK)
+    cells = files.select("path", "content").repartition(n_tasks, "path").mapInArrow(decode, from_arrow_schema(_CELLS))
     from_serial = serial_to_date(parse_number("date"), F.col("is_1904"))
     return cells.select(
         file_number("file_path").alias("file_id"),

@@ -89,7 +89,8 @@ def random_tree(rng: random.Random, depth: int) -> list[dict]:
 
     def grow(levels: int) -> int:
         number = len(nodes)
-        nodes.append(node := dict.fromkeys(_NODE.names) | {"node_value": rng.uniform(7, 11), "cover": rng.randint(1, 9)})
+        node = dict.fromkeys(_NODE.names) | {"node_value": rng.uniform(7, 11), "cover": rng.randint(1, 9)}
+        nodes.append(node)
         if levels and (not number or rng.random() < 0.8):
             feature, left, right = rng.choice(DEFAULT_CONFIG.features), grow(levels - 1), grow(levels - 1)
             thresholds = {"day_of_week": rng.randint(0, 5), "month_no": rng.randint(1, 6), "roll_std_7": rng.random()}
@@ -130,7 +131,7 @@ def _sheet_rows(rng: random.Random) -> list[tuple]:
     ]
     cells += [(TARGET, "1/1/2024", "Power", str(copy)) for copy in range(450)]
     for name in (TARGET, NAMES[4]):
-        cells += [(name, f"{when:%d/%m/%Y}", sector, str(v)) for when, _, sector, v in series_rows(name, seasonal(120, 8))]
+        cells += [(name, f"{day(number):%d/%m/%Y}", "Power", str(v)) for number, v in enumerate(seasonal(120, 8))]
     cells += [("Flat", day(number).isoformat(), "Power", "0.1") for number in range(90)]
     rng.shuffle(cells)
     return [(number % 5 - 2, number // 5 + 2, *row) for number, row in enumerate(cells)]
@@ -187,7 +188,8 @@ def _csv_files() -> list[tuple]:
 
 def _updates(rng: random.Random) -> list[tuple]:
     def update(update_id: int) -> tuple:
-        published = datetime.datetime(2025, rng.choice([1, 2, 4]), 1) + datetime.timedelta(microseconds=rng.randint(-1, 1))
+        month_start = datetime.datetime(2025, rng.choice([1, 2, 4]), 1)
+        published = month_start + datetime.timedelta(microseconds=rng.randint(-1, 1))
         when = rng.choice([day(rng.randint(-25, 60)), day(rng.randint(395, 405)), day(400)])
         row = [when, rng.choice([TARGET, TARGET, *NAMES, "Gappy", "Newcomer"]), rng.choice(SECTORS), rng.uniform(-1, 9)]
         if rng.random() < 0.2:
@@ -224,6 +226,7 @@ def _views() -> list[tuple]:
 
 def _orders(rng: random.Random) -> list[tuple]:
     when = datetime.datetime(2024, 1, 1)
-    rows = [(rng.choice([1, 1, 1, 3, 4, 5, None]), rng.choice([10.25, 7.126, *NOT_FINITE]), when, "LOW") for _ in range(60)]
+    customers, prices = [1, 1, 1, 3, 4, 5, None], [10.25, 7.126, *NOT_FINITE]
+    rows = [(rng.choice(customers), rng.choice(prices), when, "LOW") for _ in range(60)]
     rows += [(2, 0.15, when, "LOW"), (2, 0.2, when, "LOW"), (2, 9.0, None, "LOW"), (2, 9.0, when, None)]
     return [(number, *row) for number, row in enumerate(rows)]

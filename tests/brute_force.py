@@ -1,12 +1,19 @@
-"""Slow, literal versions of the models, written straight from their definitions."""
+"""Slow, literal versions of the models and the workbook reader, written straight from their definitions."""
 
+import contextlib
+import datetime
+import html
+import io
 import itertools
 import math
+import re
+import zipfile
 
 import numpy as np
 import pandas as pd
 
 from panelcast.config import DEFAULT_CONFIG
+from tests.support import SHEET_HEADERS
 
 FEATURES = DEFAULT_CONFIG.features
 
@@ -110,3 +117,36 @@ def dickey_fuller(levels: np.ndarray) -> tuple[int, float]:
 
     best = min(range(most_lags + 1), key=lambda lags: regress(lags, most_lags)[0])
     return best, float(regress(best, best)[1])
+
+
+def workbook_rows(content: bytes) -> list[tuple]:
+    """The typed rows of a plainly written workbook, found with regular expressions."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return []
+    package = zipfile.ZipFile(io.BytesIO(content))
+    parts = {name: package.read(name).decode() for name in package.namelist()}
+    sheet = re.search(r'name="datas" sheetId="(\d+)"', parts["xl/workbook.xml"])
+    shared = re.findall(r"<si><t[^>]*>(.*?)</t>", parts.get("xl/sharedStrings.xml", ""))
+    epoch = datetime.date(1904, 1, 1) if 'date1904="1"' in parts["xl/workbook.xml"] else datetime.date(1899, 12, 30)
+    xml, rows = parts[f"xl/worksheets/sheet{sheet[1]}.xml"] if sheet else "", {1: {}}
+    for column, number, attributes, body in re.findall(r'<c r="([A-Z]+)(\d+)"([^>]*)>(.*?)</c>', xml):
+        text = re.sub("<[^>]*>", "", body)
+        text = html.unescape(shared[int(text)] if 't="s"' in attributes else text)
+        if text:
+            rows.setdefault(int(number), {})[column] = text if "t=" in attributes else float(text)
+
+    def as_date(cell) -> datetime.date | None:
+        for pattern in ("%d/%m/%Y", "%Y-%m-%d"):
+            with contextlib.suppress(ValueError):
+                return datetime.datetime.strptime(str(cell).strip(" "), pattern).date()
+        return epoch + datetime.timedelta(int(cell)) if isinstance(cell, float) else None
+
+    def as_number(cell) -> float | None:
+        with contextlib.suppress(TypeError, ValueError):
+            return float(cell) if str(cell).isascii() and math.isfinite(float(cell)) else None
+
+    columns = {header: column for column, header in rows.pop(1).items()}
+    if not set(SHEET_HEADERS) <= columns.keys():
+        return []
+    picked = {number: [cells.get(columns[header]) for header in SHEET_HEADERS] for number, cells in rows.items()}
+    return [(n, as_date(c[1]), c[0], c[2], as_number(c[3])) for n, c in picked.items() if c != [None] * 4]

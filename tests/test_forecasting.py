@@ -75,7 +75,7 @@ def test_ridge_backtest_equals_the_closed_form(spark, awkward_dir):
     expected = []
     for country, series in brute_force.daily_series(awkward_dir).items():
         first = brute_force.split_no(series) + 1
-        train, test = (np.insert(brute_force.predictor_rows(series, *span), 0, 1, axis=1) for span in [(30, first), (first,)])
+        train, test = np.split(np.insert(brute_force.predictor_rows(series, 30), 0, 1, axis=1), [first - 30])
         slopes = np.linalg.solve(train.T @ train + np.diag([0] + [1] * 7), train.T @ series.values[30:first])
         days = zip(series.index.date[first:], series.values[first:], test @ slopes)
         expected += [(country, "Ridge", *row) for row in days]
@@ -189,8 +189,8 @@ def test_a_failing_fit_affects_only_its_own_series(spark):
         def predict(self, x):
             return [self.mean] * len(x)
 
-    rows = [row for level in range(-1, 30) for row in series_rows(str(level), [level] * 100)] + series_rows("short", [1])
-    runs = run(spark, rows, {"Fussy": Fussy()})
+    rows = [row for level in range(-1, 30) for row in series_rows(str(level), [level] * 100)]
+    runs = run(spark, rows + series_rows("short", [1]), {"Fussy": Fussy()})
     failures = dict(tuples(runs.where("failure IS NOT NULL").select("country", "failure")))
     assert failures.keys() == {"-1", "short"} and "negative target" in failures["-1"]
     errors = dict(tuples(backtest.scores(runs).select("country", "rmse")))
@@ -237,7 +237,7 @@ def test_model_store_fits_only_what_is_missing_or_out_of_date(spark, tmp_path):
     assert model_store.save_missing_models(daily_series(panel_of(spark, rows)), forest, folder) == 2
     saved = file_times(tmp_path)
 
-    series = daily_series(panel_of(spark, rows + series_rows("A", values[100:], first_day=100) + series_rows("C", values)))
+    series = daily_series(panel_of(spark, [row for country in "ABC" for row in series_rows(country, values)]))
     assert model_store.save_missing_models(series, forest, folder, series_per_commit=1) == 2
     assert model_store.save_missing_models(series, forest, folder) == 0
     assert saved.items() <= file_times(tmp_path).items()

@@ -32,7 +32,8 @@ def report(folder) -> pd.DataFrame:
 
 
 def test_clean_csv_keeps_repeats_and_drops_junk_and_unlisted(spark, awkward_dir):
-    expected = series_rows(TARGET, seasonal(80, 9)) + [(day(0), n, "Power", 2.5) for n in [TARGET, *NAMES[2:], TOO_LONG]]
+    expected = series_rows(TARGET, seasonal(80, 9))
+    expected += [(day(0), name, "Power", 2.5) for name in [TARGET, *NAMES[2:], TOO_LONG]]
     assert_same_rows(tuples(ingest.workbook_to_clean_csv(spark, awkward_dir)), expected, tolerance=0)
 
 
@@ -42,7 +43,8 @@ def test_clean_csv_is_sorted_across_its_files(spark, setting, awkward_dir, tmp_p
     assert counts == {"files_read": 3, "files_skipped": 4, "junk_rows": 3}
     assert sorted(report(tmp_path / "skipped_files").file_id) == ["11", "12", "13", "14"]
     clean = report(tmp_path / "clean")
-    assert list(clean.columns) == ["date", "country", "sector", "mtco2_per_day"] and len(file_times(tmp_path / "clean")) > 1
+    assert list(clean.columns) == ["date", "country", "sector", "mtco2_per_day"]
+    assert len(file_times(tmp_path / "clean")) > 1
     assert clean.set_index(["country", "date", "sector"]).index.is_monotonic_increasing
 
 
@@ -71,7 +73,8 @@ def test_target_study_delivers_scores_that_its_forecasts_bear_out(spark, awkward
         ("RandomForest", day(64), 15),
         ("GradientBoosting", day(64), 15),
     ]
-    assert rows[0].model_label.startswith("ARIMA(") and [row for row in rows if row.is_best] == [max(rows, key=lambda r: r.r2)]
+    assert rows[0].model_label.startswith("ARIMA(")
+    assert [row for row in rows if row.is_best] == [max(rows, key=lambda r: r.r2)]
     forecasts = report(tmp_path / "charts/forecasts").set_index("model_name")[["actual", "prediction"]].astype(float)
     for row in rows:
         assert row[4:8] == pytest.approx(brute_force.metrics(*forecasts.loc[row.model_name].values.T), abs=5e-4)
@@ -150,5 +153,5 @@ def test_command_line_from_workbooks_to_the_fact_table(spark, awkward_dir, tmp_p
 def test_command_line_queries(awkward_dir, empty_dir, tmp_path, capsys):
     assert cli.main(["list-queries"]) == 0 and "peak_days: Each country's five" in capsys.readouterr().out
     assert cli.main(["query", "year_pivot", awkward_dir, "--csv", str(tmp_path)]) == 0
-    assert "Flat,10.0,0.0,0.0" in csv_lines(tmp_path)
+    assert "Flat,10.0,0.0,0.0" in csv_lines(tmp_path / "year_pivot")
     assert cli.main(["query", "explorer_kpis", empty_dir]) == 1

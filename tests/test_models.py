@@ -133,7 +133,8 @@ def test_arima_forecasts_are_conditional_expectations(ar, ma):
     changes = np.diff(seasonal(40, seed=1))
     one_step = [brute_force.arma_expectation(changes[:n], ar, ma, 1)[0] for n in range(len(changes))]
     expected = [*one_step, *brute_force.arma_expectation(changes, ar, ma, 10)]
-    np.testing.assert_allclose(expected_changes(ArimaFit(np.array(ar), np.array(ma), 0), changes, 10), expected, atol=1e-9)
+    fit = ArimaFit(np.array(ar), np.array(ma), log_likelihood=0.0)
+    np.testing.assert_allclose(expected_changes(fit, changes, 10), expected, atol=1e-9)
 
 
 def test_arima_has_no_fit_for_constant_data():
@@ -145,6 +146,8 @@ def test_dickey_fuller_equals_separate_regressions(name):
     assert dickey_fuller(HARD_SERIES[name]) == pytest.approx(brute_force.dickey_fuller(HARD_SERIES[name]))
 
 
-@pytest.mark.parametrize("levels", [np.full(90, 0.1), np.linspace(1, 2, 90), 0.9 ** np.arange(90), np.arange(90) % 7, [1, 2]])
+@pytest.mark.parametrize(
+    "levels", [np.full(90, 0.1), np.linspace(1, 2, 90), 0.9 ** np.arange(90), np.arange(90) % 7, [1, 2]]
+)
 def test_dickey_fuller_declines_degenerate_series(levels):
     assert dickey_fuller(np.asarray(levels, dtype=float)) is None

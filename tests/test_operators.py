@@ -128,7 +128,9 @@ def test_feature_table_takes_lags_and_a_country(spark, awkward_dir):
         feature_table_build(spark, awkward_dir, country="thirty")
 
 
-@pytest.mark.parametrize("bad", [{"lags": ()}, {"lags": (0, 1)}, {"lags": (1, 1)}, {"window": 1}, {"train_fraction": 1}])
+@pytest.mark.parametrize(
+    "bad", [{"lags": ()}, {"lags": (0, 1)}, {"lags": (1, 1)}, {"window": 1}, {"train_fraction": 1}]
+)
 def test_settings_that_would_leak_or_break_are_refused(bad):
     with pytest.raises(ValueError):
         ForecastConfig(**bad)
@@ -142,7 +144,8 @@ def test_metrics(spark):
         "one day": [(4, 5)],
     }
     rows = [(name, float(actual), float(guess)) for name, pairs in cases.items() for actual, guess in pairs]
-    predictions = spark.createDataFrame(rows + [("failed", 1.0, None)] * 2, "name string, actual double, prediction double")
+    rows += [("failed", 1.0, None)] * 2
+    predictions = spark.createDataFrame(rows, "name string, actual double, prediction double")
     expected = [
         ("usual", 4, 0.55, 0.75, 0.625, 325 / 12),
         ("flat and exact", 3, 1.0, 0.0, 0.0, 0.0),

@@ -29,8 +29,8 @@ def assert_quantiles(estimates, exact_groups, levels) -> None:
 
 
 def test_sector_quantiles(spark, data_dir):
-    exact = sql(data_dir, "SELECT sector, strftime(obs_date, '%Y-%m'), list(mtco2_per_day) FROM daily_emissions GROUP BY ALL")
-    assert_quantiles(analytics.approx_sector_quantiles(spark, data_dir), exact, [0.5, 0.9, 0.99])
+    statement = "SELECT sector, strftime(obs_date, '%Y-%m'), list(mtco2_per_day) FROM daily_emissions GROUP BY ALL"
+    assert_quantiles(analytics.approx_sector_quantiles(spark, data_dir), sql(data_dir, statement), [0.5, 0.9, 0.99])
 
 
 def test_error_bands(spark, data_dir):

@@ -13,16 +13,19 @@ from panelcast.sources.csv_reports import Report, read_csv, read_for_entities, w
 from panelcast.sources.database import DatabaseTable, embedded_url
 from panelcast.sources.fact_table import FactTable
 from panelcast.sources.keyed_table import BUCKETS_SETTING, KeyedTable
+from tests import brute_force
 from tests.awkward_tables import NAMES, TOO_LONG
 from tests.support import (
     SHEET_HEADERS,
     Xml,
     assert_matches_sql,
+    assert_same_rows,
     day,
     file_times,
     package,
     panel_of,
     series_rows,
+    sql,
     tuples,
     workbook,
 )
@@ -58,6 +61,12 @@ def test_workbook_cells(spark, tmp_path, shared, is_1904):
     ]
 
 
+def test_sample_workbooks_equal_a_plain_search_of_their_xml(spark, sample_dir):
+    files = sql(sample_dir, "SELECT file_id, file_bytes FROM workbooks").fetchall()
+    expected = [(file_id, *row) for file_id, content in files for row in brute_force.workbook_rows(content)]
+    assert_same_rows(tuples(ingest.workbook_scan(spark, sample_dir)), expected, tolerance=0)
+
+
 def test_workbook_without_cell_references(spark, tmp_path):
     def row(*texts: str) -> str:
         return "<row>" + "".join(f'<c t="inlineStr"><is><t>{text}</t></is></c>' for text in texts) + "</row>"
@@ -94,7 +103,9 @@ def test_archives_unpack_into_folders_with_odd_names(spark, tmp_path):
 
 
 @pytest.mark.parametrize(
-    ("query", "statement"), [(ingest.csv_scan, ingest_sql.CSV_SCAN), (ingest.csv_to_fact_table, ingest_sql.CSV_TO_FACT_TABLE)], ids=["scan", "load"]
+    ("query", "statement"),
+    [(ingest.csv_scan, ingest_sql.CSV_SCAN), (ingest.csv_to_fact_table, ingest_sql.CSV_TO_FACT_TABLE)],
+    ids=["scan", "load"],
 )
 def test_line_numbers_hold_when_files_are_split_across_tasks(spark, setting, tiny_dir, query, statement):
     setting("spark.sql.files.maxPartitionBytes", 700)
@@ -110,6 +121,17 @@ def test_csv_reports_round_trip_exactly(spark, tmp_path):
     assert sorted(tuples(read_csv(spark, str(tmp_path), schema))) == sorted(rows)
 
 
+def test_only_earlier_output_is_overwritten(spark, tmp_path):
+    folder = tmp_path / "report [1]"
+    for _ in range(2):
+        write_csv(spark.range(1), str(folder))
+    (folder / "notes.txt").write_text("keep me")
+    for path in (folder, folder / "notes.txt"):
+        with pytest.raises(FileExistsError):
+            write_csv(spark.range(1), str(path))
+    assert (folder / "notes.txt").read_text() == "keep me"
+
+
 @pytest.mark.parametrize(
     ("all_rows", "expected"),
     [
@@ -166,7 +188,8 @@ def test_the_database_enforces_the_key_itself(spark):
 
 def test_series_come_from_the_named_database(spark, awkward_dir):
     table = DatabaseTable(embedded_url(spark))
-    table.replace(panel_of(spark, [(day(0), NAMES[4], "x", 1.0), (day(2), NAMES[4], "x", 3.0), (day(0), "Z", "x", 1.0)]))
+    rows = [(day(0), NAMES[4], "x", 1.0), (day(2), NAMES[4], "x", 3.0), (day(0), "Not selected", "x", 1.0)]
+    table.replace(panel_of(spark, rows))
     series = ingest.database_series_read(spark, awkward_dir, table.url)
     assert sorted(tuples(series)) == [(NAMES[4], day(number), number + 1.0) for number in range(3)]
 

@@ -73,7 +73,8 @@ def test_workbooks_are_staged_exactly_once(spark, monkeypatch, sample_dir, tmp_p
 
 
 def test_the_ledger_has_every_file(spark, awkward_dir):
-    loaded = [(9, "loaded", 80, 0, 80, seasonal(80, 9).sum()), (10, "loaded", 12, 3, 8, 20.0), (-1, "loaded", 0, 0, 0, 0.0)]
+    total = seasonal(80, 9).sum()
+    loaded = [(9, "loaded", 80, 0, 80, total), (10, "loaded", 12, 3, 8, 20.0), (-1, "loaded", 0, 0, 0, 0.0)]
     skipped = [(file_id, "skipped", 0, 0, 0, 0.0) for file_id in range(11, 15)]
     assert_same_rows(tuples(streams.stream_workbook_ingest(spark, awkward_dir)), loaded + skipped)
 
