@@ -7,7 +7,7 @@ rows of the latest delivery, which say what to recompute.
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpec
@@ -16,7 +16,7 @@ from panelcast.operators import analytics, forests
 from panelcast.operators.cleaning import keep_listed
 from panelcast.operators.features import feature_table
 from panelcast.operators.revisions import latest_versions, usable_updates
-from panelcast.operators.series import daily_series
+from panelcast.operators.series import daily_series, fill_gaps, in_time_order
 from panelcast.session import materialize
 from panelcast.sources.keyed_table import KeyedTable
 
@@ -87,12 +87,8 @@ def refresh_features(
     spec: PanelSpec = EMISSIONS,
     config: ForecastConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
-    """Upsert and return the feature rows that are new or have moved, with their ``change_kind``.
-
-    A revision reaches back through a gap of any length and forward through the lags, so the touched entities
-    are recomputed as a whole and compared with what is stored.
-    """
-    fresh = feature_table(daily_series(keep_listed(current, touched, spec), spec), spec, config)
+    """Upsert and return the feature rows that are new or have moved, with their ``change_kind``."""
+    fresh = feature_table(fill_gaps(_days_within_reach(current, touched, spec, config), spec), spec, config)
     figures = ["y", *config.history_features]
     stored = table.read().select(*table.key, F.struct(*figures).alias("stored"))
     has_moved = reduce(or_, (F.abs(F.col(name) - F.col("stored")[name]) > FEATURE_TOLERANCE for name in figures))
@@ -103,6 +99,19 @@ def refresh_features(
     return changes
 
 
+def _days_within_reach(current: DataFrame, touched: DataFrame, spec: PanelSpec, config: ForecastConfig) -> DataFrame:
+    """The touched series' daily totals, from as far back as the features that may have changed can see.
+
+    A revision reaches back through a gap of any length, but not past the last observed day before it.
+    """
+    firsts = touched.groupBy(*spec.series_key).agg(F.min(spec.date).alias("first_touched"))
+    daily = analytics.totals_by(keep_listed(current, touched, spec), [*spec.series_key, spec.date], spec)
+    untouched = F.when(F.col(spec.date) < F.col("first_touched"), F.col(spec.date))
+    settled_through = F.max(untouched).over(Window.partitionBy(*spec.series_key))
+    is_too_old = F.datediff(settled_through, F.lead(spec.date).over(in_time_order(spec))) >= config.warm_up
+    return daily.join(firsts, spec.series_key).withColumn("is_too_old", is_too_old).where("is_too_old IS NOT TRUE")
+
+
 def open_rolling_averages(facts: DataFrame, folder: str, spec: PanelSpec = EMISSIONS) -> KeyedTable:
     """Daily totals and their moving average, stored unrounded so that later averages can build on them."""
     averages = analytics.with_rolling_average(analytics.daily_totals(facts, spec).drop("n_rows"), spec)

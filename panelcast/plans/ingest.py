@@ -12,9 +12,11 @@ from panelcast.operators import analytics, cleaning, sketches
 from panelcast.operators.series import fill_gaps
 from panelcast.plans.tables import (
     new_fact_table,
+    parse_sheet_rows,
     read_facts,
     read_selected,
     read_sheet_rows,
+    read_table,
     restore_csv_files,
     restore_workbooks,
 )
@@ -58,7 +60,7 @@ def csv_to_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typed_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw sheet row with a day-first date and a number; bad or empty text becomes null."""
-    rows = cleaning.with_null_for_empty_names(read_sheet_rows(spark, data_dir))
+    rows = cleaning.with_null_for_empty_names(parse_sheet_rows(read_table(spark, data_dir, "sheet_rows")))
     return rows.select(*cleaning.SHEET_POSITION, *EMISSIONS.columns)
 
 

@@ -1,5 +1,6 @@
 """Deliveries that are archived as a table of whole files, and the numbering of delivered files."""
 
+import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -19,18 +20,20 @@ def file_number(path: Column | str) -> Column:
 def unpack_files(archive: DataFrame, content: str, folder: str, extension: str) -> str:
     """Have the executors restore each archived row as ``<folder>/<file_id>.<extension>``; returns the folder.
 
-    A retried task writes the same bytes under the same name.
+    A file gets its name only when it is complete, so lost and repeated tasks do no harm.
     """
     write_marker(archive.sparkSession, f"{folder}/_ARCHIVE", "")
     uri = full_uri(archive.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = FileSystem.from_uri(uri)
+        draft = f"{root}/_{uuid.uuid4().hex}"
         for batch in batches:
             for file_id, data in zip(*batch.columns):
-                with files.open_output_stream(f"{root}/{file_id.as_py()}.{extension}", compression=None) as stream:
+                with files.open_output_stream(draft) as stream:
                     # Spark's file sources pass over files of length zero, which would hide them from reports.
                     stream.write(data.as_py() or b"\n")
+                files.move(draft, f"{root}/{file_id.as_py()}.{extension}")
             yield batch.select(["file_id"])
 
     rows = on_all_cores(archive.select("file_id", F.col(content).cast("binary")), ["file_id"])

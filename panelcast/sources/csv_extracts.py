@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.config import EMISSIONS, PanelSpec
 from panelcast.functions.parsing import empty_to_null, parse_iso_date, parse_number
+from panelcast.operators.tuning import with_columns_once
 from panelcast.session import materialize
 from panelcast.sources.archive import file_number
 
@@ -18,6 +19,7 @@ LINE_POSITION = ("file_id", "file_path", "line_no")
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _FOUR_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{3}}\z"
 _RECORD_SCHEMA = "date string, entity string, category string, value string"
+_MOST_SPLITS_TO_BROADCAST = 100_000
 
 
 class CsvExtracts:
@@ -25,28 +27,27 @@ class CsvExtracts:
 
     def __init__(self, spark: SparkSession, folder: str, spec: PanelSpec = EMISSIONS) -> None:
         self._spec = spec
-        # Ids count up within each split of a file, and are the same on every scan of this one listing.
-        self._lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]").select(
+        lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]").select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("line_id"),
-            "value",
+            _without_carriage_return(F.col("value")).alias("text"),
         )
+        # Ids count up within each split of a file. A second scan could split differently, so this one is kept.
+        self._lines = materialize(_parse(lines, spec))
         splits = self._lines.groupBy("file_path", "split_start").agg(
             F.min("line_id").alias("first_id"),
             F.count("*").alias("n_lines"),
-            F.min(F.when(_is_header(spec), F.col("line_id"))).alias("header_id"),
+            F.min_by("is_header", "line_id").alias("starts_with_header"),
         )
         in_file = Window.partitionBy("file_path").orderBy("split_start")
         lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
-        self._splits = materialize(
-            splits.select(
-                file_number("file_path").alias("file_id"),
-                "file_path",
-                "split_start",
-                (lines_before + 1 - F.col("first_id")).alias("id_to_line_no"),
-                F.first(F.col("header_id").eqNullSafe(F.col("first_id"))).over(in_file).alias("has_valid_header"),
-            )
+        self._splits = splits.select(
+            file_number("file_path").alias("file_id"),
+            "file_path",
+            "split_start",
+            (lines_before + 1 - F.col("first_id")).alias("id_to_line_no"),
+            F.first("starts_with_header").over(in_file).alias("has_valid_header"),
         )
 
     def records(self) -> DataFrame:
@@ -54,20 +55,13 @@ class CsvExtracts:
 
         A line without exactly four well-formed fields ``is_malformed``, and has four nulls.
         """
-        spec, text = self._spec, _line_text()
-        numbered = self._lines.join(self._splits, ["file_path", "split_start"]).withColumn(
-            "line_no", F.col("line_id") + F.col("id_to_line_no")
-        )
-        fields = F.when(text.rlike(_FOUR_FIELDS), F.from_csv(text, _RECORD_SCHEMA, {"escape": '"'}))
-        parsed = numbered.where((F.col("line_no") > 1) & (text != "")).withColumn("fields", F.explode(F.array(fields)))
-        return parsed.select(
-            *LINE_POSITION,
-            "has_valid_header",
-            F.col("fields").isNull().alias("is_malformed"),
-            parse_iso_date("fields.date").alias(spec.date),
-            empty_to_null("fields.entity").alias(spec.entity),
-            empty_to_null("fields.category").alias(spec.category),
-            parse_number("fields.value").alias(spec.value),
+        splits = materialize(self._splits)
+        splits = F.broadcast(splits) if splits.count() <= _MOST_SPLITS_TO_BROADCAST else splits
+        return (
+            self._lines.join(splits, ["file_path", "split_start"])
+            .withColumn("line_no", F.col("line_id") + F.col("id_to_line_no"))
+            .where((F.col("line_no") > 1) & ~F.col("is_blank"))
+            .select(*LINE_POSITION, "has_valid_header", "is_malformed", *self._spec.columns)
         )
 
     def files_with_wrong_header(self) -> DataFrame:
@@ -76,11 +70,25 @@ class CsvExtracts:
         return first_splits.where(~F.col("has_valid_header")).select("file_id", "file_path")
 
 
-def _line_text() -> Column:
-    line = F.col("value")
+def _without_carriage_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _is_header(spec: PanelSpec) -> Column:
+def _parse(lines: DataFrame, spec: PanelSpec) -> DataFrame:
+    text = F.col("text")
+    fields = F.when(text.rlike(_FOUR_FIELDS), F.from_csv(text, _RECORD_SCHEMA, {"escape": '"'}))
+    typed = {
+        "is_blank": text == "",
+        "is_header": _is_header(text, spec),
+        "is_malformed": F.col("fields").isNull(),
+        spec.date: parse_iso_date("fields.date"),
+        spec.entity: empty_to_null("fields.entity"),
+        spec.category: empty_to_null("fields.category"),
+        spec.value: parse_number("fields.value"),
+    }
+    return with_columns_once(lines, {"fields": fields}).withColumns(typed).drop("text", "fields")
+
+
+def _is_header(text: Column, spec: PanelSpec) -> Column:
     names = (rf"\s*\Q{name}\E\s*" for name in ("date", spec.entity, spec.category, spec.value))
-    return F.col("value").rlike(r"(?iu)\A" + ",".join(f'(?:{name}|"{name}")' for name in names) + r"\r?\z")
+    return text.rlike(r"(?iu)\A" + ",".join(f'(?:{name}|"{name}")' for name in names) + r"\z")

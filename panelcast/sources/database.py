@@ -7,6 +7,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +20,14 @@ log = logging.getLogger(__name__)
 URL_SETTING = "spark.panelcast.jdbc.url"
 ROWS_PER_BATCH = 1000
 _LOAD_ATTEMPTS = 3
-_EMBEDDED_PREFIX = "jdbc:derby:"
+
+# How a missing database is created: by a connection property, or from the server's maintenance database, whose
+# name replaces the one that the pattern finds in the URL.
+_CREATE_PROPERTIES = {"derby": "create", "mysql": "createDatabaseIfNotExist", "mariadb": "createDatabaseIfNotExist"}
+_MAINTENANCE_DATABASES = {
+    "postgresql": (r"//[^/]*/(\w+)(?:\?|$)", "postgres"),
+    "sqlserver": (r"(?i);database(?:Name)?=(\w+)(?:;|$)", "master"),
+}
 # The Unicode text type of databases that measure it in UTF-16 units, of which a character may take two.
 _TEXT_TYPES = {"derby": ("VARCHAR", 2), "sqlserver": ("NVARCHAR", 2)}
 
@@ -34,7 +42,18 @@ def embedded_url(spark: SparkSession) -> str:
         raise RuntimeError(f"executors cannot reach an embedded database; set {URL_SETTING} or pass a URL")
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     folder = spark._jvm.org.apache.hadoop.fs.Path(new_work_folder(spark, "database")).toUri().getPath()
-    return f"{_EMBEDDED_PREFIX}{folder};create=true"
+    return f"jdbc:derby:{folder}"
+
+
+def _dialect(url: str) -> str:
+    return url.split(":")[1]
+
+
+def maintenance_url(url: str) -> tuple[str, str] | None:
+    """The URL of the same server's maintenance database and the name of this one, if the URL shows them."""
+    pattern, maintenance = _MAINTENANCE_DATABASES.get(_dialect(url), (None, None))
+    found = pattern and re.search(pattern, url)
+    return (url[: found.start(1)] + maintenance + url[found.end(1) :], found[1]) if found else None
 
 
 @dataclass(frozen=True)
@@ -59,10 +78,11 @@ class DatabaseTable:
         # Most databases ignore trailing spaces in comparisons; with their lengths, names are unique exactly.
         lengths = {f"{name}_length": F.length(name) for name in (spec.entity, spec.category)}
         rows = panel.select(spec.columns).withColumns({spec.date: F.col(spec.date).cast("string"), **lengths})
-        # Rows in key order are indexed faster, and concurrent inserts only slow an embedded database down.
-        n_writers = 1 if self.url.startswith(_EMBEDDED_PREFIX) else self.max_connections
-        writer = rows.coalesce(n_writers).sortWithinPartitions(spec.key).write.option("batchsize", ROWS_PER_BATCH)
+        # Rows in key order are indexed faster.
+        ordered = rows.sortWithinPartitions(spec.key)
+        writer = ordered.write.options(batchsize=ROWS_PER_BATCH, numPartitions=self.max_connections)
         expected = panel.count()
+        self._create_database_if_absent(spark)
 
         # A task is one transaction, but one that is lost just after its commit runs again and doubles its rows.
         for _ in range(_LOAD_ATTEMPTS):
@@ -73,7 +93,7 @@ class DatabaseTable:
                 break
         else:
             raise RuntimeError(f"{self.name} holds {n_rows} rows instead of {expected}")
-        with self._connect(spark) as connection:
+        with _connect(spark, self.url, self.properties) as connection:
             unique = ", ".join([*spec.key, *lengths])
             connection.createStatement().execute(f"ALTER TABLE {self.name} ADD UNIQUE ({unique})")
         log.info("the database confirms %d rows and %d entities in %s", n_rows, n_entities, self.name)
@@ -97,13 +117,24 @@ class DatabaseTable:
     def read(self, spark: SparkSession) -> DataFrame:
         return self.read_stored(spark).withColumn(self.spec.date, F.col(self.spec.date).cast("date"))
 
+    def _create_database_if_absent(self, spark: SparkSession) -> None:
+        switch, server = _CREATE_PROPERTIES.get(_dialect(self.url)), maintenance_url(self.url)
+        try:
+            with _connect(spark, self.url, {**self.properties, **({switch: "true"} if switch else {})}):
+                return
+        except Py4JJavaError:
+            if server is None:
+                raise
+            with _connect(spark, server[0], self.properties) as connection:
+                connection.createStatement().execute(f'CREATE DATABASE "{server[1]}"')
+
     def _recreate(self, spark: SparkSession, length_columns: list[str]) -> None:
-        text, units_per_character = _TEXT_TYPES.get(self.url.split(":")[1], ("VARCHAR", 1))
+        text, units_per_character = _TEXT_TYPES.get(_dialect(self.url), ("VARCHAR", 1))
         name_type = f"{text}({units_per_character * self.spec.max_name_length})"
         types = ["VARCHAR(10)", name_type, name_type, "DOUBLE PRECISION", "INTEGER", "INTEGER"]
         names = [*self.spec.columns, *length_columns]
         columns = ", ".join(f"{name} {kind} NOT NULL" for name, kind in zip(names, types, strict=True))
-        with self._connect(spark) as connection:
+        with _connect(spark, self.url, self.properties) as connection:
             if self._exists(connection):
                 connection.createStatement().execute(f"DROP TABLE {self.name}")
             connection.createStatement().execute(f"CREATE TABLE {self.name} ({columns})")
@@ -116,22 +147,22 @@ class DatabaseTable:
             tables.close()
 
     def _fetch(self, spark: SparkSession, *aggregates: str) -> list:
-        with self._connect(spark) as connection:
+        with _connect(spark, self.url, self.properties) as connection:
             result = connection.createStatement().executeQuery(f"SELECT {', '.join(aggregates)} FROM {self.name}")
             result.next()
             return [result.getObject(number + 1) for number in range(len(aggregates))]
 
-    @contextmanager
-    def _connect(self, spark: SparkSession) -> Iterator:
-        """A plain connection, for the statements that Spark's JDBC source has no call for."""
-        properties = spark._jvm.java.util.Properties()
-        for name, value in self.properties.items():
-            properties.setProperty(name, value)
-        if "driver" in self.properties:
-            registry = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry
-            registry.register(self.properties["driver"])
-        connection = spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            yield connection
-        finally:
-            connection.close()
+
+@contextmanager
+def _connect(spark: SparkSession, url: str, properties: Mapping[str, str]) -> Iterator:
+    """A plain connection, for the statements that Spark's JDBC source has no call for."""
+    settings = spark._jvm.java.util.Properties()
+    for name, value in properties.items():
+        settings.setProperty(name, value)
+    if "driver" in properties:
+        spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.DriverRegistry.register(properties["driver"])
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url, settings)
+    try:
+        yield connection
+    finally:
+        connection.close()

@@ -4,6 +4,9 @@ import re
 
 from pyspark.sql import SparkSession
 
+# By default a file stream ignores files that are dated a week before its newest, as restored copies may be.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -18,6 +18,7 @@ from panelcast.operators.cleaning import is_complete, with_is_listed
 from panelcast.operators.tuning import estimated_bytes
 from panelcast.session import compute_partitions
 from panelcast.sources.archive import file_number
+from panelcast.sources.filesystem import ANY_FILE_AGE
 from panelcast.sources.xlsx import UnusableWorkbook, read_columns
 
 WORKBOOK_POSITION = ("file_id", "file_path", "row_no")
@@ -61,7 +62,7 @@ def read_workbooks(
 
 def watch_workbook_files(spark: SparkSession, folder: str, files_per_batch: int) -> DataFrame:
     """The stream of workbook files that appear in ``folder``, not yet decoded."""
-    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**ANY_FILE_AGE)
     return reader.options(pathGlobFilter=_FILE_PATTERN, maxFilesPerTrigger=files_per_batch).load(folder)
 
 

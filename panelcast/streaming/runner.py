@@ -9,13 +9,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from panelcast.functions.periods import days_spanned
+from panelcast.sources.filesystem import ANY_FILE_AGE
 
 REPLAY_BATCHES = 3
 
 
 def watch_parquet(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
     """The stream of rows in the Parquet files that appear in ``folder``."""
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, **ANY_FILE_AGE).parquet(folder)
 
 
 def files_per_batch(n_files: int, n_batches: int = REPLAY_BATCHES) -> int:

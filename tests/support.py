@@ -46,7 +46,7 @@ def sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
         connection.read_parquet(str(path)).create_view(path.stem)
-    return duckdb.from_arrow(connection.sql(statement).to_arrow_table())
+    return connection.sql(statement)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], tolerance: float = 1e-9) -> None:

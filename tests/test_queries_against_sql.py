@@ -1,6 +1,8 @@
 """Every query that SQL can state is compared with DuckDB: on sample data, on edge cases and on empty tables."""
 
 import importlib
+from concurrent.futures import Future, ThreadPoolExecutor
+from functools import partial
 
 import pytest
 
@@ -17,23 +19,54 @@ STATEMENTS = {
 NEED_DATA = {"explorer_kpis", "workbook_to_clean_csv", "target_forecast_run"}
 
 
+def compare(spark, data_dir: str, name: str) -> None:
+    assert_matches_sql(QUERIES[name](spark, data_dir), data_dir, STATEMENTS[name])
+
+
+def check_on_empty_tables(spark, data_dir: str, name: str) -> None:
+    if name in NEED_DATA:
+        with pytest.raises(NoDataError):
+            QUERIES[name](spark, data_dir)
+    elif name in STATEMENTS:
+        compare(spark, data_dir, name)
+    else:
+        assert not any(any(row) for row in QUERIES[name](spark, data_dir).collect())
+
+
+def side_by_side(request, check) -> dict[str, Future]:
+    """Run ``check`` for the selected tests that use the fixture. Tiny jobs in a row would leave most cores idle."""
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(check, name) for name in (test.callspec.params["name"] for test in reversed(tests))}
+
+
+@pytest.fixture(scope="module")
+def on_sample_data(request, spark, sample_dir):
+    return side_by_side(request, partial(compare, spark, sample_dir))
+
+
+@pytest.fixture(scope="module")
+def on_edge_cases(request, spark, awkward_dir):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    return side_by_side(request, partial(compare, session, awkward_dir))
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, empty_dir):
+    return side_by_side(request, partial(check_on_empty_tables, spark, empty_dir))
+
+
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_sample_data(spark, sample_dir, name):
-    assert_matches_sql(QUERIES[name](spark, sample_dir), sample_dir, STATEMENTS[name])
+def test_sample_data(on_sample_data, name):
+    on_sample_data[name].result()
 
 
-@pytest.mark.usefixtures("without_broadcasts")
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_edge_cases_with_shuffled_joins(spark, awkward_dir, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_dir), awkward_dir, STATEMENTS[name])
+def test_edge_cases_with_shuffled_joins(on_edge_cases, name):
+    on_edge_cases[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables(spark, empty_dir, name):
-    if name in NEED_DATA:
-        with pytest.raises(NoDataError):
-            QUERIES[name](spark, empty_dir)
-    elif name in STATEMENTS:
-        assert_matches_sql(QUERIES[name](spark, empty_dir), empty_dir, STATEMENTS[name])
-    else:
-        assert not any(any(row) for row in QUERIES[name](spark, empty_dir).collect())
+def test_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()

@@ -2,6 +2,7 @@
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from panelcast import EMISSIONS
@@ -10,7 +11,7 @@ from panelcast.plans import ingest, ingest_sql
 from panelcast.sources import workbooks
 from panelcast.sources.archive import file_number, unpack_files
 from panelcast.sources.csv_reports import Report, read_csv, read_for_entities, write_csv
-from panelcast.sources.database import DatabaseTable, embedded_url
+from panelcast.sources.database import DatabaseTable, embedded_url, maintenance_url
 from panelcast.sources.fact_table import FactTable
 from panelcast.sources.keyed_table import BUCKETS_SETTING, KeyedTable
 from tests import brute_force
@@ -186,6 +187,34 @@ def test_the_database_enforces_the_key_itself(spark):
         spark.createDataFrame(stored.collect(), stored.schema).write.jdbc(table.url, table.name, "append")
 
 
+def test_rows_doubled_by_a_repeated_task_are_loaded_again(spark, monkeypatch):
+    insert = DataFrameWriter.jdbc
+
+    def insert_twice_the_first_time(*arguments):
+        monkeypatch.undo()
+        insert(*arguments)
+        insert(*arguments)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", insert_twice_the_first_time)
+    table, rows = DatabaseTable(embedded_url(spark)), series_rows("A", [1, 2])
+    table.replace(panel_of(spark, rows))
+    assert sorted(tuples(table.read(spark))) == rows
+
+
+@pytest.mark.parametrize(
+    ("url", "expected"),
+    [
+        ("jdbc:postgresql://co2:5432/co2?ssl=true", ("jdbc:postgresql://co2:5432/postgres?ssl=true", "co2")),
+        ("jdbc:sqlserver://host;databaseName=co2;a=b", ("jdbc:sqlserver://host;databaseName=master;a=b", "co2")),
+        ("jdbc:sqlserver://host", None),
+        ("jdbc:derby:co2", None),
+    ],
+)
+def test_maintenance_urls(url, expected):
+    # The hosts are made up; nothing connects to them.
+    assert maintenance_url(url) == expected
+
+
 def test_series_come_from_the_named_database(spark, awkward_dir):
     table = DatabaseTable(embedded_url(spark))
     rows = [(day(0), NAMES[4], "x", 1.0), (day(2), NAMES[4], "x", 3.0), (day(0), "Not selected", "x", 1.0)]
