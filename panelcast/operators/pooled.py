@@ -1,5 +1,6 @@
-"""One MLlib forest for all series together, which also serves series that are too short for their own."""
+"""One MLlib model for all series together, which also serves series that are too short for their own."""
 
+from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame
@@ -7,22 +8,24 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpec
 from panelcast.functions.periods import days_spanned
-from panelcast.models.estimators import RandomForest
 from panelcast.operators.features import feature_table
 from panelcast.operators.series import daily_series, split_day_no
 from panelcast.session import compute_partitions, materialize
 
 # A relative change beyond this is a spike. Training on its full size would pull whole leaves off course.
 _LARGEST_CHANGE = 1.0
-_MIN_LEAF_ROWS = 25
+
+
+def pooled_forest() -> RandomForestRegressor:
+    return RandomForestRegressor(numTrees=100, maxDepth=10, minInstancesPerNode=25, seed=42)
 
 
 def pooled_forecast(
-    panel: DataFrame, forest: RandomForest, spec: PanelSpec = EMISSIONS, config: ForecastConfig = DEFAULT_CONFIG
+    panel: DataFrame, regressor: Estimator, spec: PanelSpec = EMISSIONS, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """Train on all days through the split day of the whole panel's span, and predict every later day.
+    """Train any MLlib regressor through the split day of the whole panel's span, and predict every later day.
 
-    Series differ in size by orders of magnitude, so the forest sees and predicts distances from the recent
+    Series differ in size by orders of magnitude, so the model sees and predicts distances from the recent
     mean, in units of the recent level. If there is no day to train on, that mean is the prediction.
     """
     first, last = F.min(spec.date), F.max(spec.date)
@@ -49,12 +52,5 @@ def pooled_forecast(
     train = vectors.where(F.col(spec.date) <= split_date).select("features", label.alias("label"))
     test = vectors.where(F.col(spec.date) > split_date)
 
-    regressor = RandomForestRegressor(
-        numTrees=forest.n_trees,
-        maxDepth=forest.max_depth,
-        seed=forest.seed,
-        minInstancesPerNode=_MIN_LEAF_ROWS,
-        predictionCol="change",
-    )
-    scored = test.withColumn("change", F.lit(0.0)) if train.isEmpty() else regressor.fit(train).transform(test)
-    return scored.select(*day, F.col("y").alias("actual"), (centre + level * F.col("change")).alias("prediction"))
+    scored = test.withColumn("prediction", F.lit(0.0)) if train.isEmpty() else regressor.fit(train).transform(test)
+    return scored.select(*day, F.col("y").alias("actual"), (centre + level * F.col("prediction")).alias("prediction"))

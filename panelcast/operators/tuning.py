@@ -5,8 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# By default Spark cuts no file into splits smaller than this.
-_SMALLEST_SPLIT_BYTES = 4 * 2**20
+from panelcast.session import sql_settings
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -16,8 +15,7 @@ def estimated_bytes(frame: DataFrame) -> int:
 
 def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the estimate is within the session's ``spark.sql.autoBroadcastJoinThreshold``."""
-    settings = frame.sparkSession._jsparkSession.sessionState().conf()
-    return estimated_bytes(frame) <= settings.autoBroadcastJoinThreshold()
+    return estimated_bytes(frame) <= sql_settings(frame.sparkSession).autoBroadcastJoinThreshold()
 
 
 def on_all_cores(frame: DataFrame, unique_columns: Sequence[str]) -> DataFrame:
@@ -26,7 +24,8 @@ def on_all_cores(frame: DataFrame, unique_columns: Sequence[str]) -> DataFrame:
     Anything large enough to occupy half of the cores by itself is left alone.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    is_small = estimated_bytes(frame) < _SMALLEST_SPLIT_BYTES * cores / 2
+    smallest_split = sql_settings(frame.sparkSession).filesOpenCostInBytes()
+    is_small = estimated_bytes(frame) < smallest_split * cores / 2
     return frame.repartition(cores, *unique_columns) if is_small else frame
 
 

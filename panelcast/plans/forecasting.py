@@ -12,7 +12,7 @@ from panelcast.operators.backtest import TREE_MODELS, tree_models
 from panelcast.operators.evaluation import BOOSTING, FOREST, METRICS, REGULARIZED_BOOSTING
 from panelcast.operators.features import holdout_features
 from panelcast.operators.histories import pack_histories
-from panelcast.operators.pooled import pooled_forecast
+from panelcast.operators.pooled import pooled_forecast, pooled_forest
 from panelcast.operators.series import daily_series, long_enough
 from panelcast.plans.tables import read_facts
 from panelcast.session import new_work_folder
@@ -69,7 +69,7 @@ def sector_level_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pooled_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts from one forest trained on all countries, which covers short histories too."""
-    return pooled_forecast(read_facts(spark, data_dir), TREE_MODELS[FOREST])
+    return pooled_forecast(read_facts(spark, data_dir), pooled_forest())
 
 
 def custom_estimator_backtest(

@@ -31,8 +31,13 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def sql_settings(spark: SparkSession):
+    """The session's SQL settings with defaults applied and sizes such as ``10m`` parsed."""
+    return spark._jsparkSession.sessionState().conf()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return sql_settings(spark).numShufflePartitions()
 
 
 def compute_partitions(spark: SparkSession) -> int:

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 
 from panelcast import ForecastConfig, PanelSpec
@@ -10,7 +11,7 @@ from panelcast.jobs import model_store
 from panelcast.models.estimators import BoostedTrees, RandomForest
 from panelcast.operators import backtest
 from panelcast.operators.histories import pack_histories
-from panelcast.operators.pooled import pooled_forecast
+from panelcast.operators.pooled import pooled_forecast, pooled_forest
 from panelcast.operators.series import daily_series
 from panelcast.plans import forecasting
 from tests import brute_force
@@ -216,8 +217,16 @@ def test_pooled_forest_beats_repeating_the_previous_day(spark, sample_dir):
     assert (forecasts.actual - forecasts.prediction).abs().sum(skipna=False) < changes.abs().sum()
 
 
+def test_pooled_boosting_carries_a_rhythm_over_to_a_new_country_of_another_size(spark):
+    rows = series_rows("Old", seasonal(400, seed=1)) + series_rows("New", seasonal(50, 2, level=0.001), first_day=350)
+    forecasts = pooled_forecast(panel_of(spark, rows), GBTRegressor(maxIter=3, maxDepth=3, seed=42))
+    new = forecasts.where("country = 'New'").toPandas()
+    assert len(new) == 20
+    np.testing.assert_allclose(new.prediction, new.actual, rtol=0.05)
+
+
 def test_pooled_forest_without_training_days_predicts_the_recent_mean(spark):
-    forecasts = pooled_forecast(panel_of(spark, series_rows("A", range(32))), RandomForest())
+    forecasts = pooled_forecast(panel_of(spark, series_rows("A", range(32))), pooled_forest())
     assert sorted(tuples(forecasts)) == [("A", day(30), 30.0, 26.0), ("A", day(31), 31.0, 27.0)]
 
 
