@@ -15,6 +15,9 @@ from panelcast.sources.parquet import read_or_empty
 log = logging.getLogger(__name__)
 
 _FITS_PER_TASK_AND_COMMIT = 1000
+# One file per task keeps each model whole. A reader decodes thousands of rows at once unless the row group ends
+# first, and a row here is a tree of up to 2,047 nodes.
+_FILE_LAYOUT = {"maxRecordsPerFile": 0, "parquet.block.size": 4 * 2**20}
 
 
 def save_missing_models(
@@ -37,7 +40,7 @@ def save_missing_models(
     n_commits = math.ceil(n_missing / (series_per_commit or _FITS_PER_TASK_AND_COMMIT * compute_partitions(spark)))
     for commit in range(n_commits):
         part = missing.where(F.pmod(F.xxhash64(*spec.series_key), F.lit(n_commits)) == commit)
-        forests.fit_forests(part, estimator, config).write.option("maxRecordsPerFile", 0).parquet(folder, "append")
+        forests.fit_forests(part, estimator, config).write.options(**_FILE_LAYOUT).parquet(folder, "append")
     log.info("fitted and saved %d models in %s", n_missing, folder)
     return n_missing
 
