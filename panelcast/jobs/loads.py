@@ -44,7 +44,7 @@ def clean_workbooks(
     if not counts.files_read:
         raise NoDataError(f"no readable workbook in {workbook_folder}; see {output_folder}/skipped_files")
 
-    rows = cleaning.keep_listed(workbooks.sheet_rows(decoded).where(cleaning.is_complete(spec)), listed, spec)
+    rows = cleaning.keep_listed(cleaning.drop_incomplete(workbooks.sheet_rows(decoded), spec), listed, spec)
     write_csv(tidy_layout(rows, spec, then_by=workbooks.WORKBOOK_POSITION), f"{output_folder}/clean")
     log.info("cleaned workbooks into %s: %s", output_folder, counts.asDict())
     return rows, counts.asDict()

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpec
 from panelcast.functions.periods import month_start
 from panelcast.operators import analytics, forests
-from panelcast.operators.cleaning import keep_listed
 from panelcast.operators.features import feature_table
 from panelcast.operators.revisions import latest_versions, usable_updates
 from panelcast.operators.series import daily_series, fill_gaps, in_time_order
@@ -105,7 +104,7 @@ def _days_within_reach(current: DataFrame, touched: DataFrame, spec: PanelSpec,
     A revision reaches back through a gap of any length, but not past the last observed day before it.
     """
     firsts = touched.groupBy(*spec.series_key).agg(F.min(spec.date).alias("first_touched"))
-    daily = analytics.totals_by(keep_listed(current, touched, spec), [*spec.series_key, spec.date], spec)
+    daily = analytics.totals_by(current, [*spec.series_key, spec.date], spec)
     untouched = F.when(F.col(spec.date) < F.col("first_touched"), F.col(spec.date))
     settled_through = F.max(untouched).over(Window.partitionBy(*spec.series_key))
     is_too_old = F.datediff(settled_through, F.lead(spec.date).over(in_time_order(spec))) >= config.warm_up
@@ -131,18 +130,13 @@ def refresh_rolling_averages(
     table.upsert(fresh.where(~F.col("stored").eqNullSafe(F.struct(*figures))))
 
 
-def open_next_day_forecasts(
-    facts: DataFrame, trees: DataFrame, folder: str, spec: PanelSpec = EMISSIONS
-) -> KeyedTable:
-    return _open_table(_next_day_forecasts(facts, trees, spec), folder, spec.series_key, spec, period_of=None)
+def open_next_day_forecasts(facts: DataFrame, trees: DataFrame, folder: str, spec: PanelSpec = EMISSIONS) -> KeyedTable:
+    predictions = forests.predict_next_day(daily_series(facts, spec), trees, spec)
+    return _open_table(predictions, folder, spec.series_key, spec, period_of=None)
 
 
 def refresh_next_day_forecasts(
     table: KeyedTable, trees: DataFrame, current: DataFrame, touched: DataFrame, spec: PanelSpec = EMISSIONS
 ) -> None:
     """Score the day after the last one again, for the touched entities only."""
-    table.upsert(_next_day_forecasts(keep_listed(current, touched, spec), trees, spec))
-
-
-def _next_day_forecasts(facts: DataFrame, trees: DataFrame, spec: PanelSpec) -> DataFrame:
-    return forests.predict_next_day(daily_series(facts, spec), trees, spec)
+    table.upsert(forests.predict_next_day(daily_series(current, spec, only=touched), trees, spec))

@@ -14,6 +14,7 @@ from panelcast.functions.numeric import percent, percent_change, round_half_away
 from panelcast.functions.periods import WEEKDAY_NAMES, month_and_day, month_label, month_start
 from panelcast.operators.joins import balanced_join
 from panelcast.operators.ranking import with_positions
+from panelcast.operators.tuning import materialize_if_large
 
 
 def totals_by(panel: DataFrame, groups: Sequence[Column | str], spec: PanelSpec = EMISSIONS) -> DataFrame:
@@ -81,6 +82,7 @@ def _with_overall_share(totals: DataFrame) -> DataFrame:
 
 def _with_share_within(totals: DataFrame, group: str, spec: PanelSpec) -> DataFrame:
     """A join rather than a window, since nothing bounds the number of categories in a group."""
+    totals = materialize_if_large(totals)
     wholes = totals.groupBy(group).agg(sum_of(totals, "total").alias("whole"))
     joined = balanced_join(totals, wholes, [group], spread_by=[spec.category])
     return joined.withColumn("pct_share", percent("total", "whole")).drop("whole")

@@ -10,7 +10,7 @@ from panelcast.errors import ConstraintError
 from panelcast.functions.numeric import is_finite
 from panelcast.functions.parsing import empty_to_null, parse_date, parse_number
 from panelcast.operators.joins import balanced_join
-from panelcast.operators.tuning import aggregate_by_sorting, with_columns_once
+from panelcast.operators.tuning import aggregate_by_sorting, where_last
 
 # A DataFrame has no row order, so "first" is defined by where a row stood in the delivery.
 SHEET_POSITION = ("file_id", "row_no")
@@ -24,7 +24,7 @@ def normalize_columns(frame: DataFrame, renames: Mapping[str, str] | None = None
 
 def with_parsed_cells(raw: DataFrame, date_text: str, value_text: str, spec: PanelSpec = EMISSIONS) -> DataFrame:
     """Add the panel's date and value, parsed from two text columns; bad text gives null."""
-    return with_columns_once(raw, {spec.date: parse_date(date_text), spec.value: parse_number(value_text)})
+    return raw.withColumns({spec.date: parse_date(date_text), spec.value: parse_number(value_text)})
 
 
 def with_null_for_empty_names(rows: DataFrame, spec: PanelSpec = EMISSIONS) -> DataFrame:
@@ -57,6 +57,10 @@ def is_storable(spec: PanelSpec = EMISSIONS) -> Column:
     return is_complete(spec) & ~has_long_name(spec)
 
 
+def drop_incomplete(rows: DataFrame, spec: PanelSpec = EMISSIONS) -> DataFrame:
+    return where_last(rows, is_complete(spec))
+
+
 def keep_listed(rows: DataFrame, listed: DataFrame | None, spec: PanelSpec = EMISSIONS) -> DataFrame:
     """The rows whose entity occurs in ``listed``, by exact name; None lists every entity."""
     if listed is None:
@@ -65,6 +69,11 @@ def keep_listed(rows: DataFrame, listed: DataFrame | None, spec: PanelSpec = EMI
     return balanced_join(rows, names, [spec.entity], "left_semi", spread_by=rows.columns).select(rows.columns)
 
 
+def loadable_rows(rows: DataFrame, listed: DataFrame | None, spec: PanelSpec = EMISSIONS) -> DataFrame:
+    """The storable rows of listed entities, repeated keys included."""
+    return where_last(keep_listed(rows, listed, spec), is_storable(spec))
+
+
 def with_is_listed(rows: DataFrame, listed: DataFrame | None, spec: PanelSpec = EMISSIONS) -> DataFrame:
     if listed is None:
         return rows.withColumn("is_listed", F.lit(True))
@@ -103,8 +112,7 @@ def clean_panel(
     rows: DataFrame, listed: DataFrame | None, position: Sequence[str] = SHEET_POSITION, spec: PanelSpec = EMISSIONS
 ) -> DataFrame:
     """The first storable row of each listed key, with its position. Junk never hides a later good row."""
-    storable = rows.select(*spec.columns, *position).where(is_storable(spec))
-    return keep_first(keep_listed(storable, listed, spec), position, spec)
+    return keep_first(loadable_rows(rows.select(*spec.columns, *position), listed, spec), position, spec)
 
 
 def screen_rows(
@@ -150,7 +158,8 @@ def rejected_rows(
 
     Rows are matched to the survivors by position, which is unique, so copies of one key never pile up.
     """
-    survivors = clean_panel(rows, listed, position, spec).select(*position)
+    # The survivors are narrow enough to look small to the planner, but nearly as many as the rows.
+    survivors = clean_panel(rows, listed, position, spec).select(*position).hint("merge")
     # The join sorts faster with the most varied column first.
     dropped = rows.join(survivors, list(reversed(position)), "left_anti").select(rows.columns)
     return with_reason(dropped, listed, spec).fillna({"reason": "duplicate"})
@@ -161,7 +170,7 @@ def key_conflicts(rows: DataFrame, position: Sequence[str] = SHEET_POSITION, spe
     file, *in_file = position
     place = F.struct(*in_file) if len(in_file) > 1 else F.col(*in_file)
     per_file = (
-        rows.where(is_complete(spec))
+        drop_incomplete(rows, spec)
         .groupBy(*spec.key, file)
         .agg(
             F.count("*").alias("n_rows"),

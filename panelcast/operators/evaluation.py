@@ -13,6 +13,7 @@ from panelcast.config import EMISSIONS, PanelSpec
 from panelcast.functions.numeric import is_finite, percent, round_half_even
 from panelcast.operators.joins import balanced_join
 from panelcast.operators.ranking import median_by_position, with_positions
+from panelcast.operators.tuning import materialize_if_large
 
 ARIMA, FOREST, BOOSTING, REGULARIZED_BOOSTING = "ARIMA", "RandomForest", "GradientBoosting", "RegularizedBoosting"
 # Among equally good models these win in this order; any others follow by name.
@@ -87,7 +88,7 @@ def _winner(digits: int) -> Column:
 
 def leaderboard(scores: DataFrame, spec: PanelSpec = EMISSIONS, baseline: str = ARIMA, digits: int = 4) -> DataFrame:
     """Per model: how many series it scored, won and did better on than ``baseline``, and its median ``r2``."""
-    defined = scores.where(F.col("r2").isNotNull()).select(*spec.series_key, "model_name", "r2")
+    defined = materialize_if_large(scores.where(F.col("r2").isNotNull()).select(*spec.series_key, "model_name", "r2"))
     model, r2 = F.col("model_name"), round_half_even("r2", digits)
     marks = defined.groupBy(*spec.series_key).agg(
         _winner(digits).alias("winner"), F.max(F.when(model == baseline, r2)).alias("baseline_r2")

@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpec
 from panelcast.functions.numeric import stable_sum
@@ -32,6 +32,7 @@ NODES_TYPE = (
 )
 FITTED_SCHEMA = f"n_train bigint, train_min double, train_max double, tree_id bigint, nodes {NODES_TYPE}"
 TREES_PER_CHUNK = 500
+MOST_NODES_IN_ONE_TASK = 1_000_000
 # Mean absolute Shapley values below this are rounding noise.
 _NEGLIGIBLE_SHAP = 1e-12
 _UNKNOWN_FEATURE = "a stored tree splits on a feature other than {}"
@@ -64,7 +65,8 @@ def predict(
         prediction = weight * trees.predict(_matrix(days, config))
         return {spec.date: days[spec.date], "actual": days["y"], "prediction": prediction}
 
-    parts = _per_chunk(features, forests, part, ["actual", "prediction"], spec, config)
+    schema = "actual double, prediction double"
+    parts = _per_chunk(features, forests, _chunk_counts(forests, spec), part, schema, spec, config)
     return parts.groupBy(*spec.series_key, spec.date).agg(
         F.max("actual").alias("actual"), stable_sum("prediction").alias("prediction")
     )
@@ -115,7 +117,8 @@ def explain(
         return {spec.date: days[spec.date], "base_value": np.full(len(days), weight * base), **by_feature}
 
     figures, day = ["base_value", *config.features], [*spec.series_key, spec.date]
-    parts = _per_chunk(features, forests, part, figures, spec, config)
+    schema = ", ".join(f"{name} double" for name in figures)
+    parts = _per_chunk(features, forests, _chunk_counts(forests, spec), part, schema, spec, config)
     wide = parts.groupBy(*day).agg(*(F.sum(name).alias(name) for name in figures))
     long = wide.unpivot([*day, "base_value"], config.features, "feature", "shap_value")
     return long.select(*day, "feature", "shap_value", "base_value")
@@ -161,8 +164,8 @@ def outlook(
 ) -> DataFrame:
     """Forecast ``n_ahead`` days past the end of each series by feeding the predictions back in.
 
-    Each day needs the whole forest's prediction for the day before. A forest of one chunk runs all days
-    in its task; larger ones take one distributed step per day.
+    Each day needs the whole forest's prediction for the day before. A forest that fits in one task runs all
+    its days there; larger ones take one distributed step per day.
     """
 
     def all_days(days: pa.Table, trees: Trees, _: float) -> Columns:
@@ -173,18 +176,18 @@ def outlook(
             lags, week = [values[-lag] for lag in config.lags], np.array(values[-config.window :])
             predictors = [*lags, week.mean(), week.std(ddof=1), date.weekday(), date.month]
             values.extend(trees.predict(np.array([predictors])))
-        return {spec.date: dates, "horizon": np.arange(n_ahead) + 1.0, "prediction": values[-n_ahead:]}
+        return {spec.date: dates, "horizon": np.arange(n_ahead) + 1, "prediction": values[-n_ahead:]}
 
     recent = recent_days(series, config).drop("is_interpolated")
-    large = _forest_sizes(forests, spec).where(F.col("n_chunks") > 1)
-    has_large = not large.isEmpty()
-    in_task = recent.join(large, spec.series_key, "left_anti") if has_large else recent
-    result = _per_chunk(in_task, forests, all_days, ["horizon", "prediction"], spec, config)
-    if has_large:
+    fits_task = (F.sum(F.size("nodes")) <= MOST_NODES_IN_ONE_TASK).alias("fits_task")
+    sizes = materialize(forests.groupBy(*spec.series_key).agg(F.count("*").alias("n_trees"), fits_task))
+    small, large = sizes.where("fits_task").withColumn("n_chunks", F.lit(1)), sizes.where("NOT fits_task")
+    result = _per_chunk(recent, forests, small, all_days, "horizon int, prediction double", spec, config)
+    if not large.isEmpty():
         trees = materialize(balanced_join(forests, large, spec.series_key, "left_semi", spread_by=["tree_id"]))
         days = recent.join(large, spec.series_key, "left_semi")
         result = result.unionByName(_outlook_in_steps(days, trees, n_ahead, spec, config))
-    return result.select(*spec.series_key, F.col("horizon").cast("int"), spec.date, "prediction")
+    return result.select(*spec.series_key, "horizon", spec.date, "prediction")
 
 
 def _outlook_in_steps(
@@ -202,7 +205,7 @@ def _outlook_in_steps(
     )
 
 
-def _forest_sizes(forests: DataFrame, spec: PanelSpec) -> DataFrame:
+def _chunk_counts(forests: DataFrame, spec: PanelSpec) -> DataFrame:
     sizes = forests.groupBy(*spec.series_key).agg(F.count("*").alias("n_trees"))
     return sizes.withColumn("n_chunks", F.ceil(F.col("n_trees") / TREES_PER_CHUNK))
 
@@ -210,23 +213,25 @@ def _forest_sizes(forests: DataFrame, spec: PanelSpec) -> DataFrame:
 def _per_chunk(
     days: DataFrame,
     forests: DataFrame,
+    sizes: DataFrame,
     function: Callable[[pa.Table, Trees, float], Columns],
-    figures: list[str],
+    figures: str,
     spec: PanelSpec,
     config: ForecastConfig,
 ) -> DataFrame:
     """Call ``function`` with a series' days, a chunk of its trees and the chunk's share of the forest.
 
-    It returns a date column and the double columns named in ``figures``.
+    ``sizes`` gives ``n_trees`` and ``n_chunks`` of each forest to use. The function returns a date column and those
+    of the schema ``figures``.
     """
-    key, sizes = spec.series_key, _forest_sizes(forests, spec)
+    key = spec.series_key
     chunks = balanced_join(forests, sizes, key, spread_by=["tree_id"]).select(
         *key, F.pmod(F.xxhash64("tree_id"), "n_chunks").alias("chunk"), "n_trees", "tree_id", "nodes"
     )
     copies = days.join(sizes, key).select(
         *days.columns, F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_chunks") - 1)).alias("chunk")
     )
-    schema = StructType([*days.select(*key, spec.date).schema, *(StructField(name, DoubleType()) for name in figures)])
+    schema = StructType([*days.select(*key, spec.date).schema, *StructType.fromDDL(figures)])
     arrow_schema = to_arrow_schema(schema)
 
     def run(rows: pa.Table, chunk: pa.Table) -> pa.Table:

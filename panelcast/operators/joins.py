@@ -14,16 +14,14 @@ def balanced_join(
 ) -> DataFrame:
     """Equi-join ``rows``, which may have hot keys, to ``lookup``, which has few rows per key.
 
-    A lookup that is known to be small is broadcast, and few ``rows`` need no help. Otherwise every key that
-    would overfill a shuffle partition is salted by a hash of ``spread_by``, and only those keys' lookup rows
-    are repeated. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
+    If either side is known to be small, Spark broadcasts it or has too few rows to be unbalanced. Otherwise
+    every key that would overfill a shuffle partition is salted by a hash of ``spread_by``, and only those keys'
+    lookup rows are repeated. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat unmatched lookup rows")
     keys = list(on)
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), keys, how)
-    if fits_broadcast(rows):
+    if fits_broadcast(lookup) or fits_broadcast(rows):
         return rows.join(lookup, keys, how)
 
     # Fewer keys than there are partitions can each exceed a partition's share, which bounds the broadcast.

@@ -27,9 +27,13 @@ def only_entity(panel: DataFrame, entity: str, spec: PanelSpec = EMISSIONS) -> D
     return rows
 
 
-def daily_series(panel: DataFrame, spec: PanelSpec = EMISSIONS) -> DataFrame:
-    """The panel's daily totals as gap-free series; see ``fill_gaps``."""
-    return fill_gaps(totals_by(panel, [*spec.series_key, spec.date], spec), spec)
+def daily_series(panel: DataFrame, spec: PanelSpec = EMISSIONS, only: DataFrame | None = None) -> DataFrame:
+    """The daily totals as gap-free series, of all entities or of those that occur in ``only``; see ``fill_gaps``."""
+    daily = totals_by(panel, [*spec.series_key, spec.date], spec)
+    if only is not None:
+        # Spark moves this below the sum if it can broadcast the names; otherwise only the sums are shuffled.
+        daily = daily.join(only.select(spec.entity).distinct(), spec.entity, "left_semi")
+    return fill_gaps(daily, spec)
 
 
 def fill_gaps(daily: DataFrame, spec: PanelSpec = EMISSIONS) -> DataFrame:

@@ -24,6 +24,8 @@ class Analysis:
 def standard_analyses(panel: DataFrame, target: str, spec: PanelSpec = EMISSIONS) -> dict[str, Analysis]:
     """Totals of all entities, and six views of ``target``, whose filter is pushed down to the scan."""
     own = panel.where(F.col(spec.entity) == target)
+    # Five analyses start from the same daily totals, so a plan that holds them all computes those once.
+    days = analytics.daily_totals(own, spec).withColumnRenamed("total", spec.value)
     largest_first = F.desc("total")
 
     def of_target(result: DataFrame, *order: Column | str) -> Analysis:
@@ -32,11 +34,11 @@ def standard_analyses(panel: DataFrame, target: str, spec: PanelSpec = EMISSIONS
     return {
         "country_totals": Analysis(analytics.entity_totals(panel, spec), (largest_first, spec.entity)),
         "sector_breakdown": of_target(analytics.category_shares(own, spec), largest_first, spec.category),
-        "monthly_trend": of_target(analytics.monthly_trend(own, spec), "year_month"),
-        "rolling_30d_avg": of_target(analytics.rolling_average(own, spec), spec.date),
-        "yearly_change": of_target(analytics.yearly_change(own, spec), "year_label"),
-        "weekday_pattern": of_target(analytics.weekday_pattern(own, spec), "weekday_no"),
-        "top_emission_days": of_target(analytics.peak_days(own, spec), "peak_rank"),
+        "monthly_trend": of_target(analytics.monthly_trend(days, spec), "year_month"),
+        "rolling_30d_avg": of_target(analytics.rolling_average(days, spec), spec.date),
+        "yearly_change": of_target(analytics.yearly_change(days, spec), "year_label"),
+        "weekday_pattern": of_target(analytics.weekday_pattern(days, spec), "weekday_no"),
+        "top_emission_days": of_target(analytics.peak_days(days, spec), "peak_rank"),
     }
 
 

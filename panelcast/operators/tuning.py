@@ -1,11 +1,11 @@
 """Small aids that change how a plan runs, never what it returns."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.session import sql_settings
+from panelcast.session import materialize, sql_settings
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -29,9 +29,14 @@ def on_all_cores(frame: DataFrame, unique_columns: Sequence[str]) -> DataFrame:
     return frame.repartition(cores, *unique_columns) if is_small else frame
 
 
-def with_columns_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
-    """Add new, costly columns. After ``withColumns``, each later filter on one would compute it again."""
-    return frame.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+def where_last(frame: DataFrame, condition: Column) -> DataFrame:
+    """Filter without pushdown. A pushed-down filter on costly columns computes them again at every mention."""
+    return frame.withColumn("_is_kept", F.explode(F.array(condition))).where("_is_kept").drop("_is_kept")
+
+
+def materialize_if_large(frame: DataFrame) -> DataFrame:
+    """Keep a summary that is about to be used several times, unless its input is cheap to read again."""
+    return frame if fits_broadcast(frame) else materialize(frame)
 
 
 def aggregate_by_sorting(frame: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from panelcast.config import EMISSIONS
 from panelcast.functions.numeric import stable_sum
 from panelcast.jobs import loads
 from panelcast.operators import analytics, cleaning, sketches
-from panelcast.operators.series import fill_gaps
+from panelcast.operators.series import daily_series
 from panelcast.plans.tables import (
     new_fact_table,
     parse_sheet_rows,
@@ -103,7 +103,7 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_sheet_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A cheap first look at a delivery: estimated distinct countries, days and keys per sector and overall."""
-    profile = sketches.distinct_profile(read_sheet_rows(spark, data_dir).where(cleaning.is_complete()))
+    profile = sketches.distinct_profile(cleaning.drop_incomplete(read_sheet_rows(spark, data_dir)))
     return profile.withColumnRenamed("approx_entities", "approx_countries")
 
 
@@ -155,8 +155,8 @@ def database_series_read(spark: SparkSession, data_dir: str, url: str | None = N
     if url is None:
         table.replace(read_facts(spark, data_dir))
     requested = read_selected(spark, data_dir).distinct()
-    daily = materialize(analytics.daily_totals(cleaning.keep_listed(table.read(spark), requested)))
+    series = materialize(daily_series(table.read(spark), only=requested).select("country", "obs_date", "y"))
     report = new_work_folder(spark, "countries_without_rows")
-    write_csv(requested.join(daily.select("country").distinct(), "country", "left_anti"), report)
+    write_csv(requested.join(series.select("country").distinct(), "country", "left_anti"), report)
     log.info("requested countries without rows are listed in %s", report)
-    return fill_gaps(daily).select("country", "obs_date", "y")
+    return series

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from panelcast.config import EMISSIONS, PanelSpec
 from panelcast.functions.parsing import empty_to_null, parse_iso_date, parse_number
-from panelcast.operators.tuning import with_columns_once
 from panelcast.session import materialize
 from panelcast.sources.archive import file_number
 
@@ -86,7 +85,7 @@ def _parse(lines: DataFrame, spec: PanelSpec) -> DataFrame:
         spec.category: empty_to_null("fields.category"),
         spec.value: parse_number("fields.value"),
     }
-    return with_columns_once(lines, {"fields": fields}).withColumns(typed).drop("text", "fields")
+    return lines.withColumn("fields", fields).withColumns(typed).drop("text", "fields")
 
 
 def _is_header(text: Column, spec: PanelSpec) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from panelcast.config import EMISSIONS, PanelSpec
-from panelcast.operators.cleaning import is_complete, is_storable, keep_first, keep_listed
+from panelcast.operators.cleaning import is_complete, keep_first, keep_listed, loadable_rows
 from panelcast.sources import workbooks
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.sources.parquet import read_or_empty
@@ -64,5 +64,4 @@ class FirstRowFacts:
         return rows.writeStream.foreachBatch(self._merge).option("checkpointLocation", f"{self._folder}/checkpoint")
 
     def _merge(self, rows: DataFrame, _batch_id: int) -> None:
-        valid = keep_listed(rows.where(is_storable(self._spec)), self._listed, self._spec)
-        self.table.upsert(valid, partial(keep_first, spec=self._spec))
+        self.table.upsert(loadable_rows(rows, self._listed, self._spec), partial(keep_first, spec=self._spec))

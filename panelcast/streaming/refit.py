@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpec
 from panelcast.operators import forests
-from panelcast.operators.cleaning import keep_listed
 from panelcast.operators.features import with_features
 from panelcast.operators.histories import pack_histories
 from panelcast.operators.series import daily_series, in_time_order, long_enough
@@ -71,7 +70,7 @@ class DriftRefits(LatestValues):
 
     def _refresh(self, touched: DataFrame) -> None:
         spec, key, rule = self._spec, self._spec.series_key, self._rule
-        series = long_enough(daily_series(keep_listed(self._on_top_of(self._facts), touched, spec), spec), self._config)
+        series = long_enough(daily_series(self._on_top_of(self._facts), spec, only=touched), self._config)
         series = materialize(series.join(self._current_versions(), key, "left"))
         errors = materialize(self._errors_on_unseen_days(series))
         self.errors.upsert(errors)
