@@ -124,7 +124,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("panelcast").setLevel(logging.INFO)
     try:
         options.run(None if options.run is list_queries else get_session(), options)
-    except DataError as error:
+    except (DataError, FileExistsError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpec
 from panelcast.operators import forests
 from panelcast.operators.histories import pack_histories
-from panelcast.session import compute_partitions, materialize
+from panelcast.session import materialize
 from panelcast.sources.parquet import read_or_empty
 
 log = logging.getLogger(__name__)
 
-_FITS_PER_TASK_AND_COMMIT = 1000
+_FITS_PER_CORE_AND_COMMIT = 1000
 # One file per task keeps each model whole. A reader decodes thousands of rows at once unless the row group ends
 # first, and a row here is a tree of up to 2,047 nodes.
 _FILE_LAYOUT = {"maxRecordsPerFile": 0, "parquet.block.size": 4 * 2**20}
@@ -37,7 +37,8 @@ def save_missing_models(
     histories = forests.with_trained_through(pack_histories(series, spec, config))
     missing = materialize(histories.join(read_models(spark, folder, spec), version, "left_anti"))
     n_missing = missing.count()
-    n_commits = math.ceil(n_missing / (series_per_commit or _FITS_PER_TASK_AND_COMMIT * compute_partitions(spark)))
+    series_per_commit = series_per_commit or _FITS_PER_CORE_AND_COMMIT * spark.sparkContext.defaultParallelism
+    n_commits = math.ceil(n_missing / series_per_commit)
     for commit in range(n_commits):
         part = missing.where(F.pmod(F.xxhash64(*spec.series_key), F.lit(n_commits)) == commit)
         forests.fit_forests(part, estimator, config).write.options(**_FILE_LAYOUT).parquet(folder, "append")

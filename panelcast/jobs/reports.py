@@ -27,7 +27,6 @@ REPORT_MODELS = backtest.tree_models(FOREST, BOOSTING)
 
 # The headers that dashboards expect for the columns of a model comparison.
 _SCORE_HEADERS = {"model_label": "model", "r2": "R2", "rmse": "RMSE", "mae": "MAE", "mape": "MAPE"}
-_SCORES_SCHEMA = "model_label string, r2 double, rmse double, mae double, mape double"
 
 
 def run_target_study(
@@ -76,8 +75,8 @@ def run_target_study(
         "charts/feature_importance": importance.orderBy(F.desc("importance"), "feature"),
     }
     write_csvs(reports, output_folder)
-    schema = f"{_SCORES_SCHEMA}, model_name string, split_date date, n_test bigint, is_best boolean"
-    written = read_csv(spark, f"{output_folder}/model_comparison", schema)
+    other_columns = "model_name string, split_date date, n_test bigint, is_best boolean"
+    written = _read_comparison(spark, f"{output_folder}/model_comparison", other_columns)
     return written.select("model_name", "model_label", "split_date", "n_test", *evaluation.METRICS, "is_best")
 
 
@@ -128,11 +127,16 @@ def export_dashboard(
     }
     write_csvs(reports, output_folder)
     log.info("wrote %s to %s", ", ".join(reports), output_folder)
-    schema = f"{_SCORES_SCHEMA}, `{spec.entity}` string, model_name string, n_test bigint"
-    written = read_csv(spark, f"{output_folder}/model_comparison_all", schema)
+    other_columns = f"`{spec.entity}` string, model_name string, n_test bigint"
+    written = _read_comparison(spark, f"{output_folder}/model_comparison_all", other_columns)
     return written.select(spec.entity, "model_name", "model_label", "n_test", *evaluation.METRICS)
 
 
+def _read_comparison(spark: SparkSession, folder: str, other_columns: str) -> DataFrame:
+    written = read_csv(spark, folder, f"model string, R2 double, RMSE double, MAE double, MAPE double, {other_columns}")
+    return written.withColumnsRenamed({header: name for name, header in _SCORE_HEADERS.items()})
+
+
 def _run_all_models(
     series: DataFrame, estimators: Mapping[str, object], spec: PanelSpec, config: ForecastConfig
 ) -> DataFrame:

@@ -24,7 +24,8 @@ from panelcast.operators.backtest import with_shap_rank
 from panelcast.operators.features import next_day_features, recent_days
 from panelcast.operators.histories import Columns, History, map_histories
 from panelcast.operators.joins import balanced_join
-from panelcast.session import compute_partitions, materialize
+from panelcast.operators.tuning import compute_partitions
+from panelcast.session import materialize
 
 NODES_TYPE = (
     "array<struct<feature: string, threshold: double, left_node: int, right_node: int,"
@@ -198,7 +199,7 @@ def _outlook_in_steps(
     for n_days in range(config.warm_up, config.warm_up + n_ahead):
         step = predict_next_day(days.withColumn("n_days", F.lit(n_days)), forests, spec, config)
         days = materialize(days.union(step.select(*spec.series_key, spec.date, "prediction", F.lit(n_days))))
-        days = days.coalesce(compute_partitions(days.sparkSession))
+        days = days.coalesce(compute_partitions(recent))
     horizon = F.col("day_no") - config.warm_up + 1
     return days.where(horizon > 0).select(
         *spec.series_key, spec.date, horizon.alias("horizon"), F.col("y").alias("prediction")
@@ -242,10 +243,9 @@ def _per_chunk(
         keys = {name: pa.repeat(rows[name][0], len(columns[spec.date])) for name in key}
         return pa.table({**keys, **columns}, arrow_schema)
 
-    def grouped(frame: DataFrame):
-        return frame.repartition(compute_partitions(frame.sparkSession), *key, "chunk").groupBy(*key, "chunk")
-
-    return grouped(copies).cogroup(grouped(chunks)).applyInArrow(run, schema)
+    n_tasks = max(compute_partitions(days), compute_partitions(forests))
+    left, right = (side.repartition(n_tasks, *key, "chunk").groupBy(*key, "chunk") for side in (copies, chunks))
+    return left.cogroup(right).applyInArrow(run, schema)
 
 
 def _matrix(days: pa.Table, config: ForecastConfig) -> np.ndarray:

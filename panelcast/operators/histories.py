@@ -18,7 +18,7 @@ from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpe
 from panelcast.models.estimators import ROWS_PER_PASS
 from panelcast.operators.features import with_features
 from panelcast.operators.series import split_day_no
-from panelcast.session import compute_partitions
+from panelcast.operators.tuning import compute_partitions
 
 Columns = Mapping[str, Sequence]
 
@@ -62,7 +62,7 @@ def map_histories(
                 repeated = {name: lot[name].take(copies) for name in carried_names}
                 yield pa.RecordBatch.from_pydict({**repeated, **columns}, arrow_schema)
 
-    return histories.repartition(compute_partitions(histories.sparkSession)).mapInArrow(run, result_schema)
+    return histories.repartition(compute_partitions(histories)).mapInArrow(run, result_schema)
 
 
 def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -10,7 +10,8 @@ from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpe
 from panelcast.functions.periods import days_spanned
 from panelcast.operators.features import feature_table
 from panelcast.operators.series import daily_series, split_day_no
-from panelcast.session import compute_partitions, materialize
+from panelcast.operators.tuning import compute_partitions
+from panelcast.session import materialize
 
 # A relative change beyond this is a spike. Training on its full size would pull whole leaves off course.
 _LARGEST_CHANGE = 1.0
@@ -44,7 +45,7 @@ def pooled_forecast(
     rows = materialize(
         feature_table(daily_series(panel, spec), spec, config)
         .withColumns(scaled)
-        .repartition(compute_partitions(panel.sparkSession), *day)
+        .repartition(compute_partitions(panel), *day)
         .sortWithinPartitions(*inputs, *day)
     )
     vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)

@@ -12,7 +12,7 @@ from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpe
 from panelcast.errors import NoDataError
 from panelcast.functions.periods import days_spanned
 from panelcast.operators.analytics import totals_by
-from panelcast.session import compute_partitions
+from panelcast.operators.tuning import compute_partitions
 
 
 def in_time_order(spec: PanelSpec) -> WindowSpec:
@@ -46,7 +46,7 @@ def fill_gaps(daily: DataFrame, spec: PanelSpec = EMISSIONS) -> DataFrame:
     whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     total, first_date = F.col("total").cast("double"), F.min(spec.date).over(whole)
     # This is the window's own shuffle, at a fixed width: few bytes turn into much work from here on.
-    by_series = daily.where(total.isNotNull()).repartition(compute_partitions(daily.sparkSession), *spec.series_key)
+    by_series = daily.where(total.isNotNull()).repartition(compute_partitions(daily), *spec.series_key)
     observed = by_series.select(
         *spec.series_key,
         spec.date,

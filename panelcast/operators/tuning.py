@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.session import materialize, sql_settings
+from panelcast.session import materialize, shuffle_partitions, sql_settings
+
+_LEAST_BYTES_PER_EXTRA_TASK = 2**20
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -18,6 +20,16 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return estimated_bytes(frame) <= sql_settings(frame.sparkSession).autoBroadcastJoinThreshold()
 
 
+def compute_partitions(frame: DataFrame) -> int:
+    """Task count for work on ``frame`` that is heavy on CPU and light on bytes.
+
+    Adaptive execution merges partitions by size, which would queue all model fits on a few cores. This gives every
+    core a task, and grows with the input up to ``spark.sql.shuffle.partitions``.
+    """
+    cores, most = frame.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(frame.sparkSession)
+    return cores if most <= cores else max(cores, min(most, estimated_bytes(frame) // _LEAST_BYTES_PER_EXTRA_TASK))
+
+
 def on_all_cores(frame: DataFrame, unique_columns: Sequence[str]) -> DataFrame:
     """Spread a well-compressed input that would be read by few tasks, ahead of costly work on each row.
 

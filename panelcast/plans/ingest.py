@@ -23,7 +23,7 @@ from panelcast.plans.tables import (
 from panelcast.session import materialize, new_work_folder
 from panelcast.sources import workbooks
 from panelcast.sources.csv_extracts import CsvExtracts
-from panelcast.sources.csv_reports import read_csv, tidy_layout, write_csv
+from panelcast.sources.csv_reports import read_tidy_csv, tidy_layout, write_csv
 from panelcast.sources.database import DatabaseTable, configured_url, embedded_url
 from panelcast.sources.parquet import write_parquet
 
@@ -43,7 +43,7 @@ def workbook_to_clean_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """The workbooks' complete rows for the selected countries, written as sorted CSV and read back."""
     output = new_work_folder(spark, "clean_csv")
     loads.clean_workbooks(spark, restore_workbooks(spark, data_dir), output, read_selected(spark, data_dir))
-    return read_csv(spark, f"{output}/clean", EMISSIONS.schema)
+    return read_tidy_csv(spark, f"{output}/clean")
 
 
 def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +128,7 @@ def tidy_csv_export(spark: SparkSession, data_dir: str, output_folder: str | Non
     """The fact table written as CSV, ordered by country, date and sector, and read back."""
     folder = f"{output_folder or new_work_folder(spark, 'export')}/daily_emissions"
     write_csv(tidy_layout(read_facts(spark, data_dir)), folder)
-    return read_csv(spark, folder, EMISSIONS.schema)
+    return read_tidy_csv(spark, folder)
 
 
 def database_load(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:

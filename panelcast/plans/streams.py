@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.operators.analytics import rounded
 from panelcast.operators.backtest import TREE_MODELS
 from panelcast.operators.evaluation import BOOSTING
+from panelcast.operators.tuning import compute_partitions
 from panelcast.plans.tables import parse_sheet_rows, read_facts, read_selected, read_table, restore_workbooks
-from panelcast.session import new_work_folder
+from panelcast.session import new_work_folder, stateful_session
 from panelcast.sources.workbooks import watch_workbook_files
 from panelcast.streaming.feed import LatestValues, NextDayForecasts, RollingAverages
 from panelcast.streaming.ingest import FirstRowFacts, WorkbookIngest
@@ -19,6 +20,11 @@ def _replay(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return replay(read_table(spark, data_dir, table), new_work_folder(spark, table))
 
 
+def _replay_with_state(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    session = stateful_session(spark, compute_partitions(read_table(spark, data_dir, table)))
+    return replay(read_table(session, data_dir, table), new_work_folder(spark, table))
+
+
 def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger of workbooks after each one's clean rows were appended to a staging table exactly once."""
     batch_size = files_per_batch(read_table(spark, data_dir, "workbooks").count())
@@ -72,13 +78,15 @@ def stream_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_publication_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's volume, share of unusable updates and delay, per day of publication."""
-    monitor = publication_monitor(_replay(spark, data_dir, "emission_updates"), new_work_folder(spark, "publication"))
+    updates = _replay_with_state(spark, data_dir, "emission_updates")
+    monitor = publication_monitor(spark, updates, new_work_folder(spark, "publication"))
     catch_up(monitor.writer())
     return monitor.table.read()
 
 
 def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's monthly errors per country, kept current as scored predictions arrive."""
-    monitor = accuracy_monitor(_replay(spark, data_dir, "forecast_log"), new_work_folder(spark, "accuracy"))
+    predictions = _replay_with_state(spark, data_dir, "forecast_log")
+    monitor = accuracy_monitor(spark, predictions, new_work_folder(spark, "accuracy"))
     catch_up(monitor.writer())
     return monitor.table.read()

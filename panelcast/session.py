@@ -13,14 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _CONCURRENT_ACTIONS = 6
+_STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression triples the time it takes to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
+    _STATE_STORE_SETTING: _STATE_ON_DISK,
     "spark.ui.enabled": "false",
 }
 
@@ -31,6 +31,17 @@ def get_session(master: str | None = None, settings: dict[str, str] | None = Non
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def stateful_session(spark: SparkSession, n_partitions: int) -> SparkSession:
+    """A sibling session for one stateful stream, with state in RocksDB unless another store was chosen.
+
+    A stream's state keeps the partition count that it starts with; adaptive execution cannot size it.
+    """
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", n_partitions)
+    session.conf.set(_STATE_STORE_SETTING, spark.conf.get(_STATE_STORE_SETTING, _STATE_ON_DISK))
+    return session
+
+
 def sql_settings(spark: SparkSession):
     """The session's SQL settings with defaults applied and sizes such as ``10m`` parsed."""
     return spark._jsparkSession.sessionState().conf()
@@ -40,14 +51,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return sql_settings(spark).numShufflePartitions()
 
 
-def compute_partitions(spark: SparkSession) -> int:
-    """Task count for work that is heavy on CPU and light on bytes.
-
-    Adaptive execution merges partitions by size, which would queue all model fits on a few cores.
-    """
-    return max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -11,6 +11,7 @@ from panelcast.config import EMISSIONS, PanelSpec
 from panelcast.functions.parsing import empty_to_null, parse_iso_date, parse_number
 from panelcast.session import materialize
 from panelcast.sources.archive import file_number
+from panelcast.sources.filesystem import require_input
 
 LINE_POSITION = ("file_id", "file_path", "line_no")
 
@@ -25,6 +26,7 @@ class CsvExtracts:
     """The files of a folder, whose fields are by position the panel's date, entity, category and value."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: PanelSpec = EMISSIONS) -> None:
+        require_input(spark, folder)
         self._spec = spec
         lines = spark.read.text(folder, lineSep="\n", pathGlobFilter="*.[cC][sS][vV]").select(
             F.col("_metadata.file_path").alias("file_path"),

@@ -40,6 +40,7 @@ class FactTable:
         rows = panel.select(*spec.columns, F.year(spec.date).alias("year_no"))
         ordered = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
         ordered.write.saveAsTable(self.full_name, "parquet", "overwrite", partitionBy="year_no", path=path)
+        spark.sql("ANALYZE TABLE IDENTIFIER(:name) COMPUTE STATISTICS NOSCAN", {"name": self.full_name})
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.full_name).select(self.spec.columns)

@@ -4,6 +4,8 @@ import re
 
 from pyspark.sql import SparkSession
 
+from panelcast.errors import NoDataError
+
 # By default a file stream ignores files that are dated a week before its newest, as restored copies may be.
 ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
@@ -29,6 +31,11 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def require_input(spark: SparkSession, folder: str) -> None:
+    if not exists(spark, folder):
+        raise NoDataError(f"the input folder {folder} does not exist")
+
+
 def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse to overwrite anything but earlier Spark output, so that a mistyped path destroys nothing."""
 

@@ -15,10 +15,9 @@ from panelcast.config import EMISSIONS, PanelSpec
 from panelcast.functions.numeric import stable_sum
 from panelcast.functions.parsing import parse_date, parse_number, serial_to_date
 from panelcast.operators.cleaning import is_complete, with_is_listed
-from panelcast.operators.tuning import estimated_bytes
-from panelcast.session import compute_partitions
+from panelcast.operators.tuning import compute_partitions, estimated_bytes
 from panelcast.sources.archive import file_number
-from panelcast.sources.filesystem import ANY_FILE_AGE
+from panelcast.sources.filesystem import ANY_FILE_AGE, require_input
 from panelcast.sources.xlsx import UnusableWorkbook, read_columns
 
 WORKBOOK_POSITION = ("file_id", "file_path", "row_no")
@@ -56,6 +55,7 @@ def read_workbooks(
     spark: SparkSession, folder: str, layout: SheetLayout = EMISSIONS_SHEET, spec: PanelSpec = EMISSIONS
 ) -> DataFrame:
     """Decode every workbook in ``folder``; see ``decode_workbooks``."""
+    require_input(spark, folder)
     files = spark.read.format("binaryFile").option("pathGlobFilter", _FILE_PATTERN).load(folder)
     return decode_workbooks(files, layout, spec)
 
@@ -79,7 +79,7 @@ def decode_workbooks(files: DataFrame, layout: SheetLayout = EMISSIONS_SHEET, sp
                 yield _cells_of(path.as_py(), content.as_py(), sheet, headers)
 
     # The scan packs the largest files into the same tasks, and decoding costs far more than moving zipped bytes.
-    n_tasks = max(compute_partitions(files.sparkSession), estimated_bytes(files) // _ZIPPED_BYTES_PER_TASK)
+    n_tasks = max(compute_partitions(files), estimated_bytes(files) // _ZIPPED_BYTES_PER_TASK)
     cells = files.select("path", "content").repartition(n_tasks, "path").mapInArrow(decode, from_arrow_schema(_CELLS))
     from_serial = serial_to_date(parse_number("date"), F.col("is_1904"))
     return cells.select(

@@ -1,12 +1,12 @@
 """Running aggregates in Spark's state store, whose changed rows are upserted into a table after each batch.
 
-A repeat may come at any time, so the keys seen are never evicted. On a cluster, keep that state in RocksDB,
-as ``get_session`` does.
+A repeat may come at any time, so the keys seen are never evicted. Read the stream through
+``get_session`` or ``stateful_session``, which keep that state in RocksDB rather than on the heap.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,25 +20,26 @@ from panelcast.sources.keyed_table import KeyedTable
 class Monitor:
     """Keeps the rows of the streaming aggregate ``figures`` current in ``table``."""
 
-    def __init__(
-        self, figures: DataFrame, folder: str, key: Sequence[str], bucket_by: str | None, period_of: str | None
-    ) -> None:
-        self._figures, self._folder = figures, folder
-        self.table = KeyedTable(figures.sparkSession, f"{folder}/figures", figures.schema, key, bucket_by, period_of)
+    def __init__(self, figures: DataFrame, table: KeyedTable, checkpoint: str) -> None:
+        self._figures, self.table, self._checkpoint = figures, table, checkpoint
 
     def writer(self) -> DataStreamWriter:
         changed = self._figures.writeStream.outputMode("update")
         upserting = changed.foreachBatch(lambda rows, _batch_id: self.table.upsert(rows))
-        return upserting.option("checkpointLocation", f"{self._folder}/checkpoint")
+        return upserting.option("checkpointLocation", self._checkpoint)
 
 
-def publication_monitor(updates: DataFrame, folder: str, spec: PanelSpec = EMISSIONS) -> Monitor:
+def publication_monitor(spark: SparkSession, updates: DataFrame, folder: str, spec: PanelSpec = EMISSIONS) -> Monitor:
     """The feed's volume and freshness per day of publication."""
-    return Monitor(publication_lag(updates, spec), folder, ["published_on"], bucket_by=None, period_of=None)
+    figures = publication_lag(updates, spec)
+    table = KeyedTable(spark, f"{folder}/figures", figures.schema, ["published_on"])
+    return Monitor(figures, table, f"{folder}/checkpoint")
 
 
-def accuracy_monitor(log: DataFrame, folder: str, spec: PanelSpec = EMISSIONS) -> Monitor:
+def accuracy_monitor(spark: SparkSession, log: DataFrame, folder: str, spec: PanelSpec = EMISSIONS) -> Monitor:
     """Each model's errors per series and month, from a stream of scored predictions."""
     key = [*spec.series_key, "model_name", "year_month"]
     months = scorable_once(log, spec).withColumn("year_month", month_label(spec.date)).groupBy(*key)
-    return Monitor(months.agg(F.count("*").alias("n_days"), *error_metrics()), folder, key, spec.entity, "year_month")
+    figures = months.agg(F.count("*").alias("n_days"), *error_metrics())
+    table = KeyedTable(spark, f"{folder}/figures", figures.schema, key, bucket_by=spec.entity, period_of="year_month")
+    return Monitor(figures, table, f"{folder}/checkpoint")

@@ -72,6 +72,15 @@ def test_backtest_scores_are_those_of_the_separate_forecasts(spark, sample_dir,
     assert_same_rows(tuples(forecasting.holdout_backtest(spark, sample_dir)), expected)
 
 
+def test_model_comparison_on_short_constant_and_straight_series(spark, awkward_dir):
+    scores = forecasting.model_comparison(spark, awkward_dir).toPandas().set_index(["country", "model_name"])
+    assert set(scores.index.unique("country")) == brute_force.daily_series(awkward_dir).keys()
+    assert (scores.is_best.groupby("country").sum() == 1).all() and scores.r2.equals(scores.r2.round(4))
+    assert scores.n_test["Ninety"].to_dict() == {"ARIMA": 18, "RandomForest": 17, "GradientBoosting": 17}
+    assert (scores.r2["Flat"] == 1).all() and scores.is_best["Flat", "ARIMA"]
+    assert scores.rmse["Two points", "ARIMA"] < 0.01
+
+
 def test_ridge_backtest_equals_the_closed_form(spark, awkward_dir):
     expected = []
     for country, series in brute_force.daily_series(awkward_dir).items():

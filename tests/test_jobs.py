@@ -48,6 +48,12 @@ def test_clean_csv_is_sorted_across_its_files(spark, setting, awkward_dir, tmp_p
     assert clean.set_index(["country", "date", "sector"]).index.is_monotonic_increasing
 
 
+def test_the_fact_table_survives_a_csv_export_exactly(spark, awkward_dir):
+    exported, facts = ingest.tidy_csv_export(spark, awkward_dir), read_facts(spark, awkward_dir)
+    assert_same_rows(tuples(exported), tuples(facts), tolerance=0)
+    assert exported.count() == exported.where("sector IS NOT NULL").count() == facts.count()
+
+
 def test_csv_load_reports_what_it_dropped(spark, awkward_dir, tmp_path):
     counts = loads.load_csv_extracts(spark, restore_csv_files(spark, awkward_dir), new_fact_table(spark), str(tmp_path))
     assert counts == {"files_skipped": 3, "duplicate_rows": 2, "bad_values": 1, "rows_out": 4, "n_entities": 4}
@@ -155,3 +161,4 @@ def test_command_line_queries(awkward_dir, empty_dir, tmp_path, capsys):
     assert cli.main(["query", "year_pivot", awkward_dir, "--csv", str(tmp_path)]) == 0
     assert "Flat,10.0,0.0,0.0" in csv_lines(tmp_path / "year_pivot")
     assert cli.main(["query", "explorer_kpis", empty_dir]) == 1
+    assert cli.main(["clean-workbooks", f"{tmp_path}/nowhere", str(tmp_path)]) == 1
