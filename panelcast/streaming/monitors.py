@@ -4,8 +4,6 @@ A repeat may come at any time, so the keys seen are never evicted. Read the stre
 ``get_session`` or ``stateful_session``, which keep that state in RocksDB rather than on the heap.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
