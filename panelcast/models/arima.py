@@ -83,7 +83,9 @@ def _start_covariance(ar, ma):
 
 
 def _log_likelihood(changes: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """The exact log-likelihood at each point, with the shock variance at its best value."""
     n, (ar, ma) = len(changes), _coefficients(points)
+    # The echo is the impulse response of the inverse MA filter; its last two terms give as many again.
     echo = np.column_stack([np.ones(len(points)), -ma[0], ma[0] ** 2 - ma[1]])
     while echo.shape[1] < n:
         echo = np.hstack([echo, echo[:, -1:] * echo[:, 1:] - ma[1, :, None] * echo[:, -2:-1] * echo[:, :-1]])
@@ -93,6 +95,7 @@ def _log_likelihood(changes: np.ndarray, points: np.ndarray) -> np.ndarray:
     residuals[:, 1:] -= ar[0, :, None] * filtered[:, :-1]
     residuals[:, 2:] -= ar[1, :, None] * filtered[:, :-2]
 
+    # A 2 x 2 regression of the residuals on the echo and its delayed copy, with the start-up terms' prior.
     var_1, var_2, cov = _start_covariance(ar, ma)
     late = echo[:, :-1]
     h11, h22, h12 = np.vecdot(echo, echo), np.vecdot(late, late), np.vecdot(echo[:, 1:], late)
@@ -124,6 +127,7 @@ def _climb(objective, starts: np.ndarray, free: list[int]) -> tuple[np.ndarray,
         up, down, both = rise[:, :k], rise[:, k : 2 * k], rise[:, 2 * k :]
         hessian = (up + down)[:, None] * np.eye(k)
         hessian[:, j, i] = both - up[:, i] - up[:, j]
+        # Along each principal axis, step to the Newton point or as far as a radius allows; try several radii.
         curvature, basis = np.linalg.eigh(-hessian / _DIFFERENCE_STEP**2)
         slope = (up - down)[:, None] / (2 * _DIFFERENCE_STEP) @ basis + 1e-12
         moves = slope / np.maximum(curvature[:, None], np.abs(slope) / radii) @ basis.mT @ axes

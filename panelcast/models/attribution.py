@@ -40,6 +40,7 @@ def shapley_values(trees: Trees, x: np.ndarray, n_points: int | None = None) ->
         inside = ((columns > lower[leaves, :, None]) & (columns <= upper[leaves, :, None])).astype(float)
         if_outside = share[leaves, None] * (1 - t)
         if_inside = if_outside + t
+        # The product over features, as a sum of logarithms, becomes a matrix product.
         reach = np.exp(np.log(if_inside / if_outside) @ inside)
         worth = value[leaves, None, None] * weight * if_outside.prod(axis=2, keepdims=True) / (1 - t)
         result += np.einsum("lfr,lfr->fr", (worth / if_inside).mT @ reach, inside)

@@ -71,8 +71,10 @@ def grow_trees(
         totals = np.add.reduceat(_gather(units, order[0]), sizes.cumsum() - sizes)
         value = totals / (sizes + l2) * unit[tree]
         fitted[order[0]] = value.repeat(sizes)
-        left = np.arange(n_nodes, n_nodes := n_nodes + len(sizes))
-        right, feature, threshold = left.copy(), np.full(len(sizes), LEAF), np.zeros(len(sizes))
+        # Every node is recorded as a leaf; those that split are amended below.
+        left, right = n_nodes + np.arange(len(sizes)), n_nodes + np.arange(len(sizes))
+        feature, threshold = np.full(len(sizes), LEAF), np.zeros(len(sizes))
+        n_nodes += len(sizes)
         levels.append((tree, feature, threshold, left, right, value, sizes))
         if depth == max_depth:
             break
@@ -88,6 +90,7 @@ def grow_trees(
         left[splits] = n_nodes + np.arange(len(splits))
         right[splits] = left[splits] + len(splits)
 
+        # The next level is all left children, then all right ones. The last level needs only one order.
         child_sizes = np.array([n_left, sizes - n_left])
         side[rows] = np.where(is_split[:, None], (0, 1), LEAF).repeat(child_sizes.T.ravel())
         order = order if depth + 1 < max_depth else order[:1]
@@ -110,11 +113,14 @@ def _best_splits(columns, order, units, sizes, totals, l2, rng):
     spread = left_weight * (weight.repeat(sizes) - left_weight)
     spread[ends - 1] = np.inf
 
+    # A cut's gain grows with the squared distance of its left sum from an even share of the node's total.
+    # Taking off the previous node's total restarts the running sum at each node.
     left_sums = _gather(units, order)
     left_sums[:, starts[1:]] -= totals[:-1]
     score = left_sums.cumsum(axis=1) - left_weight * (totals / weight).repeat(sizes)
     score *= score
     score *= 1 / spread
+    # No threshold separates equal values.
     for column, rows, scores in zip(columns, order, score):
         values = _gather(column, rows)
         scores[:-1] *= values[:-1] != values[1:]
@@ -126,7 +132,8 @@ def _best_splits(columns, order, units, sizes, totals, l2, rng):
     along = (chosen * len(position)).repeat(sizes) + position
     at_best = (_gather(score, along) == best.repeat(sizes)).nonzero()[0]
     n_left = at_best[at_best.searchsorted(starts)] - starts + 1
-    return best * weight**2 > l2 / (sizes + l2) * totals * totals, chosen, n_left, _gather(order, along)
+    outweighs_penalty = best * weight**2 > l2 / (sizes + l2) * totals * totals
+    return outweighs_penalty, chosen, n_left, _gather(order, along)
 
 
 def _gather(values: np.ndarray, positions: np.ndarray) -> np.ndarray:

@@ -60,8 +60,8 @@ def write(folder: Path, tables: dict[str, list[tuple]]) -> str:
     return str(folder)
 
 
-def build() -> dict[str, list[tuple]]:
-    rng = random.Random(7)
+def build(seed: int = 7) -> dict[str, list[tuple]]:
+    rng = random.Random(seed)
     countries = [*NAMES, "Gappy", "Flat", "Zero", "Ninety", "Thirty", "Single"]
     tables = {
         "sheet_rows": _sheet_rows(rng),
