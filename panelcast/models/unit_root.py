@@ -15,8 +15,9 @@ def dickey_fuller(levels: np.ndarray) -> tuple[int, float] | None:
     None if the series is too short or constant, or if the fit is singular or perfect.
     """
     most_lags = min(math.ceil(12 * (len(levels) / 100) ** 0.25), len(levels) // 2 - 2)
-    if most_lags < 0:
+    if most_lags < 0 or np.ptp(levels) == 0:
         return None
+    levels = levels / np.ptp(levels)
     # The candidates are nested, so one factorisation holds the residual sum of squares of each.
     factor, is_independent = _factorise(levels, most_lags)
     squares = np.cumsum(factor[:1:-1, -1] ** 2)[::-1]

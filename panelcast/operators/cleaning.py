@@ -191,25 +191,27 @@ def key_conflicts(rows: DataFrame, position: Sequence[str] = SHEET_POSITION, spe
     return per_key.where(F.col("min_value") < F.col("max_value"))
 
 
-def constraint_violations(rows: DataFrame, spec: PanelSpec = EMISSIONS) -> DataFrame:
+def constraint_violations(rows: DataFrame, spec: PanelSpec = EMISSIONS, empty_is_null: bool = True) -> DataFrame:
     """For each of the fact table's seven rules, how many rows break it. A row may break several."""
-    per_key = rows.groupBy(*spec.key).agg(
+    named = with_null_for_empty_names(rows, spec) if empty_is_null else rows
+    per_key = named.groupBy(*spec.key).agg(
         F.count("*").alias("n_rows"), F.count_if(_lacks_value(spec)).alias("n_without_value")
     )
     names = (spec.entity, spec.category)
+    is_key = F.isnotnull(spec.date) & F.isnotnull(spec.entity) & F.isnotnull(spec.category)
     rules = {
-        "null_date": _count_rows(F.col(spec.date).isNull()),
+        "null_date": _count_rows(F.isnull(spec.date)),
         "null_value": F.coalesce(F.sum("n_without_value"), F.lit(0)),
-        **{f"null_{name}": _count_rows(_is_missing(name)) for name in names},
+        **{f"null_{name}": _count_rows(F.isnull(name)) for name in names},
         **{f"long_{name}": _count_rows(F.length(name) > spec.max_name_length) for name in names},
-        "duplicate_key": _count_rows(has_key(spec)) - F.count_if(has_key(spec)),
+        "duplicate_key": _count_rows(is_key) - F.count_if(is_key),
     }
     counts = per_key.agg(*(count.alias(rule) for rule, count in rules.items()))
     return counts.unpivot([], list(rules), "rule_name", "n_rows").withColumn("passed", F.col("n_rows") == 0)
 
 
 def require_valid(panel: DataFrame, spec: PanelSpec = EMISSIONS) -> None:
-    """Raise ``ConstraintError`` if any rule is broken; Parquet tables cannot enforce them themselves."""
-    broken = {row.rule_name: row.n_rows for row in constraint_violations(panel, spec).collect() if not row.passed}
-    if broken:
+    """Raise ``ConstraintError`` for rows that a database would refuse; Parquet cannot enforce the rules itself."""
+    rules = constraint_violations(panel, spec, empty_is_null=False).collect()
+    if broken := {rule.rule_name: rule.n_rows for rule in rules if not rule.passed}:
         raise ConstraintError(f"refusing to load; rows per broken rule: {broken}")

@@ -35,7 +35,7 @@ def pooled_forecast(
     centre, level = F.col(mean), F.abs(mean) + F.col(deviation)
 
     def relative(distance: Column) -> Column:
-        return F.coalesce(F.try_divide(distance, level), F.lit(0.0))
+        return F.nanvl(F.coalesce(F.try_divide(distance, level), F.lit(0.0)), F.lit(0.0))
 
     scaled = {f"relative_{name}": relative(F.col(name) - centre) for name in lags}
     scaled[f"relative_{deviation}"] = relative(F.col(deviation))

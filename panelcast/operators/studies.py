@@ -68,8 +68,9 @@ def tradeoff(
 
     All models forecast the same days one step ahead. ``error_vs_naive`` is the geometric mean, over the series
     that vary, of the mean absolute error divided by that of repeating the previous day. ``mean_parameters``
-    counts coefficients or tree nodes. Among the models that fail least and whose error is within ``slack`` of
-    the lowest, the smallest is recommended: it is the cheapest to store, apply and explain.
+    counts coefficients or tree nodes; the fewer, the easier a model is to read. ``relative_cost`` is the geometric
+    mean of fitting time and size, each over the lowest. Among the models that fail least and whose error is within
+    ``slack`` of the best, the one with the lowest cost is recommended.
     """
     days = predictions(run_models(histories, TREE_MODELS, config, arima=True), spec)
     shared = days.where(F.col(spec.date) > F.date_add("first_date", F.col("split_no")))
@@ -90,16 +91,24 @@ def tradeoff(
         F.avg("fit_seconds").alias("mean_fit_seconds"),
         F.avg("n_parameters").alias("mean_parameters"),
     )
-    explained_by = F.when(F.col("model_name") == ARIMA, "its coefficients").otherwise("exact Shapley values")
-    # These windows see one row per model.
-    most_accurate = F.first(error).over(Window.orderBy("n_failed", error.asc_nulls_last()))
-    simplest_first = [F.asc_nulls_last("mean_parameters"), "model_name"]
-    judged = models.withColumn("is_accurate_enough", F.coalesce(error <= (1 + slack) * most_accurate, F.lit(False)))
-    preferred_first = Window.orderBy("n_failed", F.desc("is_accurate_enough"), *simplest_first)
-    return judged.withColumns(
+    return _with_recommendation(models, slack)
+
+
+def _with_recommendation(models: DataFrame, slack: float) -> DataFrame:
+    """These windows see one row per model."""
+    error, seconds, size = F.col("error_vs_naive"), F.col("mean_fit_seconds"), F.col("mean_parameters")
+
+    def over_lowest(figure: Column) -> Column:
+        return F.try_divide(figure, F.min(figure).over(Window.partitionBy()))
+
+    best_error = F.first(error).over(Window.orderBy("n_failed", error.asc_nulls_last()))
+    judged = models.withColumns(
         {
-            "explained_by": explained_by,
-            "interpretability_rank": F.row_number().over(Window.orderBy(*simplest_first)),
-            "is_recommended": F.row_number().over(preferred_first) == 1,
+            "relative_cost": F.sqrt(over_lowest(seconds) * over_lowest(size)),
+            "explained_by": F.when(F.col("model_name") == ARIMA, "its coefficients").otherwise("exact Shapley values"),
+            "interpretability_rank": F.rank().over(Window.orderBy(size.asc_nulls_last())),
+            "is_accurate_enough": F.coalesce(error <= (1 + slack) * best_error, F.lit(False)),
         }
     )
+    preference = ["n_failed", F.desc("is_accurate_enough"), F.asc_nulls_last("relative_cost"), "model_name"]
+    return judged.withColumn("is_recommended", F.row_number().over(Window.orderBy(*preference)) == 1)

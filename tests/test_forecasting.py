@@ -154,12 +154,13 @@ def test_forest_drivers_find_the_weekly_rhythm(spark, awkward_dir):
     assert list(flat.feature) == brute_force.FEATURES and not flat.importance.any() and not flat.mean_abs_shap.any()
 
 
-def test_tradeoff_recommends_the_smallest_accurate_model(spark, sample_dir, sample_series):
+def test_tradeoff_recommends_the_cheapest_accurate_model(spark, sample_dir, sample_series):
     models = forecasting.accuracy_cost_tradeoff(spark, sample_dir).toPandas().set_index("model_name")
     assert set(models.index) == {"ARIMA", *TREE_QUERIES} and (models.n_series == len(sample_series)).all()
     assert (models.mean_fit_seconds > 0).all() and models.interpretability_rank["ARIMA"] == 1
     accurate = models[models.error_vs_naive <= 1.05 * models.error_vs_naive.min()]
-    assert list(models.index[models.is_recommended]) == [accurate.mean_parameters.idxmin()]
+    cheapest = (accurate.mean_parameters * accurate.mean_fit_seconds).idxmin()
+    assert list(models.index[models.is_recommended]) == [cheapest]
 
 
 def run(spark, rows, estimators, **options):

@@ -157,7 +157,7 @@ def fact_table(request, spark, tmp_path):
 
 def test_a_load_replaces_the_table_and_keeps_names_exact(spark, fact_table):
     fact_table.replace(panel_of(spark, series_rows("Old", [1, 2], first_day=-900)))
-    rows = [row for name in NAMES for row in series_rows(name, [0.1, -1e-300, 1e300], first_day=364)]
+    rows = [row for name in [*NAMES, ""] for row in series_rows(name, [0.1, -1e-300, 1e300], first_day=364)]
     for _ in range(2):
         fact_table.replace(panel_of(spark, rows))
         assert sorted(tuples(fact_table.read(spark))) == sorted(rows)
@@ -168,6 +168,7 @@ def test_a_load_replaces_the_table_and_keeps_names_exact(spark, fact_table):
     [
         ("duplicate_key", (day(0), "A", "Power", 2.0)),
         ("long_country", (day(0), TOO_LONG, "Power", 2.0)),
+        ("null_sector", (day(0), "A", None, 2.0)),
         ("null_value", (day(1), "A", "Power", float("nan"))),
     ],
 )
