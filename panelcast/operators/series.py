@@ -12,6 +12,7 @@ from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpe
 from panelcast.errors import NoDataError
 from panelcast.functions.periods import days_spanned
 from panelcast.operators.analytics import totals_by
+from panelcast.operators.joins import balanced_join
 from panelcast.operators.tuning import compute_partitions
 
 
@@ -28,11 +29,11 @@ def only_entity(panel: DataFrame, entity: str, spec: PanelSpec = EMISSIONS) -> D
 
 
 def daily_series(panel: DataFrame, spec: PanelSpec = EMISSIONS, only: DataFrame | None = None) -> DataFrame:
-    """The daily totals as gap-free series, of all entities or of those that occur in ``only``; see ``fill_gaps``."""
+    """The daily totals as gap-free series: all, or those whose key occurs in ``only``. See ``fill_gaps``."""
     daily = totals_by(panel, [*spec.series_key, spec.date], spec)
     if only is not None:
         # Spark moves this below the sum if it can broadcast the names; otherwise only the sums are shuffled.
-        daily = daily.join(only.select(spec.entity).distinct(), spec.entity, "left_semi")
+        daily = daily.join(only.select(spec.series_key).distinct(), spec.series_key, "left_semi")
     return fill_gaps(daily, spec)
 
 
@@ -67,6 +68,16 @@ def fill_gaps(daily: DataFrame, spec: PanelSpec = EMISSIONS) -> DataFrame:
     )
 
 
+def latest_stretch(panel: DataFrame, n_days: int, spec: PanelSpec = EMISSIONS) -> DataFrame:
+    """The rows that each series' last ``n_days`` depend on. A gap that reaches into them needs its start too."""
+    days_ago = F.datediff(F.max(spec.date).over(Window.partitionBy(*spec.series_key)), spec.date)
+    observed = panel.select(*spec.series_key, spec.date).distinct().withColumn("days_ago", days_ago)
+    start = F.coalesce(F.max(F.when(F.col("days_ago") >= n_days - 1, F.col(spec.date))), F.min(spec.date))
+    starts = observed.groupBy(*spec.series_key).agg(start.alias("start"))
+    joined = balanced_join(panel, starts, spec.series_key, spread_by=spec.key)
+    return joined.where(F.col(spec.date) >= F.col("start")).select(panel.columns)
+
+
 def long_enough(series: DataFrame, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
     """The series with enough history to be modelled."""
     return series.where(F.col("n_days") >= config.min_days)

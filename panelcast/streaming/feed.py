@@ -9,10 +9,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from panelcast.config import EMISSIONS, PanelSpec
+from panelcast.config import DEFAULT_CONFIG, EMISSIONS, PanelSpec
 from panelcast.jobs import refresh
+from panelcast.jobs.loads import reuse_or_build
 from panelcast.operators.joins import overlay
 from panelcast.operators.revisions import latest_versions, unusable_updates, usable_updates
+from panelcast.operators.series import latest_stretch
 from panelcast.session import run_concurrently
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.streaming.runner import write_batch
@@ -39,8 +41,13 @@ class LatestValues:
     def _refresh(self, touched: DataFrame) -> None:
         """Bring derived tables up to date with ``latest``; there are none here."""
 
+    def _recent_part(self, facts: DataFrame, n_days: int) -> DataFrame:
+        """A stored extract that spares each batch a scan of all facts. The feed never makes older ones matter."""
+        extract = partial(latest_stretch, facts.select(self._spec.columns), n_days, self._spec)
+        return reuse_or_build(facts.sparkSession, f"{self._folder}/recent_facts", extract)[0]
+
     def _on_top_of(self, facts: DataFrame) -> DataFrame:
-        """The loaded facts as revised so far. They are only read, never copied."""
+        """The loaded facts as revised so far."""
         return overlay(facts.select(self._spec.columns), self.latest.read(), self._spec.key)
 
 
@@ -61,8 +68,8 @@ class NextDayForecasts(LatestValues):
 
     def __init__(self, facts: DataFrame, trees: DataFrame, folder: str, spec: PanelSpec = EMISSIONS) -> None:
         super().__init__(facts.sparkSession, folder, spec)
-        self._facts, self._trees = facts, trees
-        self.table = refresh.open_next_day_forecasts(facts, trees, f"{folder}/forecasts", spec)
+        self._recent, self._trees = self._recent_part(facts, DEFAULT_CONFIG.warm_up), trees
+        self.table = refresh.open_next_day_forecasts(self._recent, trees, f"{folder}/forecasts", spec)
 
     def _refresh(self, touched: DataFrame) -> None:
-        refresh.refresh_next_day_forecasts(self.table, self._trees, self._on_top_of(self._facts), touched, self._spec)
+        refresh.refresh_next_day_forecasts(self.table, self._trees, self._on_top_of(self._recent), touched, self._spec)

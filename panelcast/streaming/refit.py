@@ -47,6 +47,7 @@ class DriftRefits(LatestValues):
         spark, key = facts.sparkSession, spec.series_key
         super().__init__(spark, folder, spec)
         self._facts, self._estimator, self._rule, self._config = facts, estimator, rule, config
+        self._recent = self._recent_part(facts, config.min_days)
         first_models = self._fit(long_enough(daily_series(facts, spec), config))
         self.models = KeyedTable(spark, f"{folder}/models", first_models.schema, [*key, "tree_id"], spec.entity)
         self.models.create_if_absent(first_models)
@@ -70,15 +71,18 @@ class DriftRefits(LatestValues):
 
     def _refresh(self, touched: DataFrame) -> None:
         spec, key, rule = self._spec, self._spec.series_key, self._rule
-        series = long_enough(daily_series(self._on_top_of(self._facts), spec, only=touched), self._config)
+        series = long_enough(daily_series(self._on_top_of(self._recent), spec, only=touched), self._config)
         series = materialize(series.join(self._current_versions(), key, "left"))
         errors = materialize(self._errors_on_unseen_days(series))
         self.errors.upsert(errors)
 
-        recent = errors.where(F.col("days_ago") < rule.max_days).groupBy(*key).agg(*_error_means())
-        drifted = recent.where((F.col("n_days") >= rule.min_days) & (F.col("mae") > rule.ratio * F.col("naive_mae")))
-        without_model = series.where(F.col("trained_through").isNull())
-        self.models.upsert(self._fit(series.join(drifted, key, "left_semi").unionByName(without_model)))
+        lately = errors.where(F.col("days_ago") < rule.max_days).groupBy(*key).agg(*_error_means())
+        drifted = lately.where((F.col("n_days") >= rule.min_days) & (F.col("mae") > rule.ratio * F.col("naive_mae")))
+        without_model = series.where(F.col("trained_through").isNull() & (F.col("day_no") == 0))
+        due = materialize(drifted.select(key).union(without_model.select(key)))
+        if not due.isEmpty():
+            whole_series = daily_series(self._on_top_of(self._facts), spec, only=due)
+            self.models.upsert(self._fit(whole_series))
 
     def _errors_on_unseen_days(self, series: DataFrame) -> DataFrame:
         spec, config = self._spec, self._config

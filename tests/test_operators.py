@@ -111,6 +111,14 @@ def test_gaps_are_filled_only_inside_a_series(spark):
     ]
 
 
+def test_the_latest_stretch_reaches_back_to_the_start_of_a_gap(spark):
+    days = {"dense": [0, 1, 2, 3, 4], "gap": [0, 1, 8, 9], "short": [5, 6]}
+    panel = panel_of(spark, [(day(number), name, "x", 1.0) for name, numbers in days.items() for number in numbers])
+    kept = {"dense": [2, 3, 4], "gap": [1, 8, 9], "short": [5, 6]}
+    expected = [(name, day(number)) for name, numbers in kept.items() for number in numbers]
+    assert sorted(tuples(series.latest_stretch(panel, 3).select("country", "obs_date"))) == expected
+
+
 def test_features_and_split_of_a_ramp(spark):
     ramp = panel_of(spark, series_rows("A", range(200)))
     features = sorted(tuples(feature_table(series.daily_series(ramp))))
