@@ -124,8 +124,8 @@ def screen_rows(
     row per reason, with a null key, counts the rows dropped for it.
     """
     key = [F.when(F.col("reason").isNull(), F.col(name)).alias(name) for name in spec.key]
-    judged = with_reason(rows, listed, spec).select("reason", *key, spec.value, *position)
-    return first_values(judged, [*spec.key, "reason"], position, spec)
+    labelled = with_reason(rows, listed, spec).select("reason", *key, spec.value, *position)
+    return first_values(labelled, [*spec.key, "reason"], position, spec)
 
 
 def accepted_rows(screened: DataFrame, spec: PanelSpec = EMISSIONS) -> DataFrame:

@@ -102,7 +102,7 @@ def _with_recommendation(models: DataFrame, slack: float) -> DataFrame:
         return F.try_divide(figure, F.min(figure).over(Window.partitionBy()))
 
     best_error = F.first(error).over(Window.orderBy("n_failed", error.asc_nulls_last()))
-    judged = models.withColumns(
+    rated = models.withColumns(
         {
             "relative_cost": F.sqrt(over_lowest(seconds) * over_lowest(size)),
             "explained_by": F.when(F.col("model_name") == ARIMA, "its coefficients").otherwise("exact Shapley values"),
@@ -111,4 +111,4 @@ def _with_recommendation(models: DataFrame, slack: float) -> DataFrame:
         }
     )
     preference = ["n_failed", F.desc("is_accurate_enough"), F.asc_nulls_last("relative_cost"), "model_name"]
-    return judged.withColumn("is_recommended", F.row_number().over(Window.orderBy(*preference)) == 1)
+    return rated.withColumn("is_recommended", F.row_number().over(Window.orderBy(*preference)) == 1)

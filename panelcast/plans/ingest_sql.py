@@ -21,7 +21,7 @@ FROM sheet_rows
 
 COMPLETE_SHEET_ROWS = f"SELECT * FROM ({TYPED_SHEET_ROWS}) WHERE COLUMNS(*) IS NOT NULL"
 
-_JUDGED_ROWS = f"""
+_ROWS_WITH_REASON = f"""
 SELECT * EXCLUDE (fault), coalesce(fault, if(row_number() OVER copies > 1, 'duplicate', NULL)) AS reason
 FROM (
     SELECT *, CASE WHEN obs_date IS NULL THEN 'bad_date'
@@ -35,7 +35,7 @@ WINDOW copies AS (PARTITION BY obs_date, country, sector, fault ORDER BY file_id
 """
 
 FIRST_SHEET_ROWS = f"""
-SELECT obs_date, country, sector, mtco2_per_day, file_id, row_no FROM ({_JUDGED_ROWS}) WHERE reason IS NULL
+SELECT obs_date, country, sector, mtco2_per_day, file_id, row_no FROM ({_ROWS_WITH_REASON}) WHERE reason IS NULL
 """
 
 CLEAN_SHEET_PANEL = f"SELECT * EXCLUDE (file_id, row_no) FROM ({FIRST_SHEET_ROWS})"
@@ -43,7 +43,7 @@ CLEAN_SHEET_PANEL = f"SELECT * EXCLUDE (file_id, row_no) FROM ({FIRST_SHEET_ROWS
 SHEET_FULL_REFRESH = CLEAN_SHEET_PANEL
 
 REJECTED_SHEET_ROWS = f"""
-SELECT sheet_rows.*, reason FROM sheet_rows JOIN ({_JUDGED_ROWS}) USING (file_id, row_no) WHERE reason IS NOT NULL
+SELECT sheet_rows.*, reason FROM sheet_rows JOIN ({_ROWS_WITH_REASON}) USING (file_id, row_no) WHERE reason IS NOT NULL
 """
 
 LOAD_AUDIT = f"""
@@ -55,7 +55,7 @@ SELECT count(*) AS rows_in,
        count(*) FILTER (reason IS NULL) AS rows_out,
        count(DISTINCT country) FILTER (reason IS NULL) AS n_countries,
        count(DISTINCT obs_date) FILTER (reason IS NULL) AS n_days
-FROM ({_JUDGED_ROWS})
+FROM ({_ROWS_WITH_REASON})
 """
 
 CLEAN_TABLE_REUSE = f"""
