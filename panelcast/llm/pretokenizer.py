@@ -4,7 +4,7 @@ import sys
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 
 from panelcast.llm.arrays import binary_array, flat_bytes, ranges
 
@@ -13,15 +13,19 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
+_DECODED_AT_ONCE = 2**20
 
 
 def character_kinds() -> np.ndarray:
     """For every code point, whether it is a letter, a number, white space or none of them."""
-    characters = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    kinds = np.zeros(len(characters), np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_SPACE, r"\p{White_Space}+")):
-        for run in regex.finditer(pattern, characters):
-            kinds[run.start() : run.end()] = kind
+    code_points = np.delete(np.arange(sys.maxunicode + 1, dtype="<u4"), slice(0xD800, 0xE000))
+    data = np.frombuffer(code_points.tobytes().decode("utf-32-le").encode(), np.uint8)
+    characters = binary_array(data, np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))).cast(pa.string())
+    kinds = np.zeros(sys.maxunicode + 1, np.uint8)
+    for kind, is_of_kind in ((_LETTER, pc.utf8_is_alpha), (_NUMBER, pc.utf8_is_numeric), (_SPACE, pc.utf8_is_space)):
+        kinds[code_points[np.asarray(is_of_kind(characters))]] = kind
+    # Arrow takes the four ASCII separators for white space, which Unicode does not.
+    kinds[0x1C:0x20] = 0
     return kinds
 
 
@@ -58,8 +62,8 @@ def split_pieces(texts: pa.Array, kinds: np.ndarray) -> tuple[pa.Array, np.ndarr
 def _kind_of_each_byte(data: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     """All bytes of a UTF-8 sequence get the kind of its character."""
     kind = np.frombuffer(bytearray(data).translate(kinds[:0x80].tobytes() + bytes(0x80)), np.uint8)
-    leads = np.flatnonzero(data >= 0xC0)
-    for leads in np.split(leads, range(2**18, len(leads), 2**18)):
+    for start in range(0, len(data), _DECODED_AT_ONCE):
+        leads = start + np.flatnonzero(data[start : start + _DECODED_AT_ONCE] >= 0xC0)
         lengths = np.minimum(2 + (data[leads] >= 0xE0) + (data[leads] >= 0xF0), len(data) - leads)
         code_points = data[leads] & (0x7F >> lengths)
         for offset in range(1, 4):
