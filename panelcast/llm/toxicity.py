@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 from panelcast.llm.terms import WORD_BITS, SparseRows, in_blocks, word_terms
 from panelcast.llm.training import descend, draw_examples, sigmoid
 
+# A term with this chi-square statistic, which chance gives about one term in 10,000, enters at half of its size.
+_HALF_SCALE_EVIDENCE = 15.0
+
 
 class ToxicityModel(NamedTuple):
     """``slots`` maps a hashed term to its row of ``scales`` and ``parameters``, or to -1.
@@ -84,7 +87,7 @@ def fit_machine(
     chosen = np.argsort(-evidence, kind="stable")[: min(max_terms, np.count_nonzero(evidence))]
     slots = np.full(2**WORD_BITS, -1, np.int32)
     slots[chosen] = np.arange(len(chosen))
-    scales = np.square(evidence[chosen]) / (np.square(evidence[chosen]) + 30.0**2)
+    scales = np.square(evidence[chosen]) / (np.square(evidence[chosen]) + _HALF_SCALE_EVIDENCE**2)
     parameters = np.random.default_rng(seed).normal(scale=0.01, size=(len(chosen) + 1, 1 + n_factors))
     parameters[:, 0] = 0
     model = ToxicityModel(slots, scales, parameters.astype(np.float32))
