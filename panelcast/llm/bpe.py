@@ -2,7 +2,7 @@
 
 import base64
 import heapq
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from itertools import pairwise
 from pathlib import Path
 from typing import NamedTuple
@@ -27,7 +27,7 @@ from panelcast.llm.vocabulary import TOKENIZED_BYTES, most_frequent, token_count
 
 _NO_MERGE = np.iinfo(np.int32).max
 _DECODED_AT_ONCE = 2**20
-_REPLAYED_AT_ONCE = 2**21
+_REPLAYED_AT_ONCE = 2**20
 
 
 class Vocabulary(NamedTuple):
@@ -74,67 +74,87 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_pieces: int = 2**19)
     A null or empty text has no ids. Pieces may be of any length, and of two equal merges the left one comes first.
     Rows are encoded one by one, whether their ids are null, repeated or unique. An empty table gives no rows.
     """
-    context = docs.sparkSession.sparkContext
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    return texts.mapInArrow(_encoder(texts, vocabulary, shared_pieces), "doc_id long, token_ids array<int>")
+
+
+def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
+    """The bytes that the ids stand for. A null list is empty, and null or unknown ids stand for nothing."""
+
+    def decode_ids(lists: pa.Array) -> pa.Array:
+        return _decode_lists(lists, vocabulary)
+
+    return F.arrow_udf(decode_ids, "binary")(token_ids)
+
+
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, shared_pieces: int = 2**19) -> DataFrame:
+    """``encode`` and then ``decode`` in one Python worker: each row's ``doc_id``, ``packed_ids`` and ``decoded``.
+
+    The ids are packed as little-endian unsigned 32-bit integers, the layout that training jobs map into memory.
+    """
+    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    encode_texts = _encoder(texts, vocabulary, shared_pieces)
+
+    def encode_and_decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in encode_texts(batches):
+            ids, bounds = flat_values(batch["token_ids"])
+            packed, decoded = binary_array(ids.astype("<u4"), bounds), _decode_lists(batch["token_ids"], vocabulary)
+            yield pa.record_batch({"doc_id": batch["doc_id"], "packed_ids": packed, "decoded": decoded})
+
+    return texts.mapInArrow(encode_and_decode, "doc_id long, packed_ids binary, decoded binary")
+
+
+def _encoder(texts: DataFrame, vocabulary: Vocabulary, shared_pieces: int) -> Callable:
+    """Encode the frequent pieces of the corpus, and give the function that encodes a partition with their help."""
+    context = texts.sparkSession.sparkContext
     kinds = context.broadcast(character_kinds())
 
     def replay_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = pa.chunked_array([batch["token"] for batch in batches], pa.binary()).combine_chunks()
         yield pa.record_batch({"piece": pieces, "ids": encode_pieces(pieces, vocabulary)})
 
-    frequent = most_frequent(token_counts(docs, lambda texts: split_pieces(texts, kinds.value)), shared_pieces)
+    frequent = most_frequent(token_counts(texts, lambda some: split_pieces(some, kinds.value)), shared_pieces)
     frequent = frequent.select("token").mapInArrow(replay_partition, "piece binary, ids array<int>")
-    shared = context.broadcast(frequent.toArrow().combine_chunks())
+    shared = context.broadcast([column.combine_chunks() for column in frequent.toArrow().columns])
+
+    def token_ids(some: pa.Array) -> pa.Array:
+        (known_pieces, known_ids), (pieces, bounds) = shared.value, split_pieces(some, kinds.value)
+        pieces = pieces.dictionary_encode()
+        known = pc.index_in(pieces.dictionary, known_pieces)
+        new_ids = encode_pieces(pieces.dictionary.filter(known.is_null()), vocabulary)
+        distinct = _interleave(known.is_valid(), known_ids.take(known.drop_null()).cast(new_ids.type), new_ids)
+        by_piece = distinct.take(pieces.indices)
+        return list_array(by_piece.values, np.asarray(by_piece.offsets)[bounds])
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known_pieces, known_ids = (column.combine_chunks() for column in shared.value.columns)
         for batch in text_batches(batches, TOKENIZED_BYTES):
-            pieces, bounds = split_pieces(batch["text"], kinds.value)
-            # Numbering the known pieces first leaves exactly the new ones at the end of the dictionary.
-            numbered = pa.chunked_array([known_pieces, pieces]).dictionary_encode().combine_chunks()
-            new_ids = encode_pieces(numbered.dictionary[len(known_pieces) :], vocabulary)
-            by_piece = pa.concat_arrays([known_ids.cast(new_ids.type), new_ids])
-            by_piece = by_piece.take(numbered.indices[len(known_pieces) :])
-            token_ids = list_array(by_piece.values, np.asarray(by_piece.offsets)[bounds])
-            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids})
-
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return texts.mapInArrow(encode_texts, "doc_id long, token_ids array<int>")
+            yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids(batch["text"])})
 
-
-def decode(token_ids: Column | str, vocabulary: Vocabulary) -> Column:
-    """The bytes that the ids stand for. A null list is empty, and null or unknown ids stand for nothing."""
-    tokens = pa.concat_arrays([vocabulary.tokens.fill_null(b""), pa.array([b""])])
-
-    def decode_ids(lists: pa.Array) -> pa.Array:
-        texts, unknown = [], len(tokens) - 1
-        for rows in slices_of(np.asarray(pc.list_value_length(lists).fill_null(0)), _DECODED_AT_ONCE):
-            ids, bounds = flat_values(lists[rows])
-            ids = np.where((ids >= 0) & (ids < unknown), ids, unknown).astype(np.int32)
-            data, token_bounds = flat_bytes(tokens.take(ids))
-            texts.append(binary_array(data, token_bounds[bounds]))
-        return pa.concat_arrays(texts)
-
-    return F.arrow_udf(decode_ids, "binary")(token_ids)
+    return encode_texts
 
 
-def pack_ids(token_ids: Column | str) -> Column:
-    """The ids as little-endian unsigned 32-bit integers, the layout that training jobs map into memory."""
+def _decode_lists(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    texts = []
+    for rows in slices_of(np.asarray(pc.list_value_length(lists).fill_null(0)), _DECODED_AT_ONCE):
+        ids, bounds = flat_values(lists[rows])
+        is_known = (ids >= 0) & (ids < len(vocabulary.tokens))
+        data, token_bounds = flat_bytes(vocabulary.tokens.take(pa.array(ids, pa.int32(), mask=~is_known)))
+        texts.append(binary_array(data, token_bounds[bounds]))
+    return pa.concat_arrays(texts)
 
-    def pack(lists: pa.Array) -> pa.Array:
-        ids, bounds = flat_values(lists)
-        return binary_array(ids.astype("<i4", copy=False), bounds)
 
-    return F.arrow_udf(pack, "binary")(token_ids)
+def _interleave(is_first: pa.Array, first: pa.Array, *others: pa.Array) -> pa.Array:
+    """The items of ``first`` where ``is_first`` holds, and those of ``others`` in the remaining places."""
+    return pa.concat_arrays([first, *others]).take(np.argsort(np.argsort(~np.asarray(is_first), kind="stable")))
 
 
 def encode_pieces(pieces: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     """The list of ids of each piece. A piece that is itself a token is that token, whatever the merges would give."""
     whole = pc.index_in(pieces, vocabulary.tokens)
-    is_whole, rest = np.asarray(whole.is_valid()), pieces.filter(whole.is_null())
-    encoded = [list_array(whole.drop_null(), np.arange(is_whole.sum() + 1))]
-    for some in slices_of(np.asarray(pc.binary_length(rest)), _REPLAYED_AT_ONCE):
-        encoded.append(_MergeReplay(rest[some], vocabulary).run())
-    return pa.concat_arrays(encoded).take(np.argsort(np.argsort(~is_whole, kind="stable")))
+    tokens, rest = whole.drop_null(), pieces.filter(whole.is_null())
+    parts = slices_of(np.asarray(pc.binary_length(rest)), _REPLAYED_AT_ONCE)
+    replayed = (_MergeReplay(rest[part], vocabulary).run() for part in parts)
+    return _interleave(whole.is_valid(), list_array(tokens, np.arange(len(tokens) + 1)), *replayed)
 
 
 class _MergeReplay:

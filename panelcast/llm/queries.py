@@ -126,12 +126,11 @@ def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of their ids and of the bytes that those decode to."""
-    vocabulary = default_vocabulary()
-    return bpe.encode(read_table(spark, data_dir, "documents"), vocabulary).select(
+    return bpe.round_trip(read_table(spark, data_dir, "documents"), default_vocabulary()).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.sha2(bpe.pack_ids("token_ids"), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids", vocabulary), 256).alias("decoded_sha256"),
+        (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

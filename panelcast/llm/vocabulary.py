@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from panelcast.llm.arrays import text_batches
 from panelcast.llm.frames import stored
 
-TOKENIZED_BYTES = 2**24
+TOKENIZED_BYTES = 2**23
 _LONGEST_FREQUENT_TOKEN = 64
 
 
