@@ -4,50 +4,45 @@ The derived tables take the ``current`` facts, with all revisions so far laid ov
 rows of the latest delivery, which say what to recompute.
 """
 
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpec
 from panelcast.functions.periods import month_start
 from panelcast.operators import analytics, forests
 from panelcast.operators.features import feature_table
+from panelcast.operators.reach import in_months_of, reach_back, rows_since
 from panelcast.operators.revisions import latest_versions, usable_updates
-from panelcast.operators.series import daily_series, fill_gaps, in_time_order
-from panelcast.session import materialize
+from panelcast.operators.series import daily_series, in_time_order
+from panelcast.session import materialize, stored
 from panelcast.sources.keyed_table import KeyedTable
 
 # A feature that moves by no more than this counts as unchanged.
 FEATURE_TOLERANCE = 1e-7
 
 
-def _open_table(rows: DataFrame, folder: str, key: list[str], spec: PanelSpec, period_of: str | None) -> KeyedTable:
+def _open_table(rows: DataFrame, folder: str, key: list[str], date: str | None, resolve=None) -> KeyedTable:
     """The table in ``folder``. ``rows`` are computed and stored only if it does not exist yet."""
-    table = KeyedTable(rows.sparkSession, folder, rows.schema, key, spec.entity, period_of)
+    table = KeyedTable(rows.sparkSession, folder, rows.schema, key, date, resolve)
     table.create_if_absent(rows)
     return table
 
 
-def _in_months_of(current: DataFrame, touched: DataFrame, spec: PanelSpec) -> DataFrame:
-    """Literal months, unlike a join, reach the scan and let it skip files. The calendar bounds their number."""
-    months = touched.select(F.collect_set(month_start(spec.date))).first()[0]
-    return current.where(month_start(spec.date).isin(months) & (F.col(spec.date) >= min(months, default=None)))
-
-
 def open_revisable_facts(facts: DataFrame, folder: str, spec: PanelSpec = EMISSIONS) -> KeyedTable:
     """A writable copy of ``facts``, whose rows remember their ``loaded_value`` and the update they hold."""
     no_version = {"published_at": F.lit(None).cast("timestamp_ntz"), "update_id": F.lit(None).cast("long")}
     rows = facts.select(spec.columns).withColumns({"loaded_value": F.col(spec.value), **no_version})
-    return _open_table(rows, folder, spec.key, spec, period_of=spec.date)
+    latest = partial(latest_versions, spec=spec, also=[F.max("loaded_value").alias("loaded_value")])
+    return _open_table(rows, folder, spec.key, spec.date, latest)
 
 
 def apply_updates(table: KeyedTable, updates: DataFrame, spec: PanelSpec = EMISSIONS) -> None:
     """Upsert the usable updates into revisable facts. An older version never replaces a newer one."""
-    changes = usable_updates(updates, spec).withColumn("loaded_value", F.lit(None).cast("double"))
-    loaded_value = F.max("loaded_value").alias("loaded_value")
-    table.upsert(changes, lambda rows: latest_versions(rows, spec, also=[loaded_value]))
+    table.upsert(usable_updates(updates, spec).withColumn("loaded_value", F.lit(None).cast("double")))
 
 
 def with_change_kind(revised: DataFrame, spec: PanelSpec = EMISSIONS) -> DataFrame:
@@ -59,7 +54,7 @@ def with_change_kind(revised: DataFrame, spec: PanelSpec = EMISSIONS) -> DataFra
 
 def open_monthly_totals(facts: DataFrame, folder: str, spec: PanelSpec = EMISSIONS) -> KeyedTable:
     months = analytics.monthly_totals(facts, spec).withColumn("was_refreshed", F.lit(False))
-    return _open_table(months, folder, [spec.entity, "month"], spec, period_of="month")
+    return _open_table(months, folder, [spec.entity, "month"], date="month")
 
 
 def refresh_monthly_totals(
@@ -68,7 +63,7 @@ def refresh_monthly_totals(
     """Recompute and upsert only the months of the entities that ``touched`` falls in."""
     month = month_start(spec.date).alias("month")
     months = touched.select(spec.entity, month).distinct()
-    affected = _in_months_of(current, touched, spec).select("*", month).join(months, table.key, "left_semi")
+    affected = in_months_of(current, touched, spec).select("*", month).join(months, table.key, "left_semi")
     table.upsert(analytics.monthly_totals(affected, spec).withColumn("was_refreshed", F.lit(True)))
 
 
@@ -76,7 +71,7 @@ def open_features(
     facts: DataFrame, folder: str, spec: PanelSpec = EMISSIONS, config: ForecastConfig = DEFAULT_CONFIG
 ) -> KeyedTable:
     features = feature_table(daily_series(facts, spec), spec, config)
-    return _open_table(features, folder, [*spec.series_key, spec.date], spec, period_of=spec.date)
+    return _open_table(features, folder, [*spec.series_key, spec.date], date=spec.date)
 
 
 def refresh_features(
@@ -87,52 +82,56 @@ def refresh_features(
     config: ForecastConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Upsert and return the feature rows that are new or have moved, with their ``change_kind``."""
-    fresh = feature_table(fill_gaps(_days_within_reach(current, touched, spec, config), spec), spec, config)
-    figures = ["y", *config.history_features]
-    stored = table.read().select(*table.key, F.struct(*figures).alias("stored"))
-    has_moved = reduce(or_, (F.abs(F.col(name) - F.col("stored")[name]) > FEATURE_TOLERANCE for name in figures))
-    kind = F.when(F.col("stored").isNull(), "inserted").when(has_moved, "updated")
-    compared = fresh.join(stored, table.key, "left").select(*fresh.columns, kind.alias("change_kind"))
-    changes = materialize(compared.where(F.col("change_kind").isNotNull()))
+    changes = materialize(changed_features(table.read(), current, touched, spec, config))
     table.upsert(changes)
     return changes
 
 
-def _days_within_reach(current: DataFrame, touched: DataFrame, spec: PanelSpec, config: ForecastConfig) -> DataFrame:
-    """The touched series' daily totals, from as far back as the features that may have changed can see.
+def changed_features(
+    features: DataFrame, current: DataFrame, touched: DataFrame, spec: PanelSpec, config: ForecastConfig
+) -> DataFrame:
+    """Rebuild the touched series from as far back as a changed feature can see, and compare with ``features``.
 
     A revision reaches back through a gap of any length, but not past the last observed day before it.
     """
-    firsts = touched.groupBy(*spec.series_key).agg(F.min(spec.date).alias("first_touched"))
-    daily = analytics.totals_by(current, [*spec.series_key, spec.date], spec)
-    untouched = F.when(F.col(spec.date) < F.col("first_touched"), F.col(spec.date))
-    settled_through = F.max(untouched).over(Window.partitionBy(*spec.series_key))
-    is_too_old = F.datediff(settled_through, F.lead(spec.date).over(in_time_order(spec))) >= config.warm_up
-    return daily.join(firsts, spec.series_key).withColumn("is_too_old", is_too_old).where("is_too_old IS NOT TRUE")
+    starts, day = reach_back(current, touched, config.warm_up + 1, spec), [*spec.series_key, spec.date]
+    fresh = feature_table(daily_series(rows_since(current, starts, spec), spec), spec, config)
+    figures = ["y", *config.history_features]
+    before = rows_since(features, starts, spec).select(*day, F.struct(*figures).alias("stored"))
+    has_moved = reduce(or_, (F.abs(F.col(name) - F.col("stored")[name]) > FEATURE_TOLERANCE for name in figures))
+    kind = F.when(F.col("stored").isNull(), "inserted").when(has_moved, "updated")
+    compared = fresh.join(before, day, "left").select(*fresh.columns, kind.alias("change_kind"))
+    return compared.where(F.col("change_kind").isNotNull())
 
 
 def open_rolling_averages(facts: DataFrame, folder: str, spec: PanelSpec = EMISSIONS) -> KeyedTable:
     """Daily totals and their moving average, stored unrounded so that later averages can build on them."""
     averages = analytics.with_rolling_average(analytics.daily_totals(facts, spec).drop("n_rows"), spec)
-    return _open_table(averages, folder, [spec.entity, spec.date], spec, period_of=spec.date)
+    return _open_table(averages, folder, [spec.entity, spec.date], date=spec.date)
 
 
 def refresh_rolling_averages(
     table: KeyedTable, current: DataFrame, touched: DataFrame, spec: PanelSpec = EMISSIONS
 ) -> None:
     """Sum the touched days again, and upsert them with the later averages that they change."""
-    days = materialize(touched.select(table.key).distinct())
-    totals = analytics.daily_totals(_in_months_of(current, days, spec).join(days, table.key, "left_semi"), spec)
-    figures = ["total", "rolling_avg"]
-    stored = table.read().join(days.select(spec.entity).distinct(), spec.entity, "left_semi")
-    both = stored.select(*table.key, F.struct(*figures).alias("stored")).join(totals, table.key, "full")
+    table.upsert(changed_averages(table.read(), current, touched, spec))
+
+
+def changed_averages(averages: DataFrame, current: DataFrame, touched: DataFrame, spec: PanelSpec) -> DataFrame:
+    """Facts are read for the touched days only, and ``averages`` from one window before an entity's first of them."""
+    spec, day, figures = replace(spec, per_category=False), [spec.entity, spec.date], ["total", "rolling_avg"]
+    days = stored(touched.select(day).distinct(), "touched-days")
+    totals = analytics.daily_totals(in_months_of(current, days, spec).join(days, day, "left_semi"), spec)
+    starts = reach_back(averages, days, analytics.ROLLING_DAYS - 1, spec)
+    both = rows_since(averages, starts, spec).select(*day, F.struct(*figures).alias("stored")).join(totals, day, "full")
     fresh = analytics.with_rolling_average(both.withColumn("total", F.coalesce("total", "stored.total")), spec)
-    table.upsert(fresh.where(~F.col("stored").eqNullSafe(F.struct(*figures))))
+    fresh = fresh.withColumn("n_touched_so_far", F.count("n_rows").over(in_time_order(spec)))
+    return fresh.where((F.col("n_touched_so_far") > 0) & ~F.col("stored").eqNullSafe(F.struct(*figures)))
 
 
 def open_next_day_forecasts(facts: DataFrame, trees: DataFrame, folder: str, spec: PanelSpec = EMISSIONS) -> KeyedTable:
     predictions = forests.predict_next_day(daily_series(facts, spec), trees, spec)
-    return _open_table(predictions, folder, spec.series_key, spec, period_of=None)
+    return _open_table(predictions, folder, spec.series_key, date=None)
 
 
 def refresh_next_day_forecasts(

@@ -16,6 +16,8 @@ from panelcast.operators.joins import balanced_join
 from panelcast.operators.ranking import with_positions
 from panelcast.operators.tuning import materialize_if_large
 
+ROLLING_DAYS = 30
+
 
 def totals_by(panel: DataFrame, groups: Sequence[Column | str], spec: PanelSpec = EMISSIONS) -> DataFrame:
     """The unrounded ``total`` and ``n_rows`` of each group."""
@@ -120,13 +122,13 @@ def weekday_pattern(panel: DataFrame, spec: PanelSpec = EMISSIONS, week_start: s
     )
 
 
-def with_rolling_average(daily: DataFrame, spec: PanelSpec = EMISSIONS, days: int = 30) -> DataFrame:
+def with_rolling_average(daily: DataFrame, spec: PanelSpec = EMISSIONS, days: int = ROLLING_DAYS) -> DataFrame:
     """Add the mean ``total`` of the latest ``days`` observed days; missing days are skipped, not filled."""
     recent = Window.partitionBy(spec.entity).orderBy(spec.date).rowsBetween(1 - days, 0)
     return daily.withColumn("rolling_avg", F.avg("total").over(recent))
 
 
-def rolling_average(panel: DataFrame, spec: PanelSpec = EMISSIONS, days: int = 30) -> DataFrame:
+def rolling_average(panel: DataFrame, spec: PanelSpec = EMISSIONS, days: int = ROLLING_DAYS) -> DataFrame:
     """Daily totals and their moving average. An entity's first rows average what there is."""
     daily = daily_totals(panel, spec).drop("n_rows")
     return rounded(with_rolling_average(daily, spec, days), total=2, rolling_avg=2)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.config import EMISSIONS
-from panelcast.functions.periods import month_label
+from panelcast.functions.periods import month_label, month_start
 from panelcast.jobs import refresh
 from panelcast.operators import revisions
 from panelcast.operators.joins import overlay
@@ -28,6 +28,16 @@ def revision_upsert(spark: SparkSession, data_dir: str, folder: str | None = Non
     return refresh.with_change_kind(table.read())
 
 
+def compacted_revisions(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """The fact table after the long feed was upserted month by month and then compacted into one base."""
+    table = refresh.open_revisable_facts(read_facts(spark, data_dir), folder or new_work_folder(spark, "compacted"))
+    feed, published_on = read_table(spark, data_dir, "long_feed"), F.col("published_at").cast("date")
+    for month in sorted(feed.select(month_start(published_on), F.last_day(published_on)).distinct().collect()):
+        refresh.apply_updates(table, feed.where(published_on.between(*month)))
+    table.compact()
+    return refresh.with_change_kind(table.read())
+
+
 def daily_totals_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily totals as they were known at each month's end, next to the final ones."""
     totals = revisions.totals_as_of(read_table(spark, data_dir, "emission_updates"))

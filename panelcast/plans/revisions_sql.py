@@ -21,6 +21,8 @@ SELECT obs_date, country, sector, coalesce(latest.mtco2_per_day, loaded.mtco2_pe
 FROM daily_emissions loaded FULL JOIN ({LATEST_UPDATES}) latest USING (obs_date, country, sector)
 """
 
+COMPACTED_REVISIONS = REVISION_UPSERT.replace("emission_updates", "long_feed")
+
 
 def over_revised_facts(statement: str) -> str:
     """``statement``, reading the facts with all updates merged in."""

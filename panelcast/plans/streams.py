@@ -63,15 +63,17 @@ def stream_next_day_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.table.read()
 
 
-def stream_model_refit(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_model_refit(
+    spark: SparkSession, data_dir: str, period_days: int = 30, feed: str = "emission_updates"
+) -> DataFrame:
     """Every boosted model that a country has had while the feed arrived, with its error on the days it had not seen.
 
     A model is refitted and swapped when it falls behind repeating the previous day. When that happens depends on
-    what was known, so this feed is replayed in order of publication.
+    what was known, so the feed is replayed in order, and drift is checked after every ``period_days`` of publication.
     """
-    updates, folder = read_table(spark, data_dir, "emission_updates"), new_work_folder(spark, "refits")
+    updates, folder = read_table(spark, data_dir, feed), new_work_folder(spark, "refits")
     job = DriftRefits(read_facts(spark, data_dir), TREE_MODELS[BOOSTING], DriftRule(), folder)
-    for stream in replay_in_order(updates, "published_at", f"{folder}/feed"):
+    for stream in replay_in_order(updates, "published_at", f"{folder}/feed", period_days):
         catch_up(job.writer(stream))
     return job.model_history()
 

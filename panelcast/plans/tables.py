@@ -4,10 +4,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators.cleaning import SHEET_POSITION, with_parsed_cells
+from panelcast.config import EMISSIONS
+from panelcast.operators.cleaning import SHEET_POSITION, normalize_columns, with_parsed_cells
 from panelcast.operators.forests import NODES_TYPE
 from panelcast.operators.tuning import on_all_cores
-from panelcast.session import new_work_folder
+from panelcast.session import new_work_folder, shared_folder
 from panelcast.sources.archive import unpack_files
 from panelcast.sources.fact_table import FactTable
 
@@ -24,6 +25,10 @@ REPORT_SECTORS = {
     "International Aviation": "intl_aviation",
 }
 
+# The sheets' own headers of the two text columns, for deliveries that have kept them.
+_SHEET_HEADERS = {"date": "date_text", "MtCO2 per day": "mtco2_text"}
+_FEED_SCHEMA = f"update_id bigint, published_at timestamp_ntz, {EMISSIONS.schema}"
+
 # Only the columns that the queries use.
 SCHEMAS = {
     "sheet_rows": "file_id bigint, row_no bigint, country string, date_text string, sector string, mtco2_text string",
@@ -31,10 +36,8 @@ SCHEMAS = {
     "csv_files": "file_id bigint, csv_text string",
     "selected_countries": "country string",
     "daily_emissions": "obs_date date, country string, sector string, mtco2_per_day double",
-    "emission_updates": (
-        "update_id bigint, published_at timestamp_ntz, obs_date date, country string, sector string,"
-        " mtco2_per_day double"
-    ),
+    "emission_updates": _FEED_SCHEMA,
+    "long_feed": _FEED_SCHEMA,
     "forecast_log": "country string, model_name string, obs_date date, horizon int, actual double, prediction double",
     "forest_trees": f"tree_id bigint, country string, nodes {NODES_TYPE}",
     "saved_views": "view_id bigint, country string, sectors array<string>",
@@ -56,7 +59,8 @@ def read_selected(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def parse_sheet_rows(raw: DataFrame) -> DataFrame:
-    return with_parsed_cells(raw, date_text="date_text", value_text="mtco2_text")
+    """Give raw sheet rows tidy headers, and add their typed date and value."""
+    return with_parsed_cells(normalize_columns(raw, _SHEET_HEADERS), date_text="date_text", value_text="mtco2_text")
 
 
 def read_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,5 +79,5 @@ def restore_csv_files(spark: SparkSession, data_dir: str) -> str:
 
 
 def new_fact_table(spark: SparkSession) -> FactTable:
-    """A fact table in a database of its own, so that a query never replaces anybody's data."""
-    return FactTable(f"emissions_{uuid.uuid4().hex}", folder=new_work_folder(spark, "warehouse"))
+    """A table of a new name in the work database, so that a query that is given none replaces nobody's data."""
+    return FactTable("panelcast_work", f"emissions_{uuid.uuid4().hex}", f"{shared_folder(spark)}/warehouse")

@@ -84,6 +84,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stored(frame: DataFrame, purpose: str) -> DataFrame:
+    """Write ``frame`` to a new table in the shared folder, and read it back.
+
+    Unlike a checkpoint, the table has a size that Spark knows. So a join broadcasts it only if it is small, and
+    otherwise shuffles both sides afresh, which lets adaptive execution split the partition of a hot key.
+    """
+    folder = new_work_folder(frame.sparkSession, purpose)
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def run_concurrently(spark: SparkSession, actions: Sequence[Callable[[], object]]) -> list:
     """Submit independent Spark actions together, under the caller's job group, and return their results."""
     with ThreadPoolExecutor(max_workers=_CONCURRENT_ACTIONS) as pool:

@@ -31,6 +31,16 @@ def is_finished(spark: SparkSession, folder: str) -> bool:
     return exists(spark, f"{folder}/_SUCCESS")
 
 
+def finished_subfolders(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the folders in ``folder`` to which a Spark write ran to its end."""
+    return [marker.getPath().getParent().getName() for marker in _matches(spark, folder, "/*/_SUCCESS")]
+
+
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    files, location = _locate(spark, re.sub(r"[][*?{}\\]", r"\\\g<0>", folder) + pattern)
+    return files.globStatus(location) or ()
+
+
 def require_input(spark: SparkSession, folder: str) -> None:
     if not exists(spark, folder):
         raise NoDataError(f"the input folder {folder} does not exist")
@@ -40,8 +50,7 @@ def require_replaceable(spark: SparkSession, folder: str) -> None:
     """Refuse to overwrite anything but earlier Spark output, so that a mistyped path destroys nothing."""
 
     def count(pattern: str) -> int:
-        files, location = _locate(spark, re.sub(r"[][*?{}\\]", r"\\\g<0>", folder) + pattern)
-        return len(files.globStatus(location) or ())
+        return len(_matches(spark, folder, pattern))
 
     files, location = _locate(spark, folder)
     if files.exists(location) and (files.isFile(location) or count("/*") > count("/{part-*,_*,.*.crc,.spark-*,*=*}")):

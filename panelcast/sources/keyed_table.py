@@ -1,5 +1,6 @@
-"""A Parquet table that takes upserts by rewriting only the partitions they touch."""
+"""A Parquet table that takes upserts by appending them, and resolves them when it is read."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,21 +8,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelcast.operators.joins import overlay
-from panelcast.sources.filesystem import read_marker, require_replaceable, write_marker
+from panelcast.operators.tuning import aggregate_by_sorting
+from panelcast.sources.filesystem import finished_subfolders
 from panelcast.sources.parquet import empty_table
 
-BUCKETS_SETTING = "spark.panelcast.table.buckets"
-_CORES_PER_BUCKET = 16
-
 
 class KeyedTable:
-    """Rows with a unique ``key``, kept as plain Parquet in ``<folder>/data`` by one writer at a time.
+    """Rows with a unique, non-null ``key``, kept as plain Parquet in ``folder`` by one writer at a time.
 
-    A partition, ``part``, is a hash bucket of the ``bucket_by`` column within a month of the ``period_of``
-    column. A table that is small enough for one bucket is cut by year instead, to avoid tiny files.
+    The table is its latest ``base`` with the later deliveries laid over it. Each is a numbered folder that counts
+    only once it is complete and never changes after that. So an upsert costs what its delivery costs, and a stop
+    loses nothing.
 
-    Overwriting a partition is not atomic, so its new content is first saved in ``<folder>/pending``. Opening
-    the table finishes an overwrite that was cut short, which is why a stop loses no row.
+    The latest delivery of a key wins. If keys may repeat within a delivery, or an earlier row may be the better
+    one, pass ``resolve``, which gets rival rows and returns one per key. A base is clustered by its ``date``
+    column, so that a filter on dates skips most of it.
     """
 
     def __init__(
@@ -30,76 +31,69 @@ class KeyedTable:
         folder: str,
         schema: StructType | str,
         key: Sequence[str],
-        bucket_by: str | None = None,
-        period_of: str | None = None,
+        date: str | None = None,
+        resolve: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
-        self.spark, self.key, self._bucket_by, self._period_of = spark, list(key), bucket_by, period_of
+        self.spark, self.key, self._folder, self._date, self._resolve = spark, list(key), folder, date, resolve
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._stored_schema = StructType(list(self.schema)).add("part", "string")
-        self._data, self._pending = f"{folder}/data", f"{folder}/pending"
-        self._buckets_marker, self._pending_marker = f"{folder}/_BUCKETS", f"{folder}/_PENDING"
-        self._buckets = int(read_marker(spark, self._buckets_marker) or 0)
-        self._publish()
-
-    @property
-    def exists(self) -> bool:
-        return self._buckets > 0
 
     def create_if_absent(self, rows: DataFrame) -> None:
-        """Store the first rows. The number of buckets follows the setting or the cluster size, and then stays."""
-        if self.exists:
-            return
-        for folder in (self._data, self._pending):
-            require_replaceable(self.spark, folder)
-        by_cluster_size = max(1, self.spark.sparkContext.defaultParallelism // _CORES_PER_BUCKET)
-        buckets = int(self.spark.conf.get(BUCKETS_SETTING, None) or by_cluster_size)
-        self._write(self._with_part(rows, buckets), "static")
-        write_marker(self.spark, self._buckets_marker, str(buckets))
-        self._buckets = buckets
+        """Store the first rows, whose keys must be unique."""
+        if not finished_subfolders(self.spark, self._folder):
+            self._write_base(rows, 0)
+
+    def upsert(self, changes: DataFrame) -> None:
+        """Replace the rows that share a key with ``changes``, and insert the others. No stored row is read."""
+        changes = changes.select(self.schema.names)
+        number = self._versions()[2] + 1
+        winners = self._resolve(changes).select(self.schema.names) if self._resolve else changes
+        self._write(winners.withColumn("_delivery", F.lit(number)), "delivery", number)
 
     def read(self) -> DataFrame:
-        return self._scan(self._data).drop("part") if self.exists else empty_table(self.spark, self.schema)
+        base, deliveries, _ = self._versions()
+        return self._merge(base, deliveries)
 
-    def upsert(self, changes: DataFrame, resolve: Callable[[DataFrame], DataFrame] | None = None) -> None:
-        """Replace the rows that share a key with ``changes``, and insert the others.
+    def compact(self) -> list[str]:
+        """Fold the deliveries into a new base, which changes no row. This may run beside the writer.
 
-        If keys may repeat in ``changes``, or a stored row may be the better one, pass ``resolve``. It gets
-        stored and new rows together, and returns one row per key.
+        Returns the folders that the table no longer needs, to be expired once earlier readers have finished.
         """
-        changes = changes.select(self.schema.names)
-        if not self.exists:
-            self.create_if_absent(resolve(changes) if resolve else changes)
-            return
-        self._publish()
-        changes.persist()
-        try:
-            # At most one value per month and bucket.
-            parts = self._with_part(changes, self._buckets).select(F.collect_set("part")).first()[0]
-            if not parts:
-                return
-            stored = self._scan(self._data).where(F.col("part").isin(parts)).drop("part")
-            merged = resolve(stored.unionByName(changes)) if resolve else overlay(stored, changes, self.key)
-            self._with_part(merged, self._buckets).write.parquet(self._pending, mode="overwrite")
-        finally:
-            changes.unpersist()
-        write_marker(self.spark, self._pending_marker, "unpublished")
-        self._publish()
-
-    def _publish(self) -> None:
-        if read_marker(self.spark, self._pending_marker):
-            self._write(self._scan(self._pending), "dynamic")
-            write_marker(self.spark, self._pending_marker, "")
-
-    def _with_part(self, rows: DataFrame, buckets: int) -> DataFrame:
-        period_length = len("yyyy-mm" if buckets > 1 else "yyyy")
-        period = F.col(self._period_of).cast("string").substr(1, period_length) if self._period_of else F.lit("all")
-        bucket = F.pmod(F.xxhash64(self._bucket_by), F.lit(buckets)) if self._bucket_by else F.lit(0)
-        return rows.select(*self.schema.names, F.concat_ws("_", period, bucket).alias("part"))
-
-    def _scan(self, folder: str) -> DataFrame:
-        return self.spark.read.schema(self._stored_schema).parquet(folder)
-
-    def _write(self, rows: DataFrame, overwrite_mode: str) -> None:
-        # Rebalancing gives a small partition one file, and splits a large one over many tasks.
-        writer = rows.hint("rebalance", "part").write.option("partitionOverwriteMode", overwrite_mode)
-        writer.parquet(self._data, mode="overwrite", partitionBy="part")
+        base, deliveries, number = self._versions()
+        if not deliveries:
+            return []
+        self._write_base(self._merge(base, deliveries), number)
+        return base + deliveries
+
+    def _versions(self) -> tuple[list[str], list[str], int]:
+        """The latest base if there is one, the deliveries after it, and the highest number of them all."""
+        found = {"base": [], "delivery": []}
+        for name in finished_subfolders(self.spark, self._folder):
+            kind, number, _ = name.split("-")
+            found[kind].append((int(number), f"{self._folder}/{name}"))
+        base = sorted(found["base"])[-1:]
+        later = [delivery for delivery in found["delivery"] if not base or delivery[0] > base[0][0]]
+        return [path for _, path in base], [path for _, path in later], max(base + later, default=(0,))[0]
+
+    def _merge(self, base: list[str], deliveries: list[str]) -> DataFrame:
+        rows = self.spark.read.schema(self.schema).parquet(*base) if base else empty_table(self.spark, self.schema)
+        if not deliveries:
+            return rows
+        changes = self.spark.read.schema(StructType(list(self.schema)).add("_delivery", "integer")).parquet(*deliveries)
+        if self._resolve:
+            rivals = rows.join(changes, self.key, "left_semi")
+            changes = self._resolve(rivals.unionByName(changes.drop("_delivery")))
+        elif len(deliveries) > 1:
+            others = [F.max_by(name, "_delivery").alias(name) for name in self.schema.names if name not in self.key]
+            changes = aggregate_by_sorting(changes, self.key, *others)
+        return overlay(rows, changes, self.key)
+
+    def _write_base(self, rows: DataFrame, number: int) -> None:
+        rows = rows.select(self.schema.names)
+        if self._date:
+            # Rebalancing keeps small months together, and splits a large one over many tasks.
+            months = rows.withColumn("_month", F.col(self._date).cast("string").substr(1, len("yyyy-mm")))
+            rows = months.hint("rebalance", "_month").sortWithinPartitions("_month", *self.key).drop("_month")
+        self._write(rows, "base", number)
+
+    def _write(self, rows: DataFrame, kind: str, number: int) -> None:
+        rows.write.parquet(f"{self._folder}/{kind}-{number}-{uuid.uuid4().hex}")

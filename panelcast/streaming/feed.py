@@ -1,7 +1,7 @@
 """Streams over the publisher's feed. No update is too late, so state lives in tables, not behind a watermark.
 
 Every step of a batch is an upsert that gives the same rows when it is repeated, so a stream that resumes from
-its checkpoint loses and doubles nothing.
+its checkpoint loses and doubles nothing. Call ``compact`` on a job's tables now and then to keep reads short.
 """
 
 from functools import partial
@@ -26,7 +26,8 @@ class LatestValues:
     def __init__(self, spark: SparkSession, folder: str, spec: PanelSpec = EMISSIONS) -> None:
         self._folder, self._spec = folder, spec
         schema = f"{spec.schema}, published_at timestamp_ntz, update_id bigint"
-        self.latest = KeyedTable(spark, f"{folder}/latest", schema, spec.key, spec.entity, spec.date)
+        resolve = partial(latest_versions, spec=spec)
+        self.latest = KeyedTable(spark, f"{folder}/latest", schema, spec.key, spec.date, resolve)
 
     def writer(self, updates: DataFrame) -> DataStreamWriter:
         return updates.writeStream.foreachBatch(self._apply).option("checkpointLocation", f"{self._folder}/checkpoint")
@@ -34,8 +35,7 @@ class LatestValues:
     def _apply(self, updates: DataFrame, batch_id: int) -> None:
         usable = usable_updates(updates, self._spec)
         set_aside = partial(write_batch, unusable_updates(updates, self._spec), f"{self._folder}/unusable", batch_id)
-        merge = partial(self.latest.upsert, usable, partial(latest_versions, spec=self._spec))
-        run_concurrently(updates.sparkSession, [set_aside, merge])
+        run_concurrently(updates.sparkSession, [set_aside, partial(self.latest.upsert, usable)])
         self._refresh(usable)
 
     def _refresh(self, touched: DataFrame) -> None:

@@ -57,11 +57,11 @@ class FirstRowFacts:
     def __init__(self, spark: SparkSession, folder: str, listed: DataFrame | None, spec: PanelSpec = EMISSIONS) -> None:
         self._folder, self._listed, self._spec = folder, listed, spec
         schema = f"{spec.schema}, file_id bigint, row_no bigint"
-        self.table = KeyedTable(spark, f"{folder}/facts", schema, spec.key, spec.entity, spec.date)
+        self.table = KeyedTable(spark, f"{folder}/facts", schema, spec.key, spec.date, partial(keep_first, spec=spec))
 
     def writer(self, rows: DataFrame) -> DataStreamWriter:
         """``rows`` are typed sheet rows with ``file_id`` and ``row_no``."""
         return rows.writeStream.foreachBatch(self._merge).option("checkpointLocation", f"{self._folder}/checkpoint")
 
     def _merge(self, rows: DataFrame, _batch_id: int) -> None:
-        self.table.upsert(loadable_rows(rows, self._listed, self._spec), partial(keep_first, spec=self._spec))
+        self.table.upsert(loadable_rows(rows, self._listed, self._spec))

@@ -39,5 +39,5 @@ def accuracy_monitor(spark: SparkSession, log: DataFrame, folder: str, spec: Pan
     key = [*spec.series_key, "model_name", "year_month"]
     months = scorable_once(log, spec).withColumn("year_month", month_label(spec.date)).groupBy(*key)
     figures = months.agg(F.count("*").alias("n_days"), *error_metrics())
-    table = KeyedTable(spark, f"{folder}/figures", figures.schema, key, bucket_by=spec.entity, period_of="year_month")
+    table = KeyedTable(spark, f"{folder}/figures", figures.schema, key, date="year_month")
     return Monitor(figures, table, f"{folder}/checkpoint")

@@ -2,15 +2,16 @@
 
 import math
 from collections.abc import Iterator
+from itertools import groupby
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from panelcast.functions.periods import days_spanned
 from panelcast.sources.filesystem import ANY_FILE_AGE
 
+# For streams whose final state does not depend on how they are batched.
 REPLAY_BATCHES = 3
 
 
@@ -32,13 +33,18 @@ def replay(rows: DataFrame, folder: str, n_batches: int = REPLAY_BATCHES) -> Dat
     return watch_parquet(spark, folder, rows.schema, files_per_batch(n_files, n_batches))
 
 
-def replay_in_order(rows: DataFrame, time: str, folder: str, n_batches: int = REPLAY_BATCHES) -> Iterator[DataFrame]:
-    """Deliver ``rows`` to ``folder`` in equal spans of the column ``time``, and yield the stream after each."""
+def replay_in_order(rows: DataFrame, time: str, folder: str, period_days: int) -> Iterator[DataFrame]:
+    """Deliver ``rows`` to ``folder`` one period of the column ``time`` at a time, and yield the stream after each.
+
+    Periods count from the first day, and those without rows are passed over.
+    """
+    if period_days < 1:
+        raise ValueError("a period must have at least one day")
     day = F.col(time).cast("date")
-    first, n_days = rows.select(F.min(day), days_spanned(F.min(day), F.max(day))).first()
-    for batch_no in range(n_batches if n_days else 0):
-        in_span = F.floor(F.datediff(day, F.lit(first)) * n_batches / n_days) == batch_no
-        rows.where(in_span).write.parquet(folder, mode="append")
+    days = sorted(rows.select(F.collect_set(day)).first()[0])
+    for _, period in groupby(days, key=lambda date: (date - days[0]).days // period_days):
+        dates = list(period)
+        rows.where(day.between(dates[0], dates[-1])).write.parquet(folder, mode="append")
         yield rows.sparkSession.readStream.schema(rows.schema).parquet(folder)
 
 

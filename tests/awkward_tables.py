@@ -31,6 +31,7 @@ SCHEMAS = {
     "selected_countries": {"country": _TEXT},
     "daily_emissions": _PANEL,
     "emission_updates": {"update_id": _LONG, "published_at": _TIME} | _PANEL,
+    "long_feed": {"update_id": _LONG, "published_at": _TIME} | _PANEL,
     "forecast_log": {"country": _TEXT, "model_name": _TEXT, "obs_date": _DATE, "horizon": pa.int32()}
     | {"actual": _DOUBLE, "prediction": _DOUBLE},
     "forest_trees": {"tree_id": _LONG, "country": _TEXT, "nodes": pa.list_(_NODE)},
@@ -80,7 +81,7 @@ def build(seed: int = 7) -> dict[str, list[tuple]]:
     }
     for rows in tables.values():
         rng.shuffle(rows)
-    return tables
+    return tables | {"long_feed": _updates(rng)}
 
 
 def random_tree(rng: random.Random, depth: int) -> list[dict]:

@@ -1,5 +1,6 @@
 """Helpers to build small inputs and compare results."""
 
+import contextlib
 import datetime
 import io
 import math
@@ -42,6 +43,12 @@ def tuples(frame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
 
+def plan_of(frame, mode: str = "formatted") -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):

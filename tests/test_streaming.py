@@ -79,7 +79,9 @@ def test_the_ledger_has_every_file(spark, awkward_dir):
     assert_same_rows(tuples(streams.stream_workbook_ingest(spark, awkward_dir)), loaded + skipped)
 
 
-def test_only_a_drifting_model_is_swapped(spark, tmp_path):
+@pytest.mark.parametrize("stopped_upsert_no", [2, 3], ids=["before the swap", "after the swap"])
+def test_only_a_drifting_model_is_swapped(spark, monkeypatch, tmp_path, stopped_upsert_no):
+    stop_after_call(monkeypatch, KeyedTable, "upsert", stopped_upsert_no)
     values = seasonal(190, seed=1)
     rows = series_rows("Steady", values) + series_rows("Drifting", np.where(np.arange(190) < 100, values, 3 * values))
     rows += series_rows("Late starter", values[60:], first_day=60)
@@ -88,9 +90,9 @@ def test_only_a_drifting_model_is_swapped(spark, tmp_path):
     facts = panel_of(spark, [row for row in rows if row[0] < day(100)])
 
     updates = spark.createDataFrame(feed, SCHEMAS["emission_updates"])
-    for stream in replay_in_order(updates, "published_at", f"{tmp_path}/feed"):
+    for period_no, stream in enumerate(replay_in_order(updates, "published_at", f"{tmp_path}/feed", period_days=30)):
         job = DriftRefits(facts, BoostedTrees(n_trees=60), DriftRule(), str(tmp_path))
-        catch_up(job.writer(stream))
+        (catch_up if period_no else stop_and_resume)(job.writer(stream))
 
     history = sorted(job.model_history().collect())
     assert [(*row[:4], row.is_current) for row in history] == [
@@ -102,6 +104,13 @@ def test_only_a_drifting_model_is_swapped(spark, tmp_path):
     assert history[1].mae < history[1].naive_mae < history[0].mae
 
 
+@pytest.mark.parametrize(("period_days", "delivered"), [(7, [2, 3, 4]), (30, [3, 4]), (100, [4])])
+def test_a_feed_is_replayed_once_per_period_of_publication(spark, tmp_path, period_days, delivered):
+    feed = spark.createDataFrame([(day(number),) for number in (0, 6, 7, 70)], "published_on date")
+    streams = replay_in_order(feed, "published_on", str(tmp_path), period_days)
+    assert [spark.read.parquet(str(tmp_path)).count() for _ in streams] == delivered
+
+
 def test_every_long_enough_country_ends_with_one_current_model(spark, tiny_dir):
     current = streams.stream_model_refit(spark, tiny_dir).where("is_current").select("country")
     long_enough = "SELECT country FROM daily_emissions GROUP BY country HAVING max(obs_date) - min(obs_date) >= 89"
