@@ -1,5 +1,9 @@
 """Sums, ratios and rounding."""
 
+import math
+from collections.abc import Sequence
+
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -32,6 +36,21 @@ def stable_sum(column: Column | str) -> Column:
     return F.sum(coarse) + F.sum(value - coarse)
 
 
+def stable_total(values: np.ndarray) -> float:
+    """``stable_sum`` inside a task."""
+    coarse = (values + _COARSE_GRID) - _COARSE_GRID
+    return coarse.sum() + (values - coarse).sum()
+
+
+def window_moments(values: Sequence[float]) -> tuple[float, float]:
+    """The mean and sample deviation as a Spark window computes them, to the last bit. Equal values deviate by 0."""
+    total = mean = squares = 0.0
+    for count, value in enumerate(values, start=1):
+        change = value - mean
+        total, mean, squares = total + value, mean + change / count, squares + change * (change - change / count)
+    return total / len(values), math.sqrt(squares / (len(values) - 1))
+
+
 def sum_of(frame: DataFrame, column: str) -> Column:
     """The reproducible sum of a column: exact for decimals, ``stable_sum`` otherwise."""
     return F.sum(column) if isinstance(frame.schema[column].dataType, DecimalType) else stable_sum(column)

@@ -19,33 +19,75 @@ def impurity_importance(trees: Trees, n_features: int) -> np.ndarray:
     return (gains / gains.sum(axis=1, keepdims=True)).sum(axis=0) / max(len(gains), 1)
 
 
-def shapley_values(trees: Trees, x: np.ndarray, n_points: int | None = None) -> tuple[np.ndarray, float]:
-    """Cover-weighted Shapley values (Lundberg et al., 2020) as (rows, features), and the base value.
+def shapley_values(trees: Trees, x: np.ndarray) -> tuple[np.ndarray, float]:
+    """Cover-weighted Shapley values (Lundberg et al., 2020) as (rows, features), and the base value."""
+    n_rows, n_features = x.shape
+    base, value, lower, upper, share = _centred_leaves(trees, n_features)
+    points = np.polynomial.legendre.leggauss((n_features + 1) // 2)
+    columns, result = np.ascontiguousarray(x.T), np.zeros((n_features, n_rows))
+    step = max(1, _CELLS_PER_PASS // max(x.size, 1))
+    for leaves in (slice(first, first + step) for first in range(0, len(value), step)):
+        inside = ((columns > lower[leaves, :, None]) & (columns <= upper[leaves, :, None])).astype(float)
+        gain, loss, reach = _quadrature_terms(value[leaves], share[leaves], inside, points)
+        result += np.einsum("lfr,lfr->fr", gain.mT @ reach, inside)
+        result -= loss.ravel() @ reach.reshape(loss.size, n_rows)
+    return _only_used_features(result.T, trees), base
+
+
+def tabulated_shapley_values(trees: Trees, x: np.ndarray) -> tuple[np.ndarray, float]:
+    """The same values for many rows. A leaf's share depends only on which of its intervals a row lies in.
+
+    So it is computed once for each such pattern, and the rows look it up.
+    """
+    n_rows, n_features = x.shape
+    n_patterns = 2**n_features
+    if n_rows <= n_patterns:
+        return shapley_values(trees, x)
+    base, value, lower, upper, share = _centred_leaves(trees, n_features)
+    points = np.polynomial.legendre.leggauss((n_features + 1) // 2)
+    bits = (1 << np.arange(n_features)[:, None]).astype(np.min_scalar_type(n_patterns))
+    patterns = (np.arange(n_patterns) & bits > 0).astype(float)
+    # Small ranks compare much faster than the values that they stand for.
+    ordered, rank_type = np.sort(x, axis=0).T, np.min_scalar_type(n_rows)
+    ranks, lower, upper = (
+        np.array([column.searchsorted(cut, side="right") for column, cut in zip(ordered, cuts.T)], rank_type)
+        for cuts in (x, lower, upper)
+    )
+    result, step = np.zeros(x.shape), max(1, _CELLS_PER_PASS // n_rows)
+    for leaves in (slice(first, first + step) for first in range(0, len(value), step)):
+        gain, loss, reach = _quadrature_terms(value[leaves], share[leaves], patterns, points)
+        table = reach.mT @ gain * patterns.T - reach.mT @ loss
+        inside = (ranks > lower.T[leaves, :, None]) & (ranks <= upper.T[leaves, :, None])
+        entries = np.bitwise_or.reduce(inside * bits, axis=1) + n_patterns * np.arange(len(table))[:, None]
+        result += table.reshape(-1, n_features).take(entries, axis=0).sum(axis=0)
+    return _only_used_features(result, trees), base
+
+
+def _quadrature_terms(value: np.ndarray, share: np.ndarray, inside: np.ndarray, points: tuple) -> tuple:
+    """Per leaf and point: what a feature gains if the row is inside its interval, what all lose, and the reach.
 
     If every feature is known with probability t, a leaf is reached with a probability that is a product
     of one linear factor per feature. A Shapley value is the integral over t of that product's partial
-    derivative (Owen, 1972). Gauss-Legendre quadrature with half as many points as features is therefore
-    exact, which is the default; fewer ``n_points`` are exact for paths with up to twice as many features.
+    derivative (Owen, 1972). Gauss-Legendre quadrature with half as many points as features is therefore exact.
     """
-    n_rows, n_features = x.shape
-    t, weight = np.polynomial.legendre.leggauss(n_points or (n_features + 1) // 2)
-    t, weight = (t[:, None] + 1) / 2, weight[:, None] / 2
+    t, weight = (points[0][:, None] + 1) / 2, points[1][:, None] / 2
+    if_outside = share[:, None] * (1 - t)
+    if_inside = if_outside + t
+    # The product over features, as a sum of logarithms, becomes a matrix product.
+    reach = np.exp(np.log(if_inside / if_outside) @ inside)
+    worth = value[:, None, None] * weight * if_outside.prod(axis=2, keepdims=True) / (1 - t)
+    return worth / if_inside, worth, reach
+
+
+def _only_used_features(values: np.ndarray, trees: Trees) -> np.ndarray:
+    return np.where(np.isin(np.arange(values.shape[1]), trees.feature), values, 0.0)
+
+
+def _centred_leaves(trees: Trees, n_features: int) -> tuple:
+    """The base value, and ``_leaf_boxes`` with each value as its part of the ensemble's distance from that."""
     value, lower, upper, share = _leaf_boxes(trees, n_features)
     base = trees.value[0] + (value - trees.value[0]) @ share.prod(axis=1) / len(trees.sizes)
-    value = (value - base) / len(trees.sizes)
-
-    columns, result = np.ascontiguousarray(x.T), np.zeros((n_features, n_rows))
-    step = max(1, _CELLS_PER_PASS // max(x.size, 1))
-    for leaves in (slice(first, first + step) for first in range(0, len(value), step)):
-        inside = ((columns > lower[leaves, :, None]) & (columns <= upper[leaves, :, None])).astype(float)
-        if_outside = share[leaves, None] * (1 - t)
-        if_inside = if_outside + t
-        # The product over features, as a sum of logarithms, becomes a matrix product.
-        reach = np.exp(np.log(if_inside / if_outside) @ inside)
-        worth = value[leaves, None, None] * weight * if_outside.prod(axis=2, keepdims=True) / (1 - t)
-        result += np.einsum("lfr,lfr->fr", (worth / if_inside).mT @ reach, inside)
-        result -= worth.ravel() @ reach.reshape(worth.size, n_rows)
-    return np.where(np.isin(np.arange(n_features), trees.feature), result.T, 0.0), float(base)
+    return float(base), (value - base) / len(trees.sizes), lower, upper, share
 
 
 def _leaf_boxes(trees: Trees, n_features: int) -> list[np.ndarray]:

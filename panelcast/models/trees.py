@@ -27,13 +27,20 @@ class Trees(NamedTuple):
         return self.sizes.cumsum() - self.sizes
 
     def predict(self, x: np.ndarray) -> np.ndarray:
+        values = self.leaf_values(x)
+        return values.mean(axis=0).clip(values.min(axis=0), values.max(axis=0))
+
+    def decisions_per_prediction(self) -> float:
+        """How many splits the average training row passes on its way through all trees."""
+        return float((self.cover / self.cover[self.roots].repeat(self.sizes))[self.feature != LEAF].sum())
+
+    def leaf_values(self, x: np.ndarray) -> np.ndarray:
         """Walk all trees for all rows at once; a value at or below the threshold goes left."""
         roots, rows = self.roots[:, None], np.arange(len(x))
         node = roots.repeat(len(x), axis=1)
         while (feature := self.feature[node]).max(initial=LEAF) != LEAF:
             node = roots + np.where(x[rows, feature] <= self.threshold[node], self.left[node], self.right[node])
-        values = self.value[node]
-        return values.mean(axis=0).clip(values.min(axis=0), values.max(axis=0))
+        return self.value[node]
 
 
 def join_trees(parts: list[Trees]) -> Trees:

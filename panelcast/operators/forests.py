@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpec
-from panelcast.functions.numeric import stable_sum
-from panelcast.models.attribution import shapley_values
+from panelcast.functions.numeric import stable_sum, stable_total, window_moments
+from panelcast.models.attribution import shapley_values, tabulated_shapley_values
 from panelcast.models.trees import LEAF, Trees
 from panelcast.operators.backtest import with_shap_rank
 from panelcast.operators.features import next_day_features, recent_days
@@ -101,37 +101,56 @@ def predict_next_day(
 
 
 def explain(
-    features: DataFrame,
-    forests: DataFrame,
-    spec: PanelSpec = EMISSIONS,
-    config: ForecastConfig = DEFAULT_CONFIG,
-    n_points: int | None = None,
+    features: DataFrame, forests: DataFrame, spec: PanelSpec = EMISSIONS, config: ForecastConfig = DEFAULT_CONFIG
+) -> DataFrame:
+    """The exact ``shap_value`` of each feature row and ``feature``; with ``base_value`` they sum to the prediction."""
+    day = [*spec.series_key, spec.date]
+    wide = _shapley_columns(features, forests, shapley_values, spec, config)
+    long = wide.unpivot([*day, "base_value"], config.features, "feature", "shap_value")
+    return long.select(*day, "feature", "shap_value", "base_value")
+
+
+def shap_ranking(values: DataFrame, spec: PanelSpec = EMISSIONS, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Rank each series' features by the mean size of their values from ``explain``, over ``n_days``."""
+    means = values.groupBy(*spec.series_key, "feature").agg(
+        F.count("*").alias("n_days"), F.avg(F.abs("shap_value")).alias("mean_abs_shap")
+    )
+    return _ranked(means, spec, config)
+
+
+def long_history_ranking(
+    features: DataFrame, forests: DataFrame, spec: PanelSpec = EMISSIONS, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
-    """The ``shap_value`` of each feature row and ``feature``; with ``base_value`` they sum to the prediction.
+    """The ``shap_ranking`` of many days at less cost, and equal to it up to rounding.
 
-    They are exact unless ``n_points`` shortens the quadrature in ``shapley_values``.
+    Each leaf is evaluated once per pattern of split outcomes instead of once per day, and no row is made for a
+    single day and feature.
     """
+    wide = _shapley_columns(features, forests, tabulated_shapley_values, spec, config)
+    sizes = (F.avg(F.abs(name)).alias(name) for name in config.features)
+    means = wide.groupBy(*spec.series_key).agg(F.count("*").alias("n_days"), *sizes)
+    long = means.unpivot([*spec.series_key, "n_days"], config.features, "feature", "mean_abs_shap")
+    return _ranked(long.select(*spec.series_key, "feature", "n_days", "mean_abs_shap"), spec, config)
+
 
+def _shapley_columns(
+    features: DataFrame, forests: DataFrame, method: Callable, spec: PanelSpec, config: ForecastConfig
+) -> DataFrame:
     def part(days: pa.Table, trees: Trees, weight: float) -> Columns:
-        values, base = shapley_values(trees, _matrix(days, config), n_points)
+        values, base = method(trees, _matrix(days, config))
         by_feature = dict(zip(config.features, weight * values.T))
         return {spec.date: days[spec.date], "base_value": np.full(len(days), weight * base), **by_feature}
 
-    figures, day = ["base_value", *config.features], [*spec.series_key, spec.date]
+    figures = ["base_value", *config.features]
     schema = ", ".join(f"{name} double" for name in figures)
     parts = _per_chunk(features, forests, _chunk_counts(forests, spec), part, schema, spec, config)
-    wide = parts.groupBy(*day).agg(*(F.sum(name).alias(name) for name in figures))
-    long = wide.unpivot([*day, "base_value"], config.features, "feature", "shap_value")
-    return long.select(*day, "feature", "shap_value", "base_value")
+    return parts.groupBy(*spec.series_key, spec.date).agg(*(F.sum(name).alias(name) for name in figures))
 
 
-def shap_ranking(values: DataFrame, spec: PanelSpec = EMISSIONS, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Rank each series' features by the mean size of their values from ``explain``, over ``n_days``."""
-    size = F.avg(F.abs("shap_value"))
-    means = values.groupBy(*spec.series_key, "feature").agg(
-        F.count("*").alias("n_days"), F.when(size < _NEGLIGIBLE_SHAP, 0.0).otherwise(size).alias("mean_abs_shap")
-    )
-    return with_shap_rank(means, spec.series_key, config)
+def _ranked(means: DataFrame, spec: PanelSpec, config: ForecastConfig) -> DataFrame:
+    size = F.col("mean_abs_shap")
+    cleared = means.withColumn("mean_abs_shap", F.when(size < _NEGLIGIBLE_SHAP, 0.0).otherwise(size))
+    return with_shap_rank(cleared, spec.series_key, config)
 
 
 def importance(forests: DataFrame, spec: PanelSpec = EMISSIONS, config: ForecastConfig = DEFAULT_CONFIG) -> DataFrame:
@@ -166,7 +185,7 @@ def outlook(
     """Forecast ``n_ahead`` days past the end of each series by feeding the predictions back in.
 
     Each day needs the whole forest's prediction for the day before. A forest that fits in one task runs all
-    its days there; larger ones take one distributed step per day.
+    its days there; larger ones take one distributed step per day. Both do the same arithmetic in the same order.
     """
 
     def all_days(days: pa.Table, trees: Trees, _: float) -> Columns:
@@ -174,9 +193,10 @@ def outlook(
         values, last_date = days["y"].to_pylist(), days[spec.date][-1].as_py()
         dates = [last_date + datetime.timedelta(ahead + 1) for ahead in range(n_ahead)]
         for date in dates:
-            lags, week = [values[-lag] for lag in config.lags], np.array(values[-config.window :])
-            predictors = [*lags, week.mean(), week.std(ddof=1), date.weekday(), date.month]
-            values.extend(trees.predict(np.array([predictors])))
+            lags, week = [values[-lag] for lag in config.lags], values[-config.window :]
+            predictors = [*lags, *window_moments(week), date.weekday(), date.month]
+            leaves = trees.leaf_values(np.array([predictors]))
+            values.append(float(np.clip(stable_total(leaves) / len(leaves), leaves.min(), leaves.max())))
         return {spec.date: dates, "horizon": np.arange(n_ahead) + 1, "prediction": values[-n_ahead:]}
 
     recent = recent_days(series, config).drop("is_interpolated")

@@ -35,12 +35,12 @@ def stored_forest_shap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_shap_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The same ranking over every day of history, from two quadrature points instead of the exact four.
+    """The same ranking over every day of history, looked up per pattern of split outcomes instead of per day.
 
-    No day is sampled away. Only leaves behind splits on five or more different predictors are approximated.
+    No day or leaf is left out, so the only error is that of rounding.
     """
     series, trees = _inputs(spark, data_dir)
-    return forests.shap_ranking(forests.explain(feature_table(series), trees, n_points=2))
+    return forests.long_history_ranking(feature_table(series), trees)
 
 
 def stored_forest_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
