@@ -191,10 +191,15 @@ def key_conflicts(rows: DataFrame, position: Sequence[str] = SHEET_POSITION, spe
     return per_key.where(F.col("min_value") < F.col("max_value"))
 
 
-def constraint_violations(rows: DataFrame, spec: PanelSpec = EMISSIONS, empty_is_null: bool = True) -> DataFrame:
-    """For each of the fact table's seven rules, how many rows break it. A row may break several."""
+def constraint_violations(
+    rows: DataFrame, spec: PanelSpec = EMISSIONS, empty_is_null: bool = True, partitioned_by: Sequence[str] = ()
+) -> DataFrame:
+    """For each of the fact table's seven rules, how many rows break it. A row may break several.
+
+    Rows that are already partitioned by the key and by columns derived from it, ``partitioned_by``, stay in place.
+    """
     named = with_null_for_empty_names(rows, spec) if empty_is_null else rows
-    per_key = named.groupBy(*spec.key).agg(
+    per_key = named.groupBy(*spec.key, *partitioned_by).agg(
         F.count("*").alias("n_rows"), F.count_if(_lacks_value(spec)).alias("n_without_value")
     )
     names = (spec.entity, spec.category)
@@ -210,8 +215,8 @@ def constraint_violations(rows: DataFrame, spec: PanelSpec = EMISSIONS, empty_is
     return counts.unpivot([], list(rules), "rule_name", "n_rows").withColumn("passed", F.col("n_rows") == 0)
 
 
-def require_valid(panel: DataFrame, spec: PanelSpec = EMISSIONS) -> None:
+def require_valid(panel: DataFrame, spec: PanelSpec = EMISSIONS, partitioned_by: Sequence[str] = ()) -> None:
     """Raise ``ConstraintError`` for rows that a database would refuse; Parquet cannot enforce the rules itself."""
-    rules = constraint_violations(panel, spec, empty_is_null=False).collect()
+    rules = constraint_violations(panel, spec, empty_is_null=False, partitioned_by=partitioned_by).collect()
     if broken := {rule.rule_name: rule.n_rows for rule in rules if not rule.passed}:
         raise ConstraintError(f"refusing to load; rows per broken rule: {broken}")

@@ -9,7 +9,7 @@ from panelcast.config import EMISSIONS
 from panelcast.functions.numeric import stable_sum
 from panelcast.jobs import loads
 from panelcast.operators import analytics, cleaning, sketches
-from panelcast.operators.series import daily_series
+from panelcast.operators.series import fill_gaps
 from panelcast.plans.tables import (
     new_fact_table,
     parse_sheet_rows,
@@ -25,6 +25,7 @@ from panelcast.sources import workbooks
 from panelcast.sources.csv_extracts import CsvExtracts
 from panelcast.sources.csv_reports import read_tidy_csv, tidy_layout, write_csv
 from panelcast.sources.database import DatabaseTable, configured_url, embedded_url
+from panelcast.sources.fact_table import FactTable
 from panelcast.sources.parquet import write_parquet
 
 log = logging.getLogger(__name__)
@@ -51,16 +52,16 @@ def csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return CsvExtracts(spark, restore_csv_files(spark, data_dir)).records().drop("file_path", "has_valid_header")
 
 
-def csv_to_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_to_fact_table(spark: SparkSession, data_dir: str, table: FactTable | None = None) -> DataFrame:
     """The fact table after a full refresh from the CSV extracts, which keeps each key's first line."""
-    table = new_fact_table(spark)
+    table = table or new_fact_table(spark)
     loads.load_csv_extracts(spark, restore_csv_files(spark, data_dir), table, new_work_folder(spark, "skipped_files"))
     return table.read(spark)
 
 
 def typed_sheet_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every raw sheet row with a day-first date and a number; bad or empty text becomes null."""
-    rows = cleaning.with_null_for_empty_names(parse_sheet_rows(read_table(spark, data_dir, "sheet_rows")))
+    """Every raw sheet row under tidy headers, with a day-first date and a number; bad or empty text becomes null."""
+    rows = cleaning.with_null_for_empty_names(parse_sheet_rows(spark.read.parquet(f"{data_dir}/sheet_rows.parquet")))
     return rows.select(*cleaning.SHEET_POSITION, *EMISSIONS.columns)
 
 
@@ -70,9 +71,9 @@ def clean_sheet_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean.select(EMISSIONS.columns)
 
 
-def sheet_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def sheet_full_refresh(spark: SparkSession, data_dir: str, table: FactTable | None = None) -> DataFrame:
     """The fact table after a validated full refresh from the raw sheet rows."""
-    table = new_fact_table(spark)
+    table = table or new_fact_table(spark)
     loads.load_sheet_rows(read_sheet_rows(spark, data_dir), read_selected(spark, data_dir), table)
     return table.read(spark)
 
@@ -131,9 +132,9 @@ def tidy_csv_export(spark: SparkSession, data_dir: str, output_folder: str | Non
     return read_tidy_csv(spark, folder)
 
 
-def database_load(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def database_load(spark: SparkSession, data_dir: str, url: str | None = None, max_connections: int = 8) -> DataFrame:
     """Publish the fact table to a relational database, and summarise per country what landed there."""
-    table = DatabaseTable(url or configured_url(spark) or embedded_url(spark))
+    table = DatabaseTable(url or configured_url(spark) or embedded_url(spark), max_connections=max_connections)
     table.replace(read_facts(spark, data_dir))
     by_country = table.read_stored(spark).groupBy("country")
     return by_country.agg(
@@ -145,17 +146,19 @@ def database_load(spark: SparkSession, data_dir: str, url: str | None = None) ->
     )
 
 
-def database_series_read(spark: SparkSession, data_dir: str, url: str | None = None) -> DataFrame:
+def database_series_read(
+    spark: SparkSession, data_dir: str, url: str | None = None, max_connections: int = 8
+) -> DataFrame:
     """The selected countries' gap-free daily series, read from a relational database.
 
     If no database is named, the fact table is first published to an embedded one.
     """
     url = url or configured_url(spark)
-    table = DatabaseTable(url or embedded_url(spark))
+    table = DatabaseTable(url or embedded_url(spark), max_connections=max_connections)
     if url is None:
         table.replace(read_facts(spark, data_dir))
     requested = read_selected(spark, data_dir).distinct()
-    series = materialize(daily_series(table.read(spark), only=requested).select("country", "obs_date", "y"))
+    series = materialize(fill_gaps(table.read_daily_totals(requested)).select("country", "obs_date", "y"))
     report = new_work_folder(spark, "countries_without_rows")
     write_csv(requested.join(series.select("country").distinct(), "country", "left_anti"), report)
     log.info("requested countries without rows are listed in %s", report)

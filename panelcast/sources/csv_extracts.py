@@ -1,7 +1,7 @@
 """A folder of untrusted, headed CSV extracts with one record per line, read without losing a line.
 
 Spark's CSV reader has no line numbers and repairs stray quotes, so files are read as text and each line is
-checked before it is parsed. Large files are split across tasks as usual.
+checked and cut into fields by itself. Large files are split across tasks as usual.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from panelcast.config import EMISSIONS, PanelSpec
 from panelcast.functions.parsing import empty_to_null, parse_iso_date, parse_number
-from panelcast.session import materialize
+from panelcast.session import materialize, stored
 from panelcast.sources.archive import file_number
 from panelcast.sources.filesystem import require_input
 
@@ -18,8 +18,6 @@ LINE_POSITION = ("file_id", "file_path", "line_no")
 # An RFC 4180 field: quoted, with quotes doubled inside, or free of quotes and commas.
 _FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
 _FOUR_FIELDS = rf"\A{_FIELD}(?:,{_FIELD}){{3}}\z"
-_RECORD_SCHEMA = "date string, entity string, category string, value string"
-_MOST_SPLITS_TO_BROADCAST = 100_000
 
 
 class CsvExtracts:
@@ -43,23 +41,22 @@ class CsvExtracts:
         )
         in_file = Window.partitionBy("file_path").orderBy("split_start")
         lines_before = F.sum("n_lines").over(in_file) - F.col("n_lines")
-        self._splits = splits.select(
+        splits = splits.select(
             file_number("file_path").alias("file_id"),
             "file_path",
             "split_start",
             (lines_before + 1 - F.col("first_id")).alias("id_to_line_no"),
             F.first("starts_with_header").over(in_file).alias("has_valid_header"),
         )
+        self._splits = stored(splits, "splits")
 
     def records(self) -> DataFrame:
         """Every non-empty line after each file's first, with its ``line_no`` and typed fields.
 
         A line without exactly four well-formed fields ``is_malformed``, and has four nulls.
         """
-        splits = materialize(self._splits)
-        splits = F.broadcast(splits) if splits.count() <= _MOST_SPLITS_TO_BROADCAST else splits
         return (
-            self._lines.join(splits, ["file_path", "split_start"])
+            self._lines.join(self._splits, ["file_path", "split_start"])
             .withColumn("line_no", F.col("line_id") + F.col("id_to_line_no"))
             .where((F.col("line_no") > 1) & ~F.col("is_blank"))
             .select(*LINE_POSITION, "has_valid_header", "is_malformed", *self._spec.columns)
@@ -77,17 +74,25 @@ def _without_carriage_return(line: Column) -> Column:
 
 def _parse(lines: DataFrame, spec: PanelSpec) -> DataFrame:
     text = F.col("text")
-    fields = F.when(text.rlike(_FOUR_FIELDS), F.from_csv(text, _RECORD_SCHEMA, {"escape": '"'}))
+    quoted = F.when(text.rlike(_FOUR_FIELDS), F.regexp_extract_all(F.concat(text, F.lit(",")), F.lit(f"({_FIELD}),")))
+    fields = F.when(text.contains('"'), quoted).otherwise(F.split(text, ","))
+    is_malformed = ~F.array_size("fields").eqNullSafe(len(spec.columns))
+    cells = {name: F.when(~is_malformed, _unquoted(F.get("fields", i))) for i, name in enumerate(spec.columns)}
     typed = {
         "is_blank": text == "",
         "is_header": _is_header(text, spec),
-        "is_malformed": F.col("fields").isNull(),
-        spec.date: parse_iso_date("fields.date"),
-        spec.entity: empty_to_null("fields.entity"),
-        spec.category: empty_to_null("fields.category"),
-        spec.value: parse_number("fields.value"),
+        "is_malformed": is_malformed,
+        spec.date: parse_iso_date(spec.date),
+        spec.entity: empty_to_null(spec.entity),
+        spec.category: empty_to_null(spec.category),
+        spec.value: parse_number(spec.value),
     }
-    return lines.withColumn("fields", fields).withColumns(typed).drop("text", "fields")
+    return lines.withColumn("fields", fields).withColumns(cells).withColumns(typed).drop("text", "fields")
+
+
+def _unquoted(field: Column) -> Column:
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)
 
 
 def _is_header(text: Column, spec: PanelSpec) -> Column:

@@ -3,17 +3,20 @@
 import datetime
 import logging
 import re
+import uuid
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.config import EMISSIONS, PanelSpec
-from panelcast.operators.cleaning import require_valid
-from panelcast.session import new_work_folder
+from panelcast.operators.analytics import daily_totals
+from panelcast.operators.cleaning import keep_listed, require_valid
+from panelcast.session import new_work_folder, stored
 
 log = logging.getLogger(__name__)
 
@@ -30,6 +33,13 @@ _MAINTENANCE_DATABASES = {
 }
 # The Unicode text type of databases that measure it in UTF-16 units, of which a character may take two.
 _TEXT_TYPES = {"derby": ("VARCHAR", 2), "sqlserver": ("NVARCHAR", 2)}
+# Collations that compare code points, where the default may ignore case or accents. Derby's default does not.
+_BINARY_COLLATIONS = {
+    "sqlserver": "COLLATE Latin1_General_100_BIN2",
+    "mysql": "CHARACTER SET utf8mb4 COLLATE utf8mb4_bin",
+    "mariadb": "CHARACTER SET utf8mb4 COLLATE utf8mb4_bin",
+    "postgresql": 'COLLATE "C"',
+}
 
 
 def configured_url(spark: SparkSession) -> str | None:
@@ -86,37 +96,85 @@ class DatabaseTable:
 
         # A task is one transaction, but one that is lost just after its commit runs again and doubles its rows.
         for _ in range(_LOAD_ATTEMPTS):
-            self._recreate(spark, list(lengths))
+            self._recreate(spark)
             writer.jdbc(self.url, self.name, "append", dict(self.properties))
-            n_rows, n_entities = self._fetch(spark, "COUNT(*)", f"COUNT(DISTINCT {spec.entity})")
+            n_rows = self._fetch(spark, "COUNT(*)")
             if n_rows == expected:
                 break
         else:
             raise RuntimeError(f"{self.name} holds {n_rows} rows instead of {expected}")
-        with _connect(spark, self.url, self.properties) as connection:
-            unique = ", ".join([*spec.key, *lengths])
-            connection.createStatement().execute(f"ALTER TABLE {self.name} ADD UNIQUE ({unique})")
+        self._execute(spark, f"ALTER TABLE {self.name} ADD UNIQUE ({', '.join([*spec.key, *lengths])})")
+        entities = f"(SELECT DISTINCT {spec.entity}, {spec.entity}_length FROM {self.name}) entities"
+        n_entities = self._fetch(spark, "COUNT(*)", entities)
         log.info("the database confirms %d rows and %d entities in %s", n_rows, n_entities, self.name)
         return {"n_rows": n_rows, "n_entities": n_entities}
 
     def read_stored(self, spark: SparkSession) -> DataFrame:
         """The rows as stored, read in parallel by ranges of dates, which a large entity does not unbalance."""
-        date = self.spec.date
-        first, last = (self._fetch(spark, f"{edge}({date})")[0] for edge in ("MIN", "MAX"))
-        predicates = ["1 = 1"]
-        if first is not None:
-            first, last = datetime.date.fromisoformat(first), datetime.date.fromisoformat(last)
-            starts = sorted({first + (last - first) * i // self.max_connections for i in range(self.max_connections)})
-            predicates = [f"{date} >= '{a}' AND {date} < '{b}'" for a, b in zip(starts, starts[1:])]
-            predicates.append(f"{date} >= '{starts[-1]}'")
-        stored = spark.read.jdbc(
-            self.url, self.name, predicates=predicates, properties={"fetchsize": str(ROWS_PER_BATCH), **self.properties}
-        )
-        return stored.select(self.spec.columns).toDF(*self.spec.columns)
+        rows = spark.read.jdbc(self.url, self.name, predicates=self._date_ranges(spark), properties=self._read_options)
+        return rows.select(self.spec.columns).toDF(*self.spec.columns)
 
     def read(self, spark: SparkSession) -> DataFrame:
         return self.read_stored(spark).withColumn(self.spec.date, F.col(self.spec.date).cast("date"))
 
+    def read_daily_totals(self, requested: DataFrame) -> DataFrame:
+        """The daily ``total`` of the ``requested`` entities. The database filters, so no other rows cross the network.
+
+        The names travel as rows of a staging table, which is dropped afterwards, and never as SQL text. A table that
+        ``replace`` made is summed in the database too. Any other may compare names loosely, so Spark sums its rows.
+        """
+        spark, spec, staging = requested.sparkSession, self.spec, f"requested_{uuid.uuid4().hex}"
+        names = requested.select(spec.entity).distinct().where(F.length(spec.entity) <= spec.max_name_length)
+        columns = spark.read.jdbc(self.url, self.name, properties=self._read_options).columns
+        is_exact = f"{spec.entity}_length".lower() in map(str.lower, columns)
+        self._execute(spark, f"CREATE TABLE {staging} (entity_name {self._name_type(is_exact)} NOT NULL)")
+        try:
+            writer = names.toDF("entity_name").write.option("numPartitions", self.max_connections)
+            writer.jdbc(self.url, staging, "append", dict(self.properties))
+            self._execute(spark, f"CREATE INDEX {staging}_names ON {staging} (entity_name)")
+            queries = (self.totals_query(staging, dates, is_exact) for dates in self._date_ranges(spark))
+            parts = (spark.read.jdbc(self.url, f"({query}) totals", properties=self._read_options) for query in queries)
+            rows = reduce(lambda a, b: a.union(b), parts).toDF(spec.entity, spec.date, spec.value)
+            rows = stored(rows.withColumn(spec.date, F.col(spec.date).cast("date")), "database-rows")
+        finally:
+            self._execute(spark, f"DROP TABLE {staging}")
+        return daily_totals(keep_listed(rows, names, spec), spec).drop("n_rows")
+
+    def totals_query(self, staging: str, dates: str, summed: bool) -> str:
+        """The SQL for the staged names within one range of ``dates``."""
+        date, entity, _, value = self.spec.columns
+        source = f"FROM {self.name} WHERE {dates} AND {entity} IN (SELECT entity_name FROM {staging})"
+        if not summed:
+            return f"SELECT {entity}, {date}, {value} {source}"
+        return f"SELECT {entity}, {date}, SUM({value}) AS total {source} GROUP BY {date}, {entity}, {entity}_length"
+
+    def create_statement(self) -> str:
+        spec, name_type = self.spec, self._name_type(is_exact=True)
+        types = ["VARCHAR(10)", name_type, name_type, "DOUBLE PRECISION", "INTEGER", "INTEGER"]
+        names = [*spec.columns, f"{spec.entity}_length", f"{spec.category}_length"]
+        columns = ", ".join(f"{name} {kind} NOT NULL" for name, kind in zip(names, types, strict=True))
+        return f"CREATE TABLE {self.name} ({columns})"
+
+    def _name_type(self, is_exact: bool) -> str:
+        text, units_per_character = _TEXT_TYPES.get(_dialect(self.url), ("VARCHAR", 1))
+        collation = _BINARY_COLLATIONS.get(_dialect(self.url), "") if is_exact else ""
+        return f"{text}({units_per_character * self.spec.max_name_length}) {collation}".strip()
+
+    @property
+    def _read_options(self) -> dict[str, str]:
+        return {"fetchsize": str(ROWS_PER_BATCH), **self.properties}
+
+    def _date_ranges(self, spark: SparkSession) -> list[str]:
+        """Conditions that cut the table into at most ``max_connections`` parts."""
+        date = self.spec.date
+        first, last = (self._fetch(spark, f"{edge}({date})") for edge in ("MIN", "MAX"))
+        if first is None:
+            return ["1 = 1"]
+        first, last = datetime.date.fromisoformat(first), datetime.date.fromisoformat(last)
+        starts = sorted({first + (last - first) * i // self.max_connections for i in range(self.max_connections)})
+        closed = [f"{date} >= '{a}' AND {date} < '{b}'" for a, b in zip(starts, starts[1:])]
+        return [*closed, f"{date} >= '{starts[-1]}'"]
+
     def _create_database_if_absent(self, spark: SparkSession) -> None:
         switch, server = _CREATE_PROPERTIES.get(_dialect(self.url)), maintenance_url(self.url)
         try:
@@ -128,16 +186,11 @@ class DatabaseTable:
             with _connect(spark, server[0], self.properties) as connection:
                 connection.createStatement().execute(f'CREATE DATABASE "{server[1]}"')
 
-    def _recreate(self, spark: SparkSession, length_columns: list[str]) -> None:
-        text, units_per_character = _TEXT_TYPES.get(_dialect(self.url), ("VARCHAR", 1))
-        name_type = f"{text}({units_per_character * self.spec.max_name_length})"
-        types = ["VARCHAR(10)", name_type, name_type, "DOUBLE PRECISION", "INTEGER", "INTEGER"]
-        names = [*self.spec.columns, *length_columns]
-        columns = ", ".join(f"{name} {kind} NOT NULL" for name, kind in zip(names, types, strict=True))
+    def _recreate(self, spark: SparkSession) -> None:
         with _connect(spark, self.url, self.properties) as connection:
             if self._exists(connection):
                 connection.createStatement().execute(f"DROP TABLE {self.name}")
-            connection.createStatement().execute(f"CREATE TABLE {self.name} ({columns})")
+            connection.createStatement().execute(self.create_statement())
 
     def _exists(self, connection) -> bool:
         tables = connection.getMetaData().getTables(connection.getCatalog(), connection.getSchema(), "%", None)
@@ -146,11 +199,15 @@ class DatabaseTable:
         finally:
             tables.close()
 
-    def _fetch(self, spark: SparkSession, *aggregates: str) -> list:
+    def _execute(self, spark: SparkSession, statement: str) -> None:
+        with _connect(spark, self.url, self.properties) as connection:
+            connection.createStatement().execute(statement)
+
+    def _fetch(self, spark: SparkSession, aggregate: str, source: str | None = None):
         with _connect(spark, self.url, self.properties) as connection:
-            result = connection.createStatement().executeQuery(f"SELECT {', '.join(aggregates)} FROM {self.name}")
+            result = connection.createStatement().executeQuery(f"SELECT {aggregate} FROM {source or self.name}")
             result.next()
-            return [result.getObject(number + 1) for number in range(len(aggregates))]
+            return result.getObject(1)
 
 
 @contextmanager

@@ -26,21 +26,27 @@ class FactTable:
     def replace(self, panel: DataFrame) -> None:
         """Validate ``panel``, then replace the table in full. After a stop, running it again repairs the table.
 
-        ``panel`` is read more than once, so materialize it first if it is costly.
+        The rows are shuffled once, into the table's layout. That brings equal keys together for the validation too.
         """
         spark, spec = panel.sparkSession, self.spec
-        require_valid(panel, spec)
+        layout = ["year_no", spec.entity, spec.date, spec.category]
+        rows = panel.select(*spec.columns, F.year(spec.date).alias("year_no")).repartitionByRange(*layout).persist()
+        try:
+            require_valid(rows, spec, partitioned_by=["year_no"])
+            # With an explicit path, files left by a stopped run are overwritten instead of blocking the load.
+            path = f"{self._database_folder(spark)}/{self.name}"
+            require_replaceable(spark, path)
+            ordered = rows.sortWithinPartitions(*layout)
+            ordered.write.saveAsTable(self.full_name, "parquet", "overwrite", partitionBy="year_no", path=path)
+        finally:
+            rows.unpersist()
+        spark.sql("ANALYZE TABLE IDENTIFIER(:name) COMPUTE STATISTICS NOSCAN", {"name": self.full_name})
+
+    def _database_folder(self, spark: SparkSession) -> str:
         location = " LOCATION :folder" if self.folder else ""
         arguments = {"database": self.database, "folder": self.folder}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS IDENTIFIER(:database){location}", arguments)
-        # With an explicit path, files left by a stopped run are overwritten instead of blocking the load.
-        path = f"{self.folder or spark.catalog.getDatabase(self.database).locationUri}/{self.name}"
-        require_replaceable(spark, path)
-        layout = ["year_no", spec.entity, spec.date, spec.category]
-        rows = panel.select(*spec.columns, F.year(spec.date).alias("year_no"))
-        ordered = rows.repartitionByRange(*layout).sortWithinPartitions(*layout)
-        ordered.write.saveAsTable(self.full_name, "parquet", "overwrite", partitionBy="year_no", path=path)
-        spark.sql("ANALYZE TABLE IDENTIFIER(:name) COMPUTE STATISTICS NOSCAN", {"name": self.full_name})
+        return self.folder or spark.catalog.getDatabase(self.database).locationUri
 
     def read(self, spark: SparkSession) -> DataFrame:
         return spark.table(self.full_name).select(self.spec.columns)

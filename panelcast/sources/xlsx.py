@@ -36,7 +36,9 @@ def read_columns(content: bytes, sheet: str, headers: Sequence[str]) -> tuple[li
 
 
 def _under_headers(rows: Iterator[tuple[int, dict]], headers: Sequence[str]) -> list[tuple]:
-    _, first_row = next(rows, (0, {}))
+    first_number, first_row = next(rows, (1, {}))
+    if first_number != 1:
+        raise UnusableWorkbook("no headers in row 1")
     places = {text: column for column, (text, _) in reversed(first_row.items())}
     if missing := [header for header in headers if header not in places]:
         raise UnusableWorkbook(f"no column {missing[0]!r}")

@@ -1,5 +1,9 @@
 """Readers and writers. All file contents, damaged ones included, are made up for the tests."""
 
+import csv
+import io
+import random
+
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
@@ -10,10 +14,11 @@ from panelcast.errors import ConstraintError
 from panelcast.plans import ingest, ingest_sql
 from panelcast.sources import workbooks
 from panelcast.sources.archive import file_number, unpack_files
+from panelcast.sources.csv_extracts import CsvExtracts
 from panelcast.sources.csv_reports import Report, read_csv, read_for_entities, write_csv
 from panelcast.sources.database import DatabaseTable, embedded_url, maintenance_url
 from panelcast.sources.fact_table import FactTable
-from panelcast.sources.keyed_table import BUCKETS_SETTING, KeyedTable
+from panelcast.sources.keyed_table import KeyedTable
 from tests import brute_force
 from tests.awkward_tables import NAMES, TOO_LONG
 from tests.support import (
@@ -25,6 +30,7 @@ from tests.support import (
     file_times,
     package,
     panel_of,
+    plan_of,
     series_rows,
     sql,
     tuples,
@@ -83,10 +89,12 @@ def test_unusable_workbooks_are_listed_and_give_no_rows(spark, tmp_path):
         "export_2.xlsx": workbook(sheet, sheet="Datas"),
         "export_3.xlsx": workbook([SHEET_HEADERS[1:]]),
         "export_4.xlsx": workbook([*sheet, [Xml("><broken>")]]),
+        "export_5.xlsx": workbook([[], *sheet]),
         "notes.txt": b"not a workbook",
     }
     decoded = scan(spark, tmp_path, files)
     reasons = {row.file_id: row.skip_reason.split(":")[0] for row in workbooks.skipped_files(decoded).collect()}
+    assert reasons.pop(5) == "no headers in row 1"
     assert reasons == {1: "unreadable", 2: "no sheet 'datas'", 3: "no column 'country'", 4: "unreadable"}
     assert rows_of(decoded) == []
 
@@ -114,6 +122,27 @@ def test_line_numbers_hold_when_files_are_split_across_tasks(spark, setting, tin
     assert_matches_sql(query(spark, tiny_dir), tiny_dir, statement)
 
 
+def test_no_line_affects_another_whatever_its_characters(spark, tmp_path):
+    rng, characters = random.Random(0), ["\uffff", "\ufeff", "\0", "\x85", "\u2028", *"\"\",\\#' \taé"]
+    lines, expected = ["date,country,sector,mtco2_per_day"], []
+    for number in range(600):
+        row = (day(number), *("".join(rng.choices(characters, k=rng.randint(1, 4))) for _ in "12"), float(number))
+        line = io.StringIO()
+        csv.writer(line, lineterminator="", quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(row)
+        damage = rng.choice(["", "", "", ",", '"'])
+        lines.append(line.getvalue() + damage)
+        expected.append((number + 2, bool(damage), *([None] * 4 if damage else row)))
+    (tmp_path / "1.csv").write_text("\n".join(lines))
+    records = CsvExtracts(spark, str(tmp_path)).records().select("line_no", "is_malformed", *EMISSIONS.columns)
+    assert sorted(tuples(records)) == expected
+
+
+def test_sheet_rows_may_keep_the_headers_of_their_sheet(spark, tmp_path):
+    headers = ["FILE_ID", "row_no", " Country ", "date", "Sector", "MtCO2 per day"]
+    spark.createDataFrame([(1, 2, "A", "2/1/2024", "x", "5.")], headers).write.parquet(f"{tmp_path}/sheet_rows.parquet")
+    assert tuples(ingest.typed_sheet_rows(spark, str(tmp_path))) == [(1, 2, day(1), "A", "x", 5.0)]
+
+
 def test_csv_reports_round_trip_exactly(spark, tmp_path):
     names = [*NAMES, " ", "\t", "a\nb", "a\r\nb", "a\r", '"', '""', '\\"', "\\", "\\N", "null", "#a", "a\0b"]
     rows = [(name, day(number), 0.1**number / 3, name) for number, name in enumerate(names)]
@@ -150,6 +179,16 @@ def test_reports_fall_back_to_the_target(spark, tmp_path, all_rows, expected):
     assert sorted(tuples(read_for_entities(requested, of_all, of_target))) == expected
 
 
+def test_the_target_report_is_broadcast_only_if_it_is_small(spark, setting, tmp_path):
+    of_all, of_target = Report(f"{tmp_path}/all", "country string, id long"), Report(f"{tmp_path}/target", "id long")
+    write_csv(spark.range(500), of_target.folder)
+    requested = spark.createDataFrame([("A",), ("B",)], "country string")
+    assert "Broadcast" in plan_of(read_for_entities(requested, of_all, of_target))
+    setting("spark.sql.autoBroadcastJoinThreshold", 100)
+    answers = read_for_entities(requested, of_all, of_target)
+    assert "Broadcast" not in plan_of(answers) and "Subquery" not in plan_of(answers) and answers.count() == 1000
+
+
 @pytest.fixture(params=["catalog", "database"])
 def fact_table(request, spark, tmp_path):
     return FactTable(f"db_{tmp_path.name}") if request.param == "catalog" else DatabaseTable(embedded_url(spark))
@@ -224,42 +263,84 @@ def test_series_come_from_the_named_database(spark, awkward_dir):
     assert sorted(tuples(series)) == [(NAMES[4], day(number), number + 1.0) for number in range(3)]
 
 
-def open_table(spark, folder) -> KeyedTable:
-    return KeyedTable(spark, str(folder), EMISSIONS.schema, EMISSIONS.key, bucket_by="country", period_of="obs_date")
-
-
-def test_an_upsert_rewrites_only_the_partition_it_touches(spark, setting, tmp_path):
-    setting(BUCKETS_SETTING, 4)
+@pytest.mark.parametrize(
+    ("dialect", "name_type"),
+    [
+        ("sqlserver", "NVARCHAR(100) COLLATE Latin1_General_100_BIN2"),
+        ("mysql", "VARCHAR(50) CHARACTER SET utf8mb4 COLLATE utf8mb4_bin"),
+        ("mariadb", "VARCHAR(50) CHARACTER SET utf8mb4 COLLATE utf8mb4_bin"),
+        ("postgresql", 'VARCHAR(50) COLLATE "C"'),
+        ("derby", "VARCHAR(100)"),
+    ],
+)
+def test_names_are_declared_to_compare_exactly(dialect, name_type):
+    statement = DatabaseTable(f"jdbc:{dialect}:unused").create_statement()
+    assert f"country {name_type} NOT NULL, sector {name_type} NOT NULL" in statement
+
+
+@pytest.mark.parametrize("is_own_table", [True, False])
+def test_the_database_filters_names_that_never_enter_its_sql(spark, monkeypatch, is_own_table):
+    table, queries, make_query = DatabaseTable(embedded_url(spark), max_connections=2), [], DatabaseTable.totals_query
+    panel = panel_of(spark, [row for name in NAMES for sector in "xy" for row in series_rows(name, [1, 2, 3], sector)])
+    if is_own_table:
+        table.replace(panel)
+    else:
+        types = "obs_date VARCHAR(10), country VARCHAR(100), sector VARCHAR(100)"
+        writer = panel.withColumn("obs_date", F.col("obs_date").cast("string")).write
+        writer.option("createTableColumnTypes", types).jdbc(f"{table.url};create=true", table.name)
+        for column in EMISSIONS.columns:
+            table._execute(spark, f'RENAME COLUMN {table.name}."{column}" TO {column}')
+    monkeypatch.setattr(DatabaseTable, "totals_query", lambda *given: queries.append(make_query(*given)) or queries[-1])
+
+    # The last name is a made-up injection attempt.
+    names = [NAMES[0], NAMES[4], NAMES[4], TOO_LONG, "x') OR ('a' = 'a"]
+    totals = table.read_daily_totals(spark.createDataFrame([(name,) for name in names], "country string"))
+    assert sorted(tuples(totals)) == [(name, day(n), 2.0 * n + 2) for name in names[:2] for n in range(3)]
+    assert len(queries) == 2
+    for query in queries:
+        assert "country IN (SELECT" in query and "Hara" not in query and ("SUM(" in query) == is_own_table
+
+
+def open_table(spark, folder, resolve=None) -> KeyedTable:
+    return KeyedTable(spark, str(folder), EMISSIONS.schema, EMISSIONS.key, "obs_date", resolve)
+
+
+def test_an_upsert_writes_only_its_own_rows_and_compaction_changes_none(spark, tmp_path):
     rows = [row for name in NAMES for row in series_rows(name, range(60))]
-    open_table(spark, tmp_path).upsert(panel_of(spark, rows))
-    before = file_times(tmp_path / "data")
+    open_table(spark, tmp_path).create_if_absent(panel_of(spark, rows))
+    before = file_times(tmp_path)
 
-    setting(BUCKETS_SETTING, 7)
     table, revised = open_table(spark, tmp_path), (*rows[0][:3], -1.0)
-    table.upsert(panel_of(spark, [revised]))
+    for row in ((*rows[0][:3], 99.0), revised):
+        table.upsert(panel_of(spark, [row]))
     assert sorted(tuples(table.read())) == sorted([revised, *rows[1:]])
-    assert len(before) > 4 and len(before.items() - file_times(tmp_path / "data").items()) == 1
+    assert before.items() <= file_times(tmp_path).items() and spark.read.parquet(f"{tmp_path}/delivery-*").count() == 2
+
+    superseded = table.compact()
+    assert sorted(tuples(table.read())) == sorted([revised, *rows[1:]])
+    assert len(superseded) == 3 and not any(old in path for old in superseded for path in table.read().inputFiles())
+    assert table.compact() == []
+    table.upsert(panel_of(spark, rows[:1]))
+    assert sorted(tuples(table.read())) == sorted(rows)
 
 
 def test_rivals_for_a_key_are_resolved_with_the_stored_row(spark, tmp_path):
     def largest(rivals):
         return rivals.groupBy(EMISSIONS.key).agg(F.max("mtco2_per_day").alias("mtco2_per_day"))
 
-    table = open_table(spark, tmp_path)
-    table.upsert(panel_of(spark, series_rows("A", [5, 5]) + series_rows("A", [1])), largest)
-    table.upsert(panel_of(spark, series_rows("A", [4, 6, 1]) + series_rows("A", [0, 7, 2])), largest)
+    table = open_table(spark, tmp_path, largest)
+    table.upsert(panel_of(spark, series_rows("A", [5, 5]) + series_rows("A", [1])))
+    table.compact()
+    table.upsert(panel_of(spark, series_rows("A", [4, 6, 1]) + series_rows("A", [0, 7, 2])))
     assert sorted(tuples(table.read())) == series_rows("A", [5, 7, 2])
 
 
-def test_a_stop_in_the_middle_of_an_overwrite_loses_nothing(spark, monkeypatch, tmp_path):
-    def destroy_files_and_stop(*_):
-        for path in (tmp_path / "data").rglob("part-*"):
-            path.write_bytes(b"")
-        raise KeyboardInterrupt
-
+def test_unfinished_deliveries_and_compactions_do_not_count(spark, tmp_path):
     table = open_table(spark, tmp_path)
     table.upsert(panel_of(spark, series_rows("A", [1, 2])))
-    monkeypatch.setattr(table, "_write", destroy_files_and_stop)
-    with pytest.raises(KeyboardInterrupt):
-        table.upsert(panel_of(spark, series_rows("A", [9])))
+    for unfinished in ("delivery-2-stopped", "base-1-stopped"):
+        (tmp_path / unfinished).mkdir()
+        (tmp_path / unfinished / "part-0.parquet").write_bytes(b"cut off")
+    assert sorted(tuples(table.read())) == series_rows("A", [1, 2])
+    table.upsert(panel_of(spark, series_rows("A", [9])))
     assert sorted(tuples(open_table(spark, tmp_path).read())) == series_rows("A", [9, 2])
