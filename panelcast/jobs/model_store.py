@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpec
 from panelcast.operators import forests
 from panelcast.operators.histories import pack_histories
-from panelcast.session import materialize
+from panelcast.operators.joins import balanced_join
+from panelcast.session import materialize, stored
 from panelcast.sources.parquet import read_or_empty
 
 log = logging.getLogger(__name__)
@@ -28,13 +29,13 @@ def save_missing_models(
     config: ForecastConfig = DEFAULT_CONFIG,
     series_per_commit: int | None = None,
 ) -> int:
-    """Append a model for each series that has none trained through its last day; returns how many.
+    """Append a model for each series that has none fitted to these days with these settings; returns how many.
 
     The work is committed in parts, so a stopped run resumes with the series that are still missing. A model's
     trees go into one file, and are therefore saved all or not at all.
     """
-    spark, version = series.sparkSession, [*spec.series_key, "trained_through"]
-    histories = forests.with_trained_through(pack_histories(series, spec, config))
+    spark, version = series.sparkSession, [*spec.series_key, "fingerprint"]
+    histories = _fingerprinted_histories(series, estimator, spec, config)
     missing = materialize(histories.join(read_models(spark, folder, spec), version, "left_anti"))
     n_missing = missing.count()
     series_per_commit = series_per_commit or _FITS_PER_CORE_AND_COMMIT * spark.sparkContext.defaultParallelism
@@ -47,15 +48,24 @@ def save_missing_models(
 
 
 def read_models(spark: SparkSession, folder: str, spec: PanelSpec = EMISSIONS) -> DataFrame:
-    """All saved trees, those of earlier ``trained_through`` dates included."""
-    return read_or_empty(spark, folder, f"{spec.series_schema}, trained_through date, {forests.FITTED_SCHEMA}")
+    """All saved trees, those fitted to earlier data or with other settings included."""
+    schema = f"{spec.series_schema}, fingerprint bigint, trained_through date, {forests.FITTED_SCHEMA}"
+    return read_or_empty(spark, folder, schema)
 
 
 def forecast_next_day(
-    series: DataFrame, folder: str, spec: PanelSpec = EMISSIONS, config: ForecastConfig = DEFAULT_CONFIG
+    series: DataFrame, estimator, folder: str, spec: PanelSpec = EMISSIONS, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Predict the day after each series' last from the model saved for it, with that model's training range."""
-    day = [*spec.series_key, spec.date]
+    day, version = [*spec.series_key, spec.date], [*spec.series_key, "fingerprint"]
+    current = stored(_fingerprinted_histories(series, estimator, spec, config).select(version), "model-versions")
     saved = read_models(series.sparkSession, folder, spec).withColumn(spec.date, F.date_add("trained_through", 1))
+    saved = balanced_join(saved, current, version, "left_semi", spread_by=["tree_id"])
     training = saved.where(F.col("tree_id") == 0).select(*day, "n_train", "train_min", "train_max")
     return training.join(forests.predict_next_day(series, saved, spec, config), day)
+
+
+def _fingerprinted_histories(series: DataFrame, estimator, spec: PanelSpec, config: ForecastConfig) -> DataFrame:
+    """A model's ``fingerprint`` hashes all that it depends on. An estimator's ``repr`` must show its settings."""
+    settings = F.lit(repr((estimator, config.features)))
+    return pack_histories(series, spec, config).withColumn("fingerprint", F.xxhash64(settings, "first_date", "days.y"))

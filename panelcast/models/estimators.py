@@ -4,6 +4,7 @@ An estimator is any picklable object with ``fit(x, y)`` and ``predict(x)``. One
 series faster together offers ``fit_each(samples)`` instead, and returns one fitted model per sample.
 """
 
+import copy
 from dataclasses import dataclass
 
 import numpy as np
@@ -16,6 +17,16 @@ Sample = tuple[np.ndarray, np.ndarray]
 ROWS_PER_PASS = 8192
 
 
+def fit_each(estimator, samples: list[Sample]) -> list:
+    """One fitted model per sample, from an estimator of either kind."""
+    if hasattr(estimator, "fit_each"):
+        return estimator.fit_each(samples)
+    models = [copy.deepcopy(estimator) for _ in samples]
+    for model, sample in zip(models, samples):
+        model.fit(*sample)
+    return models
+
+
 @dataclass(frozen=True)
 class RandomForest:
     """The mean of trees grown on bootstrap samples, with every predictor open to every split."""

@@ -5,7 +5,6 @@ scores and feature rankings are derived from the runs by Spark. The fitted trees
 the data, never leave their task.
 """
 
-import copy
 import time
 from collections.abc import Callable, Collection, Iterator, Mapping
 from functools import partial
@@ -17,7 +16,7 @@ from pyspark.sql import functions as F
 from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpec
 from panelcast.models.arima import expected_changes, fit_orders
 from panelcast.models.attribution import impurity_importance, shapley_values
-from panelcast.models.estimators import BoostedTrees, RandomForest
+from panelcast.models.estimators import BoostedTrees, RandomForest, fit_each
 from panelcast.models.trees import Trees
 from panelcast.operators.evaluation import ARIMA, BOOSTING, FOREST, REGULARIZED_BOOSTING, regression_metrics
 from panelcast.operators.histories import Columns, History, map_histories
@@ -37,6 +36,7 @@ _RUN_FIELDS = {
     "q": "int",
     "n_train": "bigint",
     "n_parameters": "bigint",
+    "steps_per_forecast": "double",
     "fit_seconds": "double",
     "failure": "string",
     "first_test_no": "int",
@@ -117,6 +117,7 @@ def _forecast_arima(lot: list[History]) -> Iterator[dict]:
             "p": p,
             "q": q,
             "n_parameters": p + q + 1,
+            "steps_per_forecast": p + q,
             "fit_seconds": time.process_time() - started,
             "prediction": train[-1] + expected_changes(fit, np.diff(train), n_test)[-n_test:].cumsum(),
             "one_step": (y[:-1] + expected_changes(fit, np.diff(y)))[-n_test:],
@@ -128,12 +129,7 @@ def _forecast_tabular(estimator, warm_up: int, explain: bool, lot: list[History]
         raise ValueError("no training day has predictors")
     samples = [(x[warm_up : split + 1].copy(), y[warm_up : split + 1].copy()) for y, x, split in lot]
     started = time.process_time()
-    if hasattr(estimator, "fit_each"):
-        models = estimator.fit_each(samples)
-    else:
-        models = [copy.deepcopy(estimator) for _ in samples]
-        for model, sample in zip(models, samples):
-            model.fit(*sample)
+    models = fit_each(estimator, samples)
     fit_seconds = (time.process_time() - started) / len(lot)
 
     for model, history in zip(models, lot):
@@ -144,6 +140,7 @@ def _forecast_tabular(estimator, warm_up: int, explain: bool, lot: list[History]
         run = {"fit_seconds": fit_seconds, "prediction": prediction, "one_step": prediction}
         if isinstance(model, Trees):
             run["n_parameters"] = len(model.feature)
+            run["steps_per_forecast"] = model.decisions_per_prediction()
         if explain:
             run["importance"] = impurity_importance(model, x.shape[1])
             run["mean_abs_shap"] = np.abs(shapley_values(model, x)[0]).mean(axis=0)

@@ -10,27 +10,32 @@ from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpe
 from panelcast.functions.periods import days_spanned
 from panelcast.operators.features import feature_table
 from panelcast.operators.series import daily_series, split_day_no
-from panelcast.operators.tuning import compute_partitions
 from panelcast.session import materialize
 
-# A relative change beyond this is a spike. Training on its full size would pull whole leaves off course.
-_LARGEST_CHANGE = 1.0
-
 
 def pooled_forest() -> RandomForestRegressor:
-    return RandomForestRegressor(numTrees=100, maxDepth=10, minInstancesPerNode=25, seed=42)
+    """The per-series forest's settings. MLlib chooses each threshold among ``maxBins`` quantiles."""
+    return RandomForestRegressor(numTrees=100, maxDepth=10, featureSubsetStrategy="all", maxBins=64, seed=42)
 
 
 def pooled_forecast(
-    panel: DataFrame, regressor: Estimator, spec: PanelSpec = EMISSIONS, config: ForecastConfig = DEFAULT_CONFIG
+    panel: DataFrame,
+    regressor: Estimator,
+    spec: PanelSpec = EMISSIONS,
+    config: ForecastConfig = DEFAULT_CONFIG,
+    n_partitions: int | None = None,
 ) -> DataFrame:
     """Train any MLlib regressor through the split day of the whole panel's span, and predict every later day.
 
     Series differ in size by orders of magnitude, so the model sees and predicts distances from the recent
     mean, in units of the recent level. If there is no day to train on, that mean is the prediction.
+
+    Bootstrap samples are drawn by partition, so ``n_partitions`` is part of the seed. It defaults to 8 plus one
+    for every million rows of the panel, which gives the same model on any cluster.
     """
     first, last = F.min(spec.date), F.max(spec.date)
-    split_date = panel.select(F.date_add(first, split_day_no(config, days_spanned(first, last)))).first()[0]
+    split_day = F.date_add(first, split_day_no(config, days_spanned(first, last)))
+    split_date, n_rows = panel.select(split_day, F.count("*")).first()
     *lags, mean, deviation = config.history_features
     centre, level = F.col(mean), F.abs(mean) + F.col(deviation)
 
@@ -40,16 +45,16 @@ def pooled_forecast(
     scaled = {f"relative_{name}": relative(F.col(name) - centre) for name in lags}
     scaled[f"relative_{deviation}"] = relative(F.col(deviation))
     inputs, day = ["day_of_week", *scaled, mean, "month_no"], [*spec.series_key, spec.date]
-    # Bootstrap samples are drawn by partition and position, so both are pinned for reruns to agree. This order
-    # also sends neighbouring rows down the same branches, which halves the training time.
+    # The draws depend on a row's position too. This order also sends neighbouring rows down the same branches,
+    # which halves the training time.
     rows = materialize(
         feature_table(daily_series(panel, spec), spec, config)
         .withColumns(scaled)
-        .repartition(compute_partitions(panel), *day)
+        .repartition(n_partitions or 8 + n_rows // 10**6, *day)
         .sortWithinPartitions(*inputs, *day)
     )
     vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
-    label = F.greatest(F.least(relative(F.col("y") - centre), F.lit(_LARGEST_CHANGE)), F.lit(-_LARGEST_CHANGE))
+    label = relative(F.col("y") - centre)
     train = vectors.where(F.col(spec.date) <= split_date).select("features", label.alias("label"))
     test = vectors.where(F.col(spec.date) > split_date)
 

@@ -68,9 +68,8 @@ def tradeoff(
 
     All models forecast the same days one step ahead. ``error_vs_naive`` is the geometric mean, over the series
     that vary, of the mean absolute error divided by that of repeating the previous day. ``mean_parameters``
-    counts coefficients or tree nodes; the fewer, the easier a model is to read. ``relative_cost`` is the geometric
-    mean of fitting time and size, each over the lowest. Among the models that fail least and whose error is within
-    ``slack`` of the best, the one with the lowest cost is recommended.
+    counts coefficients or tree nodes. ``steps_per_forecast`` counts the terms or decisions that a reader follows to
+    retrace one forecast; the fewer, the easier the model is to interpret. See ``recommend`` for the choice.
     """
     days = predictions(run_models(histories, TREE_MODELS, config, arima=True), spec)
     shared = days.where(F.col(spec.date) > F.date_add("first_date", F.col("split_no")))
@@ -78,6 +77,7 @@ def tradeoff(
         F.try_divide(F.sum(_error("one_step")), F.sum(_error("previous"))).alias("error_vs_naive"),
         F.max("fit_seconds").alias("fit_seconds"),
         F.max("n_parameters").alias("n_parameters"),
+        F.max("steps_per_forecast").alias("steps_per_forecast"),
         F.bool_or(F.col("failure").isNotNull()).alias("has_failed"),
     )
     error = F.col("error_vs_naive")
@@ -90,13 +90,19 @@ def tradeoff(
         F.exp(F.avg(F.log(error))).alias("error_vs_naive"),
         F.avg("fit_seconds").alias("mean_fit_seconds"),
         F.avg("n_parameters").alias("mean_parameters"),
+        F.avg("steps_per_forecast").alias("steps_per_forecast"),
     )
-    return _with_recommendation(models, slack)
+    return recommend(models, slack)
 
 
-def _with_recommendation(models: DataFrame, slack: float) -> DataFrame:
-    """These windows see one row per model."""
-    error, seconds, size = F.col("error_vs_naive"), F.col("mean_fit_seconds"), F.col("mean_parameters")
+def recommend(models: DataFrame, slack: float) -> DataFrame:
+    """Among the models that fail least and whose error is within ``slack`` of the best, mark the least costly.
+
+    ``relative_cost`` is the geometric mean of fitting time, size and steps per forecast, each over the lowest.
+    The windows here see one row per model.
+    """
+    error, seconds = F.col("error_vs_naive"), F.col("mean_fit_seconds")
+    size, steps = F.col("mean_parameters"), F.col("steps_per_forecast")
 
     def over_lowest(figure: Column) -> Column:
         return F.try_divide(figure, F.min(figure).over(Window.partitionBy()))
@@ -104,9 +110,9 @@ def _with_recommendation(models: DataFrame, slack: float) -> DataFrame:
     best_error = F.first(error).over(Window.orderBy("n_failed", error.asc_nulls_last()))
     rated = models.withColumns(
         {
-            "relative_cost": F.sqrt(over_lowest(seconds) * over_lowest(size)),
+            "relative_cost": F.cbrt(over_lowest(seconds) * over_lowest(size) * over_lowest(steps)),
             "explained_by": F.when(F.col("model_name") == ARIMA, "its coefficients").otherwise("exact Shapley values"),
-            "interpretability_rank": F.rank().over(Window.orderBy(size.asc_nulls_last())),
+            "interpretability_rank": F.rank().over(Window.orderBy(steps.asc_nulls_last())),
             "is_accurate_enough": F.coalesce(error <= (1 + slack) * best_error, F.lit(False)),
         }
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelcast.session import materialize, shuffle_partitions, sql_settings
 
 _LEAST_BYTES_PER_EXTRA_TASK = 2**20
+_MOST_TASKS_PER_CORE = 32
 
 
 def estimated_bytes(frame: DataFrame) -> int:
@@ -24,10 +25,21 @@ def compute_partitions(frame: DataFrame) -> int:
     """Task count for work on ``frame`` that is heavy on CPU and light on bytes.
 
     Adaptive execution merges partitions by size, which would queue all model fits on a few cores. This gives every
-    core a task, and grows with the input up to ``spark.sql.shuffle.partitions``.
+    core a task, and grows with the estimated size up to ``spark.sql.shuffle.partitions``. Large input files raise it
+    further, to many tasks per core, so that a lost task repeats little work.
     """
     cores, most = frame.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(frame.sparkSession)
-    return cores if most <= cores else max(cores, min(most, estimated_bytes(frame) // _LEAST_BYTES_PER_EXTRA_TASK))
+    by_estimate = min(most, estimated_bytes(frame) // _LEAST_BYTES_PER_EXTRA_TASK) if most > cores else cores
+    by_files = min(_MOST_TASKS_PER_CORE * cores, _file_bytes(frame) // _LEAST_BYTES_PER_EXTRA_TASK)
+    return max(cores, by_estimate, by_files)
+
+
+def _file_bytes(frame: DataFrame) -> int:
+    """The size of the largest table of files that ``frame`` reads, which no join inflates."""
+    leaves = frame._jdf.queryExecution().analyzed().collectLeaves()
+    leaves = map(leaves.apply, range(leaves.size()))
+    tables = [leaf.relation() for leaf in leaves if leaf.nodeName() == "LogicalRelation"]
+    return max((table.sizeInBytes() for table in tables if "HadoopFs" in table.getClass().getName()), default=0)
 
 
 def on_all_cores(frame: DataFrame, unique_columns: Sequence[str]) -> DataFrame:

@@ -1,6 +1,7 @@
 """Queries that fit models to every country with at least 90 days of history, and test them on its last fifth."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from panelcast.operators.backtest import TREE_MODELS, tree_models
 from panelcast.operators.evaluation import BOOSTING, FOREST, METRICS, REGULARIZED_BOOSTING
 from panelcast.operators.features import holdout_features
 from panelcast.operators.histories import pack_histories
+from panelcast.operators.model_search import search_settings
 from panelcast.operators.pooled import pooled_forecast, pooled_forest
 from panelcast.operators.series import daily_series, long_enough
 from panelcast.plans.tables import read_facts
@@ -67,9 +69,9 @@ def sector_level_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return _tree_forecast(spark, data_dir, BOOSTING, EMISSIONS.by_category())
 
 
-def pooled_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def pooled_forest_forecast(spark: SparkSession, data_dir: str, n_partitions: int | None = None) -> DataFrame:
     """Forecasts from one forest trained on all countries, which covers short histories too."""
-    return pooled_forecast(read_facts(spark, data_dir), pooled_forest())
+    return pooled_forecast(read_facts(spark, data_dir), pooled_forest(), n_partitions=n_partitions)
 
 
 def custom_estimator_backtest(
@@ -115,6 +117,14 @@ def accuracy_cost_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     return studies.tradeoff(_histories(spark, data_dir))
 
 
+def model_settings_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each country's best lags and depth of boosted trees on validation days, and their score on the hold-out."""
+    by_depth = {str(depth): replace(TREE_MODELS[BOOSTING], max_depth=depth) for depth in (2, 3, 4)}
+    results = search_settings(daily_series(read_facts(spark, data_dir)), [(1, 7, 30), (1, 2, 3, 7, 14, 30)], by_depth)
+    results = results.withColumnRenamed("model_name", "max_depth")
+    return results.withColumn("max_depth", results.max_depth.cast("int"))
+
+
 def forest_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which predictors drive each country's forest, by impurity importance and by Shapley values."""
     runs = backtest.run_models(_histories(spark, data_dir), tree_models(FOREST), explain=[FOREST])
@@ -129,4 +139,4 @@ def next_day_forecast(spark: SparkSession, data_dir: str, model_folder: str | No
     """
     series, folder = _series(spark, data_dir), model_folder or new_work_folder(spark, "models")
     model_store.save_missing_models(series, TREE_MODELS[FOREST], folder)
-    return model_store.forecast_next_day(series, folder)
+    return model_store.forecast_next_day(series, TREE_MODELS[FOREST], folder)

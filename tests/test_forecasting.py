@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from panelcast import ForecastConfig, PanelSpec
 from panelcast.jobs import model_store
 from panelcast.models.estimators import BoostedTrees, RandomForest
-from panelcast.operators import backtest
+from panelcast.operators import backtest, studies
 from panelcast.operators.histories import pack_histories
+from panelcast.operators.model_search import search_settings
 from panelcast.operators.pooled import pooled_forecast, pooled_forest
 from panelcast.operators.series import daily_series
 from panelcast.plans import forecasting
@@ -159,10 +160,49 @@ def test_tradeoff_recommends_the_cheapest_accurate_model(spark, sample_dir, samp
     assert set(models.index) == {"ARIMA", *TREE_QUERIES} and (models.n_series == len(sample_series)).all()
     assert (models.mean_fit_seconds > 0).all() and models.interpretability_rank["ARIMA"] == 1
     accurate = models[models.error_vs_naive <= 1.05 * models.error_vs_naive.min()]
-    cheapest = (accurate.mean_parameters * accurate.mean_fit_seconds).idxmin()
+    cheapest = (accurate.mean_parameters * accurate.mean_fit_seconds * accurate.steps_per_forecast).idxmin()
     assert list(models.index[models.is_recommended]) == [cheapest]
 
 
+@pytest.mark.parametrize(("steps", "winner"), [(10.0, "quick"), (30.0, "legible")])
+def test_interpretability_can_change_the_recommendation(spark, steps, winner):
+    rows = [("quick", 0, 0.5, 1.0, 9.0, steps), ("legible", 0, 0.52, 2.0, 9.0, 10.0), ("crude", 0, 0.9, 0.1, 3.0, 2.0)]
+    names = ["model_name", "n_failed", "error_vs_naive", "mean_fit_seconds", "mean_parameters", "steps_per_forecast"]
+    rated = studies.recommend(spark.createDataFrame(rows, names), slack=0.05)
+    assert tuples(rated.where("is_recommended").select("model_name")) == [(winner,)]
+
+
+def test_the_settings_search_selects_by_validation_and_beats_the_naive_forecast(spark, tiny_dir):
+    results = forecasting.model_settings_search(spark, tiny_dir).toPandas()
+    series = brute_force.daily_series(tiny_dir)
+    assert set(results.country) == series.keys()
+    for country, rows in results.groupby("country"):
+        y, rows = series[country].values, rows.sort_values(["lag_days", "max_depth"], ascending=[False, True])
+        fitted, split = 3 * len(y) // 5 + 1, 4 * len(y) // 5 + 1
+        assert list(rows.is_selected) == list(rows.test_rmse.notna()) == list(range(6) == rows.validation_rmse.argmin())
+        assert set(zip(rows.n_validation, rows.n_test)) == {(split - fitted, len(y) - split)}
+        np.testing.assert_allclose(rows.naive_rmse, brute_force.metrics(y[split:], y[split - 1 : -1])[1], atol=1e-12)
+    selected = results[results.is_selected]
+    assert selected.test_rmse.sum() < selected.naive_rmse.sum()
+
+
+def test_the_search_picks_the_lag_that_repeats_and_never_looks_at_test_days(spark):
+    values = np.resize([1.0, 5.0, 2.0, 1.0, 9.0, 4.0, 1.0, 7.0, 3.0, 8.0, 6.0], 100)
+    rows = series_rows("A", values) + series_rows("B", np.where(np.arange(100) > 80, 50.0, values))
+
+    class FirstPredictor:
+        def fit(self, x, y):
+            self.n_train = len(y)
+
+        def predict(self, x):
+            return x[:, 0] + self.n_train / 1000
+
+    results = search_settings(daily_series(panel_of(spark, rows)), [(1, 30), (11, 1)], {"copy": FirstPredictor()})
+    chosen = results.where("is_selected").select("country", "lag_days", "validation_rmse", "test_rmse")
+    shifted = brute_force.metrics(np.full(19, 50.0), np.append(values[70:81], [50.0] * 8) + 0.051)[1]
+    assert_same_rows(tuples(chosen), [("A", "11,1", 0.031, 0.051), ("B", "11,1", 0.031, shifted)])
+
+
 def run(spark, rows, estimators, **options):
     return backtest.run_models(pack_histories(daily_series(panel_of(spark, rows))), estimators, **options)
 
@@ -235,6 +275,15 @@ def test_pooled_boosting_carries_a_rhythm_over_to_a_new_country_of_another_size(
     np.testing.assert_allclose(new.prediction, new.actual, rtol=0.05)
 
 
+def test_the_pooled_forest_does_not_depend_on_the_cluster(spark, setting):
+    panel = panel_of(spark, [row for seed in range(3) for row in series_rows(str(seed), seasonal(55, seed))])
+    forest = pooled_forest().setNumTrees(5)
+    forecasts = sorted(tuples(pooled_forecast(panel, forest)))
+    assert np.mean([abs(actual - prediction) for _, _, actual, prediction in forecasts]) < 0.3
+    setting("spark.sql.shuffle.partitions", 29)
+    assert_same_rows(tuples(pooled_forecast(panel.repartition(3), forest)), forecasts)
+
+
 def test_pooled_forest_without_training_days_predicts_the_recent_mean(spark):
     forecasts = pooled_forecast(panel_of(spark, series_rows("A", range(32))), pooled_forest())
     assert sorted(tuples(forecasts)) == [("A", day(30), 30.0, 26.0), ("A", day(31), 31.0, 27.0)]
@@ -264,5 +313,14 @@ def test_model_store_fits_only_what_is_missing_or_out_of_date(spark, tmp_path):
     history = pd.Series(values, pd.date_range(day(0), periods=101))
     [unsaved] = forest.fit_each([(brute_force.predictor_rows(history, 30), values[30:])])
     [prediction] = unsaved.predict(np.array([brute_force.predictors(values, pd.Timestamp(day(101)))]))
-    forecasts = model_store.forecast_next_day(series, folder).select("country", "obs_date", "prediction")
+    forecasts = model_store.forecast_next_day(series, forest, folder).select("country", "obs_date", "prediction")
     assert_same_rows(tuples(forecasts), [(country, day(101), prediction) for country in "ABC"], tolerance=1e-12)
+
+
+def test_a_revised_value_or_a_changed_setting_refits_exactly_the_models_it_affects(spark, tmp_path):
+    values, forest, folder = seasonal(100, seed=1), RandomForest(n_trees=3), str(tmp_path)
+    old, new = (daily_series(panel_of(spark, series_rows("A", values) + series_rows("B", n * values))) for n in (1, 10))
+    assert [model_store.save_missing_models(series, forest, folder) for series in (old, new, new)] == [2, 1, 0]
+    assert model_store.save_missing_models(new, RandomForest(n_trees=3, max_depth=2), folder) == 2
+    a, b = sorted(model_store.forecast_next_day(new, forest, folder).collect())
+    assert b.train_max == pytest.approx(10 * a.train_max) and b.prediction == pytest.approx(10 * a.prediction, rel=0.05)
