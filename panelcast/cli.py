@@ -3,15 +3,17 @@
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.config import EMISSIONS
+from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig
 from panelcast.errors import DataError
-from panelcast.jobs import loads, reports
-from panelcast.operators.cleaning import clean_panel, normalize_columns
+from panelcast.jobs import comparisons, loads, reports
+from panelcast.operators.backtest import TREE_MODELS, tree_models
+from panelcast.operators.cleaning import clean_panel
 from panelcast.plans.catalog import named_queries
-from panelcast.plans.tables import parse_sheet_rows
+from panelcast.plans.tables import REPORT_SECTORS, REPORT_YEARS, parse_sheet_rows
 from panelcast.session import get_session
 from panelcast.sources.csv_reports import write_csv
 from panelcast.sources.database import DatabaseTable
@@ -33,7 +35,7 @@ def load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def load_sheet_rows(spark: SparkSession, options: argparse.Namespace) -> None:
     """Replace the fact table with the first valid row of each key in a table of raw sheet rows."""
-    rows = parse_sheet_rows(normalize_columns(spark.read.parquet(options.sheet_rows)))
+    rows = parse_sheet_rows(spark.read.parquet(options.sheet_rows))
     loads.load_sheet_rows(rows, _listed(spark, options), _fact_table(options))
 
 
@@ -45,7 +47,8 @@ def publish(spark: SparkSession, options: argparse.Namespace) -> None:
 def study_target(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run everything for one country: clean, load, analyse, fit three models and pick the best."""
     table, listed = _fact_table(options), _listed(spark, options)
-    reports.run_target_study(spark, options.workbooks, options.output, options.target, table, listed).show()
+    settings = _model_settings(options)
+    reports.run_target_study(spark, options.workbooks, options.output, options.target, table, listed, **settings).show()
 
 
 def export_dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -56,7 +59,12 @@ def export_dashboard(spark: SparkSession, options: argparse.Namespace) -> None:
         rows, _ = loads.clean_workbooks(spark, options.workbooks, options.output, listed)
         return clean_panel(rows, None, WORKBOOK_POSITION).select(EMISSIONS.columns)
 
-    reports.export_dashboard(spark, build_clean, options.output, options.target, listed)
+    reports.export_dashboard(spark, build_clean, options.output, options.target, listed, **_model_settings(options))
+
+
+def compare(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Write the five comparisons of all countries as CSV reports, in display order."""
+    comparisons.write_comparisons(spark.read.parquet(options.facts), options.output, REPORT_YEARS, REPORT_SECTORS)
 
 
 def list_queries(_spark: None, _options: argparse.Namespace) -> None:
@@ -67,7 +75,7 @@ def list_queries(_spark: None, _options: argparse.Namespace) -> None:
 
 def query(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a ready-made query over a folder of Parquet tables; write its result as CSV, or preview it."""
-    result = named_queries()[options.name](spark, options.data_dir)
+    result = comparisons.in_display_order(options.name, named_queries()[options.name](spark, options.data_dir))
     if options.csv:
         write_csv(result, f"{options.csv}/{options.name}")
     else:
@@ -78,6 +86,13 @@ def _listed(spark: SparkSession, options: argparse.Namespace) -> DataFrame | Non
     return spark.read.parquet(options.selected) if options.selected else None
 
 
+def _model_settings(options: argparse.Namespace) -> dict:
+    models = tree_models(*options.models)
+    seeded = {name: replace(model, seed=options.seed) for name, model in models.items() if hasattr(model, "seed")}
+    config = ForecastConfig(tuple(options.lags), options.window, options.train_fraction)
+    return {"estimators": models | seeded, "config": config}
+
+
 def _fact_table(options: argparse.Namespace) -> FactTable:
     database, _, name = options.table.rpartition(".")
     return FactTable(database or "default", name)
@@ -96,15 +111,22 @@ _ARGUMENTS = {
     "--csv": {"help": "write the whole result to a folder of the query's name in this one"},
     "--selected": {"help": "Parquet table whose country column lists the countries to keep (default: all)"},
     "--table": {"help": "the fact table (default: %(default)s)", "default": "emissions.daily_emissions"},
+    "--models": {"help": "tree models", "nargs": "+", "choices": TREE_MODELS, "default": list(reports.REPORT_MODELS)},
+    "--lags": {"help": "days back that the trees see", "nargs": "+", "type": int, "default": DEFAULT_CONFIG.lags},
+    "--window": {"help": "days of the rolling mean and deviation", "type": int, "default": DEFAULT_CONFIG.window},
+    "--train-fraction": {"help": "share of days to train on", "type": float, "default": DEFAULT_CONFIG.train_fraction},
+    "--seed": {"help": "seed of the forest's samples (default: %(default)s)", "type": int, "default": 42},
 }
+_MODEL_OPTIONS = ["--models", "--lags", "--window", "--train-fraction", "--seed"]
 
 _COMMANDS: dict[Callable, Sequence[str]] = {
     clean_workbooks: ["workbooks", "output", "--selected"],
     load_csv: ["extracts", "output", "--table"],
     load_sheet_rows: ["sheet_rows", "--selected", "--table"],
     publish: ["facts", "url"],
-    study_target: ["workbooks", "output", "target", "--selected", "--table"],
-    export_dashboard: ["workbooks", "output", "target", "--selected"],
+    study_target: ["workbooks", "output", "target", "--selected", "--table", *_MODEL_OPTIONS],
+    export_dashboard: ["workbooks", "output", "target", "--selected", *_MODEL_OPTIONS],
+    compare: ["facts", "output"],
     list_queries: [],
     query: ["name", "data_dir", "--csv"],
 }

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Callable, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,9 +15,9 @@ from panelcast.operators.diagnostics import stationarity
 from panelcast.operators.evaluation import ARIMA, BOOSTING, FOREST
 from panelcast.operators.explorer import slice_rows
 from panelcast.operators.histories import pack_histories
-from panelcast.operators.series import chronological_split, daily_series, history_gate, long_enough, only_entity
+from panelcast.operators.series import chronological_split, daily_series, long_enough, only_entity, series_spans
 from panelcast.operators.suite import standard_analyses
-from panelcast.session import materialize
+from panelcast.session import materialize, run_concurrently
 from panelcast.sources.csv_reports import read_csv, tidy_layout, write_csvs
 from panelcast.sources.fact_table import FactTable
 from panelcast.sources.workbooks import WORKBOOK_POSITION
@@ -26,7 +27,7 @@ log = logging.getLogger(__name__)
 REPORT_MODELS = backtest.tree_models(FOREST, BOOSTING)
 
 # The headers that dashboards expect for the columns of a model comparison.
-_SCORE_HEADERS = {"model_label": "model", "r2": "R2", "rmse": "RMSE", "mae": "MAE", "mape": "MAPE"}
+SCORE_HEADERS = {"model_label": "model", "r2": "R2", "rmse": "RMSE", "mae": "MAE", "mape": "MAPE"}
 
 
 def run_target_study(
@@ -56,20 +57,20 @@ def run_target_study(
     log.info("split of %r: %s", target, bounds.asDict())
 
     series = materialize(daily_series(own, spec))
-    test = materialize(stationarity(series, spec))
+    test, runs = _materialize_together(stationarity(series, spec), _run_all_models(series, estimators, spec, config))
     log.info("stationarity of %r: %s", target, test.first().asDict())
-    runs = _run_all_models(series, estimators, spec, config)
     scores = evaluation.with_is_best(evaluation.rounded_metrics(backtest.scores(runs, spec), 3), spec, digits=3)
     comparison = scores.orderBy(evaluation.model_order()).select(
-        *_SCORE_HEADERS, "model_name", F.lit(bounds.split_date).alias("split_date"), "n_test", "is_best"
+        *SCORE_HEADERS, "model_name", F.lit(bounds.split_date).alias("split_date"), "n_test", "is_best"
     )
     forecasts = backtest.predictions(runs, spec).select("model_name", spec.date, "horizon", "actual", "prediction")
     importance = backtest.attributions(runs, spec, config).select("feature", "importance")
+    analyses = standard_analyses(facts, target, spec, share=materialize)
     reports = {
-        **{f"analyses/{name}": result.in_order() for name, result in standard_analyses(facts, target, spec).items()},
+        **{f"analyses/{name}": result.in_order() for name, result in analyses.items()},
         "split": split,
         "stationarity": test,
-        "model_comparison": comparison.withColumnsRenamed(_SCORE_HEADERS),
+        "model_comparison": comparison.withColumnsRenamed(SCORE_HEADERS),
         "charts/daily_series": series.select(spec.date, "y", "is_interpolated").orderBy(spec.date),
         "charts/forecasts": forecasts.orderBy(evaluation.model_order(), spec.date),
         "charts/feature_importance": importance.orderBy(F.desc("importance"), "feature"),
@@ -97,15 +98,18 @@ def export_dashboard(
     ``skipped``, and fits that raised in ``failed_fits``.
     """
     panel, _ = reuse_or_build(spark, f"{output_folder}/clean_panel", build_clean)
-    runs = _run_all_models(long_enough(daily_series(panel, spec), config), estimators, spec, config)
+    runs = materialize(_run_all_models(long_enough(daily_series(panel, spec), config), estimators, spec, config))
 
     scores = evaluation.rounded_metrics(backtest.scores(runs, spec), 4)
-    comparison = scores.select(*_SCORE_HEADERS, spec.entity, "model_name", "n_test").withColumnsRenamed(_SCORE_HEADERS)
+    comparison = scores.select(*SCORE_HEADERS, spec.entity, "model_name", "n_test").withColumnsRenamed(SCORE_HEADERS)
     models = {name: name for name in (ARIMA, *estimators)}
     wide = evaluation.side_by_side(backtest.predictions(runs, spec), models, spec, anchor=next(iter(estimators)))
     forecasts = wide.select(F.col(spec.date).alias("date"), "actual", *models, spec.entity)
     drivers = backtest.attributions(runs, spec, config)
-    gate = history_gate(panel, panel if listed is None else listed, spec, config)
+    comparison, forecasts, drivers = _materialize_together(comparison, forecasts, drivers)
+    spans = series_spans(panel, spec).select(spec.entity, "n_days")
+    if listed is not None:
+        spans = listed.select(spec.entity).distinct().join(spans, spec.entity, "left").fillna({"n_days": 0})
 
     def of_all(rows: DataFrame, *order) -> DataFrame:
         return rows.orderBy(spec.entity, *order)
@@ -122,7 +126,7 @@ def export_dashboard(
         "forecasts": of_target(forecasts, "date"),
         "feature_importance": of_target(drivers, F.desc("importance"), "feature").select("feature", "importance"),
         "shap_importance": of_target(drivers, "shap_rank").select("feature", "mean_abs_shap"),
-        "skipped": gate.where(~F.col("is_modelled")).select(spec.entity, "n_days"),
+        "skipped": spans.where(F.col("n_days") < config.min_days),
         "failed_fits": runs.where(F.col("failure").isNotNull()).select(spec.entity, "model_name", "failure"),
     }
     write_csvs(reports, output_folder)
@@ -134,11 +138,15 @@ def export_dashboard(
 
 def _read_comparison(spark: SparkSession, folder: str, other_columns: str) -> DataFrame:
     written = read_csv(spark, folder, f"model string, R2 double, RMSE double, MAE double, MAPE double, {other_columns}")
-    return written.withColumnsRenamed({header: name for name, header in _SCORE_HEADERS.items()})
+    return written.withColumnsRenamed({header: name for name, header in SCORE_HEADERS.items()})
 
 
 def _run_all_models(
     series: DataFrame, estimators: Mapping[str, object], spec: PanelSpec, config: ForecastConfig
 ) -> DataFrame:
     histories = pack_histories(series, spec, config)
-    return materialize(backtest.run_models(histories, estimators, config, arima=True, explain=[FOREST]))
+    return backtest.run_models(histories, estimators, config, arima=True, explain=[FOREST])
+
+
+def _materialize_together(*frames: DataFrame) -> list[DataFrame]:
+    return run_concurrently(frames[0].sparkSession, [partial(materialize, frame) for frame in frames])

@@ -1,5 +1,6 @@
 """The seven standard analyses of one target entity."""
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 
@@ -21,11 +22,17 @@ class Analysis:
         return self.rows.orderBy(*self.order)
 
 
-def standard_analyses(panel: DataFrame, target: str, spec: PanelSpec = EMISSIONS) -> dict[str, Analysis]:
-    """Totals of all entities, and six views of ``target``, whose filter is pushed down to the scan."""
+def standard_analyses(
+    panel: DataFrame, target: str, spec: PanelSpec = EMISSIONS, share: Callable[[DataFrame], DataFrame] | None = None
+) -> dict[str, Analysis]:
+    """Totals of all entities, and six views of ``target``, whose filter is pushed down to the scan.
+
+    Five start from the same daily totals, which a plan that holds them all computes once. To run them as separate
+    jobs, pass a function such as ``materialize`` to ``share`` those.
+    """
     own = panel.where(F.col(spec.entity) == target)
-    # Five analyses start from the same daily totals, so a plan that holds them all computes those once.
     days = analytics.daily_totals(own, spec).withColumnRenamed("total", spec.value)
+    days = share(days) if share else days
     largest_first = F.desc("total")
 
     def of_target(result: DataFrame, *order: Column | str) -> Analysis:

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from panelcast.config import PanelSpec
 from panelcast.functions.numeric import is_finite
-from panelcast.operators import analytics, sketches
+from panelcast.jobs import comparisons
+from panelcast.operators import analytics, anomalies, sketches
 from panelcast.operators.joins import balanced_join
 from panelcast.operators.suite import stack_analyses, standard_analyses
 from panelcast.plans.tables import DEFAULT_TARGET, REPORT_SECTORS, REPORT_YEARS, read_facts, read_table
-from panelcast.session import materialize
+from panelcast.session import materialize, new_work_folder
 
 log = logging.getLogger(__name__)
 
@@ -115,6 +116,19 @@ def analysis_suite(spark: SparkSession, data_dir: str, target: str = DEFAULT_TAR
     return results
 
 
+def comparison_reports(spark: SparkSession, data_dir: str, output_folder: str | None = None) -> DataFrame:
+    """The five comparisons of all countries, written as reports in display order and read back number by number."""
+    folder = output_folder or new_work_folder(spark, "comparisons")
+    reports = comparisons.write_comparisons(read_facts(spark, data_dir), folder, REPORT_YEARS, REPORT_SECTORS)
+    return comparisons.read_figures(spark, reports)
+
+
+def unusual_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spikes and drops: values far from those of the same sector and weekday in the twelve weeks before."""
+    unusual = anomalies.unusual_values(read_facts(spark, data_dir)).withColumnRenamed("expected", "expected_mtco2")
+    return unusual.select("country", "sector", *unusual.drop("country", "sector").columns)
+
+
 def order_revenue_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country ranking applied to another panel: order revenue by region, summed in exact cents."""
     orders, customer, nation, region = (

@@ -134,3 +134,32 @@ SELECT entity, round(total, 1)::DOUBLE AS total_value,
        rank() OVER (ORDER BY total DESC) AS rank_position
 FROM totals
 """
+
+UNUSUAL_VALUES = """
+WITH judged AS (
+    SELECT own.country, own.sector, own.obs_date, own.mtco2_per_day, count(*) AS n_peers,
+           median(peer.mtco2_per_day) AS expected_mtco2, mad(peer.mtco2_per_day) AS spread
+    FROM (SELECT *, obs_date - 7 * unnest(range(1, 13))::INTEGER AS peer_date FROM daily_emissions) own
+    JOIN daily_emissions peer ON (peer.country, peer.sector, peer.obs_date) = (own.country, own.sector, peer_date)
+    GROUP BY ALL
+)
+SELECT *, if(mtco2_per_day > expected_mtco2, 'high', 'low') AS direction
+FROM judged WHERE n_peers >= 8 AND abs(mtco2_per_day - expected_mtco2) > 10 * spread + 1e-9
+"""
+
+COMPARISON_REPORTS = " UNION ALL ".join(
+    f"""
+    SELECT '{name}' AS report_name, * FROM (
+        SELECT row_number() OVER (ORDER BY {order}) AS row_no, country, {period}::VARCHAR AS period_label,
+               COLUMNS(lambda name: name NOT IN ('country', '{period}'))::DOUBLE
+        FROM ({statement})
+    ) UNPIVOT INCLUDE NULLS (figure FOR column_name IN (COLUMNS(* EXCLUDE (row_no, country, period_label))))
+    """
+    for name, statement, period, order in [
+        ("country_ranking", COUNTRY_RANKING, "NULL", "total_mtco2 DESC, rank_position, country"),
+        ("year_pivot", YEAR_PIVOT, "NULL", "yr_2024 DESC, country"),
+        ("sector_matrix", SECTOR_MATRIX, "NULL", "country"),
+        ("yearly_change", YEARLY_CHANGE, "year_label", "country, year_label"),
+        ("monthly_by_country", MONTHLY_BY_COUNTRY, "year_month", "country, year_month"),
+    ]
+)

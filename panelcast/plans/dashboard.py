@@ -1,11 +1,16 @@
 """Queries behind the dashboard and the explorer, and the two end-to-end report runs."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.jobs.reports import export_dashboard, run_target_study
+from panelcast.config import DEFAULT_CONFIG, ForecastConfig
+from panelcast.jobs.explorer_pages import ExplorerPages
+from panelcast.jobs.reports import REPORT_MODELS, export_dashboard, run_target_study
 from panelcast.operators import evaluation, explorer
 from panelcast.plans.ingest import clean_sheet_panel
-from panelcast.plans.scoring import best_model, regression_metrics
+from panelcast.plans.scoring import best_model, forecast_table, regression_metrics
+from panelcast.plans.stored_forests import stored_forest_shap_ranking
 from panelcast.plans.tables import (
     DEFAULT_TARGET,
     new_fact_table,
@@ -14,7 +19,8 @@ from panelcast.plans.tables import (
     read_table,
     restore_workbooks,
 )
-from panelcast.session import new_work_folder
+from panelcast.session import new_work_folder, stored
+from panelcast.sources.fact_table import FactTable
 
 
 def _views(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
@@ -35,7 +41,7 @@ def view_daily_series(spark: SparkSession, data_dir: str, target: str = DEFAULT_
 def explorer_kpis(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """The headline figures of every saved view: total, daily average and best model."""
     kpis = explorer.view_kpis(_views(spark, data_dir, target), read_facts(spark, data_dir), best_model(spark, data_dir))
-    return kpis.withColumnsRenamed({"total": "total_mtco2", "avg_daily": "avg_daily_mtco2"})
+    return kpis.drop("n_days").withColumnsRenamed({"total": "total_mtco2", "avg_daily": "avg_daily_mtco2"})
 
 
 def view_model_scores(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
@@ -44,17 +50,55 @@ def view_model_scores(spark: SparkSession, data_dir: str, target: str = DEFAULT_
     return explorer.view_reports(_views(spark, data_dir, target), scores)
 
 
+def view_forecast_lines(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+    """The chart of every saved view: its country's logged forecasts against the actual values."""
+    lines = forecast_table(spark, data_dir).drop("regularized_boosting")
+    return explorer.view_reports(_views(spark, data_dir, target), lines)
+
+
+def view_drivers(spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+    """The ranked drivers of every saved view, from its country's stored forest. Each forest is explained once."""
+    drivers = stored(stored_forest_shap_ranking(spark, data_dir), "drivers")
+    return explorer.view_reports(_views(spark, data_dir, target), drivers)
+
+
+def explorer_pages(
+    spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, exported_folder: str | None = None
+) -> DataFrame:
+    """A summary of every saved view's page, served from exported report files. Without any, they are exported first."""
+    if exported_folder is None:
+        exported_folder = new_work_folder(spark, "dashboard")
+        dashboard_export(spark, data_dir, target, exported_folder)
+    names = {"total": "total_mtco2", "avg_daily": "avg_daily_mtco2", "holdout_total": "holdout_mtco2"}
+    pages = ExplorerPages(exported_folder, _views(spark, data_dir, target))
+    return pages.summary().withColumnsRenamed({**names, "n_days": "n_chart_days"})
+
+
 def target_forecast_run(
-    spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, output_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str = DEFAULT_TARGET,
+    output_folder: str | None = None,
+    table: FactTable | None = None,
+    estimators: Mapping[str, object] = REPORT_MODELS,
+    config: ForecastConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Everything for the target country, from the workbooks to the comparison of three models."""
     workbooks, output = restore_workbooks(spark, data_dir), output_folder or new_work_folder(spark, "target_study")
-    return run_target_study(spark, workbooks, output, target, new_fact_table(spark), read_selected(spark, data_dir))
+    table, selected = table or new_fact_table(spark), read_selected(spark, data_dir)
+    return run_target_study(spark, workbooks, output, target, table, selected, estimators, config)
 
 
 def dashboard_export(
-    spark: SparkSession, data_dir: str, target: str = DEFAULT_TARGET, output_folder: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    target: str = DEFAULT_TARGET,
+    output_folder: str | None = None,
+    estimators: Mapping[str, object] = REPORT_MODELS,
+    config: ForecastConfig = DEFAULT_CONFIG,
 ) -> DataFrame:
     """Model and explain every selected country, write all report files, and return the model comparison."""
     output, selected = output_folder or new_work_folder(spark, "dashboard"), read_selected(spark, data_dir)
-    return export_dashboard(spark, lambda: clean_sheet_panel(spark, data_dir), output, target, selected)
+    return export_dashboard(
+        spark, lambda: clean_sheet_panel(spark, data_dir), output, target, selected, estimators, config=config
+    )

@@ -1,6 +1,6 @@
 """DuckDB statements of the queries behind the explorer."""
 
-from panelcast.plans.scoring_sql import BEST_MODEL, REGRESSION_METRICS
+from panelcast.plans.scoring_sql import BEST_MODEL, FORECAST_TABLE, REGRESSION_METRICS
 from panelcast.plans.tables import DEFAULT_TARGET
 
 DIMENSION_VALUES = f"""
@@ -34,3 +34,8 @@ SELECT view_id, country, coalesce(fsum(daily_total), 0) AS total_mtco2,
 FROM ({_VIEWS}) LEFT JOIN ({VIEW_DAILY_SERIES}) USING (view_id) LEFT JOIN ({BEST_MODEL}) USING (country)
 GROUP BY view_id, country
 """
+
+VIEW_FORECAST_LINES = f"""
+SELECT view_id, country, obs_date, actual, arima, random_forest, gradient_boosting
+FROM ({_VIEWS}) JOIN ({FORECAST_TABLE}) USING (country)
+"""

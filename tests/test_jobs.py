@@ -8,7 +8,7 @@ import pytest
 from panelcast import EMISSIONS, cli
 from panelcast.errors import NoDataError
 from panelcast.jobs import loads, refresh
-from panelcast.plans import dashboard, ingest, revisions, revisions_sql
+from panelcast.plans import analytics, analytics_sql, dashboard, ingest, revisions, revisions_sql
 from panelcast.plans.series_sql import FEATURE_TABLE_BUILD
 from panelcast.plans.tables import SCHEMAS, new_fact_table, read_facts, restore_csv_files, restore_workbooks
 from tests import brute_force
@@ -155,10 +155,27 @@ def test_command_line_from_workbooks_to_the_fact_table(spark, awkward_dir, tmp_p
     assert_same_rows(tuples(spark.table("from_cli.facts").select(EMISSIONS.columns)), expected, tolerance=0)
 
 
+def test_command_line_model_settings(spark, awkward_dir, tmp_path):
+    settings = ["--models", "RandomForest", "--lags", "2", "5", "--window", "3", "--train-fraction", "0.5"]
+    assert cli.main(["study-target", restore_workbooks(spark, awkward_dir), str(tmp_path), TARGET, *settings]) == 0
+    scores = report(tmp_path / "model_comparison")
+    assert dict(zip(scores.model_name, scores.n_test)) == {"ARIMA": "40", "RandomForest": "39"}
+    assert {"lag_2", "lag_5", "roll_std_3"} < set(report(tmp_path / "charts/feature_importance").feature)
+
+
+def test_comparisons_are_overwritten_and_numbered_through_their_files(spark, setting, awkward_dir, tiny_dir, tmp_path):
+    assert cli.main(["compare", f"{tiny_dir}/daily_emissions.parquet", str(tmp_path)]) == 0
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    figures = analytics.comparison_reports(spark, awkward_dir, str(tmp_path))
+    assert len(file_times(tmp_path / "monthly_by_country")) > 1
+    assert_matches_sql(figures, awkward_dir, analytics_sql.COMPARISON_REPORTS)
+
+
 @pytest.mark.usefixtures("spark")
 def test_command_line_queries(awkward_dir, empty_dir, tmp_path, capsys):
     assert cli.main(["list-queries"]) == 0 and "peak_days: Each country's five" in capsys.readouterr().out
     assert cli.main(["query", "year_pivot", awkward_dir, "--csv", str(tmp_path)]) == 0
     assert "Flat,10.0,0.0,0.0" in csv_lines(tmp_path / "year_pivot")
+    assert report(tmp_path / "year_pivot").yr_2024.astype(float).is_monotonic_decreasing
     assert cli.main(["query", "explorer_kpis", empty_dir]) == 1
     assert cli.main(["clean-workbooks", f"{tmp_path}/nowhere", str(tmp_path)]) == 1

@@ -16,7 +16,7 @@ STATEMENTS = {
     for name, query in QUERIES.items()
     if (statement := getattr(importlib.import_module(f"{query.__module__}_sql"), name.upper(), None))
 }
-NEED_DATA = {"explorer_kpis", "workbook_to_clean_csv", "target_forecast_run"}
+NEED_DATA = {"explorer_kpis", "explorer_pages", "workbook_to_clean_csv", "target_forecast_run"}
 
 
 def compare(spark, data_dir: str, name: str) -> None:
