@@ -12,11 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcast.llm import bpe, queries
-from panelcast.llm.frames import stored
 from panelcast.llm.mixing import cyclic_weights, mix
 from panelcast.llm.simhash import drop_near_duplicates
 from panelcast.llm.suffix_dedup import without_repeats
-from panelcast.session import get_session
+from panelcast.session import get_session, stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,22 +7,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.session import new_work_folder
-
 ROW_KEY = ["id_hash", "content_hash"]
 
 
-def stored(frame: DataFrame, purpose: str) -> DataFrame:
-    """Write ``frame`` to a new table in the shared folder, and read it back.
-
-    The table survives lost executors, and Spark knows its true size. So a join broadcasts it only if it is small,
-    and otherwise shuffles both sides afresh, which lets adaptive execution split the partition of a hot key.
-    """
-    folder = new_work_folder(frame.sparkSession, purpose)
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
-
-
 def row_key(*content: str) -> list[Column]:
     """The ``ROW_KEY`` columns. They tell documents apart by ``content`` even where ids are null or repeated."""
     return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(*content).alias("content_hash")]

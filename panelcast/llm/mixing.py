@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.llm.frames import ROW_KEY, repeat_rows, row_key, stored
+from panelcast.llm.frames import ROW_KEY, repeat_rows, row_key
+from panelcast.session import stored
 
 _WORD = r"[^\x20\x09-\x0D]+"
 # Sums of decimals are exact, so no result depends on where the partitions end.

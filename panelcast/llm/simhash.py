@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from panelcast.llm.arrays import whole_groups
 from panelcast.llm.components import component_ids, local_roots
-from panelcast.llm.frames import ROW_KEY, repeat_rows, row_key, stored
+from panelcast.llm.frames import ROW_KEY, repeat_rows, row_key
+from panelcast.session import stored
 
 _BITS = 64
 _HASH_SEED = 42
@@ -90,17 +91,18 @@ def _links(nodes: DataFrame, radius: int, bucket_size: int) -> DataFrame:
     number each time, and a bucket with ``n`` bits left cannot have more than ``2 ** n`` members.
     """
     spark, bucket = nodes.sparkSession, ["bits", "mask"]
-    pending, masks, comparable = nodes.withColumn("mask", F.lit(0).cast("long")), [0], None
-    while masks:
-        finer = spark.createDataFrame(pa.table({"mask": masks, "finer": [covering_masks(radius, m) for m in masks]}))
-        entries = pending.join(finer, "mask").select("node", F.explode("finer").alias("mask"))
-        entries = entries if comparable is None else entries.distinct()
+    entries, comparable = nodes.withColumn("mask", F.explode(F.lit(covering_masks(radius)))), None
+    while True:
         entries = entries.withColumn("bits", F.col("node").bitwiseAND(F.col("mask")))
         overfull = stored(entries.groupBy(bucket).count().where(F.col("count") > bucket_size), "overfull-buckets")
         small = entries.join(overfull, bucket, "left_anti")
         comparable = small if comparable is None else comparable.unionByName(small)
-        pending = entries.join(overfull, bucket, "left_semi")
-        masks = [row.mask for row in overfull.select("mask").distinct().collect()]
+        masks = overfull.select(F.collect_set("mask")).first()[0]
+        if not masks:
+            break
+        finer = spark.createDataFrame(pa.table({"mask": masks, "finer": [covering_masks(radius, m) for m in masks]}))
+        crowded = entries.join(overfull, bucket, "left_semi").join(F.broadcast(finer), "mask")
+        entries = crowded.select("node", F.explode("finer").alias("mask")).distinct()
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, bounds in whole_groups(batches, bucket):

@@ -28,7 +28,8 @@ from panelcast.llm.arrays import (
     starts_run,
     whole_groups,
 )
-from panelcast.llm.frames import ROW_KEY, row_key, stored
+from panelcast.llm.frames import ROW_KEY, row_key
+from panelcast.session import stored
 
 _PIECE_KEY = [*ROW_KEY, "start"]
 _DIGIT_BYTES = 8

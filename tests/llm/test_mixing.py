@@ -9,8 +9,7 @@ import pytest
 from panelcast.llm import queries
 from panelcast.llm.mixing import cyclic_weights, mix, plan_mix
 from tests.llm.support import prose, table
-from tests.support import assert_same_rows, sql, tuples
-from tests.test_scaling import plan_of
+from tests.support import assert_same_rows, plan_of, sql, tuples
 
 SCHEMA = "doc_id long, text string, source string"
 
