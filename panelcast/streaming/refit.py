@@ -32,7 +32,8 @@ class DriftRefits(LatestValues):
     """Keeps each series' current trees in ``models``, and the error of every scored day in ``errors``.
 
     A model is known by the day it was ``trained_through``, and is scored only on later days. While it is current
-    those are scored again after each revision. A series gets its first model once it is long enough.
+    those are scored again after each revision. A series gets its first model once it is long enough. A new model is
+    appended to ``models``, and no other series' trees are written again.
     """
 
     def __init__(
@@ -49,10 +50,10 @@ class DriftRefits(LatestValues):
         self._facts, self._estimator, self._rule, self._config = facts, estimator, rule, config
         self._recent = self._recent_part(facts, config.min_days)
         first_models = self._fit(long_enough(daily_series(facts, spec), config))
-        self.models = KeyedTable(spark, f"{folder}/models", first_models.schema, [*key, "tree_id"], spec.entity)
+        self.models = KeyedTable(spark, f"{folder}/models", first_models.schema, [*key, "tree_id"])
         self.models.create_if_absent(first_models)
         schema = f"{spec.series_schema}, `{spec.date}` date, trained_through date, error double, naive_error double"
-        self.errors = KeyedTable(spark, f"{folder}/errors", schema, [*key, spec.date], spec.entity, spec.date)
+        self.errors = KeyedTable(spark, f"{folder}/errors", schema, [*key, spec.date], spec.date)
 
     def model_history(self) -> DataFrame:
         """One row per series and model it has had, numbered from 1, with the errors on its unseen days."""
