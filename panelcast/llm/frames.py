@@ -7,6 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelcast.session import shuffle_partitions
+
 ROW_KEY = ["id_hash", "content_hash"]
 
 
@@ -47,11 +49,14 @@ def search_in_blocks(
     """
     n_blocks = max(1, math.ceil(queries.count() / queries_per_block))
     n_shards = max(1, math.ceil(rows.count() / rows_per_shard))
+    # Tiles are heavy on CPU and light on bytes, so adaptive execution must not merge their tasks.
+    spark = rows.sparkSession
+    n_tasks = min(4 * n_blocks * n_shards, max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
     def tiles(frame: DataFrame, own: str, n_own: int, other: str, n_other: int):
         frame = frame.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(n_own)))
         frame = frame.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
-        return frame.repartition(4 * n_blocks * n_shards, "block", "shard").groupBy("block", "shard")
+        return frame.repartition(n_tasks, "block", "shard").groupBy("block", "shard")
 
     blocks = tiles(queries, "block", n_blocks, "shard", n_shards)
     shards = tiles(rows.toDF(*rows.columns), "shard", n_shards, "block", n_blocks)

@@ -11,17 +11,16 @@ from panelcast.llm.frames import has_finite_components, search_in_blocks
 
 _IMPACT_LEVELS = 16
 _PROOF_ATTEMPTS = 12
+_LONG = np.iinfo(np.int64)
 
 
 def quantize(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     """``vec_id`` and an ``embedding`` of the integers ``floor(scale * x)``.
 
-    Rows take no part if the id or the vector is null, if a component is null or not finite, or if the vector is so
-    long (2 ** 30 after scaling) that its scores might not fit a long.
+    Rows take no part if the id or the vector is null, or if a component is null or not finite.
     """
-    energy = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + F.pow(x.cast("double") * scale, 2))
-    usable = vectors.where(F.col("vec_id").isNotNull() & has_finite_components("embedding") & (energy < 2.0**60))
-    integers = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale).try_cast("int"))
+    usable = vectors.where(F.col("vec_id").isNotNull() & has_finite_components("embedding"))
+    integers = F.transform("embedding", lambda x: F.floor(x.cast("double") * scale))
     return usable.select(F.col("vec_id").cast("long"), integers.alias("embedding"))
 
 
@@ -35,7 +34,7 @@ def top_k(
 
     A query never finds its own id, gets all rows if there are fewer than ``k``, and breaks ties by the smaller id.
     Short and empty vectors count as padded with zeros. Repeated rows are separate hits, and queries that share an
-    id share one list. If either table is empty, so is the result.
+    id share one list. Numbers beyond the range of a long stop at its ends. An empty table gives no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")
@@ -62,8 +61,10 @@ class ImpactIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
-        step = max(1.0, np.abs(vectors).max() / _IMPACT_LEVELS)
-        levels = np.rint(vectors / step).astype(np.int8)
+        self.longest = np.linalg.norm(vectors, axis=1).max()
+        # The levels span the usual values. An outlier gets the last one, and a large rounding error.
+        step = max(1.0, np.quantile(np.abs(vectors, dtype=float).max(axis=1), 0.99) / _IMPACT_LEVELS)
+        levels = np.rint(vectors / step).clip(-_IMPACT_LEVELS, _IMPACT_LEVELS).astype(np.int8)
         self.rounding_error = np.linalg.norm(vectors - levels * step, axis=1)
         self.segments, dimensions, values = [], [], []
         for dimension, column in enumerate(levels.T):
@@ -78,10 +79,15 @@ class ImpactIndex:
     def search(self, query: np.ndarray, k: int, excluded_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids and exact scores of the best rows, in order."""
         rows = self.possible_members(query, k, self.ids != excluded_id)
-        ids, scores = self.ids[rows], self.vectors[rows] @ query
-        best = np.lexsort((ids, -scores))[:k]
+        ids, scores = self.ids[rows], self.exact_scores(rows, query)
+        best = np.lexsort((ids, ~scores))[:k]
         return ids[best], scores[best]
 
+    def exact_scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
+        if self.longest * np.linalg.norm(query) < _LONG.max / 2:
+            return self.vectors[rows] @ query
+        return (self.vectors[rows].astype(object) @ query.astype(object)).clip(_LONG.min, _LONG.max).astype(np.int64)
+
     def possible_members(self, query: np.ndarray, k: int, is_eligible: np.ndarray) -> np.ndarray:
         """Add up segments, largest impact first, until it is proved that all but a few rows miss the top ``k``.
 
@@ -105,8 +111,8 @@ class ImpactIndex:
             best_unread = np.zeros(len(query))
             np.maximum.at(best_unread, self.dimensions[unread], impacts[unread])
             leaders = rows[np.argpartition(sums[rows], -k)[-k:]]
-            bar = max(bar, (self.vectors[leaders] @ query).min())
-            rows = rows[sums[rows] + margin[rows] + best_unread.sum() >= bar]
+            bar = max(bar, self.exact_scores(leaders, query).min())
+            rows = rows[np.maximum(sums[rows] + margin[rows] + best_unread.sum(), _LONG.min) >= bar]
             if len(rows) * len(query) <= self.lengths[unread].sum():
                 break
         return rows

@@ -15,11 +15,12 @@ from tests.support import assert_matches_sql, assert_same_rows, tuples
 
 def best_by_brute_force(query_id: int, query, rows, k: int) -> list[tuple]:
     scores = [(i, sum(int(a) * int(b) for a, b in zip(query, vector))) for i, vector in rows if i != query_id]
+    scores = [(i, min(max(score, -(2**63)), 2**63 - 1)) for i, score in scores]
     return sorted(scores, key=lambda hit: (-hit[1], hit[0]))[:k]
 
 
 @settings(deadline=None)
-@given(arrays(np.int64, (30, 4), elements=st.integers(-3, 3) | st.integers(-(2**28), 2**28)), st.integers(1, 31))
+@given(arrays(np.int64, (30, 4), elements=st.integers(-3, 3) | st.integers(-(2**40), 2**40)), st.integers(1, 31))
 def test_the_index_finds_the_exact_best(vectors, k):
     ids, scores = ImpactIndex(np.arange(30), vectors).search(vectors[0], k, excluded_id=0)
     assert list(zip(ids, scores)) == best_by_brute_force(0, vectors[0], enumerate(vectors), k)
@@ -35,8 +36,8 @@ def test_the_proof_spares_most_rows_the_exact_scoring():
 def test_odd_rows_and_ties_across_shards_equal_brute_force(spark):
     rng = np.random.default_rng(0)
     vectors = [*(rng.integers(-8, 8, (80, 5)) / 4096).tolist(), *[[0.5] * 5] * 40, [0.0] * 5, [], [-1.0], [0.25] * 9]
-    usable = [*enumerate(vectors), (7, vectors[7])]
-    unusable = [(None, [1.0]), (-1, None), (-2, [None, 1.0]), (-3, [math.nan]), (-4, [math.inf]), (-5, [1e30])]
+    usable = [*enumerate(vectors), (7, vectors[7]), (-5, [2.0**30, -1.0])]
+    unusable = [(None, [1.0]), (-1, None), (-2, [None, 1.0]), (-3, [math.nan]), (-4, [math.inf])]
     rows = quantize(table(spark, usable + unusable, EMBEDDINGS))
     integers = [(i, [math.floor(1024 * x) for x in vector]) for i, vector in usable]
     expected = [
