@@ -15,6 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.functions.numeric import stable_sum
 from panelcast.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, slices_of, text_batches
 from panelcast.llm.hmm import END, HiddenMarkovModel
 from panelcast.llm.vocabulary import TOKENIZED_BYTES, most_frequent, token_counts
@@ -68,12 +69,12 @@ class LanguageModel:
             return pa.array(np.concatenate([chain.log10_likelihoods(*texts) for texts in _unpack(symbols)]))
 
         texts = stored(_encode(docs, lexicon).withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
-        log_mass = F.log10(F.coalesce("count", F.lit(0)) + lexicon.smoothing).cast("decimal(18, 15)")
+        log_mass = F.log10(F.coalesce("count", F.lit(0)) + lexicon.smoothing)
         looked_up = (
             texts.select("row", F.explode("infrequent").alias("token"))
-            .join(lexicon.counts.hint("shuffle_hash"), "token", "left")
+            .join(lexicon.counts, "token", "left")
             .groupBy("row")
-            .agg(F.count_if(F.isnull("count")).alias("n_unseen"), F.sum(log_mass).cast("double").alias("log_mass"))
+            .agg(F.count_if(F.isnull("count")).alias("n_unseen"), stable_sum(log_mass).alias("log_mass"))
         )
         scored = texts.withColumn("chain_score", F.arrow_udf(log10_likelihood, "double")("symbols"))
         scored = scored.join(looked_up, "row", "left").fillna(0, ["n_unseen", "log_mass"])
