@@ -18,7 +18,7 @@ def row_key(*content: str) -> list[Column]:
 
 
 def repeat_rows(docs: DataFrame, copies: DataFrame, *content: str) -> DataFrame:
-    """One row of ``docs`` for each ``row_key(*content)``, as often as the key's ``n_copies`` in ``copies`` add up to."""
+    """One row of ``docs`` for each ``row_key(*content)``, as often as the sum of its ``n_copies`` in ``copies``."""
     wanted = copies.where("n_copies > 0").groupBy(ROW_KEY).agg(F.sum("n_copies").alias("n_copies"))
     return (
         docs.select(*row_key(*content), F.struct("*").alias("document"))

@@ -205,7 +205,7 @@ def _sort_buckets(runs: DataFrame, window: int) -> DataFrame:
 
 
 def _sort_runs(runs: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
-    """Sort the suffixes of whole buckets. Equal runs are repeats as they stand, so only the first of them takes part."""
+    """Sort the suffixes of whole buckets. Equal runs are repeats as they stand, so only the first takes part."""
     data, bounds = flat_bytes(runs["data"])
     n_windows = np.diff(bounds) - window + 1
     same_bytes = np.asarray(runs["data"].dictionary_encode().indices)
