@@ -15,12 +15,12 @@ def unusual_values(
     """The rows that lie more than ``n_spreads`` times the ``spread`` away from what is ``expected``.
 
     A row's peers are its category's values on the same weekday of the previous ``n_weeks``, so later days never
-    change a verdict. Their median is expected, and the median distance from it is the spread; a few outliers among
-    the peers move neither. Rows with fewer than ``min_peers`` are not judged.
+    change a finding. Their median is expected, and the median distance from it is the spread; a few outliers among
+    the peers move neither. Rows with fewer than ``min_peers`` are not compared.
     """
     same_weekday = Window.partitionBy(spec.entity, spec.category, F.weekday(spec.date)).orderBy(F.unix_date(spec.date))
     peers = F.sort_array(F.collect_list(spec.value).over(same_weekday.rangeBetween(-7 * n_weeks, -7)))
-    judged = (
+    compared = (
         panel.select(*spec.columns, peers.alias("peers"))
         .withColumn("n_peers", F.size("peers").cast("long"))
         .transform(where_last, F.col("n_peers") >= min_peers)
@@ -29,7 +29,7 @@ def unusual_values(
         .select(*spec.columns, "n_peers", "expected", _median("distances").alias("spread"))
     )
     excess = F.col(spec.value) - F.col("expected")
-    unusual = where_last(judged, F.abs(excess) > n_spreads * F.col("spread") + _ROUNDING_NOISE)
+    unusual = where_last(compared, F.abs(excess) > n_spreads * F.col("spread") + _ROUNDING_NOISE)
     return unusual.withColumn("direction", F.when(excess > 0, "high").otherwise("low"))
 
 

@@ -136,7 +136,7 @@ FROM totals
 """
 
 UNUSUAL_VALUES = """
-WITH judged AS (
+WITH compared AS (
     SELECT own.country, own.sector, own.obs_date, own.mtco2_per_day, count(*) AS n_peers,
            median(peer.mtco2_per_day) AS expected_mtco2, mad(peer.mtco2_per_day) AS spread
     FROM (SELECT *, obs_date - 7 * unnest(range(1, 13))::INTEGER AS peer_date FROM daily_emissions) own
@@ -144,7 +144,7 @@ WITH judged AS (
     GROUP BY ALL
 )
 SELECT *, if(mtco2_per_day > expected_mtco2, 'high', 'low') AS direction
-FROM judged WHERE n_peers >= 8 AND abs(mtco2_per_day - expected_mtco2) > 10 * spread + 1e-9
+FROM compared WHERE n_peers >= 8 AND abs(mtco2_per_day - expected_mtco2) > 10 * spread + 1e-9
 """
 
 COMPARISON_REPORTS = " UNION ALL ".join(

@@ -16,7 +16,6 @@ from panelcast.plans.tables import (
     read_facts,
     read_selected,
     read_sheet_rows,
-    read_table,
     restore_csv_files,
     restore_workbooks,
 )

@@ -64,15 +64,3 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         stream.write(text.encode())
     finally:
         stream.close()
-
-
-def read_marker(spark: SparkSession, path: str) -> str:
-    """The text of a marker file; empty if there is none."""
-    files, location = _locate(spark, path)
-    if not files.exists(location):
-        return ""
-    stream = files.open(location)
-    try:
-        return bytes(stream.readAllBytes()).decode()
-    finally:
-        stream.close()

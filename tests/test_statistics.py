@@ -29,7 +29,7 @@ def test_difference_tests_equal_a_dense_weighted_sum(spark, request, data):
     assert_same_rows(tuples(forecast_difference_test(spark, data_dir)), expected, tolerance=2e-7)
 
 
-def test_a_value_is_judged_against_enough_earlier_peers_of_its_weekday(spark):
+def test_a_value_is_compared_with_enough_earlier_peers_of_its_weekday(spark):
     # The first eight have the median 4.5, from which they lie a median of 2 apart.
     peers = [(day(7 * week), float(week + 1)) for week in range(8)]
     lasts = {"high": (56, 24.6), "at the limit": (56, 24.5), "low": (84, -16.0), "too late": (91, 99.0)}
