@@ -1,7 +1,7 @@
 """Near-duplicate documents by SimHash, searched with covering locality-sensitive hashing (Pagh 2016)."""
 
 from collections.abc import Iterator
-from itertools import repeat
+from itertools import islice, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -16,6 +16,7 @@ from panelcast.session import stored
 
 _BITS = 64
 _HASH_SEED = 42
+_VOTES_AT_ONCE = 2**14
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, bucket_size: int = 256) -> DataFrame:
@@ -64,9 +65,12 @@ def fingerprint(text: Column | str, shingle_words: int = 3) -> Column:
 
 def _fingerprint(text: bytes, shingle_words: int) -> bytes:
     words = text.lower().split()
-    shingles = map(b" ".join, zip(*(words[start:] for start in range(min(shingle_words, len(words))))))
+    shingles = map(b" ".join, zip(*(islice(words, start, None) for start in range(min(shingle_words, len(words))))))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(_HASH_SEED)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, _BITS).sum(axis=0, dtype=np.int32)
+    votes = np.zeros(_BITS, np.int64)
+    for start in range(0, len(hashes), _VOTES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _VOTES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, _BITS).sum(axis=0, dtype=np.uint16)
     return np.packbits(votes > len(hashes) // 2).tobytes()
 
 

@@ -8,7 +8,15 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from panelcast.llm.arrays import bounds_of, flat_bytes, integers_at_every_byte, ranges, starts_run, text_slices
+from panelcast.llm.arrays import (
+    binary_array,
+    bounds_of,
+    flat_bytes,
+    integers_at_every_byte,
+    ranges,
+    starts_run,
+    text_slices,
+)
 
 WORD_BITS = 20
 STYLE_BITS = 14
@@ -86,8 +94,22 @@ Featurizer = Callable[[pa.Array], SparseRows]
 def in_blocks(featurize: Featurizer, texts: pa.Array) -> Iterator[SparseRows]:
     """The terms of ``texts``, a bounded number of whole texts at a time."""
     for rows in text_slices(texts, _FEATURIZED_BYTES):
-        for start in range(rows.start, rows.stop, _FEATURIZED_TEXTS):
-            yield featurize(texts[start : min(start + _FEATURIZED_TEXTS, rows.stop)])
+        last_text, _ = flat_bytes(texts[rows.stop - 1 : rows.stop])
+        stop = rows.stop - (len(last_text) > _FEATURIZED_BYTES)
+        for start in range(rows.start, stop, _FEATURIZED_TEXTS):
+            yield featurize(texts[start : min(start + _FEATURIZED_TEXTS, stop)])
+        if stop < rows.stop:
+            yield _summed_over_stretches(featurize, last_text)
+
+
+def _summed_over_stretches(featurize: Featurizer, text: np.ndarray) -> SparseRows:
+    """The counts of one very long text in bounded memory. A cut between stretches acts like a space."""
+    counts = np.zeros(2 ** max(WORD_BITS, STYLE_BITS, NGRAM_BITS), np.float32)
+    for stretch in np.split(text, range(_FEATURIZED_BYTES, len(text), _FEATURIZED_BYTES)):
+        terms = featurize(binary_array(stretch, np.array([0, len(stretch)])))
+        counts[terms.columns] += terms.values
+    columns = np.flatnonzero(counts)
+    return SparseRows(np.array([0, len(columns)]), columns.astype(np.int32), counts[columns])
 
 
 def word_terms(texts: pa.Array) -> SparseRows:

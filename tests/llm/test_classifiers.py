@@ -11,7 +11,7 @@ import pytest
 from panelcast.llm import queries
 from panelcast.llm.language_id import LanguageIdentifier, fit_language_identifier, make_codewords
 from panelcast.llm.quality import fit_quality
-from panelcast.llm.terms import STYLE_BITS, ngram_terms, style_terms, word_terms
+from panelcast.llm.terms import STYLE_BITS, in_blocks, ngram_terms, style_terms, word_terms
 from panelcast.llm.toxicity import ToxicityModel, fit_machine, fit_toxicity
 from panelcast.llm.training import draw_examples
 from tests.llm.support import prose, table
@@ -42,6 +42,13 @@ def test_the_terms_of_a_text_do_not_depend_on_its_neighbours(featurize):
             np.testing.assert_array_equal(part, alone)
 
 
+def test_every_word_of_a_very_long_text_is_counted():
+    texts = pa.array(["first", "one two " * 200_000 + "last"])
+    for row, block in enumerate(in_blocks(word_terms, texts)):
+        for part, whole in zip(block, word_terms(texts[row : row + 1])):
+            np.testing.assert_array_equal(part, whole)
+
+
 def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
     docs = table(spark, [(i, f"text {i}") for i in range(300)] * 2)
     labels = table(spark, [(i, int(i < 5)) for i in range(3000)], LABELS)
