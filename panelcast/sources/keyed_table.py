@@ -1,5 +1,6 @@
 """A Parquet table that takes upserts by appending them, and resolves them when it is read."""
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -68,8 +69,9 @@ class KeyedTable:
         """The latest base if there is one, the deliveries after it, and the highest number of them all."""
         found = {"base": [], "delivery": []}
         for name in finished_subfolders(self.spark, self._folder):
-            kind, number, _ = name.split("-")
-            found[kind].append((int(number), f"{self._folder}/{name}"))
+            if not (parts := re.match(r"(base|delivery)-(\d+)-", name)):
+                raise FileExistsError(f"{self._folder} holds {name}, which is no part of a keyed table")
+            found[parts[1]].append((int(parts[2]), f"{self._folder}/{name}"))
         base = sorted(found["base"])[-1:]
         later = [delivery for delivery in found["delivery"] if not base or delivery[0] > base[0][0]]
         return [path for _, path in base], [path for _, path in later], max(base + later, default=(0,))[0]
