@@ -25,7 +25,7 @@ def local_roots(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Add ``component_id`` to ``nodes(node, first_id)``: the smallest ``first_id`` that the node reaches.
+    """Add to ``nodes(node, first_id)`` the smallest of each that the node reaches, as ``root`` and ``component_id``.
 
     ``links(node, parent)`` point to smaller nodes, as those of ``local_roots`` do. Two steps alternate until every
     component is a star, which takes a number of passes about logarithmic in its diameter (Kiveris et al. 2014).
@@ -35,9 +35,9 @@ def component_ids(nodes: DataFrame, links: DataFrame) -> DataFrame:
     while not _is_flat(forest):
         forest = _merge_parents(_skip_a_generation(forest))
     rooted = nodes.join(forest.select("node", "parent"), "node", "left")
-    rooted = stored(rooted.withColumn("parent", F.coalesce("parent", "node")), "roots")
-    names = stored(rooted.groupBy("parent").agg(F.min("first_id").alias("component_id")), "components")
-    return rooted.join(names, "parent").select(*nodes.columns, "component_id")
+    rooted = stored(rooted.select(*nodes.columns, F.coalesce("parent", "node").alias("root")), "roots")
+    names = stored(rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "components")
+    return rooted.join(names, "root").select(*rooted.columns, "component_id")
 
 
 def _merge_parents(links: DataFrame) -> DataFrame:

@@ -59,7 +59,7 @@ def near_duplicate_vectors(
     found = stored(_verify(_tiles(_with_cells(nodes, index, width), block_size), min_cosine, width), "vector-links")
 
     degrees = found.groupBy("node").agg(F.sum("n_links").alias("n_links"))
-    components = component_ids(nodes.select("node", "first_id"), found.where("node != parent")).drop("first_id")
+    components = component_ids(nodes.select("node", "first_id"), found.where("node != parent")).drop("first_id", "root")
     named = nodes.join(components, "node").join(degrees, "node", "left")
     n_links = F.coalesce("n_links", F.lit(0)) + F.coalesce(F.col("n_rows") - 1, F.lit(0))
     return rows.join(stored(named, "vector-components"), content, "left").select(

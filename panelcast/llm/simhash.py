@@ -20,8 +20,9 @@ _VOTES_AT_ONCE = 2**14
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, bucket_size: int = 256) -> DataFrame:
-    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that it reaches, and its row key.
+    """Each row's ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that it reaches.
 
+    The smallest fingerprint that it reaches, ``root``, and the row key follow, and hold even where ids are not unique.
     Fingerprints link if at most ``radius`` bits differ, and no link is missed. Equal fingerprints are searched as
     one. A bucket of more than ``bucket_size`` is split by further masks, which changes the cost but not the result.
 
@@ -34,19 +35,18 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, bu
     nodes = prints.groupBy(F.col("fingerprint").alias("node")).agg(F.min("doc_id").alias("first_id"))
     nodes = stored(nodes, "distinct-fingerprints")
     links = _links(nodes.select("node"), radius, max(bucket_size, 2**radius))
-    components = component_ids(nodes, links).select(F.col("node").alias("fingerprint"), "component_id")
+    components = component_ids(nodes, links).select(F.col("node").alias("fingerprint"), "root", "component_id")
     joined = prints.join(stored(components, "fingerprint-components"), "fingerprint")
-    return joined.select("doc_id", "fingerprint", "component_id", *ROW_KEY)
+    return joined.select("doc_id", "fingerprint", "component_id", "root", *ROW_KEY)
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3) -> DataFrame:
     """Keep the row with the smallest id of each group of ``near_duplicates``, once, with all of its columns.
 
-    Where a group has only null ids, one row stays for each of its fingerprints.
+    If that id is null or belongs to several texts of the group, the hash of the text decides.
     """
     groups = near_duplicates(docs, shingle_words, radius).where("doc_id <=> component_id")
-    unnamed = F.when(F.col("doc_id").isNull(), F.col("fingerprint"))
-    firsts = groups.groupBy("doc_id", "id_hash", unnamed).agg(F.min("content_hash").alias("content_hash"))
+    firsts = groups.groupBy("root", "id_hash").agg(F.min("content_hash").alias("content_hash"))
     return repeat_rows(docs, firsts.withColumn("n_copies", F.lit(1)), "text")
 
 

@@ -59,10 +59,11 @@ def test_odd_rows_and_a_crowd_of_near_copies_equal_brute_force(spark):
 
 def test_one_row_of_each_group_stays(spark):
     rows = [(2, "a b"), (1, "A b"), (1, "A b"), (None, "a  b"), (None, "c"), (None, "C"), (4, None), (5, ""), (6, "d")]
-    docs = table(spark, rows)
+    docs = table(spark, [*rows, (6, "e")])
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert_same_rows(tuples(kept.selectExpr("doc_id", "lower(text)")), [(1, "a b"), (None, "c"), (4, None), (6, "d")])
+    expected = [(1, "a b"), (None, "c"), (4, None), (6, "d"), (6, "e")]
+    assert_same_rows(tuples(kept.selectExpr("doc_id", "lower(text)")), expected)
 
 
 def test_an_empty_table_gives_no_rows(spark):
@@ -88,4 +89,4 @@ def test_components_join_chains_and_stars_across_tasks(spark):
     nodes = table(spark, [(node, -node) for node in range(200)], "node long, first_id long").select("first_id")
     found = component_ids(nodes.selectExpr("-first_id AS node", "*"), spark.createDataFrame(links, ["node", "parent"]))
     expected = [(node, -node, -59 if node < 60 else -node if node < 100 else -199) for node in range(200)]
-    assert_same_rows(tuples(found), expected)
+    assert_same_rows(tuples(found.drop("root")), expected)
