@@ -5,6 +5,7 @@ shocks only by the echo of two unknown start-up terms. Integrating those out (Lj
 the exact likelihood without a loop over days, for many coefficient sets at once.
 """
 
+import warnings
 from itertools import combinations
 from typing import NamedTuple
 
@@ -21,6 +22,7 @@ class ArimaFit(NamedTuple):
     ar: np.ndarray
     ma: np.ndarray
     log_likelihood: float
+    has_converged: bool = True
 
     @property
     def aic(self) -> float:
@@ -40,11 +42,13 @@ def fit_orders(levels: np.ndarray) -> dict[tuple[int, int], ArimaFit]:
         nested = [point for (i, j), point in optima.items() if i <= p and j <= q and i + j == p + q - 1]
         starts = np.array(nested or [[0.0, 0, 0, 0], [0.5, 0, 1.0, 0]])
         with np.errstate(all="ignore"):
-            point, value = _climb(lambda points: _log_likelihood(changes / scale, points), starts, free)
+            point, value, has_converged = _climb(lambda points: _log_likelihood(changes / scale, points), starts, free)
         if np.isfinite(value):
             optima[p, q] = point
             ar, ma = _coefficients(point[None])
-            fits[p, q] = ArimaFit(ar[:p, 0], ma[:q, 0], float(value - len(changes) * np.log(scale)))
+            fits[p, q] = ArimaFit(ar[:p, 0], ma[:q, 0], float(value - len(changes) * np.log(scale)), has_converged)
+            if not has_converged:
+                warnings.warn(f"ARIMA({p}, 1, {q}) was still improving after {_MAX_ITERATIONS} steps", stacklevel=2)
     return fits
 
 
@@ -108,8 +112,8 @@ def _log_likelihood(changes: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.where(np.isfinite(value), value, -np.inf)
 
 
-def _climb(objective, starts: np.ndarray, free: list[int]) -> tuple[np.ndarray, float]:
-    """The best maximum that damped Newton steps in the ``free`` coordinates reach from any start."""
+def _climb(objective, starts: np.ndarray, free: list[int]) -> tuple[np.ndarray, float, bool]:
+    """The best maximum that damped Newton steps in the ``free`` coordinates reach, and whether they came to rest."""
     k, axes = len(free), np.eye(starts.shape[1])[free]
     i, j = np.array(list(combinations(range(k), 2))).T
     stencil = _DIFFERENCE_STEP * np.vstack([axes, -axes, axes[i] + axes[j]])
@@ -136,4 +140,4 @@ def _climb(objective, starts: np.ndarray, free: list[int]) -> tuple[np.ndarray,
         points[active] += moves[np.arange(len(active)), reached.argmax(axis=1)] * (gain > 0)[:, None]
         values[active] += gain.clip(min=0)
         active = active[gain > _TOLERANCE]
-    return points[values.argmax()], values.max()
+    return points[values.argmax()], values.max(), not len(active)

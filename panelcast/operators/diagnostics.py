@@ -44,7 +44,8 @@ def arima_orders(series: DataFrame, spec: PanelSpec = EMISSIONS, config: Forecas
     fits = map_histories(
         pack_histories(series, spec, config, features=False),
         _fit_each,
-        "p int, q int, n_train bigint, ar array<double>, ma array<double>, log_likelihood double, aic double",
+        "p int, q int, n_train bigint, ar array<double>, ma array<double>, log_likelihood double, aic double,"
+        " has_converged boolean",
     )
     best_first = Window.partitionBy(*spec.series_key).orderBy(F.asc_nulls_last("aic"), "p", "q")
     is_selected = (F.row_number().over(best_first) == 1) & F.col("aic").isNotNull()
@@ -57,6 +58,6 @@ def _fit_each(histories: list[History]) -> Iterator[Columns]:
         fits = fit_orders(history.y[: history.split_no])
         estimates = {
             name: [getattr(fits[order], name) if order in fits else None for order in ORDERS]
-            for name in ("ar", "ma", "log_likelihood", "aic")
+            for name in ("ar", "ma", "log_likelihood", "aic", "has_converged")
         }
         yield {"p": p, "q": q, "n_train": [history.split_no] * len(ORDERS), **estimates}

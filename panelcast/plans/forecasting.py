@@ -40,7 +40,7 @@ def stationarity_test(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arima_order_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coefficients, likelihood and AIC of the four ARIMA orders on every country's training period."""
-    return diagnostics.arima_orders(_series(spark, data_dir))
+    return diagnostics.arima_orders(_series(spark, data_dir)).drop("has_converged")
 
 
 def arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

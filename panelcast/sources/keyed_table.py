@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.operators.joins import overlay
 from panelcast.operators.tuning import aggregate_by_sorting
 from panelcast.sources.filesystem import finished_subfolders
 from panelcast.sources.parquet import empty_table
@@ -81,13 +80,14 @@ class KeyedTable:
         if not deliveries:
             return rows
         changes = self.spark.read.schema(StructType(list(self.schema)).add("_delivery", "integer")).parquet(*deliveries)
+        untouched = rows.join(changes, self.key, "left_anti")
         if self._resolve:
             rivals = rows.join(changes, self.key, "left_semi")
             changes = self._resolve(rivals.unionByName(changes.drop("_delivery")))
         elif len(deliveries) > 1:
             others = [F.max_by(name, "_delivery").alias(name) for name in self.schema.names if name not in self.key]
             changes = aggregate_by_sorting(changes, self.key, *others)
-        return overlay(rows, changes, self.key)
+        return untouched.select(self.schema.names).union(changes.select(self.schema.names))
 
     def _write_base(self, rows: DataFrame, number: int) -> None:
         rows = rows.select(self.schema.names)

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelcast.models.arima import ORDERS, ArimaFit, expected_changes, fit_orders
-from panelcast.models.attribution import impurity_importance, shapley_values
+from panelcast.models.attribution import impurity_importance, shapley_values, tabulated_shapley_values
 from panelcast.models.estimators import BoostedTrees, RandomForest, Ridge
 from panelcast.models.trees import LEAF, Trees
 from panelcast.models.unit_root import dickey_fuller
@@ -151,3 +151,21 @@ def test_dickey_fuller_equals_separate_regressions(name):
 )
 def test_dickey_fuller_declines_degenerate_series(levels):
     assert dickey_fuller(np.asarray(levels, dtype=float)) is None
+
+
+def test_a_fit_that_runs_out_of_steps_says_so(monkeypatch):
+    levels = integrated_arma([0.6, -0.3], [0.4], 300, seed=1)
+    assert all(fit.has_converged for fit in fit_orders(levels).values())
+    monkeypatch.setattr("panelcast.models.arima._MAX_ITERATIONS", 1)
+    with pytest.warns(UserWarning, match="still improving"):
+        assert not fit_orders(levels)[1, 1].has_converged
+
+
+@pytest.mark.parametrize("n_rows", [129, 255, 256, 700])
+def test_tabulated_shapley_values_equal_the_direct_ones(n_rows):
+    rng = np.random.default_rng(n_rows)
+    x = rng.integers(6, size=(n_rows, 7)).astype(float)
+    [forest] = RandomForest(n_trees=3).fit_each([(x, x[:, 0] * x[:, 3] + rng.normal(size=n_rows))])
+    # Halves put rows exactly on the thresholds.
+    rows = rng.integers(12, size=x.shape) / 2
+    np.testing.assert_allclose(tabulated_shapley_values(forest, rows)[0], shapley_values(forest, rows)[0], atol=1e-11)
