@@ -73,6 +73,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, shared_pieces: int = 2**19)
 
     A null or empty text has no ids. Pieces may be of any length, and of two equal merges the left one comes first.
     Rows are encoded one by one, whether their ids are null, repeated or unique. An empty table gives no rows.
+    Other columns are ignored, whatever their names.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     return texts.mapInArrow(_encoder(texts, vocabulary, shared_pieces), "doc_id long, token_ids array<int>")

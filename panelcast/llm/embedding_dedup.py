@@ -38,6 +38,7 @@ def near_duplicate_vectors(
     A row links with nothing if its label or vector is null, or the vector is empty, zero, or has a null or
     non-finite component. Short vectors count as padded with zeros. Repeated rows link with each other. A row with
     a null id links too, but cannot name its component. An empty table gives no rows.
+    Other columns are ignored, whatever their names.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError("min_cosine must be above 0 and at most 1")

@@ -59,5 +59,6 @@ def search_in_blocks(
         return frame.repartition(n_tasks, "block", "shard").groupBy("block", "shard")
 
     blocks = tiles(queries, "block", n_blocks, "shard", n_shards)
+    # The queries may be a part of the rows, and a cogroup needs distinct columns on its two sides.
     shards = tiles(rows.toDF(*rows.columns), "shard", n_shards, "block", n_blocks)
     return blocks.cogroup(shards).applyInArrow(search, schema)

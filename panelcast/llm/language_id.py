@@ -35,11 +35,13 @@ class LanguageIdentifier(NamedTuple):
         The choice is ambiguous if its confidence leads the next by less than ``min_lead``. Ties go to the first
         language by code point. A text that is null or has no letter is ``und``, ambiguous and of confidence 0, and
         so is every text if no language was learned.
+        Texts of any length count in full. Only ``text`` is read, so equal texts get equal results in any table.
         """
 
         def identify(texts: pa.Array) -> pa.Array:
             margins = [terms.root_shares().times(self.weights) for terms in in_blocks(ngram_terms, texts)]
             shares = self.decode(np.concatenate(margins)) * np.asarray(texts.is_valid())[:, None]
+            # Two leading zeros stand for "und", so that there always are a winner and a runner-up.
             shares = np.pad(shares, ((0, 0), (2, 0)))
             second, best = np.sort(shares, axis=1)[:, -2:].T
             languages = pa.array([UNDETERMINED, UNDETERMINED, *self.languages]).take(shares.argmax(axis=1))
@@ -65,6 +67,7 @@ def fit_language_identifier(
     """Learn ``lang`` from at most ``max_examples`` texts, shared evenly among the languages.
 
     Rows with a null id, text or language teach nothing, and copies of a text count once.
+    Other columns are ignored, whatever their names.
     """
     labels = docs.select("doc_id", F.col("lang").alias("label"))
     terms, marks = draw_examples(docs, labels, ngram_terms, max_examples)

@@ -16,6 +16,7 @@ _COPIES_TYPE = "decimal(24, 15)"
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """A ``weight`` for each ``source``: ``cycle`` over and over, along the sources by code point with null last."""
     sources = docs.select("source").distinct().select("source", _source_key(), F.lit(1).alias("one"))
+    # A running total of ones numbers the sources without sorting them in one task.
     numbered = _with_running_total(stored(sources, "sources"), "one", within="one", order=["source_key"])
     weights = F.array(*(F.lit(float(weight)) for weight in cycle))
     return numbered.select("source", weights[((F.col("running_total") - 1) % len(cycle)).cast("int")].alias("weight"))
@@ -35,7 +36,8 @@ def plan_mix(
 
     Null is a source like any other. A source without words or without a positive weight has the target zero and
     gives nothing. A null or empty text has size zero and is drawn like the others. Ties in size go by a hash of the
-    row, repeated rows are drawn one by one, and ids may be null. An empty table gives no rows.
+    row, repeated rows are drawn one by one, and ids may be null. An empty table gives no rows. Texts of any
+    length count in full. Other columns are ignored, whatever their names.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
     sizes = stored(docs.select("doc_id", *row_key("text", "source"), _source_key(), size.alias("size")), "sizes")

@@ -29,6 +29,7 @@ class QualityModel(NamedTuple):
 
         Every text is compared with every example, and all that tie with the last neighbour vote too. A null, empty
         or blank text is equally far from all and gets their mean label. Without examples every text gets 0.5.
+        Texts of any length count in full. Only ``text`` is read, so equal texts get equal results in any table.
         """
         parts = SparkSession.active().sparkContext.broadcast(tuple(self))
 
@@ -61,6 +62,7 @@ def fit_quality(
 
     That bounds the broadcast model, at about 3 MB by default. Labels other than 0 and 1 are ignored, and so are
     null ids and labels without a document. Copies of a text vote once.
+    Other columns are ignored, whatever their names.
     """
     terms, marks = draw_examples(docs, labels.where("label IN (0, 1)"), style_terms, max_examples)
     projection = _latent_directions(terms.root_shares(), n_dimensions, seed)

@@ -28,7 +28,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, radius: int = 3, bu
 
     Null, empty and blank texts have the fingerprint zero and link like any other. Texts of any length count in
     full. Repeated rows each get a row. A row with a null id links too, but cannot name its component, whose id is
-    null if it has no other. An empty table gives no rows.
+    null if it has no other. An empty table gives no rows. Other columns are ignored, whatever their names.
     """
     prints = docs.select("doc_id", fingerprint("text", shingle_words).alias("fingerprint"), *row_key("text"))
     prints = stored(prints, "fingerprints")

@@ -35,6 +35,7 @@ def top_k(
     A query never finds its own id, gets all rows if there are fewer than ``k``, and breaks ties by the smaller id.
     Short and empty vectors count as padded with zeros. Repeated rows are separate hits, and queries that share an
     id share one list. Numbers beyond the range of a long stop at its ends. An empty table gives no rows.
+    Other columns are ignored, whatever their names.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -32,6 +32,7 @@ class ToxicityModel(NamedTuple):
         """The probability of the label 1 for the whole text.
 
         A text that is null or has no known term is scored by the bias alone. Without examples every text gets 0.5.
+        Texts of any length count in full. Only ``text`` is read, so equal texts get equal results in any table.
         """
 
         def toxicity(texts: pa.Array) -> pa.Array:
@@ -73,7 +74,7 @@ def fit_toxicity(
     """Fit the machine to at most ``max_examples`` texts of ``labels(doc_id, label)``, on ``max_terms`` telling terms.
 
     Labels other than 0 and 1 are ignored, and so are null ids and labels without a document. Copies of a text
-    count once.
+    count once. Other columns are ignored, whatever their names.
     """
     terms, marks = draw_examples(docs, labels.where("label IN (0, 1)"), word_terms, max_examples)
     return fit_machine(terms, marks.astype(np.float32), max_terms, n_factors, n_steps, seed)

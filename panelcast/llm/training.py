@@ -45,6 +45,7 @@ def draw_examples(
     texts = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
     texts = texts.select(F.xxhash64("text").alias("digest"), "label", "text").distinct()
     examples = stored(texts.select("digest", "label", terms.alias("terms")), "examples")
+    # An id may belong to several texts.
     if examples.count() > max_examples:
         examples = examples.orderBy("digest", "label").limit(max_examples)
     table = examples.toArrow().flatten().sort_by([("digest", "ascending"), ("label", "ascending")])
