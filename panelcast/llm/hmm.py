@@ -1,23 +1,36 @@
 """The scaled forward and backward recursions of a hidden Markov model, for the texts of one task.
 
-Texts lie end to end, each closed by the symbol ``END``. State 0 emits that symbol and nothing else, so its
-transitions are the start distribution and texts do not affect each other. The stream is folded into lanes of equal
-length that advance together, whatever the lengths of the texts. A lane's exact entry and exit vectors come from
-the products of the other lanes' transfer matrices.
+Every text closes with the symbol ``END``. State 0 emits that symbol and nothing else, so its transitions are the
+start distribution. Texts of similar length advance side by side in *lanes*, one symbol per step. A long text is cut
+into several lanes, whose exact entry and exit vectors come from the products of their transfer matrices.
 """
 
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 
+from panelcast.llm.arrays import bounds_of, ranges, slices_of
+
 END = 0
 
-_LANE_LENGTH = 256
-_LANES_AT_ONCE = 384
+_LANE_LENGTH = 4096
+_SYMBOLS_AT_ONCE = 2**17
+_TRANSFERS_AT_ONCE = 512
 _STEPS_BETWEEN_RESCALING = 8
 
 
+class _Lanes(NamedTuple):
+    """Lanes in order of falling length. ``symbols[steps[t]]`` are those at step ``t`` of all lanes that long."""
+
+    texts: np.ndarray
+    entries: np.ndarray
+    exits: np.ndarray
+    symbols: np.ndarray
+    steps: list[slice]
+
+
 class HiddenMarkovModel(NamedTuple):
     """``transitions[i, j]`` is P(state j | state i), and ``emissions[j, symbol]`` is P(symbol | state j)."""
 
@@ -26,67 +39,86 @@ class HiddenMarkovModel(NamedTuple):
 
     def log10_likelihoods(self, symbols: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The log probability of each text, summed over all paths through the states."""
-        lanes = _fold(symbols)
-        entries = _entries(self._transfers(lanes))
-        scales = [self._forward(lanes[block], entries[block])[2].T for block in _blocks(lanes)]
-        return np.add.reduceat(np.log10(np.concatenate(scales).ravel()[: len(symbols)]), bounds[:-1])
+        totals = np.zeros(len(bounds) - 1)
+        for lanes in self._lanes(symbols, bounds):
+            final, log_scales, _, _ = self._forward(lanes)
+            np.add.at(totals, lanes.texts, log_scales + np.log10(final.sum(axis=1)))
+        return totals
 
-    def expected_counts(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def expected_counts(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """How often each transition and each emission is expected to have been used for these texts."""
-        lanes = _fold(symbols)
-        transfers = self._transfers(lanes)
-        entries, exits = _entries(transfers), _exits(transfers)
-        moves, emitted = np.zeros_like(self.transitions), np.zeros_like(self.emissions)
-        for block in _blocks(lanes):
-            filtered, likelihoods, scales = self._forward(lanes[block], entries[block])
-            backward = exits[block].T / (exits[block].T * filtered[-1]).sum(axis=0)
-            posteriors = np.empty((len(moves), *scales.shape))
-            for step in reversed(range(_LANE_LENGTH)):
-                np.multiply(filtered[step + 1], backward, out=posteriors[:, step])
-                ahead = likelihoods[step] * backward
-                ahead *= 1 / scales[step]
-                moves += filtered[step] @ ahead.T
-                backward = self.transitions @ ahead
-            seen = lanes[block].T.ravel().astype(np.intp)
-            emitted += [np.bincount(seen, state.ravel(), emitted.shape[1]) for state in posteriors]
-        moves *= self.transitions
-        # The padding of the last lane reads as so many empty texts.
-        moves[0, 0] = max(0.0, moves[0, 0] - (lanes.size - len(symbols)))
-        emitted[0, END] -= lanes.size - len(symbols)
-        return moves, emitted
-
-    def _transfers(self, lanes: np.ndarray) -> np.ndarray:
-        """For each lane, up to a factor: P(its symbols, last state j | state i before it) at ``[i, j]``."""
-        n_states, transfers = len(self.transitions), []
-        for block in _blocks(lanes):
-            product = np.repeat(np.eye(n_states)[:, :, None], len(lanes[block]), axis=2)
-            for step, symbols in enumerate(lanes[block].T, start=1):
+        moves, emitted = np.zeros(self.transitions.shape), np.zeros(self.emissions.shape)
+        reverse = self.transitions.T.copy()
+        for lanes in self._lanes(symbols, bounds):
+            final, _, before, ahead = self._forward(lanes)
+            backward = lanes.exits / (lanes.exits * final).sum(axis=1, keepdims=True)
+            for step in reversed(lanes.steps):
+                likelihood, active = ahead[step], backward[: step.stop - step.start]
+                likelihood *= active
+                np.dot(likelihood, reverse, out=active)
+            moves += before.T @ ahead
+            ahead *= before @ self.transitions
+            emitted += [np.bincount(lanes.symbols, posterior, emitted.shape[1]) for posterior in ahead.T]
+        return moves * self.transitions, emitted
+
+    def _forward(self, lanes: _Lanes) -> tuple[np.ndarray, ...]:
+        """Per lane its last forward vector and log scale; per symbol the vector before it and its scaled likelihood."""
+        likelihoods = self.emissions.T.copy().take(lanes.symbols, axis=0)
+        forward, log_scales, before = lanes.entries.copy(), np.zeros(len(lanes.texts)), np.empty_like(likelihoods)
+        for number, step in enumerate(lanes.steps, start=1):
+            active, previous, likelihood = forward[: step.stop - step.start], before[step], likelihoods[step]
+            previous[:] = active
+            np.dot(previous, self.transitions, out=active)
+            active *= likelihood
+            if number % _STEPS_BETWEEN_RESCALING == 0:
+                scales = active.sum(axis=1, keepdims=True)
+                active /= scales
+                likelihood /= scales
+                log_scales[: len(scales)] += np.log10(scales[:, 0])
+        return forward, log_scales, before, likelihoods
+
+    def _lanes(self, symbols: np.ndarray, bounds: np.ndarray) -> Iterator[_Lanes]:
+        n_lanes = -(-np.diff(bounds) // _LANE_LENGTH)
+        texts = np.repeat(np.arange(len(n_lanes)), n_lanes)
+        starts = bounds[texts] + _LANE_LENGTH * ranges(np.zeros_like(n_lanes), n_lanes)
+        lengths = np.minimum(_LANE_LENGTH, bounds[texts + 1] - starts)
+        exits = np.ones((len(texts), len(self.transitions)))
+        entries = exits * np.eye(1, len(self.transitions))
+        if (is_cut := n_lanes[texts] > 1).any():
+            transfers = self._transfers(symbols, starts[is_cut], lengths[is_cut])
+            entries[is_cut], exits[is_cut] = _entries_and_exits(transfers)
+        longest_first = np.argsort(-lengths, kind="stable")
+        for block in (longest_first[part] for part in slices_of(lengths[longest_first], _SYMBOLS_AT_ONCE)):
+            times = np.arange(lengths[block[0]])
+            widths = np.searchsorted(-lengths[block], -times)
+            positions = starts[block][ranges(np.zeros_like(widths), widths)] + np.repeat(times, widths)
+            steps = [slice(*step) for step in pairwise(bounds_of(widths).tolist())]
+            yield _Lanes(texts[block], entries[block], exits[block], symbols[positions].astype(np.intp), steps)
+
+    def _transfers(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+        """For each lane, up to a factor: P(its symbols, last state j | state i before it) at ``[i, j]``.
+
+        A text's short last lane repeats its ``END``, which changes only the factor.
+        """
+        n_states, emissions, transfers = len(self.transitions), np.ascontiguousarray(self.emissions), []
+        for block in slices_of(np.ones_like(starts), _TRANSFERS_AT_ONCE):
+            product = np.repeat(np.eye(n_states)[:, :, None], len(starts[block]), axis=2)
+            positions = starts[block] + np.minimum(np.arange(_LANE_LENGTH)[:, None], lengths[block] - 1)
+            for number, seen in enumerate(symbols[positions], start=1):
                 product = (self.transitions.T @ product.reshape(n_states, -1)).reshape(product.shape)
-                product *= self.emissions.take(symbols, axis=1)[:, None]
-                if step % _STEPS_BETWEEN_RESCALING == 0:
+                product *= emissions.take(seen, axis=1)[:, None]
+                if number % _STEPS_BETWEEN_RESCALING == 0:
                     product *= 1 / product.sum(axis=(0, 1))
             transfers.append(product.T)
         return np.ascontiguousarray(np.concatenate(transfers))
 
-    def _forward(self, lanes: np.ndarray, entries: np.ndarray) -> tuple[list, list, np.ndarray]:
-        """By step: the state given the symbols so far (entries first), the emission likelihoods, and the scales."""
-        filtered, likelihoods, scales = [entries.T], [], []
-        for symbols in lanes.T:
-            likelihoods.append(self.emissions.take(symbols, axis=1))
-            joint = self.transitions.T @ filtered[-1]
-            joint *= likelihoods[-1]
-            scales.append(joint.sum(axis=0))
-            joint *= 1 / scales[-1]
-            filtered.append(joint)
-        return filtered, likelihoods, np.array(scales)
-
-
-def _fold(symbols: np.ndarray) -> np.ndarray:
-    return np.pad(symbols, (0, -len(symbols) % _LANE_LENGTH), constant_values=END).reshape(-1, _LANE_LENGTH)
-
 
-def _blocks(lanes: np.ndarray) -> Iterator[slice]:
-    return (slice(start, start + _LANES_AT_ONCE) for start in range(0, len(lanes), _LANES_AT_ONCE))
+def _entries_and_exits(transfers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The state distribution before each lane, and up to a factor the likelihood of all that follows it."""
+    n_states = transfers.shape[1]
+    entries = np.concatenate([np.eye(1, n_states), _running_products(transfers[:-1])[:, 0]])
+    later = _running_products(transfers[:0:-1].transpose(0, 2, 1)).sum(axis=1)[::-1]
+    return entries / entries.sum(axis=1, keepdims=True), np.concatenate([later, np.ones((1, n_states))])
 
 
 def _running_products(matrices: np.ndarray) -> np.ndarray:
@@ -96,13 +128,3 @@ def _running_products(matrices: np.ndarray) -> np.ndarray:
         longer = products[:-span] @ products[span:]
         products[span:], span = longer / longer.sum(axis=(1, 2), keepdims=True), 2 * span
     return products
-
-
-def _entries(transfers: np.ndarray) -> np.ndarray:
-    entries = np.concatenate([np.eye(1, transfers.shape[1]), _running_products(transfers[:-1])[:, 0]])
-    return entries / entries.sum(axis=1, keepdims=True)
-
-
-def _exits(transfers: np.ndarray) -> np.ndarray:
-    later = _running_products(transfers[:0:-1].transpose(0, 2, 1)).sum(axis=1)[::-1]
-    return np.concatenate([later, np.ones((1, transfers.shape[1]))])

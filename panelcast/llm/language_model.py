@@ -16,14 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.numeric import stable_sum
-from panelcast.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, slices_of, text_batches
+from panelcast.llm.arrays import binary_array, bounds_of, flat_bytes, list_array, text_batches
 from panelcast.llm.hmm import END, HiddenMarkovModel
 from panelcast.llm.vocabulary import TOKENIZED_BYTES, most_frequent, token_counts
 from panelcast.session import stored
 
 _RARE = 1
 _FIRST_WORD = 2
-_SYMBOLS_AT_ONCE = 2**20
 
 
 @dataclass(frozen=True)
@@ -66,7 +65,7 @@ class LanguageModel:
         lexicon, chain = self.lexicon, self.chain
 
         def log10_likelihood(symbols: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([chain.log10_likelihoods(*texts) for texts in _unpack(symbols)]))
+            return pa.array(chain.log10_likelihoods(*_unpack(symbols)))
 
         texts = stored(_encode(docs, lexicon).withColumn("row", F.monotonically_increasing_id()), "encoded-texts")
         log_mass = F.log10(F.coalesce("count", F.lit(0)) + lexicon.smoothing)
@@ -149,8 +148,7 @@ def corpus_counts(texts: DataFrame, chain: HiddenMarkovModel) -> tuple[np.ndarra
     def partition_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros((n_states, n_states + n_symbols))
         for batch in batches:
-            for symbols, _ in _unpack(batch["symbols"]):
-                counts += np.hstack(chain.expected_counts(symbols))
+            counts += np.hstack(chain.expected_counts(*_unpack(batch["symbols"])))
         events = np.flatnonzero(counts.any(axis=0))
         yield pa.record_batch([events, *np.ascontiguousarray(counts[:, events])], ["event", *states])
 
@@ -174,13 +172,10 @@ def _normalized(moves: np.ndarray, emitted: np.ndarray) -> HiddenMarkovModel:
     return HiddenMarkovModel(*(table / table.sum(axis=1, keepdims=True) for table in (moves, emitted)))
 
 
-def _unpack(packed: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The symbols and bounds of a moderate number of whole texts at a time."""
+def _unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The symbols of all texts end to end, and each text's bounds among them."""
     data, byte_bounds = flat_bytes(packed)
-    symbols, bounds = data.view("<u2"), byte_bounds // 2
-    for rows in slices_of(np.diff(bounds), _SYMBOLS_AT_ONCE):
-        own = bounds[rows.start : rows.stop + 1]
-        yield symbols[own[0] : own[-1]], own - own[0]
+    return data.view("<u2"), byte_bounds // 2
 
 
 def _encode(docs: DataFrame, lexicon: Lexicon) -> DataFrame:

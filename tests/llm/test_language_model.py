@@ -47,13 +47,14 @@ def test_the_likelihood_is_the_sum_over_all_state_paths():
 
 
 def test_lanes_and_blocks_change_neither_likelihoods_nor_counts(monkeypatch):
-    monkeypatch.setattr("panelcast.llm.hmm._LANES_AT_ONCE", 3)
+    for name, size in {"_LANE_LENGTH": 256, "_SYMBOLS_AT_ONCE": 700, "_TRANSFERS_AT_ONCE": 3}.items():
+        monkeypatch.setattr(f"panelcast.llm.hmm.{name}", size)
     chain, rng = random_chain(4, 9), np.random.default_rng(1)
     texts = [np.append(rng.integers(1, 9, length), END) for length in (0, 255, 256, 0, 0, 3000, 1, 40)]
     scores, moved, emitted = zip(*(textbook_recursions(chain, text) for text in texts))
-    stream = np.concatenate(texts)
-    np.testing.assert_allclose(chain.log10_likelihoods(stream, bounds_of([len(text) for text in texts])), scores)
-    for counts, expected in zip(chain.expected_counts(stream), (moved, emitted)):
+    stream, bounds = np.concatenate(texts), bounds_of([len(text) for text in texts])
+    np.testing.assert_allclose(chain.log10_likelihoods(stream, bounds), scores)
+    for counts, expected in zip(chain.expected_counts(stream, bounds), (moved, emitted)):
         np.testing.assert_allclose(counts, sum(expected), atol=1e-7)
 
 
