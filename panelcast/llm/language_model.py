@@ -60,7 +60,7 @@ class LanguageModel:
         counts alone. Rare words are looked up by a join, so the vocabulary may be of any size.
 
         A null or empty text is just its end token. Rows are scored one by one, whether their ids are null, repeated
-        or unique. An empty table gives no rows.
+        or unique. An empty table gives no rows. Other columns are ignored, whatever their names.
         """
         lexicon, chain = self.lexicon, self.chain
 
