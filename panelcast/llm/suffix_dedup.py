@@ -35,31 +35,33 @@ _PIECE_KEY = [*ROW_KEY, "start"]
 _DIGIT_BYTES = 8
 _HASHED_AT_ONCE = 2**15
 _SORTED_AT_ONCE = 2**16
+_PARTS_PER_FULL_BUCKET = 8
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
-def remove_repeats(docs: DataFrame, window: int = 400, bucket_size: int = 2**17) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 400, bucket_bytes: int = 2**19) -> DataFrame:
     """Remove every byte inside a ``window``-byte string that also starts elsewhere, in any document.
 
     Gives each row's ``doc_id``, ``n_bytes``, the maximal removed ``spans`` (byte offsets ``start`` to ``stop``,
     exclusive) and the bytes ``kept``. All occurrences go, overlapping ones too, and matches never cross documents.
-    ``bucket_size`` is about the most suffixes sorted together; it changes the cost but not the result.
+    A bucket of more than ``bucket_bytes`` is split, which changes the cost but not the result.
 
     A null text is empty, and a text shorter than the window stays whole. Texts of any length are searched in full.
     Repeated rows are copies of each other, and null or repeated ids do no harm. An empty table gives no rows.
+    Other columns are ignored, whatever their names.
     """
 
     def kept_bytes(texts: pa.Array, spans: pa.Array) -> pa.Array:
         return pa.array([b"".join(pieces) for pieces in _kept_pieces(texts, spans)], pa.binary())
 
-    marked = _with_spans(docs.select("doc_id", "text"), window, bucket_size)
+    marked = _with_spans(docs.select("doc_id", "text"), window, bucket_bytes)
     data = F.coalesce(F.col("document.text"), F.lit("")).cast("binary")
     is_cut = F.size("spans") > 0
     kept = F.when(is_cut, F.arrow_udf(kept_bytes, "binary")(F.when(is_cut, data), "spans")).otherwise(data)
     return marked.select("document.doc_id", F.length(data).cast("long").alias("n_bytes"), "spans", kept.alias("kept"))
 
 
-def without_repeats(docs: DataFrame, window: int = 400, bucket_size: int = 2**17) -> DataFrame:
+def without_repeats(docs: DataFrame, window: int = 400, bucket_bytes: int = 2**19) -> DataFrame:
     """All rows and columns of ``docs``, with the spans of ``remove_repeats`` cut out of ``text``.
 
     A character goes if any of its bytes does, so texts stay valid. Null stays null, and a text may become empty.
@@ -71,7 +73,7 @@ def without_repeats(docs: DataFrame, window: int = 400, bucket_size: int = 2**17
 
     text, is_cut = F.col("document.text"), F.size("spans") > 0
     text = F.when(is_cut, F.arrow_udf(kept_text, "string")(F.when(is_cut, text), "spans")).otherwise(text)
-    marked = _with_spans(docs, window, bucket_size)
+    marked = _with_spans(docs, window, bucket_bytes)
     return marked.select(F.col("document").withField("text", text).alias("document")).select("document.*")
 
 
@@ -82,15 +84,15 @@ def _kept_pieces(texts: pa.Array, spans: pa.Array) -> Iterator[list[bytes]]:
         yield [data[start:stop] for start, stop in zip(edges[::2], edges[1::2])]
 
 
-def _with_spans(docs: DataFrame, window: int, bucket_size: int) -> DataFrame:
+def _with_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     """Each row as a struct ``document``, with its sorted maximal ``spans`` of repeated bytes."""
-    if window < 1 or bucket_size < 2:
+    if window < 1 or bucket_bytes < 2:
         raise ValueError("the window needs at least one byte and a bucket at least two suffixes")
     pieces = docs.select(*row_key("text"), F.lit(0).alias("start"), F.col("text").cast("binary").alias("data"))
     passes = []
     while not passes or not pieces.isEmpty():
         runs = _anchored_runs(pieces, window, window if passes else (window + 2) // 3, seed=len(passes))
-        passes.append(stored(_sort_buckets(_shared_runs(pieces, runs, window, bucket_size), window), "sorted-suffixes"))
+        passes.append(stored(_sort_buckets(_shared_runs(pieces, runs, window, bucket_bytes), window), "sorted-suffixes"))
         pieces = passes[-1].where("data IS NOT NULL")
     spans = _merge_spans(reduce(DataFrame.union, passes).where("data IS NULL"))
     keyed = docs.select(*row_key("text"), F.struct("*").alias("document"))
@@ -170,11 +172,14 @@ def _runs_of_minima(hashes: np.ndarray, width: int, edges: np.ndarray) -> tuple[
     return first, np.diff(first, append=len(minima)), minima[first], recurs
 
 
-def _shared_runs(pieces: DataFrame, runs: DataFrame, window: int, bucket_size: int) -> DataFrame:
+def _shared_runs(pieces: DataFrame, runs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     """The bytes of the runs that may hold a repeat, each with its bucket and its ``part`` of that bucket."""
+    n_runs, n_bytes = F.count("*"), F.sum(F.col("n_windows") + window - 1)
+    # With two runs or more to a part, every pass at least halves a hot tie.
+    n_parts = F.ceil(F.least(_PARTS_PER_FULL_BUCKET * n_bytes / bucket_bytes, n_runs / 2))
     sizes = runs.groupBy("anchor").agg(
-        (F.count("*") + F.count_if("recurs")).alias("n_occurrences"),
-        F.least(F.ceil(F.sum("n_windows") / bucket_size), F.ceil(F.count("*") / 2)).alias("n_parts"),
+        (n_runs + F.count_if("recurs")).alias("n_occurrences"),
+        F.when(n_bytes > bucket_bytes, n_parts).otherwise(1).alias("n_parts"),
     )
     shared = stored(sizes.where("n_occurrences > 1").select("anchor", "n_parts"), "shared-anchors")
     run = F.struct("offset", "n_windows", "anchor", "n_parts")
@@ -217,6 +222,7 @@ def _sort_runs(runs: pa.RecordBatch, window: int) -> Iterator[pa.RecordBatch]:
     def spans(is_marked: np.ndarray, with_data: bool) -> pa.RecordBatch:
         first, after = np.flatnonzero(np.diff(is_marked, prepend=False, append=False)).reshape(-1, 2).T
         if window == 1:
+            # No unmarked bytes separate the runs, so neighbouring marks may belong to different documents.
             first, after = np.flatnonzero(is_marked), np.flatnonzero(is_marked) + 1
         row, end = np.searchsorted(bounds, first, side="right") - 1, after + window - 1
         shift = np.asarray(runs["start"])[row] - bounds[row]

@@ -40,8 +40,8 @@ def test_the_radix_sort_leaves_the_repeated_windows_in_order(symbols, depth):
 
 
 @pytest.mark.usefixtures("scattered")
-@pytest.mark.parametrize(("window", "bucket_size"), [(40, 2**17), (21, 60), (1, 2**17)])
-def test_odd_rows_and_hot_passages_equal_brute_force(spark, window, bucket_size):
+@pytest.mark.parametrize(("window", "bucket_bytes"), [(40, 2**19), (21, 400), (1, 2**19)])
+def test_odd_rows_and_hot_passages_equal_brute_force(spark, window, bucket_bytes):
     rng = random.Random(0)
     passage, twice, exact, short = prose(rng, 30), prose(rng, 20), prose(rng, 30)[:window], prose(rng, 30)[: window - 1]
     texts = [None, "", "a" * window, "b" * (window + 1), "né" * 20_000, f"{twice}#{twice}", prose(rng, 15_000)]
@@ -49,7 +49,7 @@ def test_odd_rows_and_hot_passages_equal_brute_force(spark, window, bucket_size)
     texts += ["front of one text", "and back of the next one", texts[6][32_700:32_900]]
     texts += [prose(rng, 9) + passage[rng.randrange(9) :] + prose(rng, 9) for _ in range(70)]
     rows = [*enumerate(texts), (None, passage), (None, prose(rng, 30)), (5, prose(rng, 30)), *[(-1, twice[::-1])] * 2]
-    assert_same_rows(tuples(remove_repeats(table(spark, rows), window, bucket_size)), brute_force(rows, window))
+    assert_same_rows(tuples(remove_repeats(table(spark, rows), window, bucket_bytes)), brute_force(rows, window))
 
 
 def test_cut_texts_stay_valid_and_keep_their_columns(spark):
