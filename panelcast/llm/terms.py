@@ -103,15 +103,24 @@ def in_blocks(featurize: Featurizer, texts: pa.Array) -> Iterator[SparseRows]:
 
 
 def _summed_over_stretches(featurize: Featurizer, text: np.ndarray) -> SparseRows:
-    """The counts of one very long text in bounded memory. A cut between stretches acts like a space."""
+    """The counts of one very long text in bounded memory."""
     counts = np.zeros(2 ** max(WORD_BITS, STYLE_BITS, NGRAM_BITS), np.float32)
-    for stretch in np.split(text, range(_FEATURIZED_BYTES, len(text), _FEATURIZED_BYTES)):
+    for stretch in _stretches(text):
         terms = featurize(binary_array(stretch, np.array([0, len(stretch)])))
         counts[terms.columns] += terms.values
     columns = np.flatnonzero(counts)
     return SparseRows(np.array([0, len(columns)]), columns.astype(np.int32), counts[columns])
 
 
+def _stretches(text: np.ndarray) -> Iterator[np.ndarray]:
+    """Parts of bounded length. They end at white space, so only a word that is longer than a part gets cut."""
+    while len(text) > _FEATURIZED_BYTES:
+        stop = text[:_FEATURIZED_BYTES].tobytes().translate(_PLAIN_SPACES).rfind(b" ") + 1 or _FEATURIZED_BYTES
+        yield text[:stop]
+        text = text[stop:]
+    yield text
+
+
 def word_terms(texts: pa.Array) -> SparseRows:
     """Counts of the runs of letters in lower case, and of their stems, which let related words share evidence."""
     data, bounds = _letters(texts)

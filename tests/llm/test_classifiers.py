@@ -42,13 +42,21 @@ def test_the_terms_of_a_text_do_not_depend_on_its_neighbours(featurize):
             np.testing.assert_array_equal(part, alone)
 
 
-def test_every_word_of_a_very_long_text_is_counted():
-    texts = pa.array(["first", "one two " * 200_000 + "last"])
-    for row, block in enumerate(in_blocks(word_terms, texts)):
-        for part, whole in zip(block, word_terms(texts[row : row + 1])):
+@pytest.mark.parametrize("featurize", [word_terms, style_terms])
+@pytest.mark.parametrize("words", ["one two ", "Seventy “thirteenths”\n"])
+def test_every_word_of_a_very_long_text_is_counted(featurize, words):
+    texts = pa.array(["first", words * 200_000 + "last"])
+    for row, block in enumerate(in_blocks(featurize, texts)):
+        for part, whole in zip(block, featurize(texts[row : row + 1])):
             np.testing.assert_array_equal(part, whole)
 
 
+def test_a_very_long_text_without_white_space_is_read_to_its_end():
+    text = "山川" * 300_000
+    (terms,) = in_blocks(ngram_terms, pa.array([text]))
+    assert terms.row_sums()[0] == pytest.approx(2 * len(text.encode()), abs=10)
+
+
 def test_the_sample_is_bounded_and_keeps_rare_labels(spark):
     docs = table(spark, [(i, f"text {i}") for i in range(300)] * 2)
     labels = table(spark, [(i, int(i < 5)) for i in range(3000)], LABELS)
