@@ -4,6 +4,7 @@ Beside a weight, every term has a short vector, and each pair of terms in a text
 So an insult and the mention of a group can together count for more than the sum of both.
 """
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,6 +17,7 @@ from panelcast.llm.training import descend, draw_examples, sigmoid
 
 # A term with this chi-square statistic, which chance gives about one term in 10,000, enters at half of its size.
 _HALF_SCALE_EVIDENCE = 15.0
+_ROWS_AT_ONCE = 1024
 
 
 class ToxicityModel(NamedTuple):
@@ -70,24 +72,46 @@ def fit_toxicity(
     n_factors: int = 8,
     n_steps: int = 1500,
     seed: int = 0,
+    paired_terms: int = 2048,
 ) -> ToxicityModel:
     """Fit the machine to at most ``max_examples`` texts of ``labels(doc_id, label)``, on ``max_terms`` telling terms.
 
+    Any term may tell by itself. The ``paired_terms`` most common ones are also tried in pairs, which finds terms
+    that say nothing about the label until they meet.
+
     Labels other than 0 and 1 are ignored, and so are null ids and labels without a document. Copies of a text
     count once. Other columns are ignored, whatever their names.
     """
     terms, marks = draw_examples(docs, labels.where("label IN (0, 1)"), word_terms, max_examples)
-    return fit_machine(terms, marks.astype(np.float32), max_terms, n_factors, n_steps, seed)
+    return fit_machine(terms, marks.astype(np.float32), max_terms, n_factors, n_steps, seed, paired_terms)
 
 
 def fit_machine(
-    terms: SparseRows, labels: np.ndarray, max_terms: int, n_factors: int, n_steps: int, seed: int
+    terms: SparseRows,
+    labels: np.ndarray,
+    max_terms: int,
+    n_factors: int,
+    n_steps: int,
+    seed: int,
+    paired_terms: int = 2048,
 ) -> ToxicityModel:
-    """Terms are scaled by their association with the label, so the penalty is hardest on those with least evidence."""
-    evidence = _association(terms, labels)
-    chosen = np.argsort(-evidence, kind="stable")[: min(max_terms, np.count_nonzero(evidence))]
-    slots = np.full(2**WORD_BITS, -1, np.int32)
-    slots[chosen] = np.arange(len(chosen))
+    """Fit to the terms that tell by themselves, and once more if pairs of others explain the errors that remain."""
+    alone = _association(terms, labels)
+    model = _fit_to_evidence(terms, labels, alone, max_terms, n_factors, n_steps, seed)
+    errors = labels.copy()
+    for rows, x in _dense_blocks(model.inputs(terms), len(model.scales)):
+        errors[rows] -= sigmoid(model.margins(x))
+    in_pairs = _pair_association(terms, errors, paired_terms)
+    if (in_pairs <= alone).all():
+        return model
+    return _fit_to_evidence(terms, labels, np.maximum(alone, in_pairs), max_terms, n_factors, n_steps, seed)
+
+
+def _fit_to_evidence(
+    terms: SparseRows, labels: np.ndarray, evidence: np.ndarray, max_terms: int, n_factors: int, n_steps: int, seed: int
+) -> ToxicityModel:
+    """Terms are scaled by their ``evidence``, so the penalty is hardest on those with least."""
+    chosen, slots = _leading_terms(evidence, max_terms)
     scales = np.square(evidence[chosen]) / (np.square(evidence[chosen]) + _HALF_SCALE_EVIDENCE**2)
     parameters = np.random.default_rng(seed).normal(scale=0.01, size=(len(chosen) + 1, 1 + n_factors))
     parameters[:, 0] = 0
@@ -103,6 +127,20 @@ def fit_machine(
     return model
 
 
+def _leading_terms(merit: np.ndarray, n_terms: int) -> tuple[np.ndarray, np.ndarray]:
+    """The terms with the highest positive ``merit``, and for every term its place among them, or -1."""
+    chosen = np.argsort(-merit, kind="stable")[: min(n_terms, np.count_nonzero(merit))]
+    slots = np.full(len(merit), -1, np.int32)
+    slots[chosen] = np.arange(len(chosen))
+    return chosen, slots
+
+
+def _dense_blocks(terms: SparseRows, n_columns: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for start in range(0, terms.n_rows, _ROWS_AT_ONCE):
+        rows = np.arange(start, min(start + _ROWS_AT_ONCE, terms.n_rows))
+        yield rows, terms.take(rows).dense(n_columns)
+
+
 def _association(terms: SparseRows, labels: np.ndarray) -> np.ndarray:
     """The chi-square statistic of each term's presence against the label."""
     n_with = np.bincount(terms.columns, minlength=2**WORD_BITS)
@@ -110,3 +148,24 @@ def _association(terms: SparseRows, labels: np.ndarray) -> np.ndarray:
     n_texts = max(1, len(labels))
     share = labels.sum() / n_texts
     return np.square(n_toxic_with - share * n_with) / (share * (1 - share) * n_with * (1 - n_with / n_texts) + 1)
+
+
+def _pair_association(terms: SparseRows, errors: np.ndarray, n_terms: int) -> np.ndarray:
+    """For each of the ``n_terms`` most common terms, how well its best pair explains a model's ``errors``.
+
+    This is the score test for the product of the two centred presences, less what chance gives the best of so many
+    pairs. Half of an absolute error estimates the variance of its label, and stays right where the label is wrong.
+    """
+    n_with = np.bincount(terms.columns, minlength=2**WORD_BITS)
+    common, slots = _leading_terms(n_with, n_terms)
+    scores, variances = np.zeros((2, len(common), len(common)), np.float32)
+    for rows, counts in _dense_blocks(terms.renumbered(slots), len(common)):
+        centred = (counts > 0) - (n_with[common] / terms.n_rows).astype(np.float32)
+        weighted = centred * errors[rows, None]
+        scores += centred.T @ weighted
+        variances += np.square(centred).T @ np.abs(centred * weighted / 2)
+    np.fill_diagonal(scores, 0)
+    best = (np.square(scores) / (variances + 1)).max(axis=1, initial=0)
+    evidence = np.zeros(len(slots))
+    evidence[common] = np.maximum(0, best - 4 * np.log(max(1, len(common))))
+    return evidence

@@ -94,6 +94,21 @@ def test_the_machine_learns_pairs_that_no_sum_of_weights_can_express():
     assert held_out_accuracy(n_factors=0) < 0.85 < 0.99 < held_out_accuracy(n_factors=8)
 
 
+def test_the_machine_finds_terms_that_tell_only_in_pairs():
+    rng = random.Random(0)
+    # Exactly half of the texts with any one of these words are toxic, as are half of all texts.
+    cases = {"grub elves": 1, "snot trolls": 1, "grub trolls": 0, "snot elves": 0}
+    texts, labels = zip(*((f"{prose(rng, 20)} {words}", label) for words, label in list(cases.items()) * 400))
+    terms, labels = word_terms(pa.array(texts)), np.array(labels, np.float32)
+
+    def held_out_accuracy(paired_terms: int) -> float:
+        model = fit_machine(terms.take(np.arange(1200)), labels[:1200], 1024, 8, 1500, 0, paired_terms)
+        margins = model.margins(model.inputs(terms).dense(len(model.scales)))
+        return np.mean((margins > 0)[1200:] == labels[1200:])
+
+    assert held_out_accuracy(paired_terms=0) < 0.6 < 0.99 < held_out_accuracy(paired_terms=2048)
+
+
 def test_toxicity_of_odd_texts(spark):
     rng = random.Random(0)
     rows = [(i, prose(rng, 30) + " you Grub" * (i % 2)) for i in range(200)]
