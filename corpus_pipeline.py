@@ -21,10 +21,10 @@ from panelcast.session import get_session, stored
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects.
 
-    Equal texts share their fate. Null and blank texts get the mean label of the examples, and without any
-    labelled document all rows stay.
+    It learns from the labelled documents in ``sf_dir``, so ``docs`` may be new ones, with any ids. Equal texts share
+    their fate. Null and blank texts get the mean label of the examples, and without any example all rows stay.
     """
-    return docs.where(queries.quality_model(docs, sf_dir).score("text") >= queries.ACCEPTED_SCORE)
+    return docs.where(queries.quality_model(spark, sf_dir).score("text") >= queries.ACCEPTED_SCORE)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

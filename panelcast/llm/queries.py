@@ -40,9 +40,10 @@ def default_vocabulary(folder: str | None = None) -> bpe.Vocabulary:
     return bpe.Vocabulary.from_rank_file(os.path.join(folder or os.environ["TOKENIZER_DIR"], RANK_FILE))
 
 
-def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
-    """The classifier that the quality labels give, with a third of them held out."""
-    return fit_quality(docs, _training_labels(docs.sparkSession, data_dir, "quality", is_held_out(3, 1)))
+def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+    """The classifier that the folder's documents and their quality labels give, with a third of them held out."""
+    labels = _training_labels(spark, data_dir, "quality", is_held_out(3, 1))
+    return fit_quality(read_table(spark, data_dir, "documents"), labels)
 
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +89,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be of good quality, with a third of the labels held out."""
     docs = read_table(spark, data_dir, "documents")
-    return _predictions(docs, is_held_out(3, 1), quality_model(docs, data_dir).score("text"))
+    return _predictions(docs, is_held_out(3, 1), quality_model(spark, data_dir).score("text"))
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
