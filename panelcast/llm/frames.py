@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelcast.session import shuffle_partitions
+from panelcast.session import shuffle_partitions, stored
 
 ROW_KEY = ["id_hash", "content_hash"]
 
@@ -17,14 +17,30 @@ def row_key(*content: str) -> list[Column]:
     return [F.xxhash64("doc_id").alias("id_hash"), F.xxhash64(*content).alias("content_hash")]
 
 
+def keyed_rows(docs: DataFrame, *content: str) -> DataFrame:
+    """Each row as a struct ``document``, whose columns clash with no others, beside its ``row_key(*content)``."""
+    return docs.select(*row_key(*content), F.struct("*").alias("document"))
+
+
+def representative_rows(docs: DataFrame, per_key: int, *content: str) -> DataFrame:
+    """``keyed_rows``, with ``per_key`` rows standing for all that share a key.
+
+    Each task drops its surplus before the shuffle, so one row may make up any share of the table. If the ids are
+    unique, which their column alone shows, no text is shuffled.
+    """
+    keyed = keyed_rows(docs, *content)
+    if docs.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return keyed
+    position = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(ROW_KEY))
+    return keyed.withColumn("position", position).where(F.col("position") <= per_key).drop("position")
+
+
 def repeat_rows(docs: DataFrame, copies: DataFrame, *content: str) -> DataFrame:
     """One row of ``docs`` for each ``row_key(*content)``, as often as the sum of its ``n_copies`` in ``copies``."""
     wanted = copies.where("n_copies > 0").groupBy(ROW_KEY).agg(F.sum("n_copies").alias("n_copies"))
     return (
-        docs.select(*row_key(*content), F.struct("*").alias("document"))
-        .join(wanted, ROW_KEY)
-        .withColumn("position", F.row_number().over(Window.partitionBy(ROW_KEY).orderBy("n_copies")))
-        .where("position = 1")
+        representative_rows(docs, 1, *content)
+        .join(stored(wanted, "wanted-copies"), ROW_KEY)
         .select("document", F.explode(F.sequence(F.lit(1), "n_copies")))
         .select("document.*")
     )
@@ -43,7 +59,7 @@ def search_in_blocks(
     queries_per_block: int,
     rows_per_shard: int,
 ) -> DataFrame:
-    """Call ``search`` once for every block of ``queries`` with every shard of ``rows``, both cut by ``vec_id``.
+    """Call ``search`` once for every block of ``queries`` with every shard of ``rows``, both cut by a row's hash.
 
     Neither side is broadcast, so both may be of any size. A block or a shard may be empty.
     """
@@ -54,7 +70,7 @@ def search_in_blocks(
     n_tasks = min(4 * n_blocks * n_shards, max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
     def tiles(frame: DataFrame, own: str, n_own: int, other: str, n_other: int):
-        frame = frame.withColumn(own, F.pmod(F.hash("vec_id"), F.lit(n_own)))
+        frame = frame.withColumn(own, F.pmod(F.hash(*frame.columns), F.lit(n_own)))
         frame = frame.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(n_other - 1))))
         return frame.repartition(n_tasks, "block", "shard").groupBy("block", "shard")
 

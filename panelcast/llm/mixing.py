@@ -40,7 +40,9 @@ def plan_mix(
     length count in full. Other columns are ignored, whatever their names.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).cast("long")
-    sizes = stored(docs.select("doc_id", *row_key("text", "source"), _source_key(), size.alias("size")), "sizes")
+    sizes = docs.select("doc_id", *row_key("text", "source"), _source_key(), size.alias("size"))
+    # The number orders only rows that are equal otherwise, so that ranges can end among them.
+    sizes = stored(sizes.withColumn("row", F.monotonically_increasing_id()), "sizes")
     weights = weights.where("weight > 0").groupBy(_source_key()).agg(F.sum("weight").cast("double").alias("weight"))
     sources = sizes.groupBy("source_key").agg(F.sum("size").alias("source_size"))
     sources = stored(sources.join(weights, "source_key", "left").fillna({"weight": 0.0}), "source-sizes")
@@ -48,7 +50,7 @@ def plan_mix(
 
     expected = F.coalesce(F.try_divide("target", "source_size"), F.lit(0)).cast(_COPIES_TYPE)
     rows = sizes.join(sources, "source_key").withColumn("expected", expected)
-    rows = _with_running_total(rows, "expected", within="source_key", order=["size", *ROW_KEY])
+    rows = _with_running_total(rows, "expected", within="source_key", order=["size", *ROW_KEY, "row"])
     offset = (F.pmod(F.xxhash64("source_key", F.lit(seed)), F.lit(2**32)) / 2**32).cast(_COPIES_TYPE)
     end = F.col("running_total") + offset
     n_copies = (F.floor(end) - F.floor(end - F.col("expected"))).cast("long")

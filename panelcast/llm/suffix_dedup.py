@@ -28,7 +28,7 @@ from panelcast.llm.arrays import (
     starts_run,
     whole_groups,
 )
-from panelcast.llm.frames import ROW_KEY, row_key
+from panelcast.llm.frames import ROW_KEY, keyed_rows, representative_rows
 from panelcast.session import stored
 
 _PIECE_KEY = [*ROW_KEY, "start"]
@@ -88,15 +88,16 @@ def _with_spans(docs: DataFrame, window: int, bucket_bytes: int) -> DataFrame:
     """Each row as a struct ``document``, with its sorted maximal ``spans`` of repeated bytes."""
     if window < 1 or bucket_bytes < 2:
         raise ValueError("the window needs at least one byte and a bucket at least two suffixes")
-    pieces = docs.select(*row_key("text"), F.lit(0).alias("start"), F.col("text").cast("binary").alias("data"))
+    # A row that occurs twice is repeated in full, so further occurrences add nothing to the search.
+    searched = representative_rows(docs.select("doc_id", "text"), 2, "text")
+    pieces = searched.select(*ROW_KEY, F.lit(0).alias("start"), F.col("document.text").cast("binary").alias("data"))
     passes = []
     while not passes or not pieces.isEmpty():
         runs = _anchored_runs(pieces, window, window if passes else (window + 2) // 3, seed=len(passes))
         passes.append(stored(_sort_buckets(_shared_runs(pieces, runs, window, bucket_bytes), window), "sorted-suffixes"))
         pieces = passes[-1].where("data IS NOT NULL")
     spans = _merge_spans(reduce(DataFrame.union, passes).where("data IS NULL"))
-    keyed = docs.select(*row_key("text"), F.struct("*").alias("document"))
-    joined = keyed.join(spans.hint("shuffle_hash"), ROW_KEY, "left")
+    joined = keyed_rows(docs, "text").join(spans.hint("shuffle_hash"), ROW_KEY, "left")
     return joined.select("document", F.coalesce("spans", F.array()).alias("spans"))
 
 

@@ -50,7 +50,10 @@ def top_k(
                 hits.append(np.stack([np.full(len(ids), query_id), ids, scores]))
         return pa.table(list(np.concatenate(hits, axis=1)), ["query_id", "vec_id", "score"])
 
-    queries, rows = queries.select("vec_id", "embedding").distinct(), rows.select("vec_id", "embedding")
+    queries = queries.select("vec_id", "embedding").distinct()
+    # Equal rows share a shard, and no list has room for more than k of them.
+    occurrences = F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k))))
+    rows = rows.groupBy("vec_id", "embedding").count().select("*", occurrences).select("vec_id", "embedding")
     schema = "query_id long, vec_id long, score long"
     found = search_in_blocks(queries, rows, search_shard, schema, queries_per_block, rows_per_shard)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
