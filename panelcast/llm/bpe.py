@@ -121,7 +121,7 @@ def _encoder(texts: DataFrame, vocabulary: Vocabulary, shared_pieces: int) -> Ca
     def token_ids(some: pa.Array) -> pa.Array:
         (known_pieces, known_ids), (pieces, bounds) = shared.value, split_pieces(some, kinds.value)
         pieces = pieces.dictionary_encode()
-        known = pc.index_in(pieces.dictionary, known_pieces)
+        known = _places_among(pieces.dictionary, known_pieces)
         new_ids = encode_pieces(pieces.dictionary.filter(known.is_null()), vocabulary)
         distinct = _interleave(known.is_valid(), known_ids.take(known.drop_null()).cast(new_ids.type), new_ids)
         by_piece = distinct.take(pieces.indices)
@@ -130,10 +130,17 @@ def _encoder(texts: DataFrame, vocabulary: Vocabulary, shared_pieces: int) -> Ca
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches, TOKENIZED_BYTES):
             yield pa.record_batch({"doc_id": batch["doc_id"], "token_ids": token_ids(batch["text"])})
+            # NumPy cannot reuse the memory that Arrow's allocator holds back.
+            pa.default_memory_pool().release_unused()
 
     return encode_texts
 
 
+def _places_among(few: pa.Array, many: pa.Array) -> pa.Array:
+    """Where each of ``few`` stands in ``many``, or null. Neither repeats an item, and only ``few`` need a hash table."""
+    return pc.inverse_permutation(pc.index_in(many, few), max_index=len(few))[: len(few)]
+
+
 def _decode_lists(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
     texts = []
     for rows in slices_of(np.asarray(pc.list_value_length(lists).fill_null(0)), _DECODED_AT_ONCE):

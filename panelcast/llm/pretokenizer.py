@@ -6,13 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from panelcast.llm.arrays import binary_array, flat_bytes, ranges
+from panelcast.llm.arrays import binary_array, bounds_of, flat_bytes, ranges, text_slices
 
 # The split pattern of the common 50k byte-level vocabularies, whose matches ``split_pieces`` gives.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 _LETTER, _NUMBER, _SPACE = 1, 2, 3
+_CUT_AT_ONCE = 2**19
 _DECODED_AT_ONCE = 2**20
 
 
@@ -32,8 +33,14 @@ def character_kinds() -> np.ndarray:
 def split_pieces(texts: pa.Array, kinds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """The matches of ``SPLIT_PATTERN`` in all texts, and each text's bounds among them.
 
-    The cuts are found for a whole batch at once, without a Python object for each match.
+    The cuts are found for many texts at once, without a Python object for each match.
     """
+    slices = list(text_slices(texts, _CUT_AT_ONCE)) or [slice(0)]
+    pieces, bounds = zip(*(_split_slice(texts[rows], kinds) for rows in slices))
+    return pa.concat_arrays(pieces), bounds_of(np.concatenate([np.diff(some) for some in bounds]))
+
+
+def _split_slice(texts: pa.Array, kinds: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     data, bounds = flat_bytes(texts)
     kind = _kind_of_each_byte(data, kinds)
     is_edge = np.zeros(len(data) + 1, bool)
