@@ -1,4 +1,8 @@
-"""Fit every series' model once, keep it in a Parquet table, and forecast from what was saved."""
+"""Fit every series' model once, keep it in a Parquet table, and forecast from what was saved.
+
+A model is far larger than its data. It is therefore one packed row that also holds the predictors of the day after
+its training, so that it is applied where it lies and never shuffled.
+"""
 
 import logging
 import math
@@ -8,17 +12,20 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpec
 from panelcast.operators import forests
+from panelcast.operators.features import next_day_features
 from panelcast.operators.histories import pack_histories
-from panelcast.operators.joins import balanced_join
 from panelcast.session import materialize, stored
 from panelcast.sources.parquet import read_or_empty
 
 log = logging.getLogger(__name__)
 
 _FITS_PER_CORE_AND_COMMIT = 1000
-# One file per task keeps each model whole. A reader decodes thousands of rows at once unless the row group ends
-# first, and a row here is a tree of up to 2,047 nodes.
-_FILE_LAYOUT = {"maxRecordsPerFile": 0, "parquet.block.size": 4 * 2**20}
+# A reader decodes thousands of rows at once unless the row group ends first, and a row here is a whole model.
+_FILE_LAYOUT = {
+    "parquet.block.size": 4 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 8,
+}
 
 
 def save_missing_models(
@@ -32,37 +39,53 @@ def save_missing_models(
     """Append a model for each series that has none fitted to these days with these settings; returns how many.
 
     The work is committed in parts, so a stopped run resumes with the series that are still missing. A model's
-    trees go into one file, and are therefore saved all or not at all.
+    trees go into one row, and are therefore saved all or not at all.
     """
     spark, version = series.sparkSession, [*spec.series_key, "fingerprint"]
     histories = _fingerprinted_histories(series, estimator, spec, config)
-    missing = materialize(histories.join(read_models(spark, folder, spec), version, "left_anti"))
+    predictors = F.array(*config.features).alias("next_predictors")
+    next_days = next_day_features(series, spec, config).select(*spec.series_key, predictors)
+    histories = histories.join(next_days, spec.series_key, "left")
+    missing = materialize(histories.join(_packed_models(spark, folder, spec), version, "left_anti"))
     n_missing = missing.count()
     series_per_commit = series_per_commit or _FITS_PER_CORE_AND_COMMIT * spark.sparkContext.defaultParallelism
     n_commits = math.ceil(n_missing / series_per_commit)
     for commit in range(n_commits):
         part = missing.where(F.pmod(F.xxhash64(*spec.series_key), F.lit(n_commits)) == commit)
-        forests.fit_forests(part, estimator, config).write.options(**_FILE_LAYOUT).parquet(folder, "append")
+        models = forests.fit_forests(part, estimator, config, packed=True)
+        models.withColumn("features", F.lit(config.features)).write.options(**_FILE_LAYOUT).parquet(folder, "append")
     log.info("fitted and saved %d models in %s", n_missing, folder)
     return n_missing
 
 
 def read_models(spark: SparkSession, folder: str, spec: PanelSpec = EMISSIONS) -> DataFrame:
     """All saved trees, those fitted to earlier data or with other settings included."""
-    schema = f"{spec.series_schema}, fingerprint bigint, trained_through date, {forests.FITTED_SCHEMA}"
-    return read_or_empty(spark, folder, schema)
+    return forests.unpack_forests(_packed_models(spark, folder, spec).drop("next_predictors"))
 
 
 def forecast_next_day(
     series: DataFrame, estimator, folder: str, spec: PanelSpec = EMISSIONS, config: ForecastConfig = DEFAULT_CONFIG
 ) -> DataFrame:
     """Predict the day after each series' last from the model saved for it, with that model's training range."""
-    day, version = [*spec.series_key, spec.date], [*spec.series_key, "fingerprint"]
+    version = [*spec.series_key, "fingerprint"]
     current = stored(_fingerprinted_histories(series, estimator, spec, config).select(version), "model-versions")
-    saved = read_models(series.sparkSession, folder, spec).withColumn(spec.date, F.date_add("trained_through", 1))
-    saved = balanced_join(saved, current, version, "left_semi", spread_by=["tree_id"])
-    training = saved.where(F.col("tree_id") == 0).select(*day, "n_train", "train_min", "train_max")
-    return training.join(forests.predict_next_day(series, saved, spec, config), day)
+    forecasts = _packed_models(series.sparkSession, folder, spec).select(
+        *version,
+        F.date_add("trained_through", 1).alias(spec.date),
+        "n_train",
+        "train_min",
+        "train_max",
+        forests.packed_prediction("next_predictors").alias("prediction"),
+    )
+    # Unless the forecasts are stored first, the optimizer moves the join below them and shuffles the trees.
+    return stored(forecasts, "model-forecasts").join(current, version, "left_semi").drop("fingerprint")
+
+
+def _packed_models(spark: SparkSession, folder: str, spec: PanelSpec) -> DataFrame:
+    """Rows without ``features`` are single unpacked trees. They are passed over, so their series are fitted again."""
+    described = "fingerprint bigint, trained_through date, features array<string>, next_predictors array<double>"
+    saved = read_or_empty(spark, folder, f"{spec.series_schema}, {described}, {forests.PACKED_SCHEMA}")
+    return saved.where(F.col("features").isNotNull())
 
 
 def _fingerprinted_histories(series: DataFrame, estimator, spec: PanelSpec, config: ForecastConfig) -> DataFrame:

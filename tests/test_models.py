@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from panelcast.models.arima import ORDERS, ArimaFit, expected_changes, fit_orders
 from panelcast.models.attribution import impurity_importance, shapley_values, tabulated_shapley_values
 from panelcast.models.estimators import BoostedTrees, RandomForest, Ridge
+from panelcast.models.packing import pack_trees, unpack_trees
 from panelcast.models.trees import LEAF, Trees
 from panelcast.models.unit_root import dickey_fuller
 from tests import brute_force
@@ -66,6 +67,14 @@ def test_a_threshold_separates_neighbouring_floats():
     assert model.predict(x).tolist() == [0.0, 1.0]
 
 
+@pytest.mark.parametrize("estimator", [RandomForest(n_trees=20), BoostedTrees(20, l2=1.0), RandomForest(1, 0)])
+@pytest.mark.parametrize("scale", [0.0, 1e-200, -1.0, 1e100])
+def test_packing_keeps_every_bit_of_a_model(estimator, scale):
+    x, y = sample(7, 300)
+    [model] = estimator.fit_each([(x, scale * y)])
+    assert [field.tobytes() for field in unpack_trees(pack_trees(model))] == [field.tobytes() for field in model]
+
+
 def test_ridge_solves_its_normal_equations():
     x, y = sample(6)
     design = np.column_stack([np.ones(len(y)), x])
