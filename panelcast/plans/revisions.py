@@ -8,7 +8,7 @@ from panelcast.functions.periods import month_label, month_start
 from panelcast.jobs import refresh
 from panelcast.operators import revisions
 from panelcast.operators.joins import overlay
-from panelcast.plans.tables import read_facts, read_table
+from panelcast.plans.tables import read_facts, read_table, session_for
 from panelcast.session import new_work_folder
 from panelcast.sources.parquet import write_parquet
 
@@ -21,6 +21,7 @@ def _revise(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def revision_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A writable copy of the fact table after the feed was merged in, with what happened to each row."""
+    spark = session_for(spark, data_dir, "daily_emissions")
     folder, updates = folder or new_work_folder(spark, "revised"), read_table(spark, data_dir, "emission_updates")
     table = refresh.open_revisable_facts(read_facts(spark, data_dir), f"{folder}/facts")
     write_parquet(revisions.unusable_updates(updates), f"{folder}/unusable")

@@ -4,11 +4,11 @@ import re
 import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from panelcast.operators.tuning import aggregate_by_sorting
+from panelcast.operators.tuning import aggregate_by_sorting, fits_broadcast
 from panelcast.sources.filesystem import finished_subfolders
 from panelcast.sources.parquet import empty_table
 
@@ -79,7 +79,9 @@ class KeyedTable:
         rows = self.spark.read.schema(self.schema).parquet(*base) if base else empty_table(self.spark, self.schema)
         if not deliveries:
             return rows
-        changes = self.spark.read.schema(StructType(list(self.schema)).add("_delivery", "integer")).parquet(*deliveries)
+        changes = self._read_numbered(deliveries)
+        if self._resolve and base and not fits_broadcast(changes.select(self.key)):
+            return self._resolve_together(self._read_numbered(base + deliveries))
         untouched = rows.join(changes, self.key, "left_anti")
         if self._resolve:
             rivals = rows.join(changes, self.key, "left_semi")
@@ -89,6 +91,22 @@ class KeyedTable:
             changes = aggregate_by_sorting(changes, self.key, *others)
         return untouched.select(self.schema.names).union(changes.select(self.schema.names))
 
+    def _read_numbered(self, folders: list[str]) -> DataFrame:
+        """The rows with the number of their ``_delivery``, which is null in a base."""
+        return self.spark.read.schema(StructType(list(self.schema)).add("_delivery", "integer")).parquet(*folders)
+
+    def _resolve_together(self, numbered: DataFrame) -> DataFrame:
+        """Resolve the delivered keys and pass the others on, in one shuffle, or none if equal keys lie together."""
+        latest = F.max("_delivery").over(Window.partitionBy(*self.key))
+        marked, is_untouched = numbered.withColumn("_delivery", latest), F.col("_delivery").isNull()
+        others = F.array(F.struct(*(name for name in marked.columns if name not in self.key)))
+
+        def rows_where(condition: Column) -> DataFrame:
+            # Unlike a filter, this needs the same columns for both parts, so that Spark reuses their shuffle.
+            return marked.select(*self.key, F.inline(F.when(condition, others))).select(self.schema.names)
+
+        return rows_where(is_untouched).union(self._resolve(rows_where(~is_untouched)).select(self.schema.names))
+
     def _write_base(self, rows: DataFrame, number: int) -> None:
         rows = rows.select(self.schema.names)
         if self._date:
