@@ -61,7 +61,13 @@ class KeyedTable:
         base, deliveries, number = self._versions()
         if not deliveries:
             return []
-        self._write_base(self._merge(base, deliveries), number)
+        if self._resolve and self._date in self.key:
+            # Ranges of keys bring rivals together and cluster the dates, so one shuffle serves both.
+            layout = [self._date, *(name for name in self.key if name != self._date)]
+            rows = self._resolve_together(self._read_numbered(base + deliveries).repartitionByRange(*layout))
+            self._write(rows.sortWithinPartitions(*layout), "base", number)
+        else:
+            self._write_base(self._merge(base, deliveries), number)
         return base + deliveries
 
     def _versions(self) -> tuple[list[str], list[str], int]:

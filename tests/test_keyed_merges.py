@@ -36,3 +36,13 @@ def test_a_read_shuffles_the_table_once(revised):
     merged = refresh.with_change_kind(revised.read())
     assert shuffles_of(merged) == ["hashpartitioning"]
     assert_same_rows(tuples(merged), MERGED)
+
+
+def test_compacting_shuffles_the_table_once(revised, monkeypatch):
+    written = []
+    with monkeypatch.context() as patched:
+        patched.setattr(revised, "_write", lambda rows, *_: written.append(rows))
+        revised.compact()
+    assert list(map(shuffles_of, written)) == [["rangepartitioning"]]
+    assert len(revised.compact()) == 3
+    assert_same_rows(tuples(refresh.with_change_kind(revised.read())), MERGED)
