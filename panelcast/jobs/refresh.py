@@ -18,6 +18,7 @@ from panelcast.operators.features import feature_table
 from panelcast.operators.reach import in_months_of, reach_back, rows_since
 from panelcast.operators.revisions import latest_versions, usable_updates
 from panelcast.operators.series import daily_series, in_time_order
+from panelcast.operators.tuning import fits_broadcast
 from panelcast.session import materialize, stored
 from panelcast.sources.keyed_table import KeyedTable
 
@@ -94,7 +95,13 @@ def changed_features(
 
     A revision reaches back through a gap of any length, but not past the last observed day before it.
     """
-    starts, day = reach_back(current, touched, config.warm_up + 1, spec), [*spec.series_key, spec.date]
+    day = [*spec.series_key, spec.date]
+    if not fits_broadcast(touched.select(spec.key)):
+        # Under a delivery this large every pass over the current facts shuffles them, so they are summed only once.
+        totals = analytics.totals_by(current, day, spec).select(*day, F.col("total").alias(spec.value))
+        names = touched.select(spec.series_key).distinct()
+        current = stored(totals.join(names, spec.series_key, "left_semi"), "touched-totals")
+    starts = reach_back(current, touched, config.warm_up + 1, spec)
     fresh = feature_table(daily_series(rows_since(current, starts, spec), spec), spec, config)
     figures = ["y", *config.history_features]
     before = rows_since(features, starts, spec).select(*day, F.struct(*figures).alias("stored"))

@@ -75,3 +75,13 @@ def test_rolling_averages_are_redone_from_one_window_before_the_revision(spark,
     assert all("LessThanOrEqual(obs_date,2025-05-31)" in scan for scan in filters_on(plan_of(changes), "facts"))
     assert changes.count() == 30
     assert_same_rows(tuples(overlay(before, changes, ["country", "obs_date"])), tuples(averages(current)))
+
+
+@pytest.mark.usefixtures("whole_plans", "without_broadcasts")
+def test_features_after_a_large_delivery_equal_a_rebuild_from_sums_taken_once(spark, facts):
+    before = stored(feature_table(daily_series(facts)), "features")
+    current, touched = revised(spark, facts, {"Gap": 500, "Full": 3})
+    changes = refresh.changed_features(before, current, touched, EMISSIONS, ForecastConfig())
+    assert "/facts-" not in plan_of(changes)
+    after = overlay(before, stored(changes, "changes"), ["country", "obs_date"])
+    assert_same_rows(tuples(after), tuples(feature_table(daily_series(current))))

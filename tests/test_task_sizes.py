@@ -11,6 +11,7 @@ from tests.test_queries_against_sql import QUERIES, STATEMENTS
 WHOLE_TABLE_QUERIES = [
     "revision_upsert",
     "compacted_revisions",
+    "incremental_feature_refresh",
 ]
 
 
