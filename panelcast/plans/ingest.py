@@ -18,6 +18,7 @@ from panelcast.plans.tables import (
     read_sheet_rows,
     restore_csv_files,
     restore_workbooks,
+    session_for,
 )
 from panelcast.session import materialize, new_work_folder
 from panelcast.sources import workbooks
@@ -86,6 +87,7 @@ def rejected_sheet_rows(spark: SparkSession, data_dir: str, output_folder: str |
 
 def duplicate_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keys whose repeated sheet rows disagree, and the value that keeping the first one preserves."""
+    spark = session_for(spark, data_dir, "sheet_rows")
     names = {f"{figure}_value": f"{figure}_mtco2" for figure in ("kept", "latest", "min", "max")}
     return cleaning.key_conflicts(read_sheet_rows(spark, data_dir)).withColumnsRenamed(names)
 

@@ -12,6 +12,7 @@ WHOLE_TABLE_QUERIES = [
     "revision_upsert",
     "compacted_revisions",
     "incremental_feature_refresh",
+    "duplicate_key_conflicts",
 ]
 
 
