@@ -13,6 +13,7 @@ WHOLE_TABLE_QUERIES = [
     "compacted_revisions",
     "incremental_feature_refresh",
     "duplicate_key_conflicts",
+    "constraint_violations",
 ]
 
 
