@@ -5,7 +5,7 @@ import pytest
 from panelcast.operators.tuning import sized_session
 from panelcast.plans.tables import read_facts
 from panelcast.session import shuffle_partitions
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, assert_same_rows, csv_lines, tuples
 from tests.test_queries_against_sql import QUERIES, STATEMENTS
 
 WHOLE_TABLE_QUERIES = [
@@ -39,3 +39,13 @@ def test_shuffles_widen_with_the_table(spark, tiny_dir, name):
     result = QUERIES[name](spark, tiny_dir)
     assert shuffle_partitions(result.sparkSession) > shuffle_partitions(spark) == 1
     assert_matches_sql(result, tiny_dir, STATEMENTS[name])
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_an_export_is_cut_into_bounded_files_that_stay_in_order(spark, monkeypatch, tiny_dir, tmp_path):
+    QUERIES["tidy_csv_export"](spark, tiny_dir, f"{tmp_path}/whole")
+    monkeypatch.setattr("panelcast.sources.csv_reports._ROWS_PER_FILE", 500)
+    exported = QUERIES["tidy_csv_export"](spark, tiny_dir, f"{tmp_path}/cut")
+    assert max(len(part.read_text().splitlines()) for part in tmp_path.glob("cut/*/part-*")) == 501
+    assert csv_lines(tmp_path / "cut/daily_emissions") == csv_lines(tmp_path / "whole/daily_emissions")
+    assert_same_rows(tuples(exported), tuples(read_facts(spark, tiny_dir)))
