@@ -6,7 +6,14 @@ from panelcast.operators.analytics import rounded
 from panelcast.operators.backtest import TREE_MODELS
 from panelcast.operators.evaluation import BOOSTING
 from panelcast.operators.tuning import compute_partitions
-from panelcast.plans.tables import parse_sheet_rows, read_facts, read_selected, read_table, restore_workbooks
+from panelcast.plans.tables import (
+    parse_sheet_rows,
+    read_facts,
+    read_selected,
+    read_table,
+    restore_workbooks,
+    session_for,
+)
 from panelcast.session import new_work_folder, stateful_session
 from panelcast.sources.workbooks import watch_workbook_files
 from panelcast.streaming.feed import LatestValues, NextDayForecasts, RollingAverages
@@ -49,6 +56,7 @@ def stream_fact_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rolling_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every country's daily total and 30-day average, corrected as new days and revisions arrive."""
+    spark = session_for(spark, data_dir, "daily_emissions")
     job = RollingAverages(read_facts(spark, data_dir), new_work_folder(spark, "rolling_averages"))
     catch_up(job.writer(_replay(spark, data_dir, "emission_updates")))
     averages = rounded(job.table.read(), total=2, rolling_avg=2)

@@ -60,7 +60,10 @@ class RollingAverages(LatestValues):
         self.table = refresh.open_rolling_averages(facts, f"{folder}/rolling_averages", spec)
 
     def _refresh(self, touched: DataFrame) -> None:
-        refresh.refresh_rolling_averages(self.table, self._on_top_of(self._facts), touched, self._spec)
+        # Picking the touched days first spares a second shuffle of all facts against the updates.
+        day = [self._spec.entity, self._spec.date]
+        facts = self._facts.join(touched.select(day).distinct(), day, "left_semi")
+        refresh.refresh_rolling_averages(self.table, self._on_top_of(facts), touched, self._spec)
 
 
 class NextDayForecasts(LatestValues):

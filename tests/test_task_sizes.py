@@ -15,6 +15,7 @@ WHOLE_TABLE_QUERIES = [
     "duplicate_key_conflicts",
     "constraint_violations",
     "sheet_full_refresh",
+    "stream_rolling_average",
 ]
 
 
