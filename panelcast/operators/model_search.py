@@ -55,9 +55,14 @@ def search_settings(
     def search(lot: list[History]) -> Iterator[Columns]:
         validation = [slice(int(len(y) * Decimal(str(fit_fraction))) + 1, split_no + 1) for y, _, split_no in lot]
         by_history = np.transpose([errors(number, lot, validation) for number in range(len(candidates))])
-        for history, days, validation_errors in zip(lot, validation, by_history):
+        # Series that chose the same candidate are fitted again side by side, which is faster than one by one.
+        choices, test_errors = by_history.argmin(axis=1), np.empty(len(lot))
+        for number in np.unique(choices):
+            rows = (choices == number).nonzero()[0]
+            holdouts = [slice(validation[row].stop, None) for row in rows]
+            test_errors[rows] = errors(number, [lot[row] for row in rows], holdouts)
+        for history, days, validation_errors, test_error in zip(lot, validation, by_history, test_errors.tolist()):
             is_selected = np.arange(len(candidates)) == validation_errors.argmin()
-            [test_error] = errors(validation_errors.argmin(), [history], [slice(days.stop, None)])
             changes = np.diff(history.y[history.split_no :])
             same = {"n_validation": days.stop - days.start, "n_test": len(changes), "naive_rmse": _rmse(changes)}
             yield {
