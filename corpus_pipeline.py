@@ -33,11 +33,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut every long passage that occurs more than once, and count the characters anew.
+    """Cut every passage of 400 bytes, or of over 50 words, that occurs more than once, and count the characters anew.
 
     All rows stay, even those with nothing left. A null text stays null, and so does its ``n_chars``.
     """
-    return without_repeats(docs, queries.REPEAT_BYTES).withColumn("n_chars", F.length("text").cast("long"))
+    kept = without_repeats(docs, queries.REPEAT_BYTES, window_words=queries.REPEAT_WORDS)
+    return kept.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
