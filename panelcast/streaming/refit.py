@@ -10,7 +10,9 @@ from panelcast.operators import forests
 from panelcast.operators.features import with_features
 from panelcast.operators.histories import pack_histories
 from panelcast.operators.series import daily_series, in_time_order, long_enough
-from panelcast.session import materialize
+from panelcast.operators.tuning import fits_broadcast
+from panelcast.session import materialize, stored
+from panelcast.sources.filesystem import finished_subfolders
 from panelcast.sources.keyed_table import KeyedTable
 from panelcast.streaming.feed import LatestValues
 
@@ -34,6 +36,8 @@ class DriftRefits(LatestValues):
     A model is known by the day it was ``trained_through``, and is scored only on later days. While it is current
     those are scored again after each revision. A series gets its first model once it is long enough. A new model is
     appended to ``models``, and no other series' trees are written again.
+
+    Every batch reads the models, so each is one row of ``packed_trees``; ``forests.unpack_forests`` lists its trees.
     """
 
     def __init__(
@@ -49,9 +53,9 @@ class DriftRefits(LatestValues):
         super().__init__(spark, folder, spec)
         self._facts, self._estimator, self._rule, self._config = facts, estimator, rule, config
         self._recent = self._recent_part(facts, config.min_days)
-        first_models = self._fit(long_enough(daily_series(facts, spec), config))
-        self.models = KeyedTable(spark, f"{folder}/models", first_models.schema, [*key, "tree_id"])
-        self.models.create_if_absent(first_models)
+        described = f"{spec.series_schema}, trained_through date, features array<string>"
+        self.models = KeyedTable(spark, f"{folder}/packed_models", f"{described}, {forests.PACKED_SCHEMA}", key)
+        self.models.create_if_absent(self._first_models())
         schema = f"{spec.series_schema}, `{spec.date}` date, trained_through date, error double, naive_error double"
         self.errors = KeyedTable(spark, f"{folder}/errors", schema, [*key, spec.date], spec.date)
 
@@ -80,10 +84,11 @@ class DriftRefits(LatestValues):
         lately = errors.where(F.col("days_ago") < rule.max_days).groupBy(*key).agg(*_error_means())
         drifted = lately.where((F.col("n_days") >= rule.min_days) & (F.col("mae") > rule.ratio * F.col("naive_mae")))
         without_model = series.where(F.col("trained_through").isNull() & (F.col("day_no") == 0))
-        due = materialize(drifted.select(key).union(without_model.select(key)))
+        due = stored(drifted.select(key).union(without_model.select(key)), "due-series")
         if not due.isEmpty():
-            whole_series = daily_series(self._on_top_of(self._facts), spec, only=due)
-            self.models.upsert(self._fit(whole_series))
+            # Picking the due series first spares a shuffle of all facts against the updates.
+            facts = self._facts.join(due, key, "left_semi") if fits_broadcast(due) else self._facts
+            self.models.upsert(self._fit(daily_series(self._on_top_of(facts), spec, only=due)))
 
     def _errors_on_unseen_days(self, series: DataFrame) -> DataFrame:
         spec, config = self._spec, self._config
@@ -93,19 +98,30 @@ class DriftRefits(LatestValues):
             .withColumn("naive_error", F.abs(F.col("y") - F.lag("y").over(in_time_order(spec))))
             .where(days_ahead > 0)
         )
-        return unseen.join(forests.predict(unseen, self.models.read(), spec, config), day).select(
+        return forests.predict_packed(unseen, self.models.read(), spec, config).select(
             *day,
             "trained_through",
-            F.abs(F.col("actual") - F.col("prediction")).alias("error"),
+            F.abs(F.col("y") - F.col("prediction")).alias("error"),
             "naive_error",
             (F.col("n_days") - 1 - F.col("day_no")).alias("days_ago"),
         )
 
     def _current_versions(self) -> DataFrame:
-        return self.models.read().where(F.col("tree_id") == 0).select(*self._spec.series_key, "trained_through")
+        return self.models.read().select(*self._spec.series_key, "trained_through")
+
+    def _first_models(self) -> DataFrame:
+        """Fits to the loaded facts, unless the folder already holds models with one row per tree."""
+        spark, spec, folder = self._facts.sparkSession, self._spec, f"{self._folder}/models"
+        if not finished_subfolders(spark, folder):
+            return self._fit(long_enough(daily_series(self._facts, spec), self._config))
+        schema = f"{spec.series_schema}, trained_through date, {forests.FITTED_SCHEMA}"
+        trees = KeyedTable(spark, folder, schema, [*spec.series_key, "tree_id"]).read()
+        return forests.pack_forests(trees, self._config).withColumn("features", F.lit(self._config.features))
 
     def _fit(self, series: DataFrame) -> DataFrame:
-        return forests.fit_forests(pack_histories(series, self._spec, self._config), self._estimator, self._config)
+        histories = pack_histories(series, self._spec, self._config)
+        models = forests.fit_forests(histories, self._estimator, self._config, packed=True)
+        return models.withColumn("features", F.lit(self._config.features))
 
 
 def _error_means() -> list[Column]:
