@@ -1,10 +1,17 @@
 """What each feature contributes to a tree ensemble: impurity importance and Shapley values."""
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 
 from panelcast.models.trees import LEAF, Trees
 
 _CELLS_PER_PASS = 2**16
+_LEAVES_PER_GROUP, _ROWS_PER_TABLE = 2**11, 2**10
+# Each further feature makes a leaf's table four times as costly.
+_MOST_TABULATED_FEATURES = 7
+_COEFFICIENTS: dict[int, np.ndarray] = {}
 
 
 def impurity_importance(trees: Trees, n_features: int) -> np.ndarray:
@@ -21,8 +28,54 @@ def impurity_importance(trees: Trees, n_features: int) -> np.ndarray:
 
 def shapley_values(trees: Trees, x: np.ndarray) -> tuple[np.ndarray, float]:
     """Cover-weighted Shapley values (Lundberg et al., 2020) as (rows, features), and the base value."""
+    base, *leaves = _centred_leaves(trees, x.shape[1])
+    return _only_used_features(_integrated(x, *leaves), trees), base
+
+
+def tabulated_shapley_values(trees: Trees, x: np.ndarray) -> tuple[np.ndarray, float]:
+    """The same values for many rows. A leaf's share depends only on which of its intervals a row lies in.
+
+    So it is computed once for each such pattern, and the rows look it up. Only the features on a leaf's path count,
+    and each one fewer halves its patterns.
+    """
+    n_rows, n_features = x.shape
+    if n_rows > _ROWS_PER_TABLE:
+        parts = [tabulated_shapley_values(trees, rows) for rows in np.array_split(x, -(-n_rows // _ROWS_PER_TABLE))]
+        return np.vstack([values for values, _ in parts]), parts[0][1]
+
+    # Ranks among the rows stand for values and thresholds, so that a bound's rank finds the rows above it.
+    ranks, cuts = np.empty((n_features, n_rows), np.int16), np.zeros(len(trees.feature))
+    for feature, ordered in enumerate(np.sort(x, axis=0).T):
+        splits = (trees.feature == feature).nonzero()[0]
+        ranks[feature] = ordered.searchsorted(x[:, feature], side="right")
+        cuts[splits] = ordered.searchsorted(trees.threshold[splits], side="right")
+    is_above = (ranks[:, None] > np.arange(n_rows + 1, dtype=np.int16)[:, None]).view(np.uint8)
+
+    base, value, lower, upper, share = _centred_leaves(trees._replace(threshold=cuts), n_features)
+    result = np.zeros((n_features, n_rows))
+    for leaves, used in _by_features_used(np.isfinite(lower) | np.isfinite(upper)):
+        cells = leaves * n_features + used[:, None]
+        boxes = [field.take(cells).T for field in (lower, upper, share)]
+        if len(used) <= _MOST_TABULATED_FEATURES:
+            result[used] += _looked_up([is_above[feature] for feature in used], value[leaves], *boxes).T
+        else:
+            result[used] += _integrated(ranks[used].T, value[leaves], *boxes).T
+    return result.T, base
+
+
+def _by_features_used(is_on_path: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Groups of leaves whose paths split on the same features, with those features. Lone roots are left out."""
+    order = np.lexsort(is_on_path.T)
+    ends_group = np.diff(is_on_path.T.take(order, axis=1)).any(axis=0)
+    ends_group[_LEAVES_PER_GROUP - 1 :: _LEAVES_PER_GROUP] = True
+    for leaves in np.split(order, ends_group.nonzero()[0] + 1):
+        if len(used := is_on_path[leaves[0]].nonzero()[0]):
+            yield leaves, used
+
+
+def _integrated(x: np.ndarray, value: np.ndarray, lower: np.ndarray, upper: np.ndarray, share: np.ndarray):
+    """What these leaves add to each row's Shapley values, computed for every leaf and row."""
     n_rows, n_features = x.shape
-    base, value, lower, upper, share = _centred_leaves(trees, n_features)
     points = np.polynomial.legendre.leggauss((n_features + 1) // 2)
     columns, result = np.ascontiguousarray(x.T), np.zeros((n_features, n_rows))
     step = max(1, _CELLS_PER_PASS // max(x.size, 1))
@@ -31,36 +84,49 @@ def shapley_values(trees: Trees, x: np.ndarray) -> tuple[np.ndarray, float]:
         gain, loss, reach = _quadrature_terms(value[leaves], share[leaves], inside, points)
         result += np.einsum("lfr,lfr->fr", gain.mT @ reach, inside)
         result -= loss.ravel() @ reach.reshape(loss.size, n_rows)
-    return _only_used_features(result.T, trees), base
+    return result.T
+
+
+def _looked_up(is_above: list[np.ndarray], value: np.ndarray, lower: np.ndarray, upper: np.ndarray, share: np.ndarray):
+    """The same from a table for each leaf. ``is_above`` says, by feature, bound and row, if the row is above it."""
+    n_rows, n_features = is_above[0].shape[1], len(is_above)
+    coefficients, n_patterns = _pattern_coefficients(n_features), 2**n_features
+    lower, upper = (bound.clip(0, n_rows).astype(np.intp) for bound in (lower, np.maximum(lower, upper)))
+    products, patterns = np.empty((n_patterns, len(value))), np.zeros((len(value), n_rows), np.uint8)
+    products[0] = value
+    for feature in range(n_features):
+        np.multiply(products[: 2**feature], share[:, feature], out=products[2**feature : 2 ** (feature + 1)])
+    # A pattern has one bit per feature, set if the row is above the lower bound but not the upper one.
+    for feature in reversed(range(n_features)):
+        patterns += patterns
+        patterns += is_above[feature].take(lower[:, feature], axis=0)
+        patterns -= is_above[feature].take(upper[:, feature], axis=0)
+
+    step = min(len(value), _CELLS_PER_PASS // (n_features * max(n_rows, n_patterns)))
+    result, ones, offsets = np.zeros(n_rows * n_features), np.ones(step), (n_patterns * np.arange(step)).repeat(n_rows)
+    for leaves in (slice(first, first + step) for first in range(0, len(value), step)):
+        tables, entries = products[:, leaves].T @ coefficients, patterns[leaves].ravel()
+        found = tables.reshape(-1, n_features).take(entries + offsets[: len(entries)], axis=0)
+        result += ones[: len(tables)] @ found.reshape(len(tables), len(result))
+    return result.reshape(n_rows, n_features)
 
 
-def tabulated_shapley_values(trees: Trees, x: np.ndarray) -> tuple[np.ndarray, float]:
-    """The same values for many rows. A leaf's share depends only on which of its intervals a row lies in.
+def _pattern_coefficients(n_features: int) -> np.ndarray:
+    """A leaf's table of (patterns, features) is linear in the products of its shares over each set of features.
 
-    So it is computed once for each such pattern, and the rows look it up.
+    These are the coefficients, from multiplying out the integrand of ``_quadrature_terms``.
     """
-    n_rows, n_features = x.shape
-    n_patterns = 2**n_features
-    if n_rows <= n_patterns:
-        return shapley_values(trees, x)
-    base, value, lower, upper, share = _centred_leaves(trees, n_features)
-    points = np.polynomial.legendre.leggauss((n_features + 1) // 2)
-    bits = (1 << np.arange(n_features)[:, None]).astype(np.min_scalar_type(n_patterns))
-    patterns = (np.arange(n_patterns) & bits > 0).astype(float)
-    # Small ranks compare much faster than the values that they stand for.
-    ordered, rank_type = np.sort(x, axis=0).T, np.min_scalar_type(n_rows)
-    ranks, lower, upper = (
-        np.array([column.searchsorted(cut, side="right") for column, cut in zip(ordered, cuts.T)], rank_type)
-        for cuts in (x, lower, upper)
-    )
-    result, step = np.zeros(x.shape), max(1, _CELLS_PER_PASS // n_rows)
-    for leaves in (slice(first, first + step) for first in range(0, len(value), step)):
-        gain, loss, reach = _quadrature_terms(value[leaves], share[leaves], patterns, points)
-        table = reach.mT @ gain * patterns.T - reach.mT @ loss
-        inside = (ranks > lower.T[leaves, :, None]) & (ranks <= upper.T[leaves, :, None])
-        entries = np.bitwise_or.reduce(inside * bits, axis=1) + n_patterns * np.arange(len(table))[:, None]
-        result += table.reshape(-1, n_features).take(entries, axis=0).sum(axis=0)
-    return _only_used_features(result, trees), base
+    if n_features not in _COEFFICIENTS:
+        total = np.zeros((2**n_features, 2**n_features, n_features))
+        for point, weight in zip(*np.polynomial.legendre.leggauss((n_features + 1) // 2)):
+            t = (point + 1) / 2
+            # By whether the share is a factor, and whether the row is inside the interval.
+            factor, derivative = np.array([[0, t], [1 - t, 1 - t]]), np.array([[0, 1], [-1, -1]])
+            for feature in range(n_features):
+                factors = [derivative if other == feature else factor for other in reversed(range(n_features))]
+                total[:, :, feature] += weight / 2 * reduce(np.kron, factors)
+        _COEFFICIENTS[n_features] = total.reshape(len(total), -1)
+    return _COEFFICIENTS[n_features]
 
 
 def _quadrature_terms(value: np.ndarray, share: np.ndarray, inside: np.ndarray, points: tuple) -> tuple:
@@ -93,17 +159,17 @@ def _centred_leaves(trees: Trees, n_features: int) -> tuple:
 def _leaf_boxes(trees: Trees, n_features: int) -> list[np.ndarray]:
     """Per leaf: its value and, per feature, the interval that leads to it and the cover share of those splits."""
     root = node = trees.roots
-    lower, upper, share = (np.full((len(node), n_features), start) for start in (-np.inf, np.inf, 1.0))
-    leaves = []
+    boxes, leaves = [np.full((len(node), n_features), start) for start in (-np.inf, np.inf, 1.0)], []
     while len(node):
         is_leaf = trees.feature[node] == LEAF
-        leaves.append([field[is_leaf] for field in (trees.value[node], lower, upper, share)])
-        twice = np.tile((~is_leaf).nonzero()[0], 2)
-        parent, root, lower, upper, share = (field[twice] for field in (node, root, lower, upper, share))
-        is_left = np.arange(len(parent)) < len(parent) // 2
-        cell, threshold = (np.arange(len(parent)), trees.feature[parent]), trees.threshold[parent]
-        node = root + np.where(is_left, trees.left[parent], trees.right[parent])
-        lower[cell] = np.maximum(lower[cell], np.where(is_left, -np.inf, threshold))
-        upper[cell] = np.minimum(upper[cell], np.where(is_left, threshold, np.inf))
-        share[cell] *= trees.cover[node] / trees.cover[parent]
+        ends, splits = is_leaf.nonzero()[0], (~is_leaf).nonzero()[0]
+        leaves.append([trees.value[node[ends]], *(field.take(ends, axis=0) for field in boxes)])
+        parent, twice = node[splits], np.concatenate([splits, splits])
+        children = root[splits] + np.array([trees.left[parent], trees.right[parent]])
+        node, root, boxes = children.ravel(), root[twice], [field.take(twice, axis=0) for field in boxes]
+        lower, upper, share = (field.ravel() for field in boxes)
+        left, right = cells = n_features * np.arange(len(node)).reshape(children.shape) + trees.feature[parent]
+        upper[left] = np.minimum(upper[left], trees.threshold[parent])
+        lower[right] = np.maximum(lower[right], trees.threshold[parent])
+        share[cells] *= trees.cover[children] / trees.cover[parent]
     return [np.concatenate(field) for field in zip(*leaves)]

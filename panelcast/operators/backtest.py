@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpec
 from panelcast.models.arima import expected_changes, fit_orders
-from panelcast.models.attribution import impurity_importance, shapley_values
+from panelcast.models.attribution import impurity_importance, tabulated_shapley_values
 from panelcast.models.estimators import BoostedTrees, RandomForest, fit_each
 from panelcast.models.trees import Trees
 from panelcast.operators.evaluation import ARIMA, BOOSTING, FOREST, REGULARIZED_BOOSTING, regression_metrics
@@ -143,7 +143,7 @@ def _forecast_tabular(estimator, warm_up: int, explain: bool, lot: list[History]
             run["steps_per_forecast"] = model.decisions_per_prediction()
         if explain:
             run["importance"] = impurity_importance(model, x.shape[1])
-            run["mean_abs_shap"] = np.abs(shapley_values(model, x)[0]).mean(axis=0)
+            run["mean_abs_shap"] = np.abs(tabulated_shapley_values(model, x)[0]).mean(axis=0)
         yield run
 
 
