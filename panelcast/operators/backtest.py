@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpec
-from panelcast.models.arima import expected_changes, fit_orders
+from panelcast.models.arima import expected_changes, fit_orders_of_each
 from panelcast.models.attribution import impurity_importance, tabulated_shapley_values
 from panelcast.models.estimators import BoostedTrees, RandomForest, fit_each
 from panelcast.models.trees import Trees
@@ -104,12 +104,15 @@ def _isolating_failures(forecast: Callable[[list[History]], Iterator[dict]], lot
 
 
 def _forecast_arima(lot: list[History]) -> Iterator[dict]:
-    for y, _, split_no in lot:
-        train, n_test, started = y[:split_no], len(y) - split_no, time.process_time()
+    started = time.process_time()
+    by_series = fit_orders_of_each([y[:split_no] for y, _, split_no in lot])
+    fit_seconds = (time.process_time() - started) / max(1, sum(map(bool, by_series)))
+
+    for fits, (y, _, split_no) in zip(by_series, lot):
+        train, n_test = y[:split_no], len(y) - split_no
         if np.ptp(train) == 0:
             yield {"prediction": np.full(n_test, train[-1]), "one_step": y[split_no - 1 : -1]}
             continue
-        fits = fit_orders(train)
         if not fits:
             raise ArithmeticError("no ARIMA order could be fitted")
         (p, q), fit = min(fits.items(), key=lambda item: item[1].aic)
@@ -118,7 +121,7 @@ def _forecast_arima(lot: list[History]) -> Iterator[dict]:
             "q": q,
             "n_parameters": p + q + 1,
             "steps_per_forecast": p + q,
-            "fit_seconds": time.process_time() - started,
+            "fit_seconds": fit_seconds,
             "prediction": train[-1] + expected_changes(fit, np.diff(train), n_test)[-n_test:].cumsum(),
             "one_step": (y[:-1] + expected_changes(fit, np.diff(y)))[-n_test:],
         }
