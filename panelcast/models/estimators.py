@@ -9,7 +9,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from panelcast.models.trees import Trees, grow_trees, join_trees, pick_trees
+from panelcast.models.splits import Level, Predictors
+from panelcast.models.trees import Trees, deal_trees, grow_bagged_trees, grow_trees, join_trees
 
 Sample = tuple[np.ndarray, np.ndarray]
 
@@ -40,16 +41,10 @@ class RandomForest:
 
     def _fit(self, x: np.ndarray, y: np.ndarray) -> Trees:
         rng, n, centre = np.random.default_rng(self.seed), len(y), np.median(y)
-        ranks = x.T.argsort(axis=1, kind="stable").argsort(axis=1).astype(np.min_scalar_type(n))
-        draws, step = rng.integers(n, size=(self.n_trees, n)), max(1, ROWS_PER_PASS // n)
-
-        def grow(rows: np.ndarray) -> Trees:
-            columns, target = x.T.take(rows.ravel(), axis=1), y[rows.ravel()] - centre
-            order = ranks.take(rows, axis=1).argsort(axis=2, kind="stable") + n * np.arange(len(rows))[:, None]
-            sizes = np.full(len(rows), n)
-            return grow_trees(columns, order.reshape(columns.shape), target, sizes, self.max_depth, rng=rng)[0]
-
-        forest = join_trees([grow(draws[first : first + step]) for first in range(0, self.n_trees, step)])
+        draws = rng.integers(n, size=(self.n_trees, n)) + n * np.arange(self.n_trees)[:, None]
+        counts = np.bincount(draws.ravel(), minlength=draws.size).reshape(draws.shape)
+        per_pass = min(self.n_trees, max(1, ROWS_PER_PASS // n))
+        forest = grow_bagged_trees(x, y - centre, counts, per_pass, self.max_depth, rng)
         return forest._replace(value=(forest.value + centre).clip(y.min(), y.max()))
 
 
@@ -64,22 +59,20 @@ class BoostedTrees:
 
     def fit_each(self, samples: list[Sample]) -> list[Trees]:
         """Each step depends on the one before, so the samples advance side by side to fill a pass."""
-        sizes = np.array([len(y) for _, y in samples])
+        predictors = Predictors([x for x, _ in samples])
+        roots = Level(predictors, predictors.order, predictors.sizes, self.l2)
         means = np.array([y.mean().clip(y.min(), y.max()) for _, y in samples])
-        columns = np.ascontiguousarray(np.vstack([x for x, _ in samples]).T)
-        order = np.hstack([x.T.argsort(axis=1, kind="stable") for x, _ in samples])
-        order += (sizes.cumsum() - sizes).repeat(sizes)
-        residuals = np.concatenate([y for _, y in samples]) - means.repeat(sizes)
+        residuals = np.concatenate([y for _, y in samples]) - means.repeat(predictors.sizes)
         steps = []
         for _ in range(self.n_trees):
-            trees, fitted = grow_trees(columns, order, residuals, sizes, self.max_depth, self.l2)
+            trees, fitted = grow_trees(roots, residuals, self.max_depth)
             residuals -= self.learning_rate * fitted
             steps.append(trees)
 
         # Rescaled so that the trees' mean is the boosted sum, they are stored and explained like a forest.
         trees, owner = join_trees(steps), np.tile(np.arange(len(samples)), self.n_trees)
         value = means[owner].repeat(trees.sizes) + self.n_trees * self.learning_rate * trees.value
-        return [pick_trees(trees._replace(value=value), owner == number) for number in range(len(samples))]
+        return deal_trees(trees._replace(value=value), len(samples))
 
 
 @dataclass

@@ -4,7 +4,10 @@ from typing import NamedTuple
 
 import numpy as np
 
+from panelcast.models.splits import Level, best_weighted_cuts, gather, partition
+
 LEAF = -1
+_SIDES = np.array([[0], [1]], dtype=np.int8)
 
 
 class Trees(NamedTuple):
@@ -47,108 +50,125 @@ def join_trees(parts: list[Trees]) -> Trees:
     return Trees(*map(np.concatenate, zip(*parts)))
 
 
-def pick_trees(trees: Trees, is_wanted: np.ndarray) -> Trees:
-    nodes = is_wanted.repeat(trees.sizes)
-    return Trees(*(field[nodes] for field in trees[:-1]), trees.sizes[is_wanted])
+def deal_trees(trees: Trees, n_hands: int) -> list[Trees]:
+    """Deal the trees out in turn, like cards."""
+    hand = np.arange(len(trees.sizes)) % n_hands
+    nodes, sizes = hand.repeat(trees.sizes).argsort(kind="stable"), trees.sizes.reshape(-1, n_hands).T.copy()
+    by_hand = np.split(nodes, sizes.sum(axis=1).cumsum()[:-1])
+    return [Trees(*(field[own] for field in trees[:-1]), own_sizes) for own, own_sizes in zip(by_hand, sizes)]
 
 
-def grow_trees(
-    columns: np.ndarray,
-    order: np.ndarray,
-    target: np.ndarray,
-    run_sizes: np.ndarray,
-    max_depth: int,
-    l2: float = 0.0,
-    rng: np.random.Generator | None = None,
-) -> tuple[Trees, np.ndarray]:
-    """Grow a tree on each run of rows, independently of the other runs; also return each row's leaf value.
+def grow_trees(roots: Level, target: np.ndarray, max_depth: int) -> tuple[Trees, np.ndarray]:
+    """Grow a tree from each of the ``roots``, independently of the others; also return each row's leaf value.
 
-    ``columns`` is (features, rows), and ``order`` lists every run's rows sorted by each feature. Splitting
-    keeps a node's rows adjacent and sorted, so all nodes of a level are searched in one pass.
+    Splitting keeps a node's rows adjacent and sorted, so all nodes of a level are searched in one pass.
     """
-    sizes, tree = run_sizes, np.arange(len(run_sizes))
-    # In fixed point all sums are exact, so equal splits tie exactly and a pure node shows no gain.
-    largest_sum = np.maximum.reduceat(np.abs(target), sizes.cumsum() - sizes) * sizes
-    unit = np.ldexp(1.0, np.maximum(np.frexp(largest_sum)[1] - 52, -1000))
-    units = np.rint(target / unit.repeat(sizes)).astype(np.int64)
-    fitted, side = np.empty(len(target)), np.empty(len(target), dtype=np.int8)
-    levels, n_nodes = [], 0
-
-    for depth in range(max_depth + 1):
-        totals = np.add.reduceat(_gather(units, order[0]), sizes.cumsum() - sizes)
-        value = totals / (sizes + l2) * unit[tree]
-        fitted[order[0]] = value.repeat(sizes)
-        # Every node is recorded as a leaf; those that split are amended below.
-        left, right = n_nodes + np.arange(len(sizes)), n_nodes + np.arange(len(sizes))
-        feature, threshold = np.full(len(sizes), LEAF), np.zeros(len(sizes))
-        n_nodes += len(sizes)
-        levels.append((tree, feature, threshold, left, right, value, sizes))
-        if depth == max_depth:
-            break
-        is_split, chosen, n_left, rows = _best_splits(columns, order, units, sizes, totals, l2, rng)
-        splits = is_split.nonzero()[0]
+    level, x, l2, sizes, tree = roots, roots.x, roots.l2, roots.sizes, roots.nodes
+    unit, units = _fixed_point(target, sizes)
+    totals = np.add.reduceat(units, roots.starts)
+    value = totals / (sizes + l2) * unit
+    fitted, side = value.repeat(sizes), np.empty(len(target), dtype=np.int8)
+    levels, cuts = [(tree, value, sizes)], []
+
+    for depth in range(max_depth):
+        if depth:
+            level = Level(x, partition(level.order, side), sizes, l2)
+        is_split, feature, rank, around, n_left, left_sum = level.best_cuts(units, totals)
+        splits, rows = is_split.nonzero()[0], level.order[0]
+        goes_right = gather(x.ranks, (feature * len(target)).repeat(sizes) + rows) > rank.repeat(sizes)
+        child_sizes = np.array([n_left, sizes - n_left]).take(splits, axis=1)
+        child_totals = np.array([left_sum, totals - left_sum]).take(splits, axis=1)
+        child_values = child_totals / (child_sizes + l2) * unit[tree[splits]]
+        if depth + 1 < max_depth:
+            side[rows], finished = goes_right.view(np.int8), rows[(~is_split).repeat(sizes)]
+            side[finished], fitted[finished] = LEAF, value.repeat(sizes * ~is_split)
+        else:
+            by_side = value.repeat(2).reshape(-1, 2)
+            by_side[splits] = child_values.T
+            fitted[rows] = gather(by_side, (2 * level.nodes).repeat(sizes) + goes_right)
         if not len(splits):
             break
+        sizes, totals, value = child_sizes.ravel(), child_totals.ravel(), child_values.ravel()
+        tree = np.concatenate([tree[splits]] * 2)
+        levels.append((tree, value, sizes))
+        cuts.append((splits, feature[splits], *around[:, splits]))
 
-        first_right = (sizes.cumsum() - sizes + n_left)[splits]
-        below, above = columns[chosen[splits], rows[first_right - 1]], columns[chosen[splits], rows[first_right]]
-        midpoint = (below + above) / 2
-        feature[splits], threshold[splits] = chosen[splits], np.where(midpoint < above, midpoint, below)
-        left[splits] = n_nodes + np.arange(len(splits))
-        right[splits] = left[splits] + len(splits)
-
-        # The next level is all left children, then all right ones. The last level needs only one order.
-        child_sizes = np.array([n_left, sizes - n_left])
-        side[rows] = np.where(is_split[:, None], (0, 1), LEAF).repeat(child_sizes.T.ravel())
-        order = order if depth + 1 < max_depth else order[:1]
-        sides = _gather(side, order).ravel()
-        order = _gather(order, np.hstack([(sides == s).nonzero()[0].reshape(len(order), -1) for s in (0, 1)]))
-        sizes, tree = child_sizes[:, splits].ravel(), np.concatenate([tree[splits]] * 2)
+    return _assemble(levels, cuts), fitted
 
-    return _group_by_tree(*map(np.concatenate, zip(*levels))), fitted
 
+def grow_bagged_trees(
+    x: np.ndarray, target: np.ndarray, counts: np.ndarray, per_pass: int, max_depth: int, rng: np.random.Generator
+) -> Trees:
+    """Grow a tree for each line of ``counts``, which says how often its sample holds each row.
 
-def _best_splits(columns, order, units, sizes, totals, l2, rng):
-    """Per node: whether a split gains, its feature and its left size; and all rows sorted by that feature.
-
-    Equally good features are drawn with ``rng``; without one the first wins.
+    A row is searched once, with its count as its weight. Equally good features are drawn with ``rng``.
+    """
+    n, ascending, columns = len(x), np.sort(x, axis=0), np.tile(x.T.copy(), per_pass)
+    with_ties = (ascending[1:] == ascending[:-1]).any(axis=0).nonzero()[0]
+    all_rows = (x.T.argsort(axis=1, kind="stable")[:, None] + n * np.arange(per_pass)[:, None]).reshape(columns.shape)
+
+    def grow(counts: np.ndarray) -> Trees:
+        unit, units = _fixed_point(np.where(counts, target, 0.0).ravel(), np.full(len(counts), n))
+        # The weight is the imaginary part, so that one running sum serves for both.
+        amounts, side = (units + 1j) * counts.ravel(), np.where(counts, 0, LEAF).astype(np.int8).ravel()
+        order, sizes = all_rows[:, : counts.size], np.count_nonzero(counts, axis=1)
+        totals = amounts.reshape(counts.shape).sum(axis=1)
+        tree = searched = np.arange(len(counts))
+        levels, cuts = [], []
+
+        for depth in range(max_depth + 1):
+            levels.append((tree, totals.real / totals.imag * unit[tree], totals.imag.astype(int)))
+            if depth == max_depth:
+                break
+            luck = rng.random((len(columns), len(tree))).take(searched, axis=1)
+            if not len(searched):
+                break
+            order = partition(order, side)
+            found = best_weighted_cuts(columns, with_ties, order, amounts, sizes, totals[searched], luck)
+            is_split, feature, n_left, left_sum, rows = found
+            splits = is_split.nonzero()[0]
+            parents, feature, left_sum = searched[splits], feature[splits], left_sum[splits]
+            around = rows[(sizes.cumsum() - sizes + n_left)[splits] - [[1], [0]]]
+            cuts.append((parents, feature, *gather(columns, feature * columns.shape[1] + around)))
+
+            # A child that holds copies of just one row is a leaf, and is not searched.
+            child_sizes = np.array([n_left, sizes - n_left])
+            goes_on = (child_sizes > 1) & is_split
+            side[rows] = np.where(goes_on, _SIDES, LEAF).T.repeat(child_sizes.T.ravel())
+            searched = goes_on.take(splits, axis=1).ravel().nonzero()[0]
+            sizes = child_sizes.take(splits, axis=1).take(searched)
+            tree, totals = np.concatenate([tree[parents]] * 2), np.concatenate([left_sum, totals[parents] - left_sum])
+        return _assemble(levels, cuts)
+
+    return join_trees([grow(counts[first : first + per_pass]) for first in range(0, len(counts), per_pass)])
+
+
+def _fixed_point(target: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A unit for each run of rows, and ``target`` in whole units; zero throughout a run that is not finite.
+
+    In fixed point all sums are exact, so equal splits tie exactly and a pure node shows no gain.
     """
-    ends = sizes.cumsum()
-    starts, position = ends - sizes, np.arange(ends[-1])
-    weight = sizes + 2.0 * l2
-    left_weight = position - (starts - 1.0 - l2).repeat(sizes)
-    spread = left_weight * (weight.repeat(sizes) - left_weight)
-    spread[ends - 1] = np.inf
-
-    # A cut's gain grows with the squared distance of its left sum from an even share of the node's total.
-    # Taking off the previous node's total restarts the running sum at each node.
-    left_sums = _gather(units, order)
-    left_sums[:, starts[1:]] -= totals[:-1]
-    score = left_sums.cumsum(axis=1) - left_weight * (totals / weight).repeat(sizes)
-    score *= score
-    score *= 1 / spread
-    # No threshold separates equal values.
-    for column, rows, scores in zip(columns, order, score):
-        values = _gather(column, rows)
-        scores[:-1] *= values[:-1] != values[1:]
-
-    by_feature = np.maximum.reduceat(score, starts, axis=1)
-    best = by_feature.max(axis=0)
-    preference = by_feature if rng is None else (by_feature == best) + rng.random(by_feature.shape)
-    chosen = preference.argmax(axis=0)
-    along = (chosen * len(position)).repeat(sizes) + position
-    at_best = (_gather(score, along) == best.repeat(sizes)).nonzero()[0]
-    n_left = at_best[at_best.searchsorted(starts)] - starts + 1
-    outweighs_penalty = best * weight**2 > l2 / (sizes + l2) * totals * totals
-    return outweighs_penalty, chosen, n_left, _gather(order, along)
-
-
-def _gather(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
-    """``values.flat[positions]``. Wrapping never happens here, but is much faster than checking bounds."""
-    return values.take(positions, mode="wrap")
-
-
-def _group_by_tree(tree, feature, threshold, left, right, value, cover) -> Trees:
+    largest_sum = np.maximum.reduceat(np.abs(target), sizes.cumsum() - sizes) * sizes
+    if not np.isfinite(largest_sum).all():
+        target = np.where(np.isfinite(largest_sum).repeat(sizes), target, 0.0)
+    unit = np.ldexp(1.0, np.maximum(np.frexp(largest_sum)[1] - 52, -1000))
+    return unit, np.rint(target / unit.repeat(sizes)).astype(np.int64)
+
+
+def _assemble(levels: list[tuple], cuts: list[tuple]) -> Trees:
+    """Trees from the nodes and cuts of each level. The next level is all left children, then all right ones."""
+    tree, value, cover = map(np.concatenate, zip(*levels))
+    feature, threshold = np.full(len(tree), LEAF), np.zeros(len(tree))
+    left, right = np.arange(len(tree)), np.arange(len(tree))
+    if cuts:
+        within_level, chosen, below, above = map(np.concatenate, zip(*cuts))
+        n_nodes = np.array([len(level[0]) for level in levels])
+        n_splits, midpoint = n_nodes[1:] // 2, (below + above) / 2
+        splits = within_level + (n_nodes.cumsum() - n_nodes)[:-1].repeat(n_splits)
+        feature[splits], threshold[splits] = chosen, np.where(midpoint < above, midpoint, below)
+        left[splits] = n_nodes[0] + np.arange(len(splits)) + (n_splits.cumsum() - n_splits).repeat(n_splits)
+        right[splits] = left[splits] + n_splits.repeat(n_splits)
+
     nodes, sizes = tree.argsort(kind="stable"), np.bincount(tree)
     place = np.empty_like(nodes)
     place[nodes] = np.arange(len(nodes)) - (sizes.cumsum() - sizes).repeat(sizes)
