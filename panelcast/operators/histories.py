@@ -15,13 +15,15 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from panelcast.config import DEFAULT_CONFIG, EMISSIONS, ForecastConfig, PanelSpec
-from panelcast.models.estimators import ROWS_PER_PASS
 from panelcast.operators.features import with_features
 from panelcast.operators.series import split_day_no
 from panelcast.operators.tuning import compute_partitions
 
 Columns = Mapping[str, Sequence]
 
+# Series that are fitted side by side share NumPy's call overhead; a task holds the models of one lot at a time.
+DAYS_PER_LOT = 24_576
+
 
 class History(NamedTuple):
     """One series by day number: its values, its predictors as (days, features), and its split day."""
@@ -66,10 +68,10 @@ def map_histories(
 
 
 def _lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Cut the batches into lots of about ``ROWS_PER_PASS`` days."""
+    """Cut the batches into lots of about ``DAYS_PER_LOT`` days."""
     for batch in batches:
         n_days = batch["days"].value_lengths().to_numpy()
-        n_lots = max(1, n_days.sum() // ROWS_PER_PASS)
+        n_lots = max(1, n_days.sum() // DAYS_PER_LOT)
         lot_no = (n_days.cumsum() - n_days) * n_lots // max(1, n_days.sum())
         _, starts, sizes = np.unique(lot_no, return_index=True, return_counts=True)
         yield from map(batch.slice, starts, sizes)
