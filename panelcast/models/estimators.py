@@ -6,16 +6,19 @@ series faster together offers ``fit_each(samples)`` instead, and returns one fit
 
 import copy
 from dataclasses import dataclass
+from itertools import groupby, islice
 
 import numpy as np
 
 from panelcast.models.splits import Level, Predictors
-from panelcast.models.trees import Trees, deal_trees, grow_bagged_trees, grow_trees, join_trees
+from panelcast.models.trees import Bag, Trees, deal_trees, grow_bagged_trees, grow_trees, join_trees
 
 Sample = tuple[np.ndarray, np.ndarray]
 
-# Rows to grow trees on at once: enough to hide NumPy's call overhead, few enough to stay in cache.
+# The rows of one forest to grow trees on at once. This sets the order of the random draws, so it is part of the seed.
 ROWS_PER_PASS = 8192
+# Enough to hide NumPy's call overhead, few enough to stay in cache.
+_FORESTS_PER_PASS = 4
 
 
 def fit_each(estimator, samples: list[Sample]) -> list:
@@ -37,15 +40,21 @@ class RandomForest:
     seed: int = 42
 
     def fit_each(self, samples: list[Sample]) -> list[Trees]:
-        return [self._fit(x, y) for x, y in samples]
-
-    def _fit(self, x: np.ndarray, y: np.ndarray) -> Trees:
-        rng, n, centre = np.random.default_rng(self.seed), len(y), np.median(y)
+        """A few forests grow side by side. Samples of similar length go together, as they take as many passes."""
+        forests, by_shape = {}, sorted(range(len(samples)), key=lambda number: samples[number][0].shape[::-1])
+        for _, alike in groupby(by_shape, key=lambda number: samples[number][0].shape[1]):
+            while group := list(islice(alike, _FORESTS_PER_PASS)):
+                grown = grow_bagged_trees([self._bag(*samples[number]) for number in group], self.max_depth)
+                for number, forest in zip(group, grown):
+                    y = samples[number][1]
+                    forests[number] = forest._replace(value=(forest.value + np.median(y)).clip(y.min(), y.max()))
+        return [forests[number] for number in range(len(samples))]
+
+    def _bag(self, x: np.ndarray, y: np.ndarray) -> Bag:
+        rng, n = np.random.default_rng(self.seed), len(y)
         draws = rng.integers(n, size=(self.n_trees, n)) + n * np.arange(self.n_trees)[:, None]
         counts = np.bincount(draws.ravel(), minlength=draws.size).reshape(draws.shape)
-        per_pass = min(self.n_trees, max(1, ROWS_PER_PASS // n))
-        forest = grow_bagged_trees(x, y - centre, counts, per_pass, self.max_depth, rng)
-        return forest._replace(value=(forest.value + centre).clip(y.min(), y.max()))
+        return Bag(x, y - np.median(y), counts, min(self.n_trees, max(1, ROWS_PER_PASS // n)), rng)
 
 
 @dataclass(frozen=True)

@@ -10,6 +10,10 @@ import numpy as np
 _MAX_VALUES = 12
 _MAX_CELLS = 128
 _TINY = np.finfo(float).tiny
+# A sum of targets takes 53 bits with its sign, which leaves these to a weight beside it.
+_WEIGHT_BITS = 11
+# Rounding to single precision cannot take a score below this share of itself.
+_NEARLY = 1 - 1e-5
 
 
 def gather(values: np.ndarray, positions: np.ndarray) -> np.ndarray:
@@ -152,31 +156,77 @@ class Level:
         return (cuts, owner, scores) if (reached >= highest).all() else scored(np.minimum(reached, highest))
 
 
-def best_weighted_cuts(columns, with_ties, order, amounts, sizes, totals, luck):
+def best_weighted_cuts(counts, with_ties, order, units, sizes, totals, luck):
     """Per node: whether a cut gains, its feature, left size and left sum; and all rows sorted by that feature.
 
-    The imaginary parts of ``amounts`` and ``totals`` are weights. Equally good features are chosen by their ``luck``.
+    A row weighs as much as its count, and the imaginary parts of ``totals`` and of the left sums are weights.
+    ``with_ties`` has the ranks of the features with equal values. Equally good features are chosen by their ``luck``.
     """
-    ends, sums, weight = sizes.cumsum(), gather(amounts, order), totals.imag.repeat(sizes)
-    starts = ends - sizes
-    sums[:, starts[1:]] -= totals[:-1]
+    starts, n_rows, owner = sizes.cumsum() - sizes, order.shape[1], np.arange(len(sizes)).repeat(sizes)
+    weight, mean = totals.imag.astype(np.int64), totals.real / totals.imag
+    centre = mean.astype(np.int64)
+    sums, left_weights = _centred_sums(units, counts, order, owner, centre, weight)
+    found = _near_best(sums, left_weights, with_ties, order, owner, starts, weight)
+
+    feature, left_weight = found // n_rows, gather(left_weights, found).astype(np.int64)
+    node = gather(owner, found - feature * n_rows)
+    within_node = gather(sums, found) - gather(np.append(0, gather(sums, starts[1:] - 1)), node)
+    left_sum = (within_node - left_weight >> _WEIGHT_BITS) + left_weight * gather(centre, node)
+    scores = np.square(left_weight * gather(mean, node) - left_sum)
+    scores *= 1 / ((gather(weight, node) - left_weight) * left_weight)
+    best = _highest(scores, node, len(sizes))
+    merit = (scores == gather(best, node)) + gather(luck, feature * len(sizes) + node)
+    wins = ((merit == gather(_highest(merit, node, len(sizes)), node)) & (scores > 0)).nonzero()[0]
+    first = np.full(len(sizes), len(found))
+    np.minimum.at(first, gather(node, wins), wins)
+
+    splits, chosen = best.nonzero()[0], np.zeros(len(sizes), dtype=np.intp)
+    won = first[splits]
+    chosen[splits] = feature = feature[won]
+    rows = gather(order, gather(chosen * n_rows, owner) + np.arange(n_rows))
+    return splits, feature, found[won] - feature * n_rows, left_sum[won] + 1j * left_weight[won], rows, owner
+
+
+def _centred_sums(units, counts, order, owner, centre, weight) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums of the rows' distances from their node's ``centre``, and the weight left of each cut.
+
+    The lowest bits of the sums add up the weights, so that one pass serves for both unless a node outweighs them.
+    """
+    amounts, before = np.empty_like(units), weight.cumsum() - weight
+    distances = gather(units, order[0]) - gather(centre, owner)
+    amounts[order[0]] = ((distances << _WEIGHT_BITS) + 1) * gather(counts, order[0])
+    sums = gather(amounts, order)
     sums.cumsum(axis=1, out=sums)
-    weight[ends - 1], left_weight = np.inf, sums.imag.copy()
-    spread = weight - left_weight
-    spread *= left_weight
-    scores = np.multiply(left_weight, (totals.real / totals.imag).repeat(sizes), out=left_weight)
-    scores -= sums.real
+    if weight.max() >= 2**_WEIGHT_BITS:
+        return sums, gather(counts, order).cumsum(axis=1) - gather(before, owner)
+    left_weights = sums.astype(np.int16)
+    left_weights -= gather(before.astype(np.int16), owner)
+    left_weights &= 2**_WEIGHT_BITS - 1
+    return sums, left_weights
+
+
+def _near_best(sums, left_weights, with_ties, order, owner, starts, weight) -> np.ndarray:
+    """The flat positions of all cuts that may be the best of their node, going by scores in single precision."""
+    scores, spread = sums.astype(np.float32), left_weights.astype(np.float32)
+    whole = gather(weight.astype(np.float32), owner)
+    whole[starts - 1] = np.inf
+    spread *= whole - spread
     scores *= scores
-    scores *= np.divide(1, spread, out=spread)
-    # No threshold separates equal values.
-    for feature in with_ties:
-        values = gather(columns[feature], order[feature])
-        scores[feature, :-1] *= values[:-1] != values[1:]
-
-    by_feature = np.maximum.reduceat(scores, starts, axis=1)
-    best = by_feature.max(axis=0)
-    chosen = ((by_feature == best) + luck).argmax(axis=0)
-    along = (chosen * ends[-1]).repeat(sizes) + np.arange(ends[-1])
-    at_best = (gather(scores, along) == best.repeat(sizes)).nonzero()[0]
-    cut = at_best[at_best.searchsorted(starts)]
-    return best > 0, chosen, cut - starts + 1, gather(sums, along[cut]), gather(order, along)
+    # Zero is left to what is no cut: the end of a node, and the step between equal values.
+    scores += 1
+    scores /= spread
+    for feature, ranks in with_ties.items():
+        ascending = gather(ranks, order[feature])
+        scores[feature, :-1] *= ascending[:-1] != ascending[1:]
+
+    # A centre is a whole number, so each drawn row leaves the sums off by less than two units.
+    error = 2.0 ** (_WEIGHT_BITS + 1) * int(weight.sum())
+    floor = _NEARLY * np.sqrt(_highest(scores.max(axis=0), owner, len(starts))) - 2 * error
+    return (scores > gather(np.square(np.maximum(floor, 0)), owner)).ravel().nonzero()[0]
+
+
+def _highest(values: np.ndarray, node: np.ndarray, n_nodes: int) -> np.ndarray:
+    """The highest of each node's ``values``, and at least zero."""
+    highest = np.zeros(n_nodes, dtype=values.dtype)
+    np.maximum.at(highest, node, values)
+    return highest

@@ -7,7 +7,6 @@ import numpy as np
 from panelcast.models.splits import Level, best_weighted_cuts, gather, partition
 
 LEAF = -1
-_SIDES = np.array([[0], [1]], dtype=np.int8)
 
 
 class Trees(NamedTuple):
@@ -46,6 +45,19 @@ class Trees(NamedTuple):
         return self.value[node]
 
 
+class Bag(NamedTuple):
+    """A sample with a tree to grow for each line of ``counts``, which says how often that tree draws each row.
+
+    The trees are grown ``per_pass`` at a time, and choose among equally good features with ``rng``.
+    """
+
+    x: np.ndarray
+    target: np.ndarray
+    counts: np.ndarray
+    per_pass: int
+    rng: np.random.Generator
+
+
 def join_trees(parts: list[Trees]) -> Trees:
     return Trees(*map(np.concatenate, zip(*parts)))
 
@@ -96,51 +108,80 @@ def grow_trees(roots: Level, target: np.ndarray, max_depth: int) -> tuple[Trees,
     return _assemble(levels, cuts), fitted
 
 
-def grow_bagged_trees(
-    x: np.ndarray, target: np.ndarray, counts: np.ndarray, per_pass: int, max_depth: int, rng: np.random.Generator
-) -> Trees:
-    """Grow a tree for each line of ``counts``, which says how often its sample holds each row.
+def grow_bagged_trees(bags: list[Bag], max_depth: int) -> list[Trees]:
+    """Grow each bag's trees. The bags go through their passes side by side, and do not affect each other.
 
-    A row is searched once, with its count as its weight. Equally good features are drawn with ``rng``.
+    A row is searched once, with its count as its weight.
     """
-    n, ascending, columns = len(x), np.sort(x, axis=0), np.tile(x.T.copy(), per_pass)
-    with_ties = (ascending[1:] == ascending[:-1]).any(axis=0).nonzero()[0]
-    all_rows = (x.T.argsort(axis=1, kind="stable")[:, None] + n * np.arange(per_pass)[:, None]).reshape(columns.shape)
-
-    def grow(counts: np.ndarray) -> Trees:
-        unit, units = _fixed_point(np.where(counts, target, 0.0).ravel(), np.full(len(counts), n))
-        # The weight is the imaginary part, so that one running sum serves for both.
-        amounts, side = (units + 1j) * counts.ravel(), np.where(counts, 0, LEAF).astype(np.int8).ravel()
-        order, sizes = all_rows[:, : counts.size], np.count_nonzero(counts, axis=1)
-        totals = amounts.reshape(counts.shape).sum(axis=1)
-        tree = searched = np.arange(len(counts))
+    orders, ranks, has_ties = zip(*map(_sorted_copies, bags))
+    columns, ranks = np.hstack([np.tile(bag.x.T.copy(), bag.per_pass) for bag in bags]), np.hstack(ranks)
+    with_ties = {feature: ranks[feature] for feature in np.any(has_ties, axis=0).nonzero()[0]}
+    offsets, forests = np.cumsum([0, *(order.shape[1] for order in orders)]), [[] for _ in bags]
+
+    def grow(drawn: dict[int, np.ndarray]) -> Trees:
+        (counts, units), roots = np.zeros((2, offsets[-1]), dtype=np.int64), []
+        for number, own in drawn.items():
+            target, rows = bags[number].target, slice(offsets[number], offsets[number] + own.size)
+            unit, units[rows] = _fixed_point(np.where(own, target, 0.0).ravel(), np.full(len(own), len(target)))
+            counts[rows], order = own.ravel(), orders[number][:, : own.size] + rows.start
+            totals = (units[rows].reshape(own.shape) * own).sum(axis=1) + 1j * own.sum(axis=1)
+            roots.append((np.full(len(own), number, np.int16), unit, order, np.count_nonzero(own, axis=1), totals))
+        bag_no, unit, order, sizes, totals = map(np.hstack, zip(*roots))
+        side = np.where(counts, 0, LEAF).astype(np.int8)
+        tree = searched = np.arange(len(sizes))
         levels, cuts = [], []
 
         for depth in range(max_depth + 1):
             levels.append((tree, totals.real / totals.imag * unit[tree], totals.imag.astype(int)))
             if depth == max_depth:
                 break
-            luck = rng.random((len(columns), len(tree))).take(searched, axis=1)
+            luck = _draw_luck(bags, bag_no[tree], searched)
             if not len(searched):
                 break
             order = partition(order, side)
-            found = best_weighted_cuts(columns, with_ties, order, amounts, sizes, totals[searched], luck)
-            is_split, feature, n_left, left_sum, rows = found
-            splits = is_split.nonzero()[0]
-            parents, feature, left_sum = searched[splits], feature[splits], left_sum[splits]
-            around = rows[(sizes.cumsum() - sizes + n_left)[splits] - [[1], [0]]]
+            found = best_weighted_cuts(counts, with_ties, order, units, sizes, totals[searched], luck)
+            splits, feature, cut, left_sum, rows, owner = found
+            parents, around = searched[splits], gather(rows, np.array([cut, cut + 1]))
             cuts.append((parents, feature, *gather(columns, feature * columns.shape[1] + around)))
 
+            last_left, n_right = np.full(len(sizes), LEAF), sizes.cumsum()[splits] - 1 - cut
+            last_left[splits] = cut
+            last_left = gather(last_left, owner)
+            side[rows] = (np.arange(len(rows)) > last_left).view(np.int8) | -(last_left == LEAF).view(np.int8)
             # A child that holds copies of just one row is a leaf, and is not searched.
-            child_sizes = np.array([n_left, sizes - n_left])
-            goes_on = (child_sizes > 1) & is_split
-            side[rows] = np.where(goes_on, _SIDES, LEAF).T.repeat(child_sizes.T.ravel())
-            searched = goes_on.take(splits, axis=1).ravel().nonzero()[0]
-            sizes = child_sizes.take(splits, axis=1).take(searched)
+            sizes = np.concatenate([sizes[splits] - n_right, n_right])
+            side[gather(around, (sizes == 1).nonzero()[0])] = LEAF
+            searched = (sizes > 1).nonzero()[0]
+            sizes = sizes[searched]
             tree, totals = np.concatenate([tree[parents]] * 2), np.concatenate([left_sum, totals[parents] - left_sum])
         return _assemble(levels, cuts)
 
-    return join_trees([grow(counts[first : first + per_pass]) for first in range(0, len(counts), per_pass)])
+    passes = [np.split(bag.counts, range(bag.per_pass, len(bag.counts), bag.per_pass)) for bag in bags]
+    for step in range(max(map(len, passes))):
+        drawn = {number: own[step] for number, own in enumerate(passes) if step < len(own)}
+        trees, firsts = grow(drawn), np.cumsum([len(own) for own in drawn.values()])[:-1]
+        fields = [np.split(field, trees.roots[firsts]) for field in trees[:-1]]
+        for number, *own in zip(drawn, *fields, np.split(trees.sizes, firsts)):
+            forests[number].append(Trees(*own))
+    return [join_trees(parts) for parts in forests]
+
+
+def _sorted_copies(bag: Bag) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """By feature: the order and the ranks of the rows, once for each tree of a pass, and whether any two are equal."""
+    order, n = bag.x.T.argsort(axis=1, kind="stable"), len(bag.x)
+    ascending, ranks = np.take_along_axis(bag.x.T, order, axis=1), np.zeros(order.shape, np.min_scalar_type(n))
+    rises = ascending[:, 1:] != ascending[:, :-1]
+    np.put_along_axis(ranks, order[:, 1:], rises.cumsum(axis=1), axis=1)
+    copies = (order[:, None] + n * np.arange(bag.per_pass)[:, None]).reshape(len(order), -1)
+    return np.ascontiguousarray(copies), np.tile(ranks, bag.per_pass), ~rises.all(axis=1)
+
+
+def _draw_luck(bags: list[Bag], bag_no: np.ndarray, searched: np.ndarray) -> np.ndarray:
+    """A random number for each feature and ``searched`` node. Each bag draws for all of its own nodes on the level."""
+    n_nodes, place = np.bincount(bag_no, minlength=len(bags)), np.empty(len(bag_no), dtype=np.intp)
+    place[bag_no.argsort(kind="stable")] = np.arange(len(bag_no))
+    draws = np.hstack([bag.rng.random((bag.x.shape[1], count)) for bag, count in zip(bags, n_nodes)])
+    return draws.take(place[searched], axis=1, mode="wrap")
 
 
 def _fixed_point(target: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -169,7 +210,8 @@ def _assemble(levels: list[tuple], cuts: list[tuple]) -> Trees:
         left[splits] = n_nodes[0] + np.arange(len(splits)) + (n_splits.cumsum() - n_splits).repeat(n_splits)
         right[splits] = left[splits] + n_splits.repeat(n_splits)
 
-    nodes, sizes = tree.argsort(kind="stable"), np.bincount(tree)
+    # Narrow numbers are sorted by counting.
+    nodes, sizes = tree.astype(np.min_scalar_type(tree.max())).argsort(kind="stable"), np.bincount(tree)
     place = np.empty_like(nodes)
     place[nodes] = np.arange(len(nodes)) - (sizes.cumsum() - sizes).repeat(sizes)
     fields = (feature, threshold, place[left], place[right], value, cover)

@@ -59,3 +59,35 @@ def test_the_forest_searches_a_row_once_however_often_it_is_drawn(monkeypatch):
     assert searched[0].tolist() == [len(set(rows)) for rows in draws]
     assert np.concatenate(searched).min() == 2
     assert (forest.cover[forest.roots] == 120).all()
+
+
+def test_forests_share_their_passes_and_equal_those_grown_alone(monkeypatch):
+    samples = [calendar_sample(seed, n_days) for seed, n_days in enumerate([700, 1, 300, 40])]
+    estimator, search, n_nodes = RandomForest(n_trees=30, max_depth=6), trees.best_weighted_cuts, []
+    alone = [estimator.fit_each([sample])[0] for sample in samples]
+
+    def recording(counts, with_ties, order, units, sizes, *rest):
+        n_nodes.append(len(sizes))
+        return search(counts, with_ties, order, units, sizes, *rest)
+
+    monkeypatch.setattr(trees, "best_weighted_cuts", recording)
+    for forest, expected in zip(estimator.fit_each(samples), alone, strict=True):
+        assert all(map(np.array_equal, forest, expected))
+    assert n_nodes[0] == 11 + 30 + 27 + 30
+    assert len(n_nodes) == 3 * 6
+
+
+@pytest.mark.parametrize("n_days", [120, 2047, 2048, 5000])
+def test_a_drawn_tree_equals_an_exhaustive_search_at_any_weight(n_days):
+    x, y = calendar_sample(3, n_days)
+    x, drawn = x.round(1), np.random.default_rng(42).integers(n_days, size=n_days)
+    [tree] = RandomForest(n_trees=1, max_depth=3).fit_each([(x, y)])
+    expected = brute_force.tree_predictions(x[drawn], y[drawn], x[drawn], 3)
+    np.testing.assert_allclose(tree.predict(x[drawn]), expected, atol=1e-9)
+
+
+def test_forests_with_different_numbers_of_features_fit_in_one_call():
+    (x, y), estimator = calendar_sample(4), RandomForest(n_trees=3)
+    samples = [(x, y), (x[:, :2], y), (x[:50], y[:50])]
+    for forest, sample in zip(estimator.fit_each(samples), samples, strict=True):
+        assert all(map(np.array_equal, forest, estimator.fit_each([sample])[0]))
