@@ -52,25 +52,37 @@ def tabulated_shapley_values(trees: Trees, x: np.ndarray) -> tuple[np.ndarray, f
     is_above = (ranks[:, None] > np.arange(n_rows + 1, dtype=np.int16)[:, None]).view(np.uint8)
 
     base, value, lower, upper, share = _centred_leaves(trees._replace(threshold=cuts), n_features)
-    result = np.zeros((n_features, n_rows))
-    for leaves, used in _by_features_used(np.isfinite(lower) | np.isfinite(upper)):
-        cells = leaves * n_features + used[:, None]
-        boxes = [field.take(cells).T for field in (lower, upper, share)]
+    result, is_on_path = np.zeros((n_features, n_rows)), np.isfinite(lower) | np.isfinite(upper)
+    for leaves, used in _by_features_used(is_on_path):
+        cells = leaves * n_features + used
+        boxes = [field.take(cells, mode="wrap") for field in (lower, upper, share)]
         if len(used) <= _MOST_TABULATED_FEATURES:
-            result[used] += _looked_up([is_above[feature] for feature in used], value[leaves], *boxes).T
-        else:
-            result[used] += _integrated(ranks[used].T, value[leaves], *boxes).T
+            result += _looked_up(is_above, used, value[leaves], *boxes)
+            continue
+        for run in _runs_of_same_features(used):
+            own = used[:, run.start]
+            result[own] += _integrated(ranks[own].T, value[leaves[run]], *(field.T[run] for field in boxes)).T
     return result.T, base
 
 
 def _by_features_used(is_on_path: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Groups of leaves whose paths split on the same features, with those features. Lone roots are left out."""
+    """Groups of leaves whose paths split on equally many features, with those as (features, leaves).
+
+    Leaves with the same features are adjacent. Lone roots are left out.
+    """
     order = np.lexsort(is_on_path.T)
-    ends_group = np.diff(is_on_path.T.take(order, axis=1)).any(axis=0)
-    ends_group[_LEAVES_PER_GROUP - 1 :: _LEAVES_PER_GROUP] = True
-    for leaves in np.split(order, ends_group.nonzero()[0] + 1):
-        if len(used := is_on_path[leaves[0]].nonzero()[0]):
-            yield leaves, used
+    n_used = is_on_path.T.take(order, axis=1).sum(axis=0)
+    for count in range(1, n_used.max() + 1):
+        alike = order[n_used == count]
+        for first in range(0, len(alike), _LEAVES_PER_GROUP):
+            leaves = alike[first : first + _LEAVES_PER_GROUP]
+            cells = is_on_path.take(leaves, axis=0).ravel().nonzero()[0].reshape(-1, count).T.copy()
+            yield leaves, cells - is_on_path.shape[1] * np.arange(len(leaves))
+
+
+def _runs_of_same_features(used: np.ndarray) -> Iterator[slice]:
+    changes = (np.diff(used).any(axis=0).nonzero()[0] + 1).tolist()
+    return map(slice, [0, *changes], [*changes, used.shape[1]])
 
 
 def _integrated(x: np.ndarray, value: np.ndarray, lower: np.ndarray, upper: np.ndarray, share: np.ndarray):
@@ -87,28 +99,34 @@ def _integrated(x: np.ndarray, value: np.ndarray, lower: np.ndarray, upper: np.n
     return result.T
 
 
-def _looked_up(is_above: list[np.ndarray], value: np.ndarray, lower: np.ndarray, upper: np.ndarray, share: np.ndarray):
-    """The same from a table for each leaf. ``is_above`` says, by feature, bound and row, if the row is above it."""
-    n_rows, n_features = is_above[0].shape[1], len(is_above)
+def _looked_up(is_above: np.ndarray, used: np.ndarray, value: np.ndarray, *boxes: np.ndarray) -> np.ndarray:
+    """What these leaves add as (features, rows), from a table for each. Their ``boxes`` are shaped like ``used``.
+
+    ``is_above`` says, by feature, bound and row, if the row is above it.
+    """
+    (lower, upper, share), n_features, (n_all, n_bounds, n_rows) = boxes, len(used), is_above.shape
     coefficients, n_patterns = _pattern_coefficients(n_features), 2**n_features
-    lower, upper = (bound.clip(0, n_rows).astype(np.intp) for bound in (lower, np.maximum(lower, upper)))
+    lower, upper = np.array([lower, np.maximum(lower, upper)]).clip(0, n_rows).astype(np.intp) + used * n_bounds
     products, patterns = np.empty((n_patterns, len(value))), np.zeros((len(value), n_rows), np.uint8)
-    products[0] = value
+    products[0], is_above = value, is_above.reshape(n_all * n_bounds, n_rows)
     for feature in range(n_features):
-        np.multiply(products[: 2**feature], share[:, feature], out=products[2**feature : 2 ** (feature + 1)])
+        np.multiply(products[: 2**feature], share[feature], out=products[2**feature : 2 ** (feature + 1)])
     # A pattern has one bit per feature, set if the row is above the lower bound but not the upper one.
     for feature in reversed(range(n_features)):
         patterns += patterns
-        patterns += is_above[feature].take(lower[:, feature], axis=0)
-        patterns -= is_above[feature].take(upper[:, feature], axis=0)
+        patterns += is_above.take(lower[feature], axis=0)
+        patterns -= is_above.take(upper[feature], axis=0)
 
     step = min(len(value), _CELLS_PER_PASS // (n_features * max(n_rows, n_patterns)))
-    result, ones, offsets = np.zeros(n_rows * n_features), np.ones(step), (n_patterns * np.arange(step)).repeat(n_rows)
-    for leaves in (slice(first, first + step) for first in range(0, len(value), step)):
-        tables, entries = products[:, leaves].T @ coefficients, patterns[leaves].ravel()
-        found = tables.reshape(-1, n_features).take(entries + offsets[: len(entries)], axis=0)
-        result += ones[: len(tables)] @ found.reshape(len(tables), len(result))
-    return result.reshape(n_rows, n_features)
+    result, ones, offsets = np.zeros((n_all, n_rows)), np.ones(step), (n_patterns * np.arange(step)).repeat(n_rows)
+    for run in _runs_of_same_features(used):
+        total = np.zeros(n_rows * n_features)
+        for leaves in (slice(first, min(first + step, run.stop)) for first in range(run.start, run.stop, step)):
+            tables, entries = products[:, leaves].T @ coefficients, patterns[leaves].ravel()
+            found = tables.reshape(-1, n_features).take(entries + offsets[: len(entries)], axis=0, mode="wrap")
+            total += ones[: len(tables)] @ found.reshape(len(tables), len(total))
+        result[used[:, run.start]] += total.reshape(n_rows, n_features).T
+    return result
 
 
 def _pattern_coefficients(n_features: int) -> np.ndarray:

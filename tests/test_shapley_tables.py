@@ -40,3 +40,16 @@ def test_tables_allow_a_lone_root_and_a_leaf_that_no_row_can_reach():
     values, base = tabulated_shapley_values(trees, np.array([[0.5, 0], [1.5, 1], [2.5, 2]]))
     assert base == pytest.approx(6)
     np.testing.assert_allclose(values, [[-2.5, 0], [-2.5, 0], [7.5, 0]])
+
+
+def test_leaves_with_equally_many_features_are_prepared_together(monkeypatch):
+    x, look_up, n_features = np.random.default_rng(1).normal(size=(200, 7)), attribution._looked_up, []
+    [forest] = RandomForest(n_trees=10).fit_each([(x, np.sin(x).sum(axis=1))])
+
+    def recording(is_above, used, *rest):
+        n_features.append(len(used))
+        return look_up(is_above, used, *rest)
+
+    monkeypatch.setattr(attribution, "_looked_up", recording)
+    np.testing.assert_allclose(tabulated_shapley_values(forest, x)[0], shapley_values(forest, x)[0], rtol=0, atol=1e-12)
+    assert 0 < len(n_features) == len(set(n_features)) <= 7
