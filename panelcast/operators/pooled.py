@@ -49,8 +49,9 @@ def pooled_forecast(
     # which halves the training time.
     rows = materialize(
         feature_table(daily_series(panel, spec), spec, config)
-        .withColumns(scaled)
         .repartition(n_partitions or 8 + n_rows // 10**6, *day)
+        .withColumns(scaled)
+        .drop(*lags)
         .sortWithinPartitions(*inputs, *day)
     )
     vectors = VectorAssembler(inputCols=inputs, outputCol="features").transform(rows)
